@@ -1,18 +1,20 @@
 """The companies of a run, and check 17: the line's ledger is open in each of them.
 
 A report has every line once per company. That expansion happens last and inside each task: lines
-are joined, still unexpanded, to a short map of the companies in which their ledger is open. To
-keep that map short for any scope, companies are hashed into blocks, and a line travels once per
-block. Scopes of up to ``BLOCK_SIZE`` companies are a single block.
+are joined, still unexpanded, to a short list of their ledger's rows in each company. Up to
+``BLOCK_SIZE`` companies are written into the plan as a constant. A larger scope is hashed into
+blocks of about that size, which stay a table, and a line then travels once per block.
 """
 
 from __future__ import annotations
 
 import math
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ledgergate.functions.codes import comparable
 from ledgergate.functions.verdicts import OPEN_LEDGER, fails, record
@@ -21,7 +23,14 @@ from ledgergate.operators.repeat import expand_slices, slice_rows
 from ledgergate.sources.tables import LINE, Tables
 
 BLOCK_SIZE = 256
-MAX_BROADCAST_COMPANIES = 100_000
+
+
+class CompanyTotals(NamedTuple):
+    """How many companies there are, with how many company master rows in all and at most."""
+
+    n_companies: int
+    n_rows: int
+    most_rows: int
 
 
 def scope_of_variants(company_codes: DataFrame, *variants: str) -> DataFrame:
@@ -30,9 +39,14 @@ def scope_of_variants(company_codes: DataFrame, *variants: str) -> DataFrame:
 
 
 def scope_of_companies(company_codes: DataFrame, *codes: str) -> DataFrame:
-    """The scope that holds the listed company codes."""
-    listed = F.array(*map(F.lit, codes)).cast("array<string>")
-    return company_codes.sparkSession.range(1).select(F.explode(listed).alias("bukrs"))
+    """The scope that holds the listed companies."""
+    return company_codes.where(F.col("bukrs").isin(*codes)).select("bukrs")
+
+
+def scope_of_query(company_codes: DataFrame, query: str) -> DataFrame:
+    """The scope that a one-column SQL query selects. It can read the view ``company_codes``."""
+    company_codes.createOrReplaceTempView("company_codes")
+    return company_codes.sparkSession.sql(query).toDF("bukrs")
 
 
 class Companies:
@@ -54,18 +68,17 @@ class Companies:
             .select("*", key)
             .join(scope.select(key), "company_key", "left_semi")
         )
-        self._ledger_rows = tables["ledger_accounts"].where("saknr IS NOT NULL").select(
-            key, comparable(F.col("saknr"), ignore_case).alias("gl")
-        )
+        ledgers = tables["ledger_accounts"].where("saknr IS NOT NULL")
+        self._ledger_rows = ledgers.select(key, comparable(F.col("saknr"), ignore_case).alias("gl"))
 
     @cached_property
-    def totals(self) -> Row:
-        """``n_companies``, their ``n_rows`` in the company master and the ``most_rows`` of one."""
-        return self._table.selectExpr(
-            "count(*) AS n_companies",
-            "coalesce(sum(n_company_rows), 0) AS n_rows",
-            "coalesce(max(n_company_rows), 0) AS most_rows",
-        ).first()
+    def totals(self) -> CompanyTotals:
+        """The size of the scope."""
+        if self._listed is None:
+            rows = "n_company_rows"
+            return CompanyTotals(*self._table.agg(F.count(rows), F.sum(rows), F.max(rows)).first())
+        rows = [company.n_company_rows for company in self._listed]
+        return CompanyTotals(len(rows), sum(rows), max(rows, default=0))
 
     def codes(self) -> DataFrame:
         """The distinct ``bukrs`` of the companies."""
@@ -84,7 +97,7 @@ class Companies:
         This holds every shuffle of the expansion, so it is the point at which to store a result
         that several outputs are made from.
         """
-        most_ledger_rows = F.expr("greatest(array_max(map_values(open_in)), 1L)")
+        most_ledger_rows = F.expr("greatest(array_max(ledger_rows), 1L)")
         most_copies = F.col("weight") * most_ledger_rows * self.totals.most_rows
         return slice_rows(self._per_block(lines, lookups), most_copies, LINE)
 
@@ -99,14 +112,14 @@ class Companies:
         if there are any, each with ``n_companies`` and ``n_entries``.
         """
         reach = (
-            self._join(self._ledger_rows, self._table, "company_key", "inner")
-            .groupBy("gl", "bukrs", "n_company_rows")
-            .count()
+            self._with_members(self._open_ledgers())
+            .selectExpr("gl", "inline(arrays_zip(members, ledger_rows))")
+            .where("ledger_rows > 0")
             .groupBy("gl")
             .agg(
                 F.count("*").alias("n_open"),
-                F.sum("n_company_rows").alias("n_open_rows"),
-                F.expr("sum(n_company_rows * count)").alias("n_open_copies"),
+                F.sum("members.n_company_rows").alias("n_open_rows"),
+                F.expr("sum(members.n_company_rows * ledger_rows)").alias("n_open_copies"),
             )
         )
         sides = F.expr(
@@ -118,47 +131,66 @@ class Companies:
         tallies = lookups.join(lines, reach, ["gl"]).select("*", sides).where("n_entries > 0")
         return record(tallies, OPEN_LEDGER.verdict(missing="NOT is_open"))
 
-    @property
-    def _n_blocks(self) -> int:
-        return max(1, math.ceil(self.totals.n_companies / self._block_size))
+    @cached_property
+    def _listed(self) -> list[Row] | None:
+        """The companies, if they are few enough for a single block."""
+        companies = self._table.take(self._block_size + 1)
+        return sorted(companies) if len(companies) <= self._block_size else None
 
-    def _join(self, rows: DataFrame, companies: DataFrame, key: str, how: str) -> DataFrame:
-        """Join a table of the companies, whose number has been counted."""
-        if self.totals.n_companies <= MAX_BROADCAST_COMPANIES:
-            return rows.join(F.broadcast(companies), key, how)
-        return Lookups(rows, [[key]], spread_by=LINE).join(rows, companies, [key], how)
+    def _n_blocks(self) -> int:
+        return math.ceil(self.totals.n_companies / self._block_size)
 
     def _block(self) -> Column:
-        return F.expr(f"pmod(hash(company_key), {self._n_blocks}) AS block")
-
-    def _per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
-        """Each row once per block, with ``open_in``: its ledger's rows in the block's companies."""
-        open_in = (
-            self._join(self._ledger_rows, self._table, "company_key", "left_semi")
-            .groupBy("gl", "company_key")
+        return F.expr(f"pmod(hash(company_key), {self._n_blocks()}) AS block")
+
+    def _with_members(self, rows: DataFrame) -> DataFrame:
+        """Add ``members``: the companies of the row's block, always in the same order."""
+        if self._listed is None:
+            members = F.sort_array(F.collect_list(F.struct(*self._table.columns)))
+            blocks = self._table.groupBy(self._block()).agg(members.alias("members"))
+            return lookup(rows, blocks, ["block"], "inner")
+        members = F.array(*[F.struct(*map(F.lit, company)) for company in self._listed])
+        return rows.withColumn("members", members.cast(ArrayType(self._table.schema)))
+
+    def _open_ledgers(self) -> DataFrame:
+        """Per ledger and block, ``ledger_rows``: its rows in the ledger master for each member."""
+        if self._listed is None:
+            ledgers = lookup(self._ledger_rows, self._table, ["company_key"], "left_semi")
+            block = [self._block()]
+        else:
+            keys = [company.company_key for company in self._listed]
+            ledgers, block = self._ledger_rows.where(F.col("company_key").isin(keys)), []
+        by_company = (
+            ledgers.groupBy("gl", "company_key")
             .count()
-            .groupBy("gl", self._block())
-            .agg(F.expr("map_from_entries(collect_list(struct(company_key, count))) AS open_in"))
+            .groupBy("gl", *block)
+            .agg(F.expr("map_from_entries(collect_list(struct(company_key, count))) AS counts"))
+        )
+        in_order = F.expr("transform(members, member -> counts[member.company_key])")
+        return (
+            self._with_members(by_company)
+            .withColumn("ledger_rows", in_order)
+            .drop("counts", "members")
         )
-        rows = rows.withColumn("block", F.expr(f"explode(sequence(0, {self._n_blocks - 1}))"))
-        if self._n_blocks == 1:
-            # Joining on the ledger alone reuses the shuffle of check 15.
-            return lookups.join(rows, open_in.drop("block"), ["gl"])
-        return lookups.join(rows, open_in, ["gl"], also_on=["block"])
+
+    def _per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
+        if self._listed is not None:
+            return lookups.join(rows, self._open_ledgers(), ["gl"])
+        rows = rows.withColumn("block", F.expr(f"explode(sequence(0, {self._n_blocks() - 1}))"))
+        return lookups.join(rows, self._open_ledgers(), ["gl"], also_on=["block"])
 
     def _split_blocks(self, rows: DataFrame) -> DataFrame:
-        members = F.collect_list(F.struct("bukrs", "company_key", "n_company_rows"))
-        blocks = self._table.groupBy(self._block()).agg(members.alias("members"))
         entries = (
-            self._join(rows, blocks, "block", "inner")
-            .select("*", F.inline("members"))
-            .withColumn("n_ledger_rows", F.expr("open_in[company_key]"))
-            .withColumn("n_copies", F.expr("n_company_rows * coalesce(n_ledger_rows, 1)"))
-        )
-        entries = record(entries, OPEN_LEDGER.verdict(missing="n_ledger_rows IS NULL"))
-        return entries.drop(
-            "block", "members", "open_in", "company_key", "n_company_rows", "n_ledger_rows"
+            self._with_members(rows)
+            .select("*", F.posexplode("members").alias("position", "member"))
+            .selectExpr(
+                "*",
+                "member.bukrs",
+                "member.n_company_rows * coalesce(ledger_rows[position], 1) AS n_copies",
+            )
         )
+        entries = record(entries, OPEN_LEDGER.verdict(missing="ledger_rows[position] IS NULL"))
+        return entries.drop("block", "members", "ledger_rows", "position", "member")
 
 
 def matched_ledger() -> dict[str, Column]:

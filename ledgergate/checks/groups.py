@@ -1,18 +1,21 @@
 """Checks 07 to 12, which judge all lines of a material group or of a group-account pair together.
 
-They rest on sums, minima and maxima only: values contradict each other when the least differs
-from the greatest. Such facts combine before the shuffle, so a catch-all group is no more work for
-one task than any other, and the same facts can be kept as the state of a stream.
+A pair is judged from a few sums, minima and maxima, and a group from the verdicts of its pairs.
+Such facts combine before the shuffle, so a catch-all group is no more work for one task than any
+other, and the same facts can be kept as the state of a stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions import verdicts
-from ledgergate.functions.flags import flags_as_words, is_no, is_yes, is_yes_or_no
+from ledgergate.functions.flags import YES, YES_OR_NO, flags_as_words, is_yes, is_yes_or_no
+from ledgergate.functions.verdicts import Check, mask_of
 
 PAIR = ["mg", "ac"]
 GROUP_CHECKS = (verdicts.SINGLE_PREFERRED, verdicts.SOME_PREFERRED)
@@ -22,110 +25,98 @@ PAIR_CHECKS = (
     verdicts.SINGLE_DEFAULT,
     verdicts.SINGLE_LEDGER,
 )
+REPEATED_LEDGER = verdicts.SINGLE_LEDGER.fault("repeated")
 
 
-def group_facts() -> list[Column]:
-    """Aggregates over a group's lines for ``group_verdicts``; repeats don't change them."""
-    preferred_ac = F.when(is_yes("preferred"), F.col("ac"))
-    return [
-        (F.count_if(is_yes("preferred")) > 0).alias("has_yes"),
-        (F.count_if(is_no("preferred")) > 0).alias("has_no"),
-        F.min(preferred_ac).alias("min_preferred_ac"),
-        F.max(preferred_ac).alias("max_preferred_ac"),
-    ]
-
-
-def group_verdicts() -> Column:
-    """Checks 07 and 08: the group has exactly one preferred account."""
-    return verdicts.combined(
-        verdicts.SINGLE_PREFERRED.verdict(
-            unjudged="NOT has_yes",
-            unknown="min_preferred_ac IS NULL",
-            several="min_preferred_ac <> max_preferred_ac",
-        ),
-        verdicts.SOME_PREFERRED.verdict(unjudged="NOT (has_yes OR has_no)", none="NOT has_yes"),
-    )
-
-
-def pair_facts(n_lines: Column) -> list[Column]:
-    """Aggregates over a pair's rows, each standing for ``n_lines`` lines, for ``pair_verdicts``.
+def flag_numbers(lines: DataFrame) -> DataFrame:
+    """The lines that belong to a group, with each flag as a number: 1 for yes and 0 for no.
 
-    Flags must be in words. Only lines with a valid default flag are judged.
+    Spark aggregates numbers by hashing but text by sorting. Invalid text, which fails its own
+    check anyway, is told apart by a negative 63-bit hash; an invalid ``dflt`` becomes null.
     """
-    judged = is_yes_or_no("dflt")
-    facts = [
-        F.sum(F.when(judged, n_lines).otherwise(0)).alias("n_judged"),
-        F.sum(F.when(is_yes("dflt"), n_lines).otherwise(0)).alias("n_defaults"),
-    ]
-    for flag in ("preferred", "amt_rec"):
-        value = F.when(judged, F.col(flag))
-        facts += [F.min(value).alias(f"min_{flag}"), F.max(value).alias(f"max_{flag}")]
-    return facts
 
+    def number(flag: str, yes: str, allowed: str, otherwise: str) -> str:
+        return f"""CASE WHEN {flag} IN {allowed} THEN bigint({flag} IN {yes})
+                        WHEN {flag} IS NOT NULL THEN {otherwise} END AS {flag}"""
 
-def pair_verdicts() -> Column:
-    """Checks 09 to 11: the pair's flags agree and it has exactly one default ledger.
-
-    Check 12 is left to ``repeated_ledger_verdict``, unless the pair cannot be judged at all.
-    """
-    judged = verdicts.combined(
-        verdicts.AGREED_PREFERENCE.verdict(
-            unknown="min_preferred IS NULL", contradicts="min_preferred <> max_preferred"
-        ),
-        verdicts.AGREED_AMOUNT.verdict(
-            unknown="min_amt_rec IS NULL", contradicts="min_amt_rec <> max_amt_rec"
-        ),
-        verdicts.SINGLE_DEFAULT.verdict(none="n_defaults = 0", several="n_defaults > 1"),
+    return lines.where("mg IS NOT NULL").selectExpr(
+        *PAIR,
+        "gl",
+        number("preferred", YES, YES_OR_NO, "~(xxhash64(preferred) >>> 1)"),
+        number("amt_rec", "('Yes')", "('Yes', 'No')", "~(xxhash64(amt_rec) >>> 1)"),
+        number("dflt", YES, YES_OR_NO, "NULL"),
     )
-    return F.when(F.expr("n_judged > 0"), judged).otherwise(_unjudged(PAIR_CHECKS))
-
 
-def repeated_ledger_verdict() -> Column:
-    """Check 12, for a pair with some ledger on two of its judged lines."""
-    return verdicts.SINGLE_LEDGER.fault("repeated")
 
+def pair_verdicts() -> Column:
+    """An aggregate over a pair's ``flag_numbers``: its verdicts of checks 08 to 11, in ``of_pair``.
 
-def faulty_groups(lines: DataFrame) -> DataFrame:
-    """The groups that fail check 07 or 08, with their verdicts in ``faults``."""
-    choices = lines.where("mg IS NOT NULL").select(*PAIR, "preferred").distinct()
-    facts = choices.groupBy("mg").agg(*group_facts())
-    return facts.select("mg", group_verdicts().alias("faults")).where("faults <> 0")
-
+    Checks 09 to 11 judge only the lines with a valid ``dflt``; without any, 09 to 12 are unjudged.
+    Check 08 is given as if the pair were its whole group.
+    """
 
-def faulty_pairs(lines: DataFrame, with_ledgers: bool = True) -> DataFrame:
-    """The pairs that fail any of checks 09 to 12, with their verdicts in ``faults``.
+    def agreement(check: Check, flag: str) -> Column:
+        judged = f"if(dflt IS NULL, NULL, {flag})"
+        return check.verdict(
+            unknown=f"min({judged}) IS NULL", contradicts=f"min({judged}) <> max({judged})"
+        )
 
-    Without ``with_ledgers``, check 12 and its pass over the ledgers are left out.
-    """
-    lines = flags_as_words(lines.dropna(subset=PAIR))
-    faults = (
-        lines.groupBy(*PAIR, "preferred", "dflt", "amt_rec")
-        .count()
-        .groupBy(*PAIR)
-        .agg(*pair_facts(F.col("count")))
-        .select(*PAIR, pair_verdicts().alias("faults"))
-        .where("faults <> 0")
+    judged = verdicts.combined(
+        agreement(verdicts.AGREED_PREFERENCE, "preferred"),
+        agreement(verdicts.AGREED_AMOUNT, "amt_rec"),
+        verdicts.SINGLE_DEFAULT.verdict(none="sum(dflt) = 0", several="sum(dflt) > 1"),
+    )
+    preference = verdicts.SOME_PREFERRED.verdict(
+        none="max(preferred) = 0", unjudged="NOT max(preferred) <=> 1"
     )
-    if not with_ledgers:
-        return faults
-    repeated = (
-        lines.where(is_yes_or_no("dflt") & F.col("gl").isNotNull())
-        .groupBy(*PAIR, "gl")
-        .count()
-        .where("count > 1")
-        .select(*PAIR, repeated_ledger_verdict())
+    own = F.when(F.expr("sum(dflt) IS NULL"), _unjudged(PAIR_CHECKS)).otherwise(judged)
+    return verdicts.combined(own, preference).alias("of_pair")
+
+
+def judge_groups(pairs: DataFrame) -> DataFrame:
+    """From ``of_pair``, each group's verdicts of checks 07 and 08 in ``of_group``."""
+    preference = f"of_pair & {verdicts.SOME_PREFERRED.mask}"
+    n_preferred = f"count_if({preference} = 0 AND ac IS NOT NULL)"
+    single = verdicts.SINGLE_PREFERRED.verdict(
+        unjudged=f"min({preference}) > 0",
+        unknown=f"{n_preferred} = 0",
+        several=f"{n_preferred} > 1",
     )
-    return faults.union(repeated).groupBy(*PAIR).agg(F.bit_or("faults").alias("faults"))
+    # In check 08 a group does as well as its best pair: a pass, else "none", else "unjudged".
+    some = F.expr(f"min({preference})")
+    return pairs.groupBy("mg").agg(verdicts.combined(single, some).alias("of_group"))
 
 
 def check_groups(sheet: Sheet, lines: DataFrame) -> DataFrame:
-    """Record on each line its group's verdicts of checks 07 and 08."""
-    return _inherit(sheet, lines, faulty_groups(sheet.lines), ["mg"], GROUP_CHECKS)
+    """Record on each line whether its group has exactly one preferred account (07 and 08)."""
+    faulty = judge_groups(_judge_pairs(sheet)).toDF("mg", "faults").where("faults <> 0")
+    return _inherit(sheet, lines, faulty, ["mg"], GROUP_CHECKS)
 
 
 def check_pairs(sheet: Sheet, lines: DataFrame, with_ledgers: bool = True) -> DataFrame:
-    """Record on each line its pair's verdicts of checks 09 to 12."""
-    return _inherit(sheet, lines, faulty_pairs(sheet.lines, with_ledgers), PAIR, PAIR_CHECKS)
+    """Record on each line its pair's verdicts of checks 09 to 12.
+
+    Without ``with_ledgers``, check 12 and its pass over the ledgers are left out.
+    """
+    # A plain filter on ac would be pushed into the scan, and check_groups could then no longer
+    # reuse this aggregation's shuffle. Sound pairs lose their ac, which drops them just as well.
+    faults = f"of_pair & {mask_of(PAIR_CHECKS)}L"
+    faulty = (
+        _judge_pairs(sheet)
+        .selectExpr("mg", f"if({faults} <> 0, ac, NULL) AS ac", f"{faults} AS faults")
+        .where("ac IS NOT NULL")
+    )
+    if with_ledgers:
+        repeated = (
+            sheet.lines.where(is_yes_or_no("dflt"))
+            .dropna(subset=[*PAIR, "gl"])
+            .groupBy(*PAIR, "gl")
+            .count()
+            .where("count > 1")
+            .select(*PAIR, F.lit(REPEATED_LEDGER))
+        )
+        faulty = faulty.union(repeated).groupBy(*PAIR).agg(F.bit_or("faults").alias("faults"))
+    return _inherit(sheet, lines, faulty, PAIR, PAIR_CHECKS)
 
 
 def group_numbers(lines: DataFrame) -> DataFrame:
@@ -177,16 +168,16 @@ def pair_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unjudged(checks: tuple[verdicts.Check, ...]) -> Column:
-    return verdicts.combined(*[check.fault("unjudged") for check in checks])
+def _judge_pairs(sheet: Sheet) -> DataFrame:
+    return flag_numbers(sheet.lines).groupBy(*PAIR).agg(pair_verdicts())
+
+
+def _unjudged(checks: Sequence[Check]) -> int:
+    return sum(check.fault("unjudged") for check in checks)
 
 
 def _inherit(
-    sheet: Sheet,
-    lines: DataFrame,
-    faulty: DataFrame,
-    key: list[str],
-    checks: tuple[verdicts.Check, ...],
+    sheet: Sheet, lines: DataFrame, faulty: DataFrame, key: list[str], checks: Sequence[Check]
 ) -> DataFrame:
     """Give lines the faults of their group. A line with a null key belongs to none."""
     ungrouped = F.expr(" OR ".join(f"{name} IS NULL" for name in key))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ledgergate.checks.masters import RULES, MasterData
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions.verdicts import POSTING_RULE, VERDICTS, outcomes, record
-from ledgergate.operators.lookup import lookup
 
 
 def _rule_verdict() -> Column:
@@ -37,34 +36,30 @@ def _null_bounds() -> Column:
     ).alias("bounds")
 
 
-def _unruled_verdict(is_null: Column, ends_a_rule: Column) -> Column:
+def _unruled_verdict(is_null: str = "false", ends_a_rule: str = "false") -> Column:
     """The verdict for a ledger at which no rule starts, on rows that carry ``_null_bounds``."""
-    may_start = is_null | F.col("bounds.null_from")
-    may_end = is_null | F.col("bounds.null_to") | ends_a_rule
-    return POSTING_RULE.verdict(
-        unknown=F.col("bounds.has_rules") & may_start & may_end, missing=F.lit(True)
-    )
+    may_be_a_bound = f"{is_null} OR bounds.null_from AND (bounds.null_to OR {ends_a_rule})"
+    return POSTING_RULE.verdict(unknown=f"bounds.has_rules AND ({may_be_a_bound})", missing="true")
 
 
 def _mentioned_ledgers(rules: DataFrame, *by: str) -> DataFrame:
-    """One row per ledger that a rule starts or ends at, and per verdict of those starting there.
+    """One row per ledger that a rule starts or ends at.
 
-    A ledger at which rules only end has one row, with a null ``rule_verdict``.
+    ``answers`` lists the distinct verdicts of the rules that start there, each with its number of
+    rules. It is empty where rules only end.
     """
-    starts = rules.select(*by, F.col("gl_from").alias("gl"), _rule_verdict().alias("rule_verdict"))
+    starts = rules.select(*by, F.col("gl_from").alias("gl"), _rule_verdict().alias("verdict"))
     ends = rules.where("NOT gl_to <=> gl_from").selectExpr(*by, "gl_to", "NULL")
-    counted = (
-        starts.union(ends)
-        .where("gl IS NOT NULL")
-        .groupBy(*by, "gl", "rule_verdict")
-        .agg(F.count("rule_verdict").alias(RULES.n_alike))
+    answers = ", ".join(
+        f"struct({verdict}L AS rule_verdict, count_if(verdict = {verdict}L) AS {RULES.n_alike})"
+        for verdict in (0, *map(POSTING_RULE.fault, POSTING_RULE.faults))
     )
-    # A ledger has at most one row per verdict, so the list below is short.
-    answer = F.when(F.col(RULES.n_alike) > 0, F.struct("rule_verdict", RULES.n_alike))
     return (
-        counted.groupBy(*by, "gl")
-        .agg(F.sum(RULES.n_alike).alias(RULES.n_matches), F.collect_list(answer).alias("answers"))
-        .select(*by, "gl", RULES.n_matches, F.inline_outer("answers"))
+        starts.union(ends)
+        .where("gl IS NOT NULL")
+        .groupBy(*by, "gl")
+        .agg(F.count("verdict").alias(RULES.n_matches), F.expr(f"array({answers}) AS answers"))
+        .withColumn("answers", F.expr(f"filter(answers, answer -> answer.{RULES.n_alike} > 0)"))
     )
 
 
@@ -74,61 +69,64 @@ def check_rules(
     """Record check 15: one row per line and distinct verdict of its ledger's rules.
 
     The rows get ``RULES.n_matches`` and ``RULES.n_alike``, the numbers of all these rules and of
-    those with that verdict. With ``one_row_per_line`` they don't, and a line gets one of its
-    failing verdicts if it has any.
+    those with that verdict. With ``one_row_per_line``, a line gets only one of its verdicts: a
+    failing one if there is any.
     """
     rules = masters.rules()
     ledgers = _mentioned_ledgers(rules)
     if one_row_per_line:
-        ledgers = ledgers.groupBy("gl").agg(F.max("rule_verdict").alias("rule_verdict"))
-    lines = sheet.lookups.join(lines, ledgers.withColumn("mentioned", F.lit(True)), ["gl"])
+        ledgers = ledgers.withColumn("answers", F.expr("array(array_max(answers))"))
+    ledgers = ledgers.select("gl", RULES.n_matches, F.inline_outer("answers"))
+    lines = sheet.lookups.join(lines, ledgers, ["gl"])
     lines = lines.withColumn("bounds", rules.agg(_null_bounds()).scalar())
-    unruled = _unruled_verdict(F.isnull("gl"), F.isnotnull("mentioned"))
-    lines = record(lines, F.coalesce("rule_verdict", unruled))
-    return lines.drop("rule_verdict", "mentioned", "bounds")
+    unruled = _unruled_verdict("gl IS NULL", ends_a_rule=f"{RULES.n_matches} IS NOT NULL")
+    return record(lines, F.coalesce("rule_verdict", unruled)).drop("rule_verdict", "bounds")
 
 
 def outcomes_by_firm(lines: DataFrame, posting_rules: DataFrame) -> DataFrame:
     """Count the rows and ledgers that each firm's rules give each outcome of check 15.
 
-    Lines are never paired with firms. Only the ledgers that a firm's rules mention are joined;
-    whatever remains of the sheet's totals gets the firm's verdict for unruled ledgers.
+    Lines are never paired with firms. Each firm first books the sheet's totals as if it had no rule
+    for any ledger; only the ledgers that its rules mention are then joined and rebooked.
     """
     rules = posting_rules.where("firm IS NOT NULL")
     usage = lines.groupBy("gl").agg(F.count("*").alias("n_lines"))
+    mentioned = (
+        _mentioned_ledgers(rules, "firm")
+        .join(usage, "gl")
+        .select("firm", "n_lines", F.posexplode_outer("answers").alias("position", "answer"))
+        .groupBy("firm", "answer.rule_verdict")
+        .agg(
+            F.expr(f"sum(n_lines * coalesce(answer.{RULES.n_alike}, 1)) AS n_rows"),
+            F.expr("count(*) AS n_ledgers"),
+            F.expr("sum(if(position > 0, 0, n_lines)) AS n_lines_once"),
+            F.expr("sum(if(position > 0, 0, 1)) AS n_ledgers_once"),
+        )
+    )
     firms = rules.groupBy("firm").agg(_null_bounds())
-
-    mentioned = lookup(_mentioned_ledgers(rules, "firm").join(usage, "gl"), firms, ["firm"],
-                       sample_from=rules)
-    verdict = F.coalesce("rule_verdict", _unruled_verdict(F.lit(False), F.lit(True)))
-    judged = mentioned.select(
-        "firm",
-        verdict.alias(VERDICTS),
-        F.expr(f"n_lines * greatest({RULES.n_alike}, 1)").alias("n_rows"),
-        F.lit(1).alias("n_ledgers"),
+    sheet_totals = usage.selectExpr(
+        """struct(count(gl) AS n_ledgers,
+                  sum(if(gl IS NULL, 0, n_lines)) AS n_lines,
+                  sum(if(gl IS NULL, n_lines, 0)) AS n_null_lines)"""
     )
 
-    unmentioned = _unruled_verdict(F.lit(False), F.lit(False))
-    sheet_totals = F.expr(
-        """named_struct(
-            'n_ledgers', count(gl),
-            'n_lines', sum(if(gl IS NULL, 0, n_lines)),
-            'n_null_lines', sum(if(gl IS NULL, n_lines, 0)))"""
-    )
-    totals = firms.withColumn("sheet", usage.agg(sheet_totals).scalar())
-    everything = totals.select("firm", unmentioned, "sheet.n_lines", "sheet.n_ledgers")
-    less_mentioned = (
-        mentioned.select("firm", unmentioned.alias(VERDICTS), "gl", "n_lines")
-        .distinct()
-        .selectExpr("firm", VERDICTS, "-n_lines", "-1")
+    def booking(verdict: Column, n_rows: str, n_ledgers: str) -> Column:
+        amounts = F.expr(n_rows).alias("n_rows"), F.expr(n_ledgers).alias("n_ledgers")
+        return F.struct(verdict.alias(VERDICTS), *amounts)
+
+    as_if_unruled = F.array(
+        booking(_unruled_verdict(), "sheet.n_lines", "sheet.n_ledgers"),
+        booking(_unruled_verdict(is_null="true"), "sheet.n_null_lines", "0L"),
     )
-    null_ledgers = totals.select(
-        "firm", _unruled_verdict(F.lit(True), F.lit(False)), "sheet.n_null_lines", F.lit(0)
+    own_verdict = F.coalesce("rule_verdict", _unruled_verdict(ends_a_rule="true"))
+    rebooked = F.array(
+        booking(_unruled_verdict(), "-n_lines_once", "-n_ledgers_once"),
+        booking(own_verdict, "n_rows", "n_ledgers"),
     )
     return (
-        judged.union(everything)
-        .union(less_mentioned)
-        .union(null_ledgers)
+        firms.withColumn("sheet", sheet_totals.scalar())
+        .select("firm", F.inline(as_if_unruled))
+        .union(mentioned.join(firms, "firm").select("firm", F.inline(rebooked)))
         .groupBy("firm", VERDICTS)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_ledgers").alias("n_ledgers"))
         .where("n_rows > 0")

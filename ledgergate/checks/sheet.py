@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.functions.codes import comparable, hyphenated, without_spaces
-from ledgergate.functions.flags import FLAG_COLUMNS, flags_as_words, is_yes_or_no
+from ledgergate.functions.flags import FLAG_COLUMNS, YES_OR_NO, flags_as_words
 from ledgergate.functions.verdicts import AMOUNT_FLAG, DEFAULT_FLAG, PREFERRED_FLAG, combined
 from ledgergate.operators.lookup import Lookups, lookup
 from ledgergate.sources.tables import LINE
@@ -85,8 +85,8 @@ class CaseBlindSheet(Sheet):
 def flag_verdicts() -> Column:
     """Checks 03 to 05: each of the three flags holds an allowed value."""
     return combined(
-        PREFERRED_FLAG.verdict(invalid=~is_yes_or_no("preferred").eqNullSafe(True)),
-        DEFAULT_FLAG.verdict(invalid=~is_yes_or_no("dflt").eqNullSafe(True)),
+        PREFERRED_FLAG.verdict(invalid=f"preferred IS NULL OR preferred NOT IN {YES_OR_NO}"),
+        DEFAULT_FLAG.verdict(invalid=f"dflt IS NULL OR dflt NOT IN {YES_OR_NO}"),
         AMOUNT_FLAG.verdict(invalid="amt_rec IS NULL OR amt_rec NOT IN ('Yes', 'No')"),
     )
 

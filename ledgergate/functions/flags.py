@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 
 FLAG_COLUMNS = ["preferred", "dflt"]
 
+# The spellings of a flag, as SQL lists.
+YES = "('Yes', '1')"
+YES_OR_NO = "('Yes', 'No', '1', '0')"
+
 
 def is_yes(flag: str) -> Column:
     """Whether the flag is set, in either spelling."""
-    return F.expr(f"{flag} IN ('Yes', '1')")
-
-
-def is_no(flag: str) -> Column:
-    """Whether the flag is cleared, in either spelling."""
-    return F.expr(f"{flag} IN ('No', '0')")
+    return F.expr(f"{flag} IN {YES}")
 
 
 def is_yes_or_no(flag: str) -> Column:
     """Whether the flag holds any of its four allowed values."""
-    return F.expr(f"{flag} IN ('Yes', 'No', '1', '0')")
+    return F.expr(f"{flag} IN {YES_OR_NO}")
 
 
 def flags_as_digits(lines: DataFrame) -> DataFrame:

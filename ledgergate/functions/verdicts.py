@@ -53,17 +53,14 @@ class Check:
     def _shift(self) -> int:
         return 3 * (self.number - 1)
 
-    def fault(self, name: str) -> Column:
+    def fault(self, name: str) -> int:
         """The verdict that stands for one fault."""
-        return F.expr(f"{(list(self.faults).index(name) + 1) << self._shift}L")
+        return (list(self.faults).index(name) + 1) << self._shift
 
-    def verdict(self, **conditions: Column | str) -> Column:
-        """The verdict for the first named fault whose condition holds, or 0 if none does."""
-        chain = F
-        for name, condition in conditions.items():
-            holds = F.expr(condition) if isinstance(condition, str) else condition
-            chain = chain.when(holds, self.fault(name))
-        return chain.otherwise(0)
+    def verdict(self, **conditions: str) -> Column:
+        """The verdict for the first named fault whose SQL condition holds, or 0 if none does."""
+        cases = " ".join(f"WHEN {sql} THEN {self.fault(name)}L" for name, sql in conditions.items())
+        return F.expr(f"CASE {cases} ELSE 0L END")
 
     def outcome(self) -> Column:
         """This check's outcome as text: empty for a pass, else the fault's message."""
@@ -209,13 +206,14 @@ def outcomes(*checks: Check) -> list[Column]:
 def error_list() -> Column:
     """One slot per check, separated by hyphens: the check's label if it fails, else empty."""
     slots = ", ".join(f"if({_fails_sql(check)}, {_sql_text(check.label)}, '')" for check in CHECKS)
-    return F.expr(f"concat_ws('-', {slots})")
+    all_empty = "-" * (len(CHECKS) - 1)
+    return F.expr(f"if({VERDICTS} = 0, '{all_empty}', concat_ws('-', {slots}))")
 
 
 def failed_checks() -> Column:
     """The failed checks as ascending two-digit numbers, such as ``06,17``; empty if none."""
     numbers = ", ".join(f"if({_fails_sql(check)}, '{check.number:02}', NULL)" for check in CHECKS)
-    return F.expr(f"concat_ws(',', {numbers})")
+    return F.expr(f"if({VERDICTS} = 0, '', concat_ws(',', {numbers}))")
 
 
 def per_failed_check(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     size does not fit.
     """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = table._jdf.queryExecution().withCachedData().collectLeaves()
     sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
     return sum(int(str(size)) for size in sizes) <= threshold
 

@@ -22,20 +22,24 @@ def slice_rows(rows: DataFrame, most_copies: Column, spread_by: Sequence[str]) -
     Beyond ``SLICE_ROWS`` slices, their number and their size both grow with the square root.
     """
     n_slices = F.ceil(F.least(most_copies / SLICE_ROWS, F.sqrt(most_copies)))
+    slices = F.expr("if(_n_slices = 1, array(0L), sequence(0L, _n_slices - 1))")
     return (
         rows.withColumn("_n_slices", F.greatest(n_slices, F.lit(1)))
-        .withColumn("_slice", F.expr("explode(sequence(0L, _n_slices - 1))"))
-        .withColumn("_ticket", scatter(*spread_by, "_slice"))
-        .repartition("_ticket")
+        .withColumn("_slice", F.explode(slices))
+        .repartition(scatter(*spread_by, "_slice"))
     )
 
 
 def expand_slices(slices: DataFrame, copies: Column) -> DataFrame:
     """Emit each slice's share of ``copies`` rows, numbered from 0 across slices in ``copy_no``."""
+    # Nearly all rows occur once, and a constant is much cheaper than a sequence.
+    share = """CASE WHEN _slice >= _copies THEN array()
+                    WHEN _copies = 1 THEN array(0L)
+                    ELSE sequence(_slice, _copies - 1, _n_slices) END"""
     return (
-        slices.where(F.col("_slice") < copies)
-        .withColumn("copy_no", F.explode(F.sequence("_slice", copies - 1, "_n_slices")))
-        .drop("_slice", "_n_slices", "_ticket")
+        slices.withColumn("_copies", copies)
+        .withColumn("copy_no", F.explode(F.expr(share)))
+        .drop("_slice", "_n_slices", "_copies")
     )
 
 

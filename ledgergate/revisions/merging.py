@@ -17,12 +17,21 @@ _UPLOAD = SCHEMAS["sheet_uploads"]
 STORED_SHEET = StructType([*SCHEMAS["map_lines"], _UPLOAD["upload_id"], _UPLOAD["sent_at"]])
 
 
+def restating_lines(deliveries: DataFrame) -> DataFrame:
+    """The accepted lines of the uploads that name a group, with ``upload_id`` and ``sent_at``."""
+    return uploaded_lines(deliveries).where("mg IS NOT NULL").select(*STORED_SHEET.names)
+
+
 class Corrections:
-    """The material groups that a set of uploads restates. The uploads are parsed once."""
+    """The material groups that a set of uploads restates, given their ``restating_lines``."""
+
+    def __init__(self, uploaded: DataFrame):
+        self._uploaded = uploaded
 
-    def __init__(self, deliveries: DataFrame):
-        lines = uploaded_lines(deliveries).where("mg IS NOT NULL").select(*STORED_SHEET.names)
-        self._uploaded = materialize(lines, "uploaded-lines")
+    @classmethod
+    def parse(cls, deliveries: DataFrame) -> Corrections:
+        """The corrections in raw uploads, which are parsed once, now."""
+        return cls(materialize(restating_lines(deliveries), "uploaded-lines"))
 
     def winners(self) -> DataFrame:
         """For each restated ``mg``, the ``sent_at`` and ``upload_id`` of its latest upload."""
@@ -64,7 +73,7 @@ def merge_sheet(sheet: DataFrame, deliveries: DataFrame, table_dir: str) -> Data
     table = stored_sheet(sheet.sparkSession, table_dir)
     if not table.exists():
         table.replace(sheet.select(*LINE).to(STORED_SHEET))
-    Corrections(deliveries).merge_into(table)
+    Corrections.parse(deliveries).merge_into(table)
     return table.read()
 
 

@@ -27,7 +27,7 @@ def merge_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sheet lines the uploaded corrections add, remove or change."""
     tables = ParquetTables(spark, data_dir)
-    return diff_lines(tables["map_lines"], Corrections(tables["sheet_uploads"]))
+    return diff_lines(tables["map_lines"], Corrections.parse(tables["sheet_uploads"]))
 
 
 def revalidate_after_merge(
@@ -36,7 +36,8 @@ def revalidate_after_merge(
     """Update the stored scorecard and tell which restated groups got fixed or broke."""
     tables = ParquetTables(spark, data_dir)
     table_dir = output_dir or new_folder(spark, "scorecard")
-    return update_scorecard(validate(tables, firm), Corrections(tables["sheet_uploads"]), table_dir)
+    corrections = Corrections.parse(tables["sheet_uploads"])
+    return update_scorecard(validate(tables, firm), corrections, table_dir)
 
 
 def relation_entry_delta(
@@ -45,7 +46,8 @@ def relation_entry_delta(
     """Write the relation entries that corrections add and delete, and publish them."""
     tables = ParquetTables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "relations")
-    return publish_delta(validate(tables, firm), Corrections(tables["sheet_uploads"]), output_dir)
+    corrections = Corrections.parse(tables["sheet_uploads"])
+    return publish_delta(validate(tables, firm), corrections, output_dir)
 
 
 def group_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

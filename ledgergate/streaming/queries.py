@@ -1,6 +1,6 @@
 """The streaming jobs, run over all that has arrived in a data folder so far.
 
-Each returns its stored table. Called again with the same ``job_dir``, it takes in only what has
+Each returns its stored table. Called again with the same ``output_dir``, it takes in only what has
 arrived since; without one, it starts afresh under the session's shared folder.
 """
 
@@ -17,46 +17,46 @@ from ledgergate.streaming.uploads import LatestGroups, UploadActivity
 
 
 def stream_line_checks(
-    spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM, output_dir: str | None = None
 ) -> DataFrame:
     """Check arriving lines against the master data and store passing and failing ones apart."""
     masters = MasterData(ParquetTables(spark, data_dir), firm)
-    job = LineSorter(spark, job_dir or new_folder(spark, "line-checks"), masters)
+    job = LineSorter(spark, output_dir or new_folder(spark, "line-checks"), masters)
     job.start(stream_table(spark, data_dir, "map_lines")).awaitTermination()
     return job.read()
 
 
 def stream_group_checks(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the outcomes of checks 07 to 12 current while lines keep arriving."""
-    job = GroupVerdicts(spark, job_dir or new_folder(spark, "group-checks"))
+    job = GroupVerdicts(spark, output_dir or new_folder(spark, "group-checks"))
     job.start(stream_table(spark, data_dir, "map_lines")).awaitTermination()
     return job.read()
 
 
 def stream_distinct_lines(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each arriving line only once, however often it is sent."""
-    job = DistinctLines(spark, job_dir or new_folder(spark, "distinct-lines"))
+    job = DistinctLines(spark, output_dir or new_folder(spark, "distinct-lines"))
     job.start(stream_table(spark, data_dir, "map_lines")).awaitTermination()
     return job.read()
 
 
 def stream_upload_merge(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each material group's latest uploaded lines, despite late and repeated deliveries."""
-    job = LatestGroups(spark, job_dir or new_folder(spark, "latest-groups"))
+    job = LatestGroups(spark, output_dir or new_folder(spark, "latest-groups"))
     job.start(stream_table(spark, data_dir, "sheet_uploads")).awaitTermination()
     return job.read()
 
 
 def stream_upload_activity(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the numbers of uploads, loaded and rejected records per day and sender current."""
-    job = UploadActivity(spark, job_dir or new_folder(spark, "upload-activity"))
+    job = UploadActivity(spark, output_dir or new_folder(spark, "upload-activity"))
     job.start(stream_table(spark, data_dir, "sheet_uploads")).awaitTermination()
     return job.read()

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgergate.revisions.merging import Corrections, stored_sheet
+from ledgergate.revisions.merging import Corrections, restating_lines, stored_sheet
 from ledgergate.sources import uploads
 from ledgergate.sources.stored_tables import KeyedTable
 from ledgergate.sources.uploads import distinct_uploads, has_status, parse_records
-from ledgergate.streaming.runner import advance_state, start_stream
+from ledgergate.streaming.runner import held, start_stream
 
 _DAILY_TOTALS = "sent_day date, sender string, n_uploads bigint, n_loaded bigint, n_rejected bigint"
 
@@ -32,7 +32,8 @@ class LatestGroups:
         return self.table.read()
 
     def _store(self, deliveries: DataFrame, batch_id: int) -> None:
-        Corrections(deliveries).merge_into(self.table, batch_id)
+        with held(restating_lines(deliveries)) as lines:
+            Corrections(lines).merge_into(self.table, batch_id)
 
 
 class UploadActivity:
@@ -65,7 +66,5 @@ class UploadActivity:
         return self.table.read()
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
-            advance_state(changed)
-        else:
+        with held(changed):
             self.table.upsert(changed, batch_id=batch_id)
