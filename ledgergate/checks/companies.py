@@ -8,6 +8,7 @@ blocks of about that size, which stay a table, and a line then travels once per
 
 from __future__ import annotations
 
+import json
 import math
 from functools import cached_property
 from typing import NamedTuple
@@ -97,13 +98,12 @@ class Companies:
         This holds every shuffle of the expansion, so it is the point at which to store a result
         that several outputs are made from.
         """
-        most_ledger_rows = F.expr("greatest(array_max(ledger_rows), 1L)")
-        most_copies = F.col("weight") * most_ledger_rows * self.totals.most_rows
+        most_copies = f"weight * greatest(array_max(ledger_rows), 1L) * {self.totals.most_rows}"
         return slice_rows(self._per_block(lines, lookups), most_copies, LINE)
 
     def entries(self, slices: DataFrame) -> DataFrame:
         """Expand ``slices`` to one row per entry: as ``per_company``, with all repeats."""
-        return expand_slices(self._split_blocks(slices), F.expr("weight * n_copies"))
+        return expand_slices(self._split_blocks(slices), "weight * n_copies")
 
     def tally(self, lines: DataFrame, lookups: Lookups) -> DataFrame:
         """Count the entries of weighted lines without expanding them.
@@ -149,8 +149,8 @@ class Companies:
             members = F.sort_array(F.collect_list(F.struct(*self._table.columns)))
             blocks = self._table.groupBy(self._block()).agg(members.alias("members"))
             return lookup(rows, blocks, ["block"], "inner")
-        members = F.array(*[F.struct(*map(F.lit, company)) for company in self._listed])
-        return rows.withColumn("members", members.cast(ArrayType(self._table.schema)))
+        members = F.lit(json.dumps([company.asDict() for company in self._listed]))
+        return rows.withColumn("members", F.from_json(members, ArrayType(self._table.schema)))
 
     def _open_ledgers(self) -> DataFrame:
         """Per ledger and block, ``ledger_rows``: its rows in the ledger master for each member."""

@@ -55,7 +55,7 @@ def pair_verdicts() -> Column:
     Check 08 is given as if the pair were its whole group.
     """
 
-    def agreement(check: Check, flag: str) -> Column:
+    def agreement(check: Check, flag: str) -> str:
         judged = f"if(dflt IS NULL, NULL, {flag})"
         return check.verdict(
             unknown=f"min({judged}) IS NULL", contradicts=f"min({judged}) <> max({judged})"
@@ -69,8 +69,8 @@ def pair_verdicts() -> Column:
     preference = verdicts.SOME_PREFERRED.verdict(
         none="max(preferred) = 0", unjudged="NOT max(preferred) <=> 1"
     )
-    own = F.when(F.expr("sum(dflt) IS NULL"), _unjudged(PAIR_CHECKS)).otherwise(judged)
-    return verdicts.combined(own, preference).alias("of_pair")
+    own = f"if(sum(dflt) IS NULL, {_unjudged(PAIR_CHECKS)}L, {judged})"
+    return F.expr(f"{verdicts.combined(own, preference)} AS of_pair")
 
 
 def judge_groups(pairs: DataFrame) -> DataFrame:
@@ -83,14 +83,14 @@ def judge_groups(pairs: DataFrame) -> DataFrame:
         several=f"{n_preferred} > 1",
     )
     # In check 08 a group does as well as its best pair: a pass, else "none", else "unjudged".
-    some = F.expr(f"min({preference})")
-    return pairs.groupBy("mg").agg(verdicts.combined(single, some).alias("of_group"))
+    some = f"min({preference})"
+    return pairs.groupBy("mg").agg(F.expr(f"{verdicts.combined(single, some)} AS of_group"))
 
 
 def check_groups(sheet: Sheet, lines: DataFrame) -> DataFrame:
     """Record on each line whether its group has exactly one preferred account (07 and 08)."""
-    faulty = judge_groups(_judge_pairs(sheet)).toDF("mg", "faults").where("faults <> 0")
-    return _inherit(sheet, lines, faulty, ["mg"], GROUP_CHECKS)
+    faulty = judge_groups(_judge_pairs(sheet)).where("of_group <> 0")
+    return _inherit(sheet, lines, faulty, ["mg"], "of_group", GROUP_CHECKS)
 
 
 def check_pairs(sheet: Sheet, lines: DataFrame, with_ledgers: bool = True) -> DataFrame:
@@ -103,7 +103,7 @@ def check_pairs(sheet: Sheet, lines: DataFrame, with_ledgers: bool = True) -> Da
     faults = f"of_pair & {mask_of(PAIR_CHECKS)}L"
     faulty = (
         _judge_pairs(sheet)
-        .selectExpr("mg", f"if({faults} <> 0, ac, NULL) AS ac", f"{faults} AS faults")
+        .selectExpr("mg", f"if({faults} <> 0, ac, NULL) AS ac", f"{faults} AS of_pair")
         .where("ac IS NOT NULL")
     )
     if with_ledgers:
@@ -115,8 +115,8 @@ def check_pairs(sheet: Sheet, lines: DataFrame, with_ledgers: bool = True) -> Da
             .where("count > 1")
             .select(*PAIR, F.lit(REPEATED_LEDGER))
         )
-        faulty = faulty.union(repeated).groupBy(*PAIR).agg(F.bit_or("faults").alias("faults"))
-    return _inherit(sheet, lines, faulty, PAIR, PAIR_CHECKS)
+        faulty = faulty.union(repeated).groupBy(*PAIR).agg(F.bit_or("of_pair").alias("of_pair"))
+    return _inherit(sheet, lines, faulty, PAIR, "of_pair", PAIR_CHECKS)
 
 
 def group_numbers(lines: DataFrame) -> DataFrame:
@@ -177,9 +177,14 @@ def _unjudged(checks: Sequence[Check]) -> int:
 
 
 def _inherit(
-    sheet: Sheet, lines: DataFrame, faulty: DataFrame, key: list[str], checks: Sequence[Check]
+    sheet: Sheet,
+    lines: DataFrame,
+    faulty: DataFrame,
+    key: Sequence[str],
+    faults: str,
+    checks: Sequence[Check],
 ) -> DataFrame:
-    """Give lines the faults of their group. A line with a null key belongs to none."""
-    ungrouped = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
-    faults = F.when(ungrouped, _unjudged(checks)).otherwise(F.expr("coalesce(faults, 0L)"))
-    return verdicts.record(sheet.lookups.join(lines, faulty, key), faults).drop("faults")
+    """Give lines the ``faults`` of their group or pair. A line with a null key belongs to none."""
+    ungrouped = " OR ".join(f"{name} IS NULL" for name in key)
+    inherited = f"if({ungrouped}, {_unjudged(checks)}L, coalesce({faults}, 0L))"
+    return verdicts.record(sheet.lookups.join(lines, faulty, key), inherited)

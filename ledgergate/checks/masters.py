@@ -40,7 +40,7 @@ class Master:
 
     @property
     def n_matches(self) -> str:
-        """The column that counts all of a line's rows in this table."""
+        """The column that counts all of a line's rows in this table; null if it has none."""
         return f"n_{self.table}"
 
     @property
@@ -101,7 +101,7 @@ class MasterData:
             for number, master in enumerate(masters)
         ]
         counts = [
-            F.expr(f"count_if(master_no = {number}) AS {master.n_matches}")
+            F.expr(f"sum(if(master_no = {number}, 1, NULL)) AS {master.n_matches}")
             for number, master in enumerate(masters)
         ]
         return reduce(DataFrame.union, codes).groupBy(key).agg(*counts)
@@ -110,7 +110,7 @@ class MasterData:
         """Add each master's ``n_matches``; neighbours that share a key take one join together."""
         for key, sharing in groupby(masters, lambda master: master.key):
             lines = sheet.lookups.join(lines, self.match_counts(*sharing), [key])
-        return lines.fillna(0, [master.n_matches for master in masters])
+        return lines
 
     def with_values(self, sheet: Sheet, lines: DataFrame, *masters: Master) -> DataFrame:
         """Add what each master gives: one row per distinct answer, counted in ``n_alike``."""
@@ -129,19 +129,19 @@ class MasterData:
         return comparable(text, self.ignore_case)
 
 
-def missing_verdicts(*masters: Master) -> Column:
+def missing_verdicts(*masters: Master) -> str:
     """The verdicts of the masters' checks, for lines that carry their ``n_matches``."""
     return verdicts.combined(
-        *[master.check.verdict(missing=f"{master.n_matches} = 0") for master in masters]
+        *[master.check.verdict(missing=f"{master.n_matches} IS NULL") for master in masters]
     )
 
 
-def multiplied(*counts: str) -> Column:
-    """The rows that left joins with these numbers of matches give: no match still gives one."""
-    return F.expr(" * ".join(f"greatest({name}, 1L)" for name in counts))
+def multiplied(*counts: str) -> str:
+    """SQL for the rows that left joins with these numbers of matches give: none still gives one."""
+    return " * ".join(f"greatest({name}, 1L)" for name in counts)
 
 
-def duplicate_verdict(*counts: str) -> Column:
+def duplicate_verdict(*counts: str) -> str:
     """Check 06, as far as these numbers of sheet rows or matches decide it."""
     return verdicts.SINGLE_LINE.verdict(repeated=" OR ".join(f"{name} > 1" for name in counts))
 
@@ -150,21 +150,21 @@ def lines_with_copies(sheet: Sheet, masters: MasterData) -> DataFrame:
     """The distinct lines with check 06 and their ``weight``: their copies after the lookups."""
     matches = [master.n_matches for master in MULTIPLYING]
     lines = masters.with_matches(sheet, sheet.distinct_lines(), *MULTIPLYING)
-    lines = lines.withColumn("weight", multiplied("n_lines", *matches))
+    lines = lines.withColumn("weight", F.expr(multiplied("n_lines", *matches)))
     return verdicts.record(lines, duplicate_verdict("n_equal", *matches))
 
 
 def enrich(sheet: Sheet, masters: MasterData) -> DataFrame:
     """Every line with every combination of master rows that it matches, or nulls where none."""
     lines = masters.with_taxonomy_code(sheet, flags_as_words(sheet.lines))
-    lines = masters.with_values(sheet, lines, *MULTIPLYING).select(
+    lines = masters.with_values(sheet, lines, *MULTIPLYING).selectExpr(
         *LINE,
         "pg",
         "account_type",
         "account_category",
-        F.col(COMMODITIES.n_alike).isNotNull().alias("known_mg"),
+        f"{COMMODITIES.n_alike} IS NOT NULL AS known_mg",
         *RULES.gives,
         "gt_code",
-        multiplied(*[master.n_alike for master in MULTIPLYING]).alias("weight"),
+        f"{multiplied(*[master.n_alike for master in MULTIPLYING])} AS weight",
     )
-    return repeat_rows(lines, F.col("weight"), LINE).drop("weight", "copy_no")
+    return repeat_rows(lines, "weight", LINE).drop("weight", "copy_no")

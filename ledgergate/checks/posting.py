@@ -15,7 +15,7 @@ from ledgergate.checks.sheet import Sheet
 from ledgergate.functions.verdicts import POSTING_RULE, VERDICTS, outcomes, record
 
 
-def _rule_verdict() -> Column:
+def _rule_verdict() -> str:
     """The verdict that a rule row gives the ledger it starts at."""
     return POSTING_RULE.verdict(
         is_range="gl_to <> gl_from",
@@ -36,7 +36,7 @@ def _null_bounds() -> Column:
     ).alias("bounds")
 
 
-def _unruled_verdict(is_null: str = "false", ends_a_rule: str = "false") -> Column:
+def _unruled_verdict(is_null: str = "false", ends_a_rule: str = "false") -> str:
     """The verdict for a ledger at which no rule starts, on rows that carry ``_null_bounds``."""
     may_be_a_bound = f"{is_null} OR bounds.null_from AND (bounds.null_to OR {ends_a_rule})"
     return POSTING_RULE.verdict(unknown=f"bounds.has_rules AND ({may_be_a_bound})", missing="true")
@@ -48,7 +48,7 @@ def _mentioned_ledgers(rules: DataFrame, *by: str) -> DataFrame:
     ``answers`` lists the distinct verdicts of the rules that start there, each with its number of
     rules. It is empty where rules only end.
     """
-    starts = rules.select(*by, F.col("gl_from").alias("gl"), _rule_verdict().alias("verdict"))
+    starts = rules.selectExpr(*by, "gl_from AS gl", f"{_rule_verdict()} AS verdict")
     ends = rules.where("NOT gl_to <=> gl_from").selectExpr(*by, "gl_to", "NULL")
     answers = ", ".join(
         f"struct({verdict}L AS rule_verdict, count_if(verdict = {verdict}L) AS {RULES.n_alike})"
@@ -80,7 +80,7 @@ def check_rules(
     lines = sheet.lookups.join(lines, ledgers, ["gl"])
     lines = lines.withColumn("bounds", rules.agg(_null_bounds()).scalar())
     unruled = _unruled_verdict("gl IS NULL", ends_a_rule=f"{RULES.n_matches} IS NOT NULL")
-    return record(lines, F.coalesce("rule_verdict", unruled)).drop("rule_verdict", "bounds")
+    return record(lines, f"coalesce(rule_verdict, {unruled})")
 
 
 def outcomes_by_firm(lines: DataFrame, posting_rules: DataFrame) -> DataFrame:
@@ -110,23 +110,17 @@ def outcomes_by_firm(lines: DataFrame, posting_rules: DataFrame) -> DataFrame:
                   sum(if(gl IS NULL, n_lines, 0)) AS n_null_lines)"""
     )
 
-    def booking(verdict: Column, n_rows: str, n_ledgers: str) -> Column:
-        amounts = F.expr(n_rows).alias("n_rows"), F.expr(n_ledgers).alias("n_ledgers")
-        return F.struct(verdict.alias(VERDICTS), *amounts)
-
-    as_if_unruled = F.array(
-        booking(_unruled_verdict(), "sheet.n_lines", "sheet.n_ledgers"),
-        booking(_unruled_verdict(is_null="true"), "sheet.n_null_lines", "0L"),
-    )
-    own_verdict = F.coalesce("rule_verdict", _unruled_verdict(ends_a_rule="true"))
-    rebooked = F.array(
-        booking(_unruled_verdict(), "-n_lines_once", "-n_ledgers_once"),
-        booking(own_verdict, "n_rows", "n_ledgers"),
-    )
+    unruled = _unruled_verdict()
+    as_if_unruled = f"""stack(2,
+        {unruled}, sheet.n_lines, sheet.n_ledgers,
+        {_unruled_verdict(is_null="true")}, sheet.n_null_lines, 0L)"""
+    rebooked = f"""stack(2,
+        {unruled}, -n_lines_once, -n_ledgers_once,
+        coalesce(rule_verdict, {_unruled_verdict(ends_a_rule="true")}), n_rows, n_ledgers)"""
     return (
         firms.withColumn("sheet", sheet_totals.scalar())
-        .select("firm", F.inline(as_if_unruled))
-        .union(mentioned.join(firms, "firm").select("firm", F.inline(rebooked)))
+        .selectExpr("firm", f"{as_if_unruled} AS ({VERDICTS}, n_rows, n_ledgers)")
+        .union(mentioned.join(firms, "firm").selectExpr("firm", rebooked))
         .groupBy("firm", VERDICTS)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_ledgers").alias("n_ledgers"))
         .where("n_rows > 0")

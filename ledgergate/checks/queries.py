@@ -48,7 +48,7 @@ def check_06_duplicate_row(
     """Does a line occur more than once, whether the sheet or a master table repeats it?"""
     tables = ParquetTables(spark, data_dir)
     lines = masters.lines_with_copies(Sheet(tables["map_lines"]), MasterData(tables, firm))
-    return repeat_rows(lines, F.col("weight"), LINE).select(
+    return repeat_rows(lines, "weight", LINE).select(
         *LINE, F.col("weight").alias("n_copies"), *outcomes(verdicts.SINGLE_LINE)
     )
 

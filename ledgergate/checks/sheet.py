@@ -35,8 +35,8 @@ class Sheet:
 
         ``n_lines`` counts the stored rows behind it, ``n_equal`` those that compare equal to it.
         """
-        counted = _count_lines(flags_as_words(self.stored))
-        return self._prepare(counted).withColumn("n_equal", F.col("n_lines"))
+        counts = F.expr("count(*) AS n_lines"), F.expr("count(*) AS n_equal")
+        return self._prepare(flags_as_words(self.stored).groupBy(*LINE).agg(*counts))
 
     def as_shown(self, rows: DataFrame) -> DataFrame:
         """Give rows that derive from ``distinct_lines`` the six values that reports show."""
@@ -66,7 +66,8 @@ class CaseBlindSheet(Sheet):
             {name: _flag_word(name, otherwise=F.col(name)) for name in FLAG_COLUMNS}
         )
         line = F.struct(*LINE).alias("line")
-        spellings = self._prepare(_count_lines(shown)).select("*", line)
+        spellings = shown.groupBy(*LINE).agg(F.count("*").alias("n_lines"))
+        spellings = self._prepare(spellings).select("*", line)
         normalised = self.lines.select(line)
         repeats = normalised.groupBy("line").agg(F.count("*").alias("n_equal")).where("n_equal > 1")
         counted = lookup(spellings, repeats, ["line"], sample_from=normalised)
@@ -82,7 +83,7 @@ class CaseBlindSheet(Sheet):
         return super()._prepare(lines).withColumns({**values, "spelling": F.struct(*LINE)})
 
 
-def flag_verdicts() -> Column:
+def flag_verdicts() -> str:
     """Checks 03 to 05: each of the three flags holds an allowed value."""
     return combined(
         PREFERRED_FLAG.verdict(invalid=f"preferred IS NULL OR preferred NOT IN {YES_OR_NO}"),
@@ -91,10 +92,6 @@ def flag_verdicts() -> Column:
     )
 
 
-def _count_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*LINE).agg(F.count("*").alias("n_lines"))
-
-
 def _flag_word(name: str, otherwise: Column) -> Column:
     """Yes or No for any spelling of these that the flag allows when case is ignored."""
     value = comparable(F.col(name), ignore_case=True)

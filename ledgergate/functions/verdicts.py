@@ -3,14 +3,14 @@
 The ``verdicts`` column has one octal digit per check: 0 for a pass, otherwise the position of the
 fault in the check's list. Eight bytes therefore go through shuffles in place of seventeen
 messages, a row is valid if the number is 0, and ``bit_or`` tells which checks any row of a group
-fails. Messages are rendered only when a result is laid out.
+fails. Checks state their verdicts as SQL text for ``record``; messages are rendered only when a
+result is laid out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +57,10 @@ class Check:
         """The verdict that stands for one fault."""
         return (list(self.faults).index(name) + 1) << self._shift
 
-    def verdict(self, **conditions: str) -> Column:
-        """The verdict for the first named fault whose SQL condition holds, or 0 if none does."""
+    def verdict(self, **conditions: str) -> str:
+        """SQL for the verdict of the first named fault whose condition holds, else for a pass."""
         cases = " ".join(f"WHEN {sql} THEN {self.fault(name)}L" for name, sql in conditions.items())
-        return F.expr(f"CASE {cases} ELSE 0L END")
+        return f"CASE {cases} ELSE 0L END"
 
     def outcome(self) -> Column:
         """This check's outcome as text: empty for a pass, else the fault's message."""
@@ -172,15 +172,15 @@ CHECKS = (
 )
 
 
-def combined(*verdicts: Column) -> Column:
-    """The verdicts of different checks as one number."""
-    return reduce(lambda left, right: left.bitwiseOR(right), verdicts)
+def combined(*verdicts: str) -> str:
+    """SQL for the verdicts of different checks as one number."""
+    return " | ".join(f"({verdict})" for verdict in verdicts)
 
 
-def record(rows: DataFrame, *verdicts: Column) -> DataFrame:
+def record(rows: DataFrame, *verdicts: str) -> DataFrame:
     """Add verdicts to those that the rows already carry, if any."""
-    earlier = [F.col(VERDICTS)] if VERDICTS in rows.columns else []
-    return rows.withColumn(VERDICTS, combined(*earlier, *verdicts))
+    earlier = [VERDICTS] if VERDICTS in rows.columns else []
+    return rows.withColumn(VERDICTS, F.expr(combined(*earlier, *verdicts)))
 
 
 def mask_of(checks: Iterable[Check]) -> int:

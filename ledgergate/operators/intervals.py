@@ -66,8 +66,8 @@ def overlapping_ranges(left: DataFrame, right: DataFrame, key: str) -> DataFrame
         ),
         "numbered-ranges",
     )
-    n_partners = F.expr("others_at_close - others_at_open")
-    wanted = repeat_rows(numbered.where(n_partners > 0), n_partners, ["number"]).selectExpr(
+    n_partners = "others_at_close - others_at_open"
+    wanted = repeat_rows(numbered.where(f"{n_partners} > 0"), n_partners, ["number"]).selectExpr(
         key, "bounds", "NOT is_left AS is_left", "others_at_open + 1 + copy_no AS number"
     )
     partners = numbered.selectExpr("is_left", "number", "bounds AS partner")

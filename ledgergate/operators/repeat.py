@@ -1,14 +1,15 @@
 """Turning counted rows back into repeated rows.
 
 Jobs carry repeats as counts for as long as they can. One counted row may stand for a large part
-of the result, so it is cut into slices that different tasks expand.
+of the result, so it is cut into slices that different tasks expand. Numbers of copies are given
+as SQL expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.operators.lookup import scatter
@@ -16,33 +17,33 @@ from ledgergate.operators.lookup import scatter
 SLICE_ROWS = 1024
 
 
-def slice_rows(rows: DataFrame, most_copies: Column, spread_by: Sequence[str]) -> DataFrame:
+def slice_rows(rows: DataFrame, most_copies: str, spread_by: Sequence[str]) -> DataFrame:
     """Cut each row into slices for up to ``most_copies`` copies, and spread the slices over tasks.
 
     Beyond ``SLICE_ROWS`` slices, their number and their size both grow with the square root.
     """
-    n_slices = F.ceil(F.least(most_copies / SLICE_ROWS, F.sqrt(most_copies)))
-    slices = F.expr("if(_n_slices = 1, array(0L), sequence(0L, _n_slices - 1))")
+    n_slices = f"greatest(1, ceil(least(({most_copies}) / {SLICE_ROWS}, sqrt({most_copies}))))"
+    slices = "if(_n_slices = 1, array(0L), sequence(0L, _n_slices - 1))"
     return (
-        rows.withColumn("_n_slices", F.greatest(n_slices, F.lit(1)))
-        .withColumn("_slice", F.explode(slices))
+        rows.selectExpr("*", f"{n_slices} AS _n_slices")
+        .selectExpr("*", f"explode({slices}) AS _slice")
         .repartition(scatter(*spread_by, "_slice"))
     )
 
 
-def expand_slices(slices: DataFrame, copies: Column) -> DataFrame:
+def expand_slices(slices: DataFrame, copies: str) -> DataFrame:
     """Emit each slice's share of ``copies`` rows, numbered from 0 across slices in ``copy_no``."""
     # Nearly all rows occur once, and a constant is much cheaper than a sequence.
     share = """CASE WHEN _slice >= _copies THEN array()
                     WHEN _copies = 1 THEN array(0L)
                     ELSE sequence(_slice, _copies - 1, _n_slices) END"""
     return (
-        slices.withColumn("_copies", copies)
-        .withColumn("copy_no", F.explode(F.expr(share)))
+        slices.selectExpr("*", f"{copies} AS _copies")
+        .selectExpr("*", f"explode({share}) AS copy_no")
         .drop("_slice", "_n_slices", "_copies")
     )
 
 
-def repeat_rows(rows: DataFrame, copies: Column, spread_by: Sequence[str]) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:
     """Repeat each row ``copies`` times, numbering the copies from 0 in ``copy_no``."""
     return expand_slices(slice_rows(rows, copies, spread_by), copies)

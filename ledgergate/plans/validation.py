@@ -72,7 +72,8 @@ class Validation:
         lines = check_rules(self.sheet, self.firmless_lines, self.masters)
         lines = record(lines, master.duplicate_verdict(master.RULES.n_matches))
         weight = master.multiplied("weight", master.RULES.n_alike)
-        return lines.withColumn("weight", weight).select(*self.firmless_lines.columns)
+        kept = [name for name in self.firmless_lines.columns if name != "weight"]
+        return lines.selectExpr(*kept, f"{weight} AS weight")
 
     def tallies(self) -> DataFrame:
         """The lines with the verdicts of all checks and the ``n_entries`` that have them.
@@ -158,4 +159,4 @@ def _check_for_any_firm(sheet: Sheet, masters: MasterData, with_codes: bool) ->
         lines = masters.with_values(sheet, masters.with_taxonomy_code(sheet, lines), *giving_codes)
         matches = [master.COMMODITIES.n_matches, *[source.n_alike for source in giving_codes]]
         kept += CODES
-    return lines.select(*kept, master.multiplied("n_lines", *matches).alias("weight"))
+    return lines.selectExpr(*kept, f"{master.multiplied('n_lines', *matches)} AS weight")

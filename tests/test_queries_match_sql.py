@@ -1,5 +1,7 @@
 """Every query that has a plain SQL statement returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgergate.catalog import all_queries
@@ -9,8 +11,25 @@ from tests.support import assert_matches_sql
 STATED = sorted(all_queries().keys() & statement_files().keys())
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side: on small tables, planning takes the time."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, name)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("folder", ["small_dir", "messy_dir"])
-def test_query_matches_its_statement(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, name)
+def test_query_matches_its_statement(comparisons, folder, name):
+    comparisons[name, folder].result()
