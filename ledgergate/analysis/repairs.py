@@ -13,7 +13,7 @@ from ledgergate.operators.spelling import within_one_edit
 from ledgergate.sources.tables import LINE, Tables
 from ledgergate.sources.workspace import materialize
 
-PADDING = " \t "
+PADDING = " \t\u00a0"
 LEDGER_DIGITS = 10
 
 # For each sheet column that holds a code: the master table and column that know its values.

@@ -1,5 +1,4 @@
--- uses: counts_by_sheet
+-- uses: sheet_verdicts
 SELECT n_lines, n_mg, n_mg_ac, n_mg_ac_preferred, n_mg_ac_gl, n_pref_mg, n_pref_mg_ac,
        n_dflt_mg_ac, n_dflt_mg_ac_gl, n_both_lines, n_both_mg, v12, v15
-FROM counts_by_sheet
-WHERE upload_id IS NULL
+FROM sheet_verdicts

@@ -1,5 +1,4 @@
--- uses: counts_by_sheet
+-- uses: sheet_verdicts
 SELECT n_lines, n_distinct_lines, v03, n_mg_ac, n_mg_ac_preferred, v07, n_mg_ac_amt_rec, v09,
        n_mg_ac_gl, n_mg_ac_gl_dflt, v13
-FROM counts_by_sheet
-WHERE upload_id IS NULL
+FROM sheet_verdicts

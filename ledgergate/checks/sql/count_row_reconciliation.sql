@@ -1,4 +1,4 @@
--- uses: counts_by_sheet, line_outcomes, check_06_duplicate_row
+-- uses: sheet_verdicts, line_outcomes, check_06_duplicate_row
 WITH flagged AS (
     SELECT (SELECT count(*) FROM shown_lines l
             SEMI JOIN (SELECT DISTINCT to_json([mg, ac, preferred, gl, dflt, amt_rec]) AS line
@@ -12,8 +12,7 @@ WITH flagged AS (
     FROM line_outcomes
 ), paired AS (
     SELECT unnest([3, 7, 9, 12, 13, 15]) AS count_check,
-           unnest((SELECT [v03, v07, v09, v12, v13, v15] FROM counts_by_sheet
-                   WHERE upload_id IS NULL)) AS verdict,
+           unnest((SELECT [v03, v07, v09, v12, v13, v15] FROM sheet_verdicts)) AS verdict,
            unnest([n03, n07, n09, n12, n13, n15]) AS n_flagged
     FROM flagged
 )

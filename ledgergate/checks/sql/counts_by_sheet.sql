@@ -1,10 +1,9 @@
--- The counts and verdicts of each upload, and under a null upload_id those of the stored sheet.
--- uses: load_sheet_csv
+-- The counts and verdicts of each of the sheets, from sheet_lines. To be embedded beneath both.
 WITH coded AS (
     SELECT upload_id, 1 AS line, mg, gl, amt_rec, concat(mg, '-', ac) AS pair,
            CASE preferred WHEN 'Yes' THEN '1' WHEN 'No' THEN '0' ELSE preferred END AS p,
            CASE dflt WHEN 'Yes' THEN '1' WHEN 'No' THEN '0' ELSE dflt END AS d
-    FROM (FROM load_sheet_csv UNION ALL BY NAME FROM map_lines)
+    FROM sheet_lines
 ), counts AS (
     SELECT s.upload_id,
            count(line) AS n_lines,
@@ -22,8 +21,8 @@ WITH coded AS (
            count(DISTINCT pair || concat('-', gl)) FILTER (d = '1') AS n_dflt_mg_ac_gl,
            count(mg) FILTER (p = '1' AND d = '1') AS n_both_lines,
            count(DISTINCT mg) FILTER (p = '1' AND d = '1') AS n_both_mg
-    FROM (SELECT upload_id FROM sheet_uploads UNION SELECT NULL) s
-    LEFT JOIN coded c ON c.upload_id IS NOT DISTINCT FROM s.upload_id
+    FROM sheets s
+    LEFT JOIN coded c ON c.upload_id = s.upload_id
     GROUP BY s.upload_id
 )
 SELECT *,

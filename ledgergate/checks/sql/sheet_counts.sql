@@ -1,2 +1,2 @@
--- uses: counts_by_sheet
-SELECT COLUMNS('^n_') FROM counts_by_sheet WHERE upload_id IS NULL
+-- uses: sheet_verdicts
+SELECT COLUMNS('^n_') FROM sheet_verdicts

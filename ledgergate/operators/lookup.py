@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgergate.operators.partitioning import fits_broadcast, scatter, shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 16
 MAX_HOT_KEYS = 4096
@@ -21,31 +23,6 @@ LANES_PER_PARTITION = 8
 MAX_LANES = 65536
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether everything that ``table`` reads is within the session's broadcast threshold.
-
-    This bounds any table that only filters, aggregates or annotates its input. Input of unknown
-    size does not fit.
-    """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().withCachedData().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= threshold
-
-
-def scatter(*columns: str) -> Column:
-    """A number that deals rows out evenly, and the same way when a lost task is run again.
-
-    The partition id separates identical rows, which no hash of their values can.
-    """
-    return F.xxhash64(*columns, F.spark_partition_id())
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 class Lookups:
     """Skew-safe joins for rows that derive from ``source``, on any of the given ``keys``.
 
@@ -53,9 +30,7 @@ class Lookups:
     broadcast. ``spread_by`` names the columns that tell apart the rows of one key.
     """
 
-    def __init__(
-        self, source: DataFrame, keys: Sequence[Sequence[str]], spread_by: Sequence[str]
-    ):
+    def __init__(self, source: DataFrame, keys: Sequence[Sequence[str]], spread_by: Sequence[str]):
         self._source = source
         self._keys = [tuple(key) for key in keys]
         self._spread_by = spread_by
@@ -75,7 +50,7 @@ class Lookups:
         )
         # The constant that ends the array is on every row, so the top count is the sample's size.
         sampled = commonest[0].n if commonest else 0
-        limit = sampled / (2 * _shuffle_partitions(self._source.sparkSession))
+        limit = sampled / (2 * shuffle_partitions(self._source.sparkSession))
         return {
             key: [row.hash for row in commonest if row.key_no == key_no and row.n >= limit]
             for key_no, key in enumerate(self._keys)
@@ -102,7 +77,7 @@ class Lookups:
             return rows.join(table, on, how)
 
         lane = _lane_column(key)
-        n_lanes = min(LANES_PER_PARTITION * _shuffle_partitions(rows.sparkSession), MAX_LANES)
+        n_lanes = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
         is_hot = F.xxhash64(*key).isin(hashes)
         if lane not in rows.columns:
             ticket = scatter(*[name for name in self._spread_by if name in rows.columns])

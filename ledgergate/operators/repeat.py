@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgergate.operators.lookup import scatter
+from ledgergate.operators.partitioning import input_bytes, scatter, shuffle_partitions
 
 SLICE_ROWS = 1024
+INPUT_BYTES_PER_TASK = 16 * 2**20
 
 
 def slice_rows(rows: DataFrame, most_copies: str, spread_by: Sequence[str]) -> DataFrame:
@@ -27,7 +27,7 @@ def slice_rows(rows: DataFrame, most_copies: str, spread_by: Sequence[str]) -> D
     return (
         rows.selectExpr("*", f"{n_slices} AS _n_slices")
         .selectExpr("*", f"explode({slices}) AS _slice")
-        .repartition(scatter(*spread_by, "_slice"))
+        .repartition(_n_tasks(rows), scatter(*spread_by, "_slice"))
     )
 
 
@@ -47,3 +47,10 @@ def expand_slices(slices: DataFrame, copies: str) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:
     """Repeat each row ``copies`` times, numbering the copies from 0 in ``copy_no``."""
     return expand_slices(slice_rows(rows, copies, spread_by), copies)
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    """A fixed number of tasks: Spark would coalesce by the slices' size, not by their expansion."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))

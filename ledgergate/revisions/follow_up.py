@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgergate.analysis.summaries import score_groups
 from ledgergate.functions.codes import relation_id
@@ -22,6 +23,13 @@ from ledgergate.sources.workspace import materialize
 
 RELATION = ["bukrs", "mg", "gl"]
 ACTIONS = ("add", "delete")
+_SCORECARD = """mg string, n_lines bigint, n_entries bigint, n_valid bigint,
+                failed_checks string, status string"""
+
+
+def stored_scorecard(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The table of each material group's score."""
+    return KeyedTable(spark, table_dir, StructType.fromDDL(_SCORECARD), key=["mg"])
 
 
 def update_scorecard(original: Validation, corrections: Corrections, table_dir: str) -> DataFrame:
@@ -29,11 +37,10 @@ def update_scorecard(original: Validation, corrections: Corrections, table_dir:
 
     The original sheet is scored and stored only if the table does not exist yet.
     """
-    rescored = score_groups(original.for_sheet(corrections.lines()))
-    table = KeyedTable(rescored.sparkSession, table_dir, rescored.schema, key=["mg"])
+    table = stored_scorecard(original.sheet.stored.sparkSession, table_dir)
     if not table.exists():
         table.replace(score_groups(original))
-    table.upsert(rescored)
+    table.upsert(score_groups(original.for_sheet(corrections.lines())))
 
     before = table.read_base().selectExpr(
         "mg", "failed_checks AS failed_before", "n_valid AS n_valid_before"

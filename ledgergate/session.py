@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    "spark.app.name": "ledgergate",
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression is much of the cost of building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One validation generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lookups skip sorting the sheet where the table's partitions are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stream state has one key per distinct line, which outgrows the executors' heap.
@@ -20,17 +26,18 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Recording a Python call site for every expression is most of the cost of building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one.
 
-    ``settings`` win over the recommended ones. The library gives the same results in any other
-    session; these settings only affect speed and memory use.
+    A recommended setting applies only if neither ``settings`` nor the cluster's configuration has
+    it. The library gives the same results in any other session.
     """
-    conf = SparkConf().setAppName("ledgergate")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

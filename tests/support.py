@@ -152,7 +152,7 @@ def messy_rows(seed: int, n_groups: int = 90) -> dict[str, list]:
 
     def spoil(value):
         text = value or ""
-        slips = [text + " ", " " + text, text.swapcase(), text[1:], text + "\t", text + " "]
+        slips = [text + " ", " " + text, text.swapcase(), text[1:], text + "\t", text + "\u00a0"]
         return dice.choice([None, None, None, "", " ", "-", "Yes", "No", "a\nb", "\\", *slips])
 
     def corrupt(rows, rate=0.025):
