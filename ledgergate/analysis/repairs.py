@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgergate.functions.codes import ascii_lower, ascii_upper, without_spaces
 from ledgergate.operators.lookup import Lookups
+from ledgergate.operators.partitioning import with_origin
 from ledgergate.operators.spelling import within_one_edit
 from ledgergate.sources.tables import LINE, Tables
 from ledgergate.sources.workspace import materialize
@@ -41,7 +42,7 @@ def repair_lines(tables: Tables) -> DataFrame:
         "mg": (F.col("mg").rlike("[a-z]"), ascii_upper("mg")),
         "gl": (F.length("gl") < LEDGER_DIGITS, F.lpad("gl", LEDGER_DIGITS, "0")),
     }
-    repaired = lines
+    repaired = with_origin(lines)
     for name, (applies, rewritten) in rewrites.items():
         known = _known_values(tables, name)
         fixes = (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.functions.aggregates import commonest
 from ledgergate.functions.flags import is_yes
 from ledgergate.operators.components import connected_components
 from ledgergate.operators.lookup import lookup
@@ -13,24 +12,41 @@ from ledgergate.sources.workspace import materialize
 
 
 def ambiguous_codes(mg_gt: DataFrame, lines: DataFrame) -> DataFrame:
-    """The taxonomy codes whose groups default to different ledgers, with the commonest of them."""
-    leading = (
-        lines.where(is_yes("preferred") & is_yes("dflt")).select("mg", "gl").dropna().distinct()
+    """The taxonomy codes whose groups default to different ledgers, with the commonest of them.
+
+    A catch-all group may have both many codes and many ledgers. So the largest group of a code is
+    never paired with its ledgers: those of the other groups are only looked up in it.
+    """
+    leading = lines.where(is_yes("preferred") & is_yes("dflt")).select("mg", "gl").dropna()
+    ledgers = materialize(leading.distinct(), "leading-ledgers")
+    sizes = ledgers.groupBy("mg").agg(F.expr("struct(count(*) AS n, mg, min(gl) AS gl) AS size"))
+    codes = mg_gt.select("mg", "gt_code").dropna()
+    holders = lookup(codes.distinct(), sizes, ["mg"], "inner", sample_from=codes)
+    shared = (
+        holders.groupBy("gt_code")
+        .agg(F.count("*").alias("n_groups"), F.max("size").alias("largest"))
+        .where("n_groups > 1")
     )
-    codes = mg_gt.select("mg", "gt_code").dropna().distinct()
-    reached = lookup(leading, codes, ["mg"], "inner", sample_from=lines)
-    groups = reached.groupBy("gt_code").agg(F.count_distinct("mg").alias("n_groups"))
-    ledgers = (
-        reached.groupBy("gt_code", "gl")
+    smaller = lookup(holders.drop("size"), shared, ["gt_code"], "inner", sample_from=codes)
+    reached = (
+        smaller.where("mg <> largest.mg")
+        .join(ledgers, "mg")
+        .groupBy(*shared.columns, "gl")
         .count()
-        .groupBy("gt_code")
+        .withColumn("mg", F.col("largest.mg"))
+        .join(ledgers.withColumn("in_largest", F.lit(1)), ["mg", "gl"], "left")
+    )
+    rank = "struct(-(count + coalesce(in_largest, 0)) AS rank, gl)"
+    return (
+        reached.groupBy(*shared.columns)
         .agg(
-            F.count("*").alias("n_ledgers"),
-            commonest("gl", "count").alias("main_gl"),
-            F.max("count").alias("n_main_groups"),
+            F.expr("largest.n + count_if(in_largest IS NULL) AS n_ledgers"),
+            F.expr(f"least(min({rank}), struct(-1L AS rank, largest.gl)) AS main"),
+        )
+        .selectExpr(
+            "gt_code", "n_groups", "n_ledgers", "main.gl AS main_gl", "-main.rank AS n_main_groups"
         )
     )
-    return groups.join(ledgers, "gt_code").where("n_groups > 1 AND n_ledgers > 1")
 
 
 def cluster_groups(mg_gt: DataFrame) -> DataFrame:

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgergate.functions.codes import comparable
-from ledgergate.functions.verdicts import OPEN_LEDGER, fails, record
+from ledgergate.functions.verdicts import OPEN_LEDGER, fails, is_valid, record
 from ledgergate.operators.lookup import Lookups, lookup
 from ledgergate.operators.repeat import expand_slices, slice_rows
 from ledgergate.sources.tables import LINE, Tables
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 64
 
 
 class CompanyTotals(NamedTuple):
@@ -105,6 +105,15 @@ class Companies:
         """Expand ``slices`` to one row per entry: as ``per_company``, with all repeats."""
         return expand_slices(self._split_blocks(slices), "weight * n_copies")
 
+    def failing_entries(self, slices: DataFrame) -> DataFrame:
+        """The ``entries`` that fail a check. Lines that pass everywhere are not even expanded."""
+        closed_somewhere = F.expr("coalesce(array_min(ledger_rows), 0) = 0")
+        return self.entries(slices.where(~is_valid() | closed_somewhere)).where(~is_valid())
+
+    def valid_entries(self, slices: DataFrame) -> DataFrame:
+        """The ``entries`` that pass every check. Lines that fail one are not even expanded."""
+        return self.entries(slices.where(is_valid())).where(is_valid())
+
     def tally(self, lines: DataFrame, lookups: Lookups) -> DataFrame:
         """Count the entries of weighted lines without expanding them.
 
@@ -154,24 +163,21 @@ class Companies:
 
     def _open_ledgers(self) -> DataFrame:
         """Per ledger and block, ``ledger_rows``: its rows in the ledger master for each member."""
-        if self._listed is None:
-            ledgers = lookup(self._ledger_rows, self._table, ["company_key"], "left_semi")
-            block = [self._block()]
-        else:
+        if self._listed is not None:
             keys = [company.company_key for company in self._listed]
-            ledgers, block = self._ledger_rows.where(F.col("company_key").isin(keys)), []
+            counts = F.array(*[F.count_if(F.col("company_key") == key) for key in keys])
+            ledgers = self._ledger_rows.where(F.col("company_key").isin(keys))
+            return ledgers.groupBy("gl").agg(counts.cast("array<bigint>").alias("ledger_rows"))
         by_company = (
-            ledgers.groupBy("gl", "company_key")
+            lookup(self._ledger_rows, self._table, ["company_key"], "left_semi")
+            .groupBy("gl", "company_key")
             .count()
-            .groupBy("gl", *block)
+            .groupBy("gl", self._block())
             .agg(F.expr("map_from_entries(collect_list(struct(company_key, count))) AS counts"))
         )
-        in_order = F.expr("transform(members, member -> counts[member.company_key])")
-        return (
-            self._with_members(by_company)
-            .withColumn("ledger_rows", in_order)
-            .drop("counts", "members")
-        )
+        in_order = "transform(members, member -> coalesce(counts[member.company_key], 0))"
+        with_members = self._with_members(by_company)
+        return with_members.selectExpr("gl", "block", f"{in_order} AS ledger_rows")
 
     def _per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
         if self._listed is not None:
@@ -186,10 +192,11 @@ class Companies:
             .selectExpr(
                 "*",
                 "member.bukrs",
-                "member.n_company_rows * coalesce(ledger_rows[position], 1) AS n_copies",
+                "member.n_company_rows * greatest(ledger_rows[position], 1) AS n_copies",
             )
         )
-        entries = record(entries, OPEN_LEDGER.verdict(missing="ledger_rows[position] IS NULL"))
+        is_closed = "coalesce(ledger_rows[position], 0) = 0"
+        entries = record(entries, OPEN_LEDGER.verdict(missing=is_closed))
         return entries.drop("block", "members", "ledger_rows", "position", "member")
 
 

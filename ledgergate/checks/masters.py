@@ -157,7 +157,9 @@ def lines_with_copies(sheet: Sheet, masters: MasterData) -> DataFrame:
 def enrich(sheet: Sheet, masters: MasterData) -> DataFrame:
     """Every line with every combination of master rows that it matches, or nulls where none."""
     lines = masters.with_taxonomy_code(sheet, flags_as_words(sheet.lines))
-    lines = masters.with_values(sheet, lines, *MULTIPLYING).selectExpr(
+    lines = masters.with_values(sheet, lines, *MULTIPLYING)
+    copies = multiplied(*[master.n_alike for master in MULTIPLYING])
+    return repeat_rows(lines, copies, LINE).selectExpr(
         *LINE,
         "pg",
         "account_type",
@@ -165,6 +167,4 @@ def enrich(sheet: Sheet, masters: MasterData) -> DataFrame:
         f"{COMMODITIES.n_alike} IS NOT NULL AS known_mg",
         *RULES.gives,
         "gt_code",
-        f"{multiplied(*[master.n_alike for master in MULTIPLYING])} AS weight",
     )
-    return repeat_rows(lines, "weight", LINE).drop("weight", "copy_no")

@@ -99,7 +99,7 @@ def check_17_company_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     sheet = Sheet(tables["map_lines"])
     companies = Companies(tables, tables["scope_codes"])
-    lines = sheet.stored.withColumn("weight", F.lit(1))
+    lines = sheet.lines.withColumn("weight", F.lit(1))
     entries = companies.entries(companies.slices(lines, sheet.lookups))
     return entries.withColumns(matched_ledger()).select(
         "bukrs", *LINE, "ledger_bukrs", "ledger_saknr", *outcomes(verdicts.OPEN_LEDGER)

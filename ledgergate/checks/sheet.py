@@ -9,6 +9,7 @@ from ledgergate.functions.codes import comparable, hyphenated, without_spaces
 from ledgergate.functions.flags import FLAG_COLUMNS, YES_OR_NO, flags_as_words
 from ledgergate.functions.verdicts import AMOUNT_FLAG, DEFAULT_FLAG, PREFERRED_FLAG, combined
 from ledgergate.operators.lookup import Lookups, lookup
+from ledgergate.operators.partitioning import with_origin
 from ledgergate.sources.tables import LINE
 
 _JOIN_KEYS = (["mg"], ["mg", "ac"], ["gl"], ["account_key"], ["combo"])
@@ -27,7 +28,7 @@ class Sheet:
 
     def __init__(self, stored: DataFrame):
         self.stored = stored.select(*LINE)
-        self.lines = self._prepare(self.stored)
+        self.lines = self._prepare(with_origin(self.stored))
         self.lookups = Lookups(self.lines, _JOIN_KEYS, spread_by=LINE)
 
     def distinct_lines(self) -> DataFrame:

@@ -51,16 +51,19 @@ def draft_lines(tables: Tables) -> DataFrame:
 
 def _place_ledgers(tables: Tables) -> DataFrame:
     """One row per missing group and ledger, with the account to post it under."""
-    examples = tables["map_lines"].dropna(subset=["mg", "ac", "gl"])
-    examples = with_traits(examples, tables).withColumn("ledger_class", ledger_class())
-    leading = examples.where(is_yes("preferred") & is_yes("dflt"))
+    lines = tables["map_lines"].dropna(subset=["mg", "ac", "gl"])
+    leads = (is_yes("preferred") & is_yes("dflt")).alias("leads")
+    examples = with_traits(lines, tables).groupBy("ac", "gl", *TRAITS, leads).count()
+    examples = materialize(examples, "examples").withColumn("ledger_class", ledger_class())
 
-    ledgers = materialize(with_traits(_allowed_ledgers(tables), tables), "allowed-ledgers")
+    ledgers = with_traits(_allowed_ledgers(tables), tables)
     peers = {"segment": ["segment"], "purchase group": ["segment", "pg"]}
-    borrowed = _with_habit(ledgers.where("gl IS NULL"), leading, "gl", peers).selectExpr(
-        "mg", *TRAITS, "habit.value AS gl", "habit.source AS ledger_from"
+    borrowed = _with_habit(ledgers.where("gl IS NULL"), examples.where("leads"), "gl", peers)
+    borrowed = materialize(
+        borrowed.selectExpr("mg", *TRAITS, "habit.value AS gl", "habit.source AS ledger_from"),
+        "borrowed-ledgers",
     )
-    allowed = ledgers.where("gl IS NOT NULL").selectExpr("mg", *TRAITS, "gl", "'allowed combination'")
+    allowed = ledgers.dropna(subset="gl").selectExpr("mg", *TRAITS, "gl", "'allowed combination'")
 
     kindred_lines = {
         "ledger class": ["ledger_class"],
@@ -80,20 +83,21 @@ def _place_ledgers(tables: Tables) -> DataFrame:
 def _allowed_ledgers(tables: Tables) -> DataFrame:
     """Each missing group with its usable allowed ledgers, or with a null ``gl`` if it has none."""
     codes = tables["commodity_codes"].selectExpr("uniquename AS mg", "false AS is_used")
-    missing = (
+    missing = materialize(
         codes.union(tables["map_lines"].selectExpr("mg", "true"))
         .groupBy("mg")
         .agg(F.max("is_used").alias("is_used"))
         .where("mg IS NOT NULL AND NOT is_used")
-        .select("mg")
+        .select("mg"),
+        "missing-groups",
     )
     combos = tables["allowed_combos"].select(
         combo_group("uniquename").alias("mg"), combo_ledger("uniquename").alias("gl")
     )
     usable = combos.where(F.col("gl").rlike(rf"\A\S{{1,{WIDTHS['gl']}}}\z"))
-    allowed = lookup(usable, missing, ["mg"], "left_semi").distinct()
-    counted = missing.join(allowed.groupBy("mg").count(), "mg", "left")
-    return allowed.union(counted.where("count IS NULL").selectExpr("mg", "NULL"))
+    allowed = materialize(lookup(usable, missing, ["mg"], "inner").distinct(), "allowed-ledgers")
+    without_any = missing.join(allowed.select("mg").distinct(), "mg", "left_anti")
+    return allowed.union(without_any.selectExpr("mg", "NULL"))
 
 
 def _with_habit(
@@ -101,7 +105,8 @@ def _with_habit(
 ) -> DataFrame:
     """Add ``habit``: the commonest ``value`` among the examples in the row's narrowest context.
 
-    ``contexts`` run from broad to narrow; all examples together are the last resort.
+    Each example stands for ``count`` lines. ``contexts`` run from broad to narrow; all examples
+    together are the last resort.
     """
 
     def habits(source: str, context: Sequence[str]) -> DataFrame:
@@ -110,7 +115,7 @@ def _with_habit(
             F.lit(source).alias("source"),
             (F.max("count") / F.sum("count")).alias("share"),
         )
-        counted = examples.groupBy(*context, value).count()
+        counted = examples.groupBy(*context, value).agg(F.sum("count").alias("count"))
         return counted.groupBy(*context).agg(habit.alias("narrower"), F.sum("count").alias("n"))
 
     placed = rows.withColumn("habit", habits("whole sheet", []).drop("n").scalar())

@@ -14,7 +14,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.operators.partitioning import fits_broadcast, scatter, shuffle_partitions
+from ledgergate.operators.partitioning import (
+    ORIGIN,
+    broadcast_limit,
+    input_bytes,
+    scatter,
+    shuffle_partitions,
+    with_origin,
+)
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 16
@@ -27,7 +34,8 @@ class Lookups:
     """Skew-safe joins for rows that derive from ``source``, on any of the given ``keys``.
 
     One sample of ``source`` serves all keys, and it is only drawn once a table is too large to
-    broadcast. ``spread_by`` names the columns that tell apart the rows of one key.
+    broadcast. ``spread_by`` names the columns that tell apart the rows of one key; rows that may
+    be identical also need ``with_origin``. A table must have few rows per key.
     """
 
     def __init__(self, source: DataFrame, keys: Sequence[Sequence[str]], spread_by: Sequence[str]):
@@ -70,23 +78,25 @@ class Lookups:
         new shuffle; callers end by selecting their columns.
         """
         on = [*key, *also_on]
-        if fits_broadcast(table):
-            return rows.join(F.broadcast(table), on, how)
-        hashes = self.hot_hashes[tuple(key)]
-        if not hashes:
-            return rows.join(table, on, how)
-
-        lane = _lane_column(key)
-        n_lanes = min(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_LANES)
-        is_hot = F.xxhash64(*key).isin(hashes)
-        if lane not in rows.columns:
-            ticket = scatter(*[name for name in self._spread_by if name in rows.columns])
-            rows = rows.withColumn(
-                lane, F.when(is_hot, F.pmod(ticket, F.lit(n_lanes)).cast("int")).otherwise(0)
-            )
-        last_lane = F.when(is_hot, n_lanes - 1).otherwise(0)
-        table = table.withColumn(lane, F.explode(F.sequence(F.lit(0), last_lane)))
-        return rows.join(table, [*on, lane], how)
+        size, limit = input_bytes(table), broadcast_limit(rows.sparkSession)
+        if size <= limit:
+            return rows.join(table.hint("broadcast"), on, how)
+
+        n_partitions = shuffle_partitions(rows.sparkSession)
+        if hashes := self.hot_hashes[tuple(key)]:
+            lane = _lane_column(key)
+            n_lanes = min(LANES_PER_PARTITION * n_partitions, MAX_LANES)
+            is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{hot}L' for hot in hashes)})"
+            if lane not in rows.columns:
+                own_lane = f"int(pmod({scatter(rows, self._spread_by)}, {n_lanes}))"
+                rows = rows.selectExpr("*", f"if({is_hot}, {own_lane}, 0) AS {lane}")
+            lanes = f"if({is_hot}, sequence(0, {n_lanes - 1}), array(0))"
+            table = table.selectExpr("*", f"explode({lanes}) AS {lane}")
+            on.append(lane)
+        if size <= limit * n_partitions:
+            # Each task's part of the table is small enough to hash, which saves sorting the rows.
+            table = table.hint("shuffle_hash")
+        return rows.join(table, on, how)
 
 
 def lookup(
@@ -102,8 +112,8 @@ def lookup(
     hot keys, such as the table they were aggregated from.
     """
     source = rows if sample_from is None else sample_from
-    joined = Lookups(source, [key], rows.columns).join(rows, table, key, how)
-    return joined.drop(_lane_column(key))
+    joined = Lookups(source, [key], rows.columns).join(with_origin(rows), table, key, how)
+    return joined.drop(_lane_column(key), ORIGIN)
 
 
 def _lane_column(key: Sequence[str]) -> str:

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ORIGIN = "_origin"
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` read, as Spark knows it without running a job.
 
-    Input of unknown size counts as very large.
+    That bounds any table which only filters, aggregates or annotates its input. Input of unknown
+    size counts as very large.
     """
     inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
     sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
     return sum(int(str(size)) for size in sizes)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all that ``table`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    That bounds any table which only filters, aggregates or annotates its input.
-    """
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,9 +32,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scatter(*columns: str) -> Column:
-    """A number that deals rows out evenly, and the same way when a lost task is run again.
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note each row's partition, so that ``scatter`` can separate rows that are identical."""
+    return rows.withColumn(ORIGIN, F.spark_partition_id())
+
+
+def scatter(rows: DataFrame, columns: Sequence[str]) -> str:
+    """SQL for a number that deals rows out evenly, by those of ``columns`` that they have.
 
-    The partition id separates identical rows, which no hash of their values can.
+    Unlike a random number, it is the same when a lost task is run again.
     """
-    return F.xxhash64(*columns, F.spark_partition_id())
+    present = [name for name in rows.columns if name in columns or name == ORIGIN]
+    return f"xxhash64({', '.join(f'`{name}`' for name in present)})"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgergate.operators.partitioning import input_bytes, scatter, shuffle_partitions
 
@@ -21,13 +22,14 @@ def slice_rows(rows: DataFrame, most_copies: str, spread_by: Sequence[str]) -> D
     """Cut each row into slices for up to ``most_copies`` copies, and spread the slices over tasks.
 
     Beyond ``SLICE_ROWS`` slices, their number and their size both grow with the square root.
+    Rows that may be equal in ``spread_by`` also need ``with_origin``.
     """
     n_slices = f"greatest(1, ceil(least(({most_copies}) / {SLICE_ROWS}, sqrt({most_copies}))))"
     slices = "if(_n_slices = 1, array(0L), sequence(0L, _n_slices - 1))"
     return (
         rows.selectExpr("*", f"{n_slices} AS _n_slices")
         .selectExpr("*", f"explode({slices}) AS _slice")
-        .repartition(_n_tasks(rows), scatter(*spread_by, "_slice"))
+        .repartition(_n_tasks(rows), F.expr(scatter(rows, spread_by)), "_slice")
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.operators.lookup import Lookups
+from ledgergate.operators.partitioning import with_origin
 
 
 @dataclass(frozen=True)
@@ -127,7 +128,7 @@ def apply_rules(
 
     # Structs compare field by field with null equal to null, which plain join keys don't.
     packed = {key: f"_key_{position}" for position, key in enumerate(by_key)}
-    judged = rows.withColumns({name: F.struct(*key) for key, name in packed.items()})
+    judged = with_origin(rows).withColumns({name: F.struct(*key) for key, name in packed.items()})
     lookups = Lookups(judged, [[name] for name in packed.values()], list(packed.values()))
     for key, numbers in by_key.items():
         offenders = [
@@ -136,7 +137,7 @@ def apply_rules(
             .select(*key, F.lit(number).alias("_rule_no"))
             for number in numbers
         ]
-        flags = [F.max(F.col("_rule_no") == number).alias(f"_broken_{number}") for number in numbers]
+        flags = [F.expr(f"any(_rule_no = {number}) AS _broken_{number}") for number in numbers]
         verdicts = reduce(DataFrame.union, offenders).groupBy(*key).agg(*flags)
         verdicts = verdicts.withColumn(packed[key], F.struct(*key)).drop(*key)
         judged = lookups.join(judged, verdicts, [packed[key]])

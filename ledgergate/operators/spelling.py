@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _NO_GAP = 0
+_SHORT_TEXT = 256
 
 
 def within_one_edit(entered: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -21,10 +22,10 @@ def within_one_edit(entered: DataFrame, known: DataFrame, key: str) -> DataFrame
     """
     payload = [name for name in known.columns if name not in (key, "text")]
     # A text far longer than all on the other side matches none, and has many long deletions.
-    entered, known = (
-        side.where(F.length("text") <= other.agg(F.max(F.length("text"))).scalar() + 1)
-        for side, other in ((entered, known), (known, entered))
-    )
+    longest = _longest(entered)
+    if longest > _SHORT_TEXT:
+        longest = min(longest, _longest(known))
+    entered, known = (side.where(f"length(text) <= {longest + 1}") for side in (entered, known))
     shortened = "overlay(text, '', gap, 1)"
 
     def per_gap(side: DataFrame, beyond_end: int) -> DataFrame:
@@ -50,3 +51,7 @@ def within_one_edit(entered: DataFrame, known: DataFrame, key: str) -> DataFrame
         .distinct()
         .selectExpr(key, "text", "int(text <> match) AS distance", *payload)
     )
+
+
+def _longest(texts: DataFrame) -> int:
+    return texts.agg(F.max(F.length("text"))).first()[0] or 0

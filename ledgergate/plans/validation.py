@@ -18,7 +18,7 @@ from ledgergate.checks.groups import check_groups, check_pairs
 from ledgergate.checks.masters import DEFAULT_FIRM, MasterData
 from ledgergate.checks.posting import check_rules
 from ledgergate.checks.sheet import CaseBlindSheet, Sheet, flag_verdicts
-from ledgergate.functions.verdicts import VERDICTS, is_valid, record
+from ledgergate.functions.verdicts import VERDICTS, record
 from ledgergate.sources.tables import LINE, Tables
 from ledgergate.sources.workspace import materialize
 
@@ -120,22 +120,22 @@ class Entries:
 
     def all(self) -> DataFrame:
         """Every entry."""
-        return self._expand(self.slices)
+        return self._shown(self.validation.companies.entries(self.slices))
 
     def valid(self) -> DataFrame:
         """The entries that pass all seventeen checks."""
-        return self._expand(self.slices.where(is_valid())).where(is_valid())
+        return self._shown(self.validation.companies.valid_entries(self.slices))
 
     def failing(self) -> DataFrame:
         """The entries that fail at least one check."""
-        return self.all().where(~is_valid())
+        return self._shown(self.validation.companies.failing_entries(self.slices))
 
     def share_between_outputs(self) -> Entries:
         """Run the checks now, so that each output only has to expand the stored result."""
         return replace(self, slices=materialize(self.slices, "entries"))
 
-    def _expand(self, slices: DataFrame) -> DataFrame:
-        return self.validation.sheet.as_shown(self.validation.companies.entries(slices))
+    def _shown(self, entries: DataFrame) -> DataFrame:
+        return self.validation.sheet.as_shown(entries)
 
 
 def _check_for_any_firm(sheet: Sheet, masters: MasterData, with_codes: bool) -> DataFrame:

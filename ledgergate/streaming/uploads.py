@@ -11,7 +11,7 @@ from ledgergate.revisions.merging import Corrections, restating_lines, stored_sh
 from ledgergate.sources import uploads
 from ledgergate.sources.stored_tables import KeyedTable
 from ledgergate.sources.uploads import distinct_uploads, has_status, parse_records
-from ledgergate.streaming.runner import held, start_stream
+from ledgergate.streaming.runner import advance_state, held, start_stream
 
 _DAILY_TOTALS = "sent_day date, sender string, n_uploads bigint, n_loaded bigint, n_rejected bigint"
 
@@ -66,5 +66,7 @@ class UploadActivity:
         return self.table.read()
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        with held(changed):
+        if self.table.has_batch(batch_id):
+            advance_state(changed)
+        else:
             self.table.upsert(changed, batch_id=batch_id)

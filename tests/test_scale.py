@@ -9,7 +9,7 @@ from ledgergate import ParquetTables, validate
 from ledgergate.checks.queries import check_15_posting_rules
 from ledgergate.operators import lookup as lookup_module
 from ledgergate.operators.lookup import lookup
-from ledgergate.operators.partitioning import fits_broadcast
+from ledgergate.operators.partitioning import input_bytes
 from ledgergate.operators.repeat import repeat_rows
 from ledgergate.plans.queries import validation_report
 from ledgergate.sources.tables import read_table
@@ -34,12 +34,17 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_only_tables_of_known_small_size_are_broadcast(spark, small_dir):
+def test_the_join_follows_the_size_of_the_table(spark, small_dir):
+    lines = read_table(spark, small_dir, "map_lines")
     table = read_table(spark, small_dir, "mg_pg").distinct()
-    assert fits_broadcast(table)
-    assert not fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "mg string"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100}):
-        assert not fits_broadcast(table)
+    size = input_bytes(table)
+    joins = {size: "BroadcastHashJoin", size // 2: "ShuffledHashJoin", 10: "SortMergeJoin"}
+    for threshold, join in joins.items():
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert join in physical_plan(lookup(lines, table, ["mg"]))
+
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), table.schema)
+    assert "SortMergeJoin" in physical_plan(lookup(lines, of_unknown_size, ["mg"]))
 
 
 @pytest.mark.parametrize("hot_key", ["6", "NULL"])
