@@ -6,16 +6,15 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.functions.aggregates import commonest
+from ledgergate.operators.partitioning import by_merger
 from ledgergate.sources.tables import LINE
 
-# The frequent-items sketch is off by at most 3.5 / TRACKED_CODES of all lines.
-TRACKED_CODES = 10_000
-# The percentile sketch is off by at most 1 / PERCENTILE_ACCURACY in rank.
-PERCENTILE_ACCURACY = 10_000
+# A heavy code's estimate is off by at most this part of the share that makes it heavy.
+HEAVY_CODE_ERROR = 0.1
 
 
 def profile_columns(lines: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def profile_columns(lines: DataFrame) -> DataFrame:
     )
     counted = values.groupBy("column_name", "value").count().union(placeholders)
 
-    def lines_where(condition: str, name: str):
+    def lines_where(condition: str, name: str) -> Column:
         return F.expr(f"sum(if({condition}, count, 0)) AS {name}")
 
     return (
@@ -51,26 +50,31 @@ def heavy_codes(
 ) -> DataFrame:
     """Every code on at least ``share`` of the lines, with an estimate of their number.
 
-    One scan feeds a sketch of fixed size per column. To be sure of those at ``share``, codes down
-    to nine tenths of it are reported too.
+    One scan feeds frequent-item sketches of fixed size, whose top lists are then added up. To be
+    sure of the codes at ``share``, those within the error below it are reported too.
     """
-    reported_from = 0.9 * share
-    most = math.ceil(1 / (0.8 * share)) + 1
-    tracked = max(TRACKED_CODES, math.ceil(35 / share))
-    sketches = lines.agg(
-        F.count("*").alias("n_all"),
-        *[F.expr(f"approx_top_k({name}, {most}, {tracked}) AS {name}") for name in columns],
-    )
+    error = HEAVY_CODE_ERROR * share
+    # Cutting a list after k items loses at most 1 / k; a sketch of m items adds at most 3.5 / m.
+    listed, tracked = math.ceil(1 / error), math.ceil(3.5 / error)
+    tops = [F.expr(f"approx_top_k({name}, {listed}, {tracked}) AS {name}") for name in columns]
+    n_all = lines.agg(F.count("*")).scalar()
     return (
-        sketches.unpivot("n_all", list(columns), "column_name", "top")
-        .select("n_all", "column_name", F.inline("top").alias("code", "n_lines"))
-        .where(F.col("code").isNotNull() & (F.col("n_lines") >= reported_from * F.col("n_all")))
-        .drop("n_all")
+        by_merger(lines)
+        .agg(*tops)
+        .unpivot([], list(columns), "column_name", "top")
+        .select("column_name", F.inline("top").alias("code", "n_lines"))
+        .groupBy("column_name", "code")
+        .agg(F.sum("n_lines").alias("n_lines"))
+        .where(F.col("code").isNotNull() & (F.col("n_lines") >= (share - error) * n_all))
     )
 
 
-def size_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimate percentiles of the sizes of groups, pairs and ledgers; the 100th is exact."""
+def size_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99, 100)) -> DataFrame:
+    """Percentiles of the sizes of groups, pairs and ledgers.
+
+    No sketch is needed: n lines allow fewer than sqrt(2n) + 2 different sizes, so the histogram is
+    always small.
+    """
     measures = {
         "lines_per_group": (["mg"], F.count("*")),
         "ledgers_per_pair": (["mg", "ac"], F.count_distinct("gl")),
@@ -83,11 +87,13 @@ def size_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
         .select(F.lit(measure).alias("measure"), "size")
         for measure, (unit, size) in measures.items()
     ]
-    estimates = F.percentile_approx("size", [pct / 100 for pct in percents], PERCENTILE_ACCURACY)
-    by_percent = F.map_from_arrays(F.lit([*percents, 100]), F.array_append(estimates, F.max("size")))
+    histogram = reduce(DataFrame.union, sizes).groupBy("measure", "size").count()
+    measure = Window.partitionBy("measure")
     return (
-        reduce(DataFrame.union, sizes)
-        .groupBy("measure")
-        .agg(by_percent.alias("sizes"), F.count("*").alias("n_units"))
-        .select("measure", F.explode("sizes").alias("pct", "size"), "n_units")
+        histogram.withColumn("n_up_to", F.sum("count").over(measure.orderBy("size")))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .withColumn("n_units", F.max("n_up_to").over(measure))
+        .where("100 * n_up_to >= pct * n_units")
+        .groupBy("measure", "pct")
+        .agg(F.min("size").alias("size"), F.max("n_units").alias("n_units"))
     )

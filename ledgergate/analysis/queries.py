@@ -141,7 +141,7 @@ def approx_heavy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how large groups, pairs and ledgers usually are, to recognise oversized ones."""
+    """Tell how large groups, pairs and ledgers usually are, to recognise oversized ones."""
     return profiling.size_percentiles(read_table(spark, data_dir, "map_lines"))
 
 

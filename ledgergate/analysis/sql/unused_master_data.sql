@@ -1,6 +1,7 @@
 -- uses: master_codes
 WITH used AS (
-    SELECT unnest(['commodity_codes', 'allowed_combos', 'ledger_accounts', 'account_types']) AS master,
+    SELECT unnest(['commodity_codes', 'allowed_combos', 'ledger_accounts', 'account_types'])
+               AS master,
            unnest([mg, concat(mg, '-', gl), gl, replace(ac, ' ', '')]) AS code
     FROM map_lines
 )

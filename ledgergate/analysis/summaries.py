@@ -163,17 +163,14 @@ def resolve_defaults(validation: Validation) -> DataFrame:
     def where_open(lines: DataFrame) -> DataFrame:
         return validation.per_company(lines).where(is_valid())
 
-    def count_distinct(column: str, name: str) -> DataFrame:
-        return where_open(clean).groupBy("bukrs", "mg").agg(F.count_distinct(column).alias(name))
-
-    leading = where_open(clean.where("leads")).select("bukrs", "mg", "leads", *choice)
+    key = ["bukrs", "mg"]
+    accounts = where_open(clean).groupBy(*key).agg(F.count_distinct("ac").alias("n_accounts"))
+    ledgers = where_open(clean.select("mg", "gl").distinct()).groupBy(*key)
+    leading = where_open(clean.where("leads")).select(*key, "leads", *choice)
     return (
-        count_distinct("ac", "n_accounts")
-        .join(count_distinct("gl", "n_ledgers"), ["bukrs", "mg"])
-        .join(leading, ["bukrs", "mg"], "left")
-        .selectExpr(
-            "bukrs", "mg", "leads IS NOT NULL AS resolved", *choice, "n_accounts", "n_ledgers"
-        )
+        accounts.join(ledgers.agg(F.count("*").alias("n_ledgers")), key)
+        .join(leading, key, "left")
+        .selectExpr(*key, "leads IS NOT NULL AS resolved", *choice, "n_accounts", "n_ledgers")
     )
 
 

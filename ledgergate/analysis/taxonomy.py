@@ -43,6 +43,7 @@ def ambiguous_codes(mg_gt: DataFrame, lines: DataFrame) -> DataFrame:
             F.expr("largest.n + count_if(in_largest IS NULL) AS n_ledgers"),
             F.expr(f"least(min({rank}), struct(-1L AS rank, largest.gl)) AS main"),
         )
+        .where("n_ledgers > 1")
         .selectExpr(
             "gt_code", "n_groups", "n_ledgers", "main.gl AS main_gl", "-main.rank AS n_main_groups"
         )

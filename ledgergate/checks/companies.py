@@ -89,6 +89,7 @@ class Companies:
         """Each row once per company, with ``bukrs`` and the verdict of check 17.
 
         ``n_copies`` tells how often the company and ledger masters repeat the entry.
+        ``company_rank`` counts the companies in order of their codes if they are a single block.
         """
         return self._split_blocks(self._per_block(rows, lookups))
 
@@ -144,7 +145,9 @@ class Companies:
     def _listed(self) -> list[Row] | None:
         """The companies, if they are few enough for a single block."""
         companies = self._table.take(self._block_size + 1)
-        return sorted(companies) if len(companies) <= self._block_size else None
+        if len(companies) > self._block_size:
+            return None
+        return sorted(companies, key=lambda company: company.bukrs)
 
     def _n_blocks(self) -> int:
         return math.ceil(self.totals.n_companies / self._block_size)
@@ -192,6 +195,7 @@ class Companies:
             .selectExpr(
                 "*",
                 "member.bukrs",
+                f"{'NULL' if self._listed is None else 'position'} AS company_rank",
                 "member.n_company_rows * greatest(ledger_rows[position], 1) AS n_copies",
             )
         )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgergate.functions.codes import comparable, hyphenated
 from ledgergate.functions.flags import FLAG_COLUMNS, flags_as_digits
+from ledgergate.operators.partitioning import by_merger
 from ledgergate.sources.tables import LINE
 
 # Sketches of 2**14 registers have a standard error of 0.8%.
@@ -69,21 +70,50 @@ COUNT_CHECKS = {
     "v15": "15. Presence of MG-AC Combos with 0 or >1 Default GL(s) or Both",
 }
 
+# The messages of the count verdicts, as the delivered report words them.
+_MESSAGES = {
+    "v03": {"surplus": "Yes-Duplicates in MG_AC_GL_Map"},
+    "v07": {"surplus": "AC is marked both Yes/No for some MG(s)"},
+    "v09": {"surplus": "ReceiveByAmount is marked both Yes/No for some MG-AC Combo(s)"},
+    "v12": {
+        "contradicts": "AC Preference Contradiction",
+        "lacking": "MGs with no Preferred AC exist",
+        "both": "MGs with Both >1 and 0 Preferred AC exist",
+        "unknown": "Unknown Error",
+    },
+    "v13": {"surplus": "GL is marked both Yes/No for some MG-AC Combo(s)"},
+    "v15": {
+        "lacking": "MG-AC Combos with no Default GL exist",
+        "surplus": "MG-AC Combos with >1 Default GL exist",
+        "both": "MG-AC Combos with Both >1 and 0 Default GL exist",
+    },
+}
+_UNKNOWN = "Unknown error"
+
 
 def exact_counts(lines: DataFrame, by: Sequence[str] = (), ignore_case: bool = False) -> DataFrame:
     """The fourteen counts, in one row or in one row per ``by``.
 
     The twelve distinct counts are over only seven combinations. Each combination is shuffled
-    once, with bits that tell which subsets of lines have it.
+    once, with bits that tell which subsets of lines have it. The four without a ledger are taken
+    from the much smaller table of the pairs' flags.
     """
     lines = _with_subsets(lines, ignore_case)
     kinds = list(dict.fromkeys(count.columns for count in _COUNTS))
-    texts = [
-        lines.select(*by, F.lit(kind).alias("kind"), _text(columns, ignore_case), "subsets")
-        for kind, columns in enumerate(kinds)
-    ]
+
+    def texts_of(rows: DataFrame, *chosen: tuple[str, ...]) -> DataFrame:
+        numbered = [
+            F.struct(F.lit(kinds.index(columns)).alias("kind"), _text(columns, ignore_case))
+            for columns in chosen
+        ]
+        return rows.select(*by, F.inline(F.array(*numbered)), "subsets", "count")
+
+    flags = lines.groupBy(*by, "mg", "ac", "preferred", "amt_rec", "subsets").count()
+    texts = [texts_of(flags, *[columns for columns in kinds if "gl" not in columns])]
+    single_lines = lines.withColumn("count", F.lit(1))
+    texts += [texts_of(single_lines, columns) for columns in kinds if "gl" in columns]
     line_counts = [
-        F.expr(f"count_if({_in_subset(count)}) AS {count.name}")
+        F.expr(f"sum(count) FILTER (WHERE {_in_subset(count)}) AS {count.name}")
         for count in _COUNTS
         if not count.distinct
     ]
@@ -105,66 +135,64 @@ def exact_counts(lines: DataFrame, by: Sequence[str] = (), ignore_case: bool = F
 def estimated_counts(lines: DataFrame) -> DataFrame:
     """The same counts from one scan and no shuffle of lines; the distinct ones are estimates."""
 
-    def total(count: _Count) -> Column:
+    def partial(count: _Count) -> Column:
         text = _text(count.columns, ignore_case=False)
         counted = F.expr(_in_subset(count)) & text.isNotNull()
         if not count.distinct:
             return F.count_if(counted).alias(count.name)
         # Sketches skip empty text, so they are given its hash.
-        sketch = F.hll_sketch_agg(F.when(counted, F.xxhash64(text)), SKETCH_BITS)
-        return F.hll_sketch_estimate(sketch).alias(count.name)
+        return F.hll_sketch_agg(F.when(counted, F.xxhash64(text)), SKETCH_BITS).alias(count.name)
+
+    def total(count: _Count) -> str:
+        merged = "hll_sketch_estimate(hll_union_agg({}))" if count.distinct else "sum({})"
+        return f"coalesce({merged.format(count.name)}, 0) AS {count.name}"
 
-    return _with_subsets(lines, ignore_case=False).agg(*map(total, _COUNTS))
+    partials = by_merger(_with_subsets(lines, ignore_case=False)).agg(*map(partial, _COUNTS))
+    return partials.selectExpr(*map(total, _COUNTS))
 
 
 def with_verdicts(counts: DataFrame) -> DataFrame:
     """Add the verdicts ``v03``, ``v07``, ``v09``, ``v12``, ``v13`` and ``v15`` to exact counts."""
     return counts.withColumns(
         {
-            "v03": _no_surplus("n_lines - n_distinct_lines", "Yes-Duplicates in MG_AC_GL_Map"),
-            "v07": _no_surplus(
-                "n_mg_ac_preferred - n_mg_ac", "AC is marked both Yes/No for some MG(s)"
-            ),
-            "v09": _no_surplus(
-                "n_mg_ac_amt_rec - n_mg_ac",
-                "ReceiveByAmount is marked both Yes/No for some MG-AC Combo(s)",
-            ),
+            "v03": _no_surplus("v03", "n_lines - n_distinct_lines"),
+            "v07": _no_surplus("v07", "n_mg_ac_preferred - n_mg_ac"),
+            "v09": _no_surplus("v09", "n_mg_ac_amt_rec - n_mg_ac"),
             "v12": _preferred_verdict(),
-            "v13": _no_surplus(
-                "n_mg_ac_gl_dflt - n_mg_ac_gl", "GL is marked both Yes/No for some MG-AC Combo(s)"
-            ),
+            "v13": _no_surplus("v13", "n_mg_ac_gl_dflt - n_mg_ac_gl"),
             "v15": _default_verdict(),
         }
     )
 
 
-def _no_surplus(difference: str, message: str) -> Column:
-    surplus = F.expr(difference)
-    return F.when(surplus > 0, message).when(surplus < 0, "Unknown error").otherwise("")
+def _no_surplus(verdict: str, difference: str) -> Column:
+    surplus, says = F.expr(difference), _MESSAGES[verdict]
+    return F.when(surplus > 0, says["surplus"]).when(surplus < 0, _UNKNOWN).otherwise("")
 
 
 def _preferred_verdict() -> Column:
-    """Count check 12. Surplus preferred accounts are named only beside more that are lacking."""
+    """Count check 12. Surplus preferred accounts are named only if more groups lack one."""
+    says = _MESSAGES["v12"]
     lacking, surplus = F.expr("n_mg - n_pref_mg"), F.expr("n_pref_mg_ac - n_pref_mg")
     return (
-        F.when(F.expr("n_mg_ac_preferred <> n_mg_ac"), "AC Preference Contradiction")
-        .when(surplus == 0, F.when(lacking > 0, "MGs with no Preferred AC exist").otherwise(""))
-        .when(surplus.between(1, lacking - 1), "MGs with Both >1 and 0 Preferred AC exist")
-        .otherwise("Unknown Error")
+        F.when(F.expr("n_mg_ac_preferred <> n_mg_ac"), says["contradicts"])
+        .when(surplus == 0, F.when(lacking > 0, says["lacking"]).otherwise(""))
+        .when(surplus.between(1, lacking - 1), says["both"])
+        .otherwise(says["unknown"])
     )
 
 
 def _default_verdict() -> Column:
     """Count check 15. A pass also needs one leading line per group and no ledger twice."""
+    says = _MESSAGES["v15"]
     lacking = F.expr("n_mg_ac > n_dflt_mg_ac")
     surplus = F.expr("n_dflt_mg_ac_gl - n_dflt_mg_ac")
     tidy = F.expr("n_both_mg = n_mg AND n_both_lines = n_mg AND n_mg_ac_gl = n_lines")
     return (
-        F.when((surplus > 0) & lacking, "MG-AC Combos with Both >1 and 0 Default GL exist")
-        .when(surplus > 0, "MG-AC Combos with >1 Default GL exist")
-        .when((surplus == 0) & lacking, "MG-AC Combos with no Default GL exist")
+        F.when(surplus > 0, F.when(lacking, says["both"]).otherwise(says["surplus"]))
+        .when((surplus == 0) & lacking, says["lacking"])
         .when((surplus == 0) & tidy, "")
-        .otherwise("Unknown error")
+        .otherwise(_UNKNOWN)
     )
 
 

@@ -7,13 +7,22 @@ column that holds no null; otherwise its outcome is unknown.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.checks.masters import RULES, MasterData
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions.verdicts import POSTING_RULE, VERDICTS, outcomes, record
 
+# How much a firm's rules leave in doubt; each level includes those before it. Any rule at all
+# leaves a null ledger in doubt, a null start also the ledgers at which a rule ends, and nulls in
+# both bound columns every ledger.
+_NULL_LEDGER, _RULE_END, _ANY_LEDGER = 1, 2, 3
+_DOUBT = f"""CASE WHEN count(*) = 0 THEN 0
+                  WHEN count(gl_from) = count(*) THEN {_NULL_LEDGER}
+                  WHEN count(gl_to) = count(*) THEN {_RULE_END}
+                  ELSE {_ANY_LEDGER} END AS doubt"""
+
 
 def _rule_verdict() -> str:
     """The verdict that a rule row gives the ledger it starts at."""
@@ -26,20 +35,9 @@ def _rule_verdict() -> str:
     )
 
 
-def _null_bounds() -> Column:
-    """An aggregate over a firm's rules: are there any, and which bound columns hold a null?"""
-    return F.expr(
-        """named_struct(
-            'has_rules', count(*) > 0,
-            'null_from', count(gl_from) < count(*),
-            'null_to', count(gl_to) < count(*))"""
-    ).alias("bounds")
-
-
-def _unruled_verdict(is_null: str = "false", ends_a_rule: str = "false") -> str:
-    """The verdict for a ledger at which no rule starts, on rows that carry ``_null_bounds``."""
-    may_be_a_bound = f"{is_null} OR bounds.null_from AND (bounds.null_to OR {ends_a_rule})"
-    return POSTING_RULE.verdict(unknown=f"bounds.has_rules AND ({may_be_a_bound})", missing="true")
+def _unruled_verdict(in_doubt_from: int | str) -> str:
+    """The verdict for a ledger at which no rule starts, on rows that carry the firm's ``doubt``."""
+    return POSTING_RULE.verdict(unknown=f"doubt >= {in_doubt_from}", missing="true")
 
 
 def _mentioned_ledgers(rules: DataFrame, *by: str) -> DataFrame:
@@ -78,9 +76,11 @@ def check_rules(
         ledgers = ledgers.withColumn("answers", F.expr("array(array_max(answers))"))
     ledgers = ledgers.select("gl", RULES.n_matches, F.inline_outer("answers"))
     lines = sheet.lookups.join(lines, ledgers, ["gl"])
-    lines = lines.withColumn("bounds", rules.agg(_null_bounds()).scalar())
-    unruled = _unruled_verdict("gl IS NULL", ends_a_rule=f"{RULES.n_matches} IS NOT NULL")
-    return record(lines, f"coalesce(rule_verdict, {unruled})")
+    lines = lines.withColumn("doubt", rules.selectExpr(_DOUBT).scalar())
+    in_doubt_from = f"""CASE WHEN gl IS NULL THEN {_NULL_LEDGER}
+                             WHEN {RULES.n_matches} = 0 THEN {_RULE_END}
+                             ELSE {_ANY_LEDGER} END"""
+    return record(lines, f"coalesce(rule_verdict, {_unruled_verdict(in_doubt_from)})")
 
 
 def outcomes_by_firm(lines: DataFrame, posting_rules: DataFrame) -> DataFrame:
@@ -103,20 +103,20 @@ def outcomes_by_firm(lines: DataFrame, posting_rules: DataFrame) -> DataFrame:
             F.expr("sum(if(position > 0, 0, 1)) AS n_ledgers_once"),
         )
     )
-    firms = rules.groupBy("firm").agg(_null_bounds())
+    firms = rules.groupBy("firm").agg(F.expr(_DOUBT))
     sheet_totals = usage.selectExpr(
         """struct(count(gl) AS n_ledgers,
                   sum(if(gl IS NULL, 0, n_lines)) AS n_lines,
                   sum(if(gl IS NULL, n_lines, 0)) AS n_null_lines)"""
     )
 
-    unruled = _unruled_verdict()
+    unruled = _unruled_verdict(_ANY_LEDGER)
     as_if_unruled = f"""stack(2,
         {unruled}, sheet.n_lines, sheet.n_ledgers,
-        {_unruled_verdict(is_null="true")}, sheet.n_null_lines, 0L)"""
+        {_unruled_verdict(_NULL_LEDGER)}, sheet.n_null_lines, 0L)"""
     rebooked = f"""stack(2,
         {unruled}, -n_lines_once, -n_ledgers_once,
-        coalesce(rule_verdict, {_unruled_verdict(ends_a_rule="true")}), n_rows, n_ledgers)"""
+        coalesce(rule_verdict, {_unruled_verdict(_RULE_END)}), n_rows, n_ledgers)"""
     return (
         firms.withColumn("sheet", sheet_totals.scalar())
         .selectExpr("firm", f"{as_if_unruled} AS ({VERDICTS}, n_rows, n_ledgers)")

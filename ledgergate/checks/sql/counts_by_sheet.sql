@@ -41,7 +41,8 @@ SELECT *,
                 ELSE 'Unknown Error' END END AS v12,
        CASE [sign(n_mg_ac - n_dflt_mg_ac), sign(n_dflt_mg_ac_gl - n_dflt_mg_ac)]
             WHEN [0, 0] THEN
-                if([n_both_mg, n_both_lines, n_mg_ac_gl] = [n_mg, n_mg, n_lines], '', 'Unknown error')
+                if([n_both_mg, n_both_lines, n_mg_ac_gl] = [n_mg, n_mg, n_lines],
+                   '', 'Unknown error')
             WHEN [1, 0] THEN 'MG-AC Combos with no Default GL exist'
             WHEN [0, 1] THEN 'MG-AC Combos with >1 Default GL exist'
             WHEN [1, 1] THEN 'MG-AC Combos with Both >1 and 0 Default GL exist'

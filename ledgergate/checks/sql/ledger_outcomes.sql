@@ -1,6 +1,7 @@
 -- Check 15 for each firm and each ledger of the sheet, null included: one row per matching rule.
 WITH firms AS (
-    SELECT firm FROM posting_rules WHERE firm IS NOT NULL UNION SELECT unnest(['F1', 'F2', 'F3', 'F4'])
+    SELECT firm FROM posting_rules WHERE firm IS NOT NULL
+    UNION SELECT unnest(['F1', 'F2', 'F3', 'F4'])
 ), ledgers AS (
     SELECT firm, unnest((SELECT list(DISTINCT gl) FROM map_lines)) AS gl FROM firms
 )

@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     firms = add_command("firms", _firms)
-    firms.add_argument("firms", nargs="+", type=_firm_and_variants, metavar="FIRM=VARIANT[,VARIANT]")
+    firms.add_argument("firms", nargs="+", type=_firm_and_variants, metavar="FIRM=VARIANT[,...]")
 
     for batch in (run, firms):
         batch.add_argument("--output", required=True, help="folder to deliver to")

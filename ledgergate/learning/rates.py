@@ -29,7 +29,7 @@ class RateModel:
     strength: float
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the rate as column ``name``. A level that has never seen a row's values is skipped."""
+        """Add the rate as column ``name``. A level that never saw a row's values is skipped."""
         lookups = Lookups(rows, self.levels, spread_by=rows.columns)
         scored = rows.withColumn(name, F.lit(self.prior))
         for level in self.levels:

@@ -84,7 +84,7 @@ class Lookups:
 
         n_partitions = shuffle_partitions(rows.sparkSession)
         if hashes := self.hot_hashes[tuple(key)]:
-            lane = _lane_column(key)
+            lane = lane_column(key)
             n_lanes = min(LANES_PER_PARTITION * n_partitions, MAX_LANES)
             is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{hot}L' for hot in hashes)})"
             if lane not in rows.columns:
@@ -113,8 +113,9 @@ def lookup(
     """
     source = rows if sample_from is None else sample_from
     joined = Lookups(source, [key], rows.columns).join(with_origin(rows), table, key, how)
-    return joined.drop(_lane_column(key), ORIGIN)
+    return joined.drop(lane_column(key), ORIGIN)
 
 
-def _lane_column(key: Sequence[str]) -> str:
+def lane_column(key: Sequence[str]) -> str:
+    """The column that a salted join on ``key`` leaves on its result."""
     return "_lane_" + "_".join(key)

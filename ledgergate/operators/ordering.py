@@ -41,11 +41,11 @@ def running_totals(
     return ranges.withColumns(totals).drop(RANGE_NO)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the column ``name``, which counts the rows from 1 without gaps in the given order."""
+def number_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, which counts the rows of a sorted frame from 1 without gaps."""
     # Within a partition these ids are consecutive, which saves a window and its shuffle.
     ids = {RANGE_NO: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    ranges = materialize(rows.orderBy(*order).withColumns(ids), "numbered")
+    ranges = materialize(ordered.withColumns(ids), "numbered")
     spans = ranges.groupBy(RANGE_NO).agg(F.count("*").alias("n"), F.min(name).alias("id")).collect()
     before = _totals_before({span[RANGE_NO]: span.n for span in spans})
     shifts = {span[RANGE_NO]: before[span[RANGE_NO]] + 1 - span.id for span in spans}

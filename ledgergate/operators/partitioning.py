@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 ORIGIN = "_origin"
+SKETCH_MERGERS = 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -42,5 +43,14 @@ def scatter(rows: DataFrame, columns: Sequence[str]) -> str:
 
     Unlike a random number, it is the same when a lost task is run again.
     """
-    present = [name for name in rows.columns if name in columns or name == ORIGIN]
-    return f"xxhash64({', '.join(f'`{name}`' for name in present)})"
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    present = ", ".join(f"`{name}`" for name in hashable if name in columns or name == ORIGIN)
+    return f"xxhash64({present})"
+
+
+def by_merger(rows: DataFrame) -> GroupedData:
+    """Group whole partitions, for a first merge of their sketches.
+
+    A plain global aggregate would send the sketch of every partition of the input to one task.
+    """
+    return with_origin(rows).groupBy((F.col(ORIGIN) % SKETCH_MERGERS).alias("merger"))

@@ -9,7 +9,7 @@ from ledgergate.checks.masters import DEFAULT_FIRM, MasterData, lines_with_copie
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions import verdicts
 from ledgergate.operators.ordering import number_rows
-from ledgergate.plans.layouts import delivery_order, full_report_rows
+from ledgergate.plans.layouts import full_report_rows, in_delivery_order
 from ledgergate.plans.validation import CODES, validate
 from ledgergate.sources.tables import LINE, ParquetTables
 
@@ -51,5 +51,5 @@ def report_order(spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM) -
     lines = lines_with_copies(sheet, MasterData(tables, firm))
     entries = companies.entries(companies.slices(lines, sheet.lookups))
     sorted_by = ["bukrs", "mg", "preferred", "ac", "dflt", "gl"]
-    numbered = number_rows(entries.select(*sorted_by, "copy_no"), delivery_order(), "row_no")
+    numbered = number_rows(in_delivery_order(entries).select(*sorted_by), "row_no")
     return numbered.select("row_no", *sorted_by)

@@ -4,7 +4,8 @@ WITH looked_up AS (
     SELECT o.firm, o.c15, p.pg, t.uniquename AS account_type, k.knttp AS account_category,
            (SELECT min(gt_code) FROM mg_gt g WHERE g.mg = l.mg) AS gt_code,
            l.* REPLACE (
-               CASE preferred WHEN '1' THEN 'Yes' WHEN '0' THEN 'No' ELSE preferred END AS preferred,
+               CASE preferred WHEN '1' THEN 'Yes' WHEN '0' THEN 'No' ELSE preferred END
+                   AS preferred,
                CASE dflt WHEN '1' THEN 'Yes' WHEN '0' THEN 'No' ELSE dflt END AS dflt)
     FROM line_outcomes l
     JOIN ledger_outcomes o ON o.gl IS NOT DISTINCT FROM l.gl

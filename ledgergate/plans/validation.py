@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgergate.checks import masters as master
 from ledgergate.checks.companies import Companies
@@ -18,7 +19,9 @@ from ledgergate.checks.groups import check_groups, check_pairs
 from ledgergate.checks.masters import DEFAULT_FIRM, MasterData
 from ledgergate.checks.posting import check_rules
 from ledgergate.checks.sheet import CaseBlindSheet, Sheet, flag_verdicts
+from ledgergate.functions.codes import comparable
 from ledgergate.functions.verdicts import VERDICTS, record
+from ledgergate.operators.lookup import lane_column
 from ledgergate.sources.tables import LINE, Tables
 from ledgergate.sources.workspace import materialize
 
@@ -69,26 +72,24 @@ class Validation:
         A line has several rows if its posting rules or its looked-up codes differ. Each row
         stands for ``weight`` rows of the report in each company.
         """
-        lines = check_rules(self.sheet, self.firmless_lines, self.masters)
-        lines = record(lines, master.duplicate_verdict(master.RULES.n_matches))
-        weight = master.multiplied("weight", master.RULES.n_alike)
-        kept = [name for name in self.firmless_lines.columns if name != "weight"]
-        return lines.selectExpr(*kept, f"{weight} AS weight")
+        return self.sheet.as_shown(self._checked_lines())
 
     def tallies(self) -> DataFrame:
         """The lines with the verdicts of all checks and the ``n_entries`` that have them.
 
         Summaries start here, since nothing has been expanded.
         """
-        return self.sheet.as_shown(self.companies.tally(self.lines(), self.sheet.lookups))
+        return self.sheet.as_shown(self.companies.tally(self._checked_lines(), self.sheet.lookups))
 
     def per_company(self, rows: DataFrame) -> DataFrame:
         """Expand rows with a ``gl`` over the companies, adding the verdict of check 17."""
-        return self.companies.per_company(rows, self.sheet.lookups)
+        ledger = F.col("gl")
+        keyed = rows.withColumns({"gl": comparable(ledger, self.sheet.ignore_case), "_gl": ledger})
+        return self.companies.per_company(keyed, self.sheet.lookups).withColumn("gl", F.col("_gl"))
 
     def entries(self) -> Entries:
         """The entries of the report: every line for every company, with all repeats."""
-        return Entries(self, self.companies.slices(self.lines(), self.sheet.lookups))
+        return Entries(self, self.companies.slices(self._checked_lines(), self.sheet.lookups))
 
     def count_checks(self) -> DataFrame:
         """The fifteen count checks on the same sheet, in one row."""
@@ -110,6 +111,15 @@ class Validation:
         companies = Companies(self.masters.tables, scope, self.sheet.ignore_case)
         return replace(self, masters=replace(self.masters, firm=firm), companies=companies)
 
+    def _checked_lines(self) -> DataFrame:
+        lines = check_rules(self.sheet, self.firmless_lines, self.masters)
+        lines = record(lines, master.duplicate_verdict(master.RULES.n_matches))
+        weight = master.multiplied("weight", master.RULES.n_alike)
+        # With the lane kept, the join with the ledger master reuses the shuffle of check 15.
+        wanted = {*self.firmless_lines.columns, lane_column(["gl"])} - {"weight"}
+        kept = [name for name in lines.columns if name in wanted]
+        return lines.selectExpr(*kept, f"{weight} AS weight")
+
 
 @dataclass(frozen=True)
 class Entries:

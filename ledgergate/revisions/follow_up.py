@@ -1,10 +1,14 @@
 """Bringing stored results up to date after corrections.
 
 No check looks beyond a line's own material group, so only the restated groups are validated again.
+Uploads restate groups by their exact code, so this is for validations that compare text exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +19,7 @@ from ledgergate.functions.verdicts import is_valid
 from ledgergate.plans.layouts import RELATION_ENTRIES, relation_entry_rows
 from ledgergate.plans.validation import Validation
 from ledgergate.revisions.merging import Corrections
-from ledgergate.sources.parallel import side_by_side
+from ledgergate.sources.parallel import side_by_side, together
 from ledgergate.sources.stored_tables import KeyedTable
 from ledgergate.sources.tables import text_schema
 from ledgergate.sources.versions import VersionedFolder
@@ -38,9 +42,7 @@ def update_scorecard(original: Validation, corrections: Corrections, table_dir:
     The original sheet is scored and stored only if the table does not exist yet.
     """
     table = stored_scorecard(original.sheet.stored.sparkSession, table_dir)
-    if not table.exists():
-        table.replace(score_groups(original))
-    table.upsert(score_groups(original.for_sheet(corrections.lines())))
+    table.upsert(_for_restated_groups(score_groups, original, corrections, table))
 
     before = table.read_base().selectExpr(
         "mg", "failed_checks AS failed_before", "n_valid AS n_valid_before"
@@ -83,14 +85,11 @@ def publish_delta(original: Validation, corrections: Corrections, output_dir: st
     """
     spark = original.sheet.stored.sparkSession
     published = published_relations(spark, output_dir)
-    if not published.exists():
-        published.replace(valid_relations(original))
-
+    due = _for_restated_groups(valid_relations, original, corrections, published)
     held = corrections.restated(published.read()).select(*RELATION, F.lit(-1).alias("balance"))
-    due = valid_relations(original.for_sheet(corrections.lines())).withColumn("balance", F.lit(1))
     action = F.expr("if(balance > 0, 'add', 'delete') AS action")
     delta = materialize(
-        held.union(due)
+        held.union(due.withColumn("balance", F.lit(1)))
         .groupBy(*RELATION)
         .agg(F.sum("balance").alias("balance"))
         .where("balance <> 0")
@@ -118,3 +117,19 @@ def apply_delta(published: KeyedTable, delta_dir: str) -> None:
         for action in ACTIONS
     )
     published.upsert(added, deleted)
+
+
+def _for_restated_groups(
+    derive: Callable[[Validation], DataFrame],
+    original: Validation,
+    corrections: Corrections,
+    table: KeyedTable,
+) -> DataFrame:
+    """Derive the restated groups' rows, while the original's start the table if it is new."""
+
+    def derive_restated() -> DataFrame:
+        lines = materialize(corrections.lines(), "restated-lines")
+        return materialize(derive(original.for_sheet(lines)), "restated-results")
+
+    start_table = partial(table.start_from, lambda: derive(original))
+    return together(table.folder.spark, derive_restated, start_table)[0]

@@ -31,7 +31,8 @@ def version_history(uploaded_lines: DataFrame) -> DataFrame:
 
     forwards = Window.partitionBy("mg").orderBy(RANGE_NO)
     backwards = Window.partitionBy("mg").orderBy(F.desc(RANGE_NO))
-    earlier, later = (way.rowsBetween(Window.unboundedPreceding, -1) for way in (forwards, backwards))
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("first_content").eqNullSafe(F.lag("last_content").over(forwards))
     stretches = (
         steps.groupBy("mg", RANGE_NO)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from ledgergate.functions.flags import flags_as_words
 from ledgergate.operators.lookup import lookup
+from ledgergate.sources.parallel import together
 from ledgergate.sources.stored_tables import KeyedTable
 from ledgergate.sources.tables import LINE, SCHEMAS
 from ledgergate.sources.uploads import uploaded_lines
@@ -49,11 +50,11 @@ class Corrections:
         """Replace or insert, in one commit, the groups of which the table has no later upload."""
         if table.has_batch(batch_id):
             return
-        in_force = _latest_uploads(table.read().where("upload_id IS NOT NULL"))
-        newer = (
-            self.winners()
-            .join(in_force, "mg", "left")
-            .where(F.isnull("latest") | (_recency() > F.col("latest")))
+        winners = self.winners()
+        uploaded_before = table.read().where("upload_id IS NOT NULL").drop(*LINE[1:])
+        in_force = _latest_uploads(lookup(uploaded_before, winners, ["mg"], "left_semi"))
+        newer = winners.join(in_force, "mg", "left").where(
+            F.isnull("latest") | (_recency() > F.col("latest"))
         )
         table.upsert(self._lines_of(newer), batch_id=batch_id)
 
@@ -71,9 +72,12 @@ def stored_sheet(spark: SparkSession, path: str) -> KeyedTable:
 def merge_sheet(sheet: DataFrame, deliveries: DataFrame, table_dir: str) -> DataFrame:
     """Start the stored sheet from ``sheet`` unless it exists, merge the uploads and return it."""
     table = stored_sheet(sheet.sparkSession, table_dir)
-    if not table.exists():
-        table.replace(sheet.select(*LINE).to(STORED_SHEET))
-    Corrections.parse(deliveries).merge_into(table)
+    _, corrections = together(
+        sheet.sparkSession,
+        lambda: table.start_from(lambda: sheet.select(*LINE).to(STORED_SHEET)),
+        lambda: Corrections.parse(deliveries),
+    )
+    corrections.merge_into(table)
     return table.read()
 
 

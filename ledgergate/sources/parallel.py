@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,3 +25,8 @@ def side_by_side(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in jobs]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run different actions ``side_by_side``."""
+    return side_by_side(spark, lambda action: action(), actions)

@@ -39,8 +39,9 @@ def parse_records(uploads: DataFrame) -> DataFrame:
     # The space makes the header a record even if the first line is empty.
     body = F.expr("concat(' ', coalesce(body, ''))")
     records = F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD), 0))
-    # Coming out of a generator, the fields are cut once and not again inside every later filter.
+    # Spark does not copy a generator into later filters, so fields are cut and unquoted only once.
     fields = F.explode(F.array(_fields(F.col("record"))))
+    values = F.stack(F.lit(1), *map(_value, range(len(LINE))))
     too_long = " OR ".join(f"length({name}) > {width}" for name, width in WIDTHS.items())
     status = (
         F.when(F.col("record_no") == 0, HEADER)
@@ -51,7 +52,7 @@ def parse_records(uploads: DataFrame) -> DataFrame:
     return (
         uploads.select(*kept, records.alias("record_no", "record"))
         .withColumn("fields", fields)
-        .withColumns({name: _value(position) for position, name in enumerate(LINE)})
+        .select("*", values.alias(*LINE))
         .withColumn("status", status)
         .drop("fields")
     )

@@ -144,7 +144,8 @@ def messy_rows(seed: int, n_groups: int = 90) -> dict[str, list]:
     def group_lines(mg):
         lines = []
         for position, ac in enumerate(dice.sample(accounts, dice.randint(1, 2))):
-            preferred, amt_rec = ["No", "0"] if position else ["Yes", "1"], dice.choice(["Yes", "No"])
+            preferred = ["No", "0"] if position else ["Yes", "1"]
+            amt_rec = dice.choice(["Yes", "No"])
             for rank, gl in enumerate(dice.sample(ledgers, dice.randint(1, 4))):
                 dflt = dice.choice(["No", "0"] if rank else ["Yes", "1"])
                 lines.append((mg, ac, dice.choice(preferred), gl, dflt, amt_rec))

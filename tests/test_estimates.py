@@ -36,7 +36,9 @@ def test_heavy_codes(spark, data_dir):
 def test_size_percentiles(spark, data_dir):
     measures = {
         "lines_per_group": "count(*) FROM map_lines WHERE mg NOT NULL GROUP BY mg",
-        "ledgers_per_pair": "count(DISTINCT gl) FROM map_lines WHERE (mg || ac) NOT NULL GROUP BY mg, ac",
+        "ledgers_per_pair": (
+            "count(DISTINCT gl) FROM map_lines WHERE (mg || ac) NOT NULL GROUP BY mg, ac"
+        ),
         "groups_per_ledger": "count(DISTINCT mg) FROM map_lines WHERE gl NOT NULL GROUP BY gl",
     }
     rows = queries.approx_group_sizes(spark, data_dir).collect()

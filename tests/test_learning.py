@@ -41,7 +41,9 @@ def test_receive_by_amount_matches_the_segment_majority(spark, large_dir):
         said[mg, ac] |= {word} & {"Yes", "No"}
     labels = {pair: only(words) for pair, words in said.items() if None not in pair}
     segments = segments_of(large_dir)
-    votes = Counter((segments.get(p[0]), label) for p, label in labels.items() if not is_held_out(p))
+    votes = Counter(
+        (segments.get(pair[0]), label) for pair, label in labels.items() if not is_held_out(pair)
+    )
 
     rows = queries.learn_receive_by_amount(spark, large_dir).collect()
     assert bag(row[:4] for row in rows) == bag(
@@ -49,7 +51,8 @@ def test_receive_by_amount_matches_the_segment_majority(spark, large_dir):
         for pair, label in labels.items()
         if is_held_out(pair) or label is None
     )
-    assert all(0 <= row.p_yes <= 1 and (row.p_yes >= 0.5) == (row.predicted == "Yes") for row in rows)
+    assert all(0 <= row.p_yes <= 1 for row in rows)
+    assert all(row.predicted == ("Yes" if row.p_yes >= 0.5 else "No") for row in rows)
     tested = {pair: label for pair, label in labels.items() if is_held_out(pair) and label}
     baseline = {
         pair: max(["No", "Yes"], key=lambda word: votes[segments.get(pair[0]), word])

@@ -31,9 +31,9 @@ def test_row_numbers_and_running_totals_cross_partitions(spark):
     shuffled = frame(spark, "key int, amount int", dice.sample(rows, len(rows)))
     totals = accumulate(amount or 0 for _, amount in rows)
     assert bag(running_totals(shuffled, ["key"], ["amount"])) == bag(enumerate(totals))
-    numbered = number_rows(shuffled, [F.desc("key")], "place").select("key", "place")
+    numbered = number_rows(shuffled.orderBy(F.desc("key")), "place").select("key", "place")
     assert bag(numbered) == bag((key, 500 - key) for key, _ in rows)
-    assert number_rows(shuffled.limit(0), ["key"], "place").isEmpty()
+    assert number_rows(shuffled.limit(0), "place").isEmpty()
 
 
 def test_ranges_cover_points_inclusively(spark):
@@ -115,13 +115,16 @@ def test_texts_within_one_edit(spark):
         cuts = [(text[:at], text[at:]) for at in range(len(text) + 1)]
         return {a + char + b[skip:] for a, b in cuts for char in ["", *"ab😀"] for skip in (0, 1)}
 
+    known_rows = [(1, text, text) for text in known] + [(2, "a", "of another kind")]
     near = within_one_edit(
         frame(spark, "kind int, text string", [(1, text) for text in entered]),
-        frame(spark, "kind int, text string, id string", [(1, t, t) for t in known] + [(2, "", "")]),
+        frame(spark, "kind int, text string, id string", known_rows),
         "kind",
     )
     assert bag(near) == bag(
-        (1, text, int(text != match), match) for text in entered[:-1] for match in edits(text) & {*known}
+        (1, text, int(text != match), match)
+        for text in entered[:-1]
+        for match in edits(text).intersection(known)
     )
 
 

@@ -18,7 +18,8 @@ def comparisons(request, spark):
     def compare(name, data_dir):
         assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, name)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["folder"]): pool.submit(

@@ -25,7 +25,8 @@ def on_merged_sheet(query):
 
 def test_uploads_can_be_merged_piecemeal_and_twice(tables, messy_dir, tmp_path):
     for part in ("upload_id >= 20", "upload_id < 25", "upload_id < 9"):
-        merged = merge_sheet(tables["map_lines"], tables["sheet_uploads"].where(part), str(tmp_path))
+        deliveries = tables["sheet_uploads"].where(part)
+        merged = merge_sheet(tables["map_lines"], deliveries, str(tmp_path))
     assert_matches_sql(merged.drop("sent_at"), messy_dir, "merge_uploads")
 
 

@@ -1,6 +1,7 @@
 """What happens when no table can be broadcast: plans, balance under skew, and equal results."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,10 @@ N_PARTITIONS = 16
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    changes = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": N_PARTITIONS}
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": N_PARTITIONS,
+    }
     with settings(spark, changes):
         yield
 
@@ -79,8 +83,10 @@ def test_the_report_is_the_same_through_spread_joins(spark, as_on_a_cluster, tmp
     lines += [(None, *line[1:3], None, *line[4:]) for line in lines[:80]] + [lines[0]] * 200
     data_dir = write_tables(tmp_path, tables)
     report = validation_report(spark, data_dir)
-    lanes = set(re.findall(r"_lane_(\w+)#", physical_plan(report)))
-    assert lanes == {"account_key", "combo", "mg_ac", "mg", "gl"}
+    salted = re.findall(r"Exchange hashpartitioning\(.*_lane_(\w+)#", physical_plan(report))
+    shuffles_of_lines = Counter(account_key=2, combo=1, mg_ac=1, mg=1, gl=1)
+    shuffles_of_tables = Counter(account_key=3, combo=1, mg_ac=1, mg=4, gl=2)
+    assert Counter(salted) == shuffles_of_lines + shuffles_of_tables
     assert_matches_sql(report, data_dir, "validation_report")
 
 
@@ -95,5 +101,6 @@ def test_entries_need_no_nested_loop_window_or_shuffle_after_expansion(
 
 def test_the_firm_reaches_the_scan_of_the_rules(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        scans = re.findall("FileScan.*posting_rules.*", physical_plan(check_15_posting_rules(spark, small_dir)))
+        plan = physical_plan(check_15_posting_rules(spark, small_dir))
+    scans = re.findall("FileScan.*posting_rules.*", plan)
     assert scans and all("EqualTo(firm,F1)" in scan for scan in scans)

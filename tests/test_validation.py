@@ -163,7 +163,8 @@ def test_a_scope_of_several_blocks_gives_the_same_entries(spark, small_dir):
     lines = sheet.stored.selectExpr("*", "1 AS weight")
     companies = Companies(tables, tables["scope_codes"], block_size=1)
 
-    entries = companies.entries(companies.slices(lines, sheet.lookups)).withColumns(matched_ledger())
+    entries = companies.entries(companies.slices(lines, sheet.lookups))
+    entries = entries.withColumns(matched_ledger())
     entries = entries.select("bukrs", *LINE, *matched_ledger(), *outcomes(OPEN_LEDGER))
     assert_matches_sql(entries, small_dir, "check_17_company_ledger")
 
