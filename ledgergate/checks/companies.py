@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import math
-from functools import cached_property
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -22,6 +23,7 @@ from ledgergate.functions.verdicts import OPEN_LEDGER, fails, is_valid, record
 from ledgergate.operators.lookup import Lookups, lookup
 from ledgergate.operators.repeat import expand_slices, slice_rows
 from ledgergate.sources.tables import LINE, Tables
+from ledgergate.sources.workspace import materialize
 
 BLOCK_SIZE = 64
 
@@ -34,52 +36,45 @@ class CompanyTotals(NamedTuple):
     most_rows: int
 
 
-def scope_of_variants(company_codes: DataFrame, *variants: str) -> DataFrame:
-    """The scope that holds every company under one of the country variants."""
-    return company_codes.where(F.col("fstva").isin(*variants)).select("bukrs")
-
+def companies_in_scope(
+    tables: Tables, scope: DataFrame, ignore_case: bool = False, block_size: int = BLOCK_SIZE
+) -> Companies:
+    """Look up the companies of the company master whose code is in the scope's ``bukrs``."""
+    key = comparable(F.col("bukrs"), ignore_case).alias("company_key")
+    table = (
+        tables["company_codes"]
+        .groupBy("bukrs")
+        .agg(F.count("*").alias("n_company_rows"))
+        .select("*", key)
+        .join(scope.select(key), "company_key", "left_semi")
+    )
+    ledgers = tables["ledger_accounts"].where("saknr IS NOT NULL")
+    ledgers = ledgers.select(key, comparable(F.col("saknr"), ignore_case).alias("gl"))
+    first = table.take(block_size + 1)
+    if len(first) <= block_size:
+        return _OneBlock(table, ledgers, first)
+    return _ManyBlocks(materialize(table, "companies"), ledgers, block_size)
 
-def scope_of_companies(company_codes: DataFrame, *codes: str) -> DataFrame:
-    """The scope that holds the listed companies."""
-    return company_codes.where(F.col("bukrs").isin(*codes)).select("bukrs")
 
+def matched_ledger() -> dict[str, Column]:
+    """The codes under which check 17 found an entry in the ledger master; null if it did not."""
+    found = ~fails(OPEN_LEDGER)
+    return {
+        "ledger_bukrs": F.when(found, F.col("bukrs")),
+        "ledger_saknr": F.when(found, F.col("gl")),
+    }
 
-def scope_of_query(company_codes: DataFrame, query: str) -> DataFrame:
-    """The scope that a one-column SQL query selects. It can read the view ``company_codes``."""
-    company_codes.createOrReplaceTempView("company_codes")
-    return company_codes.sparkSession.sql(query).toDF("bukrs")
 
+class Companies(ABC):
+    """The companies of a run with their ledger master; made by ``companies_in_scope``."""
 
-class Companies:
-    """The companies of the company master whose code is in the ``bukrs`` column of ``scope``."""
+    # SQL for an entry's ``company_rank``, from the company's ``position`` in its block.
+    _RANK: str
 
-    def __init__(
-        self,
-        tables: Tables,
-        scope: DataFrame,
-        ignore_case: bool = False,
-        block_size: int = BLOCK_SIZE,
-    ):
-        key = comparable(F.col("bukrs"), ignore_case).alias("company_key")
-        self._block_size = block_size
-        self._table = (
-            tables["company_codes"]
-            .groupBy("bukrs")
-            .agg(F.count("*").alias("n_company_rows"))
-            .select("*", key)
-            .join(scope.select(key), "company_key", "left_semi")
-        )
-        ledgers = tables["ledger_accounts"].where("saknr IS NOT NULL")
-        self._ledger_rows = ledgers.select(key, comparable(F.col("saknr"), ignore_case).alias("gl"))
-
-    @cached_property
-    def totals(self) -> CompanyTotals:
-        """The size of the scope."""
-        if self._listed is None:
-            rows = "n_company_rows"
-            return CompanyTotals(*self._table.agg(F.count(rows), F.sum(rows), F.max(rows)).first())
-        rows = [company.n_company_rows for company in self._listed]
-        return CompanyTotals(len(rows), sum(rows), max(rows, default=0))
+    def __init__(self, table: DataFrame, ledgers: DataFrame, totals: CompanyTotals):
+        self._table = table
+        self._ledgers = ledgers
+        self.totals = totals
 
     def codes(self) -> DataFrame:
         """The distinct ``bukrs`` of the companies."""
@@ -141,61 +136,26 @@ class Companies:
         tallies = lookups.join(lines, reach, ["gl"]).select("*", sides).where("n_entries > 0")
         return record(tallies, OPEN_LEDGER.verdict(missing="NOT is_open"))
 
-    @cached_property
-    def _listed(self) -> list[Row] | None:
-        """The companies, if they are few enough for a single block."""
-        companies = self._table.take(self._block_size + 1)
-        if len(companies) > self._block_size:
-            return None
-        return sorted(companies, key=lambda company: company.bukrs)
-
-    def _n_blocks(self) -> int:
-        return math.ceil(self.totals.n_companies / self._block_size)
-
-    def _block(self) -> Column:
-        return F.expr(f"pmod(hash(company_key), {self._n_blocks()}) AS block")
-
+    @abstractmethod
     def _with_members(self, rows: DataFrame) -> DataFrame:
         """Add ``members``: the companies of the row's block, always in the same order."""
-        if self._listed is None:
-            members = F.sort_array(F.collect_list(F.struct(*self._table.columns)))
-            blocks = self._table.groupBy(self._block()).agg(members.alias("members"))
-            return lookup(rows, blocks, ["block"], "inner")
-        members = F.lit(json.dumps([company.asDict() for company in self._listed]))
-        return rows.withColumn("members", F.from_json(members, ArrayType(self._table.schema)))
 
+    @abstractmethod
     def _open_ledgers(self) -> DataFrame:
         """Per ledger and block, ``ledger_rows``: its rows in the ledger master for each member."""
-        if self._listed is not None:
-            keys = [company.company_key for company in self._listed]
-            counts = F.array(*[F.count_if(F.col("company_key") == key) for key in keys])
-            ledgers = self._ledger_rows.where(F.col("company_key").isin(keys))
-            return ledgers.groupBy("gl").agg(counts.cast("array<bigint>").alias("ledger_rows"))
-        by_company = (
-            lookup(self._ledger_rows, self._table, ["company_key"], "left_semi")
-            .groupBy("gl", "company_key")
-            .count()
-            .groupBy("gl", self._block())
-            .agg(F.expr("map_from_entries(collect_list(struct(company_key, count))) AS counts"))
-        )
-        in_order = "transform(members, member -> coalesce(counts[member.company_key], 0))"
-        with_members = self._with_members(by_company)
-        return with_members.selectExpr("gl", "block", f"{in_order} AS ledger_rows")
 
+    @abstractmethod
     def _per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
-        if self._listed is not None:
-            return lookups.join(rows, self._open_ledgers(), ["gl"])
-        rows = rows.withColumn("block", F.expr(f"explode(sequence(0, {self._n_blocks() - 1}))"))
-        return lookups.join(rows, self._open_ledgers(), ["gl"], also_on=["block"])
+        """Each row once per block, with its ledger's ``ledger_rows`` or null."""
 
     def _split_blocks(self, rows: DataFrame) -> DataFrame:
         entries = (
             self._with_members(rows)
-            .select("*", F.posexplode("members").alias("position", "member"))
+            .selectExpr("*", "posexplode(members) AS (position, member)")
             .selectExpr(
                 "*",
                 "member.bukrs",
-                f"{'NULL' if self._listed is None else 'position'} AS company_rank",
+                f"{self._RANK} AS company_rank",
                 "member.n_company_rows * greatest(ledger_rows[position], 1) AS n_copies",
             )
         )
@@ -204,29 +164,58 @@ class Companies:
         return entries.drop("block", "members", "ledger_rows", "position", "member")
 
 
-def matched_ledger() -> dict[str, Column]:
-    """The codes under which check 17 found an entry in the ledger master; null if it did not."""
-    found = ~fails(OPEN_LEDGER)
-    return {
-        "ledger_bukrs": F.when(found, F.col("bukrs")),
-        "ledger_saknr": F.when(found, F.col("gl")),
-    }
+class _OneBlock(Companies):
+    """Few companies, which are constants in the plan."""
 
+    _RANK = "position"
 
-def resolve_scope(scope: DataFrame, tables: Tables) -> DataFrame:
-    """For each listed code: how often it is listed, its company rows and its open ledgers."""
-    listed = scope.where("bukrs IS NOT NULL").groupBy("bukrs").agg(F.count("*").alias("n_listed"))
-    known = tables["company_codes"].groupBy("bukrs").agg(F.count("*").alias("n_company_rows"))
-    ledgers = (
-        lookup(tables["ledger_accounts"], listed, ["bukrs"], "left_semi")
-        .groupBy("bukrs")
-        .agg(F.count_distinct("saknr").alias("n_ledgers"))
-    )
-    return (
-        listed.join(known, "bukrs", "left")
-        .join(ledgers, "bukrs", "left")
-        .fillna(0)
-        .selectExpr(
-            "bukrs", "n_listed", "n_company_rows", "n_company_rows > 0 AS selected", "n_ledgers"
+    def __init__(self, table: DataFrame, ledgers: DataFrame, members: Sequence[Row]):
+        rows = [member.n_company_rows for member in members]
+        super().__init__(table, ledgers, CompanyTotals(len(rows), sum(rows), max(rows, default=0)))
+        self._members = sorted(members, key=lambda member: member.bukrs)
+
+    def _with_members(self, rows: DataFrame) -> DataFrame:
+        members = F.lit(json.dumps([member.asDict() for member in self._members]))
+        return rows.withColumn("members", F.from_json(members, ArrayType(self._table.schema)))
+
+    def _open_ledgers(self) -> DataFrame:
+        key, keys = F.col("company_key"), [member.company_key for member in self._members]
+        counts = F.array(*[F.count_if(key == own) for own in keys]).cast("array<bigint>")
+        return self._ledgers.where(key.isin(keys)).groupBy("gl").agg(counts.alias("ledger_rows"))
+
+    def _per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
+        return lookups.join(rows, self._open_ledgers(), ["gl"])
+
+
+class _ManyBlocks(Companies):
+    """Any number of companies, which stay a table."""
+
+    _RANK = "NULL"
+
+    def __init__(self, table: DataFrame, ledgers: DataFrame, block_size: int):
+        rows = "n_company_rows"
+        totals = CompanyTotals(*table.agg(F.count(rows), F.sum(rows), F.max(rows)).first())
+        super().__init__(table, ledgers, totals)
+        self._n_blocks = math.ceil(totals.n_companies / block_size)
+        self._block = F.expr(f"pmod(hash(company_key), {self._n_blocks}) AS block")
+
+    def _with_members(self, rows: DataFrame) -> DataFrame:
+        members = F.sort_array(F.collect_list(F.struct(*self._table.columns)))
+        blocks = self._table.groupBy(self._block).agg(members.alias("members"))
+        return lookup(rows, blocks, ["block"], "inner")
+
+    def _open_ledgers(self) -> DataFrame:
+        by_company = (
+            lookup(self._ledgers, self._table, ["company_key"], "left_semi")
+            .groupBy("gl", "company_key")
+            .count()
+            .groupBy("gl", self._block)
+            .agg(F.expr("map_from_entries(collect_list(struct(company_key, count))) AS counts"))
         )
-    )
+        in_order = "transform(members, member -> coalesce(counts[member.company_key], 0))"
+        with_members = self._with_members(by_company)
+        return with_members.selectExpr("gl", "block", f"{in_order} AS ledger_rows")
+
+    def _per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
+        rows = rows.withColumn("block", F.expr(f"explode(sequence(0, {self._n_blocks - 1}))"))
+        return lookups.join(rows, self._open_ledgers(), ["gl"], also_on=["block"])

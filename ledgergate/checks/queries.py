@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergate.checks import counts, groups, masters
-from ledgergate.checks.companies import Companies, matched_ledger, resolve_scope
+from ledgergate.checks.companies import companies_in_scope, matched_ledger
 from ledgergate.checks.masters import DEFAULT_FIRM, Master, MasterData
 from ledgergate.checks.posting import check_rules, outcomes_by_firm
 from ledgergate.checks.reconciliation import reconcile
+from ledgergate.checks.scope import resolve_scope
 from ledgergate.checks.sheet import Sheet, flag_verdicts
 from ledgergate.functions import verdicts
 from ledgergate.functions.verdicts import outcomes, record
@@ -98,7 +99,7 @@ def check_17_company_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is each line's ledger open in each company in scope?"""
     tables = ParquetTables(spark, data_dir)
     sheet = Sheet(tables["map_lines"])
-    companies = Companies(tables, tables["scope_codes"])
+    companies = companies_in_scope(tables, tables["scope_codes"])
     lines = sheet.lines.withColumn("weight", F.lit(1))
     entries = companies.entries(companies.slices(lines, sheet.lookups))
     return entries.withColumns(matched_ledger()).select(
@@ -144,6 +145,11 @@ def approx_sheet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.estimated_counts(read_table(spark, data_dir, "map_lines"))
 
 
+def count_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the fifteen count checks of the full report on their own, without any master data."""
+    return counts.with_verdicts(sheet_counts(spark, data_dir)).select(*counts.COUNT_CHECKS)
+
+
 def count_contradiction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from the counts whether the sheet has duplicate lines or contradicting flags."""
     return counts.with_verdicts(sheet_counts(spark, data_dir)).select(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgergate.catalog import all_queries
-from ledgergate.checks.companies import scope_of_companies, scope_of_query, scope_of_variants
+from ledgergate.checks.scope import scope_of_companies, scope_of_query, scope_of_variants
 from ledgergate.jobs.runs import run_firms, run_from_csv
 from ledgergate.session import build_session
 from ledgergate.sources.exports import IncompleteInput

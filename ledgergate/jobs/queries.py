@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgergate.checks.companies import scope_of_variants
+from ledgergate.checks.scope import scope_of_variants
 from ledgergate.checks.masters import DEFAULT_FIRM
 from ledgergate.jobs.delivery import ERROR_REPORT, EXPORT_MAP, RELATION_ENTRIES, Delivery, Output
 from ledgergate.jobs.flag_recoding import recode_and_restore

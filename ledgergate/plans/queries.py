@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgergate.checks.companies import Companies
+from ledgergate.checks.companies import companies_in_scope
 from ledgergate.checks.masters import DEFAULT_FIRM, MasterData, lines_with_copies
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions import verdicts
@@ -47,7 +47,7 @@ def report_order(spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM) -
     """Number the report's entries in delivery order, so that people can cite a row."""
     tables = ParquetTables(spark, data_dir)
     sheet = Sheet(tables["map_lines"])
-    companies = Companies(tables, tables["scope_codes"])
+    companies = companies_in_scope(tables, tables["scope_codes"])
     lines = lines_with_copies(sheet, MasterData(tables, firm))
     entries = companies.entries(companies.slices(lines, sheet.lookups))
     sorted_by = ["bukrs", "mg", "preferred", "ac", "dflt", "gl"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.checks import masters as master
-from ledgergate.checks.companies import Companies
+from ledgergate.checks.companies import Companies, companies_in_scope
 from ledgergate.checks.counts import COUNT_CHECKS, exact_counts, with_verdicts
 from ledgergate.checks.groups import check_groups, check_pairs
 from ledgergate.checks.masters import DEFAULT_FIRM, MasterData
@@ -40,6 +40,8 @@ def validate(
 ) -> Validation:
     """Plan the validation of a sheet against the master data in ``tables``.
 
+    Only the companies are looked up now; the sheet is read once a result is asked for.
+
     Args:
         tables: the input tables by name.
         firm: the member firm whose posting rules apply.
@@ -51,7 +53,8 @@ def validate(
     stored = tables["map_lines"] if sheet is None else sheet
     prepared = CaseBlindSheet(stored) if ignore_case else Sheet(stored)
     masters = MasterData(tables, firm, ignore_case)
-    companies = Companies(tables, tables["scope_codes"] if scope is None else scope, ignore_case)
+    chosen = tables["scope_codes"] if scope is None else scope
+    companies = companies_in_scope(tables, chosen, ignore_case)
     lines = _check_for_any_firm(prepared, masters, with_codes)
     return Validation(prepared, masters, companies, with_codes, lines)
 
@@ -108,7 +111,7 @@ class Validation:
 
     def for_firm(self, firm: str, scope: DataFrame) -> Validation:
         """The same sheet under another firm's rules and companies."""
-        companies = Companies(self.masters.tables, scope, self.sheet.ignore_case)
+        companies = companies_in_scope(self.masters.tables, scope, self.sheet.ignore_case)
         return replace(self, masters=replace(self.masters, firm=firm), companies=companies)
 
     def _checked_lines(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgergate import Delivery, ParquetTables, cli, run_firms
-from ledgergate.checks.companies import scope_of_companies, scope_of_variants
+from ledgergate.checks.scope import scope_of_companies, scope_of_variants
 from ledgergate.jobs import flag_recoding
 from ledgergate.jobs.delivery import ERROR_REPORT, EXPORT_MAP, FULL_REPORT, RELATION_ENTRIES
 from ledgergate.plans.layouts import Layout

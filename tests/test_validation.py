@@ -6,7 +6,7 @@ import pytest
 
 from ledgergate import ParquetTables, validate
 from ledgergate.analysis.summaries import score_companies, summarise_outcomes
-from ledgergate.checks.companies import Companies, matched_ledger
+from ledgergate.checks.companies import companies_in_scope, matched_ledger
 from ledgergate.checks.counts import COUNT_CHECKS
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions.verdicts import CHECKS, OPEN_LEDGER, outcomes
@@ -161,7 +161,7 @@ def test_a_scope_of_several_blocks_gives_the_same_entries(spark, small_dir):
     tables = ParquetTables(spark, small_dir)
     sheet = Sheet(tables["map_lines"])
     lines = sheet.stored.selectExpr("*", "1 AS weight")
-    companies = Companies(tables, tables["scope_codes"], block_size=1)
+    companies = companies_in_scope(tables, tables["scope_codes"], block_size=1)
 
     entries = companies.entries(companies.slices(lines, sheet.lookups))
     entries = entries.withColumns(matched_ledger())
