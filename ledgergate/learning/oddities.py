@@ -1,8 +1,8 @@
 """Scoring valid lines by how far they stray from what other material groups do.
 
-A line is looked at in four respects. In each, its ``oddness`` is log2 of how many more groups make
-the usual choice than make the line's own. A group counts once and never vouches for itself, so a
-catch-all group cannot make its habits look normal.
+A line is looked at in three respects. In each, its oddness is log2 of how many times more groups
+make the usual choice than make the line's own. A group counts once and never vouches for itself,
+so a catch-all group cannot make its habits look normal.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgergate.functions.aggregates import commonest
 from ledgergate.functions.codes import without_spaces
 from ledgergate.functions.verdicts import is_valid
 from ledgergate.learning.traits import NO_TRAIT, ledger_class, with_traits
@@ -21,8 +22,8 @@ from ledgergate.plans.validation import Validation
 from ledgergate.sources.tables import LINE
 from ledgergate.sources.workspace import materialize
 
-# A line is unusual from this score on: eight groups make the usual choice for each that doesn't.
-UNUSUAL_FROM = 3.0
+# A line is unusual from this score on: sixteen groups make the usual choice for each that doesn't.
+UNUSUAL_FROM = 4.0
 
 
 class _Respect(NamedTuple):
@@ -33,13 +34,16 @@ class _Respect(NamedTuple):
     choice: str
     reason: str
 
+    @property
+    def key(self) -> list[str]:
+        return [*self.context, self.choice]
 
-_FOREIGN_LEDGER = "ledger belongs to other kinds of group"
+
+_LEDGER = _Respect("by_ledger", ["gl"], "segment", "ledger belongs to other kinds of group")
 _RESPECTS = (
     _Respect("by_class", ["account"], "ledger_class", "ledger class is rare for the account"),
     _Respect("by_amount", ["segment", "account"], "amt_rec", "receiving differs from the segment"),
-    _Respect("by_segment", ["gl"], "segment", _FOREIGN_LEDGER),
-    _Respect("by_purchase_group", ["gl"], "pg", _FOREIGN_LEDGER),
+    _LEDGER,
 )
 
 
@@ -53,32 +57,27 @@ def score_lines(validation: Validation, unusual_from: float = UNUSUAL_FROM) -> D
     features = {"account": without_spaces("ac"), "ledger_class": ledger_class()}
     valid = materialize(valid.withColumns(features), "valid-lines")
 
-    keys = [[*respect.context, respect.choice] for respect in _RESPECTS]
-    lookups = Lookups(valid, keys, spread_by=LINE)
-    scored = valid
-    for respect, key in zip(_RESPECTS, keys):
-        scored = lookups.join(scored, _odd_choices(valid, respect), key)
-
-    # A group's segment or its purchase group may be off, so a ledger must be foreign to both.
-    foreign = f"""CASE WHEN segment = '{NO_TRAIT}' THEN by_purchase_group
-                       WHEN pg = '{NO_TRAIT}' THEN by_segment
-                       WHEN by_segment IS NOT NULL AND by_purchase_group IS NOT NULL
-                           THEN least(by_segment, by_purchase_group) END"""
+    lookups = Lookups(valid, [respect.key for respect in _RESPECTS], spread_by=LINE)
+    scored = lookup(valid, _lone_ledgers(valid), ["mg", "gl"])
+    for respect in _RESPECTS:
+        scored = lookups.join(scored, _odd_choices(valid, respect), respect.key)
+    oddest = "greatest(by_class, by_amount, if(is_lone, by_ledger, NULL)) AS oddest"
     return (
-        scored.withColumn("oddest", F.expr(f"greatest(by_class, by_amount, {foreign})"))
-        .select(*LINE, F.expr("coalesce(oddest.oddness, 0) AS score"), "oddest.*")
+        scored.selectExpr(*LINE, oddest)
+        .selectExpr(*LINE, "coalesce(oddest.oddness, 0) AS score", "oddest.*")
         .drop("oddness")
         .withColumn("unusual", F.col("score") >= unusual_from)
     )
 
 
+def _choices(lines: DataFrame, respect: _Respect) -> DataFrame:
+    known = lines.where(F.col(respect.choice) != NO_TRAIT)
+    return known.groupBy(*respect.key).agg(F.count_distinct("mg").alias("n_groups"))
+
+
 def _odd_choices(lines: DataFrame, respect: _Respect) -> DataFrame:
     """The choices that fewer groups make than the commonest one in their context."""
-    made = (
-        lines.where(F.col(respect.choice) != NO_TRAIT)
-        .groupBy(*respect.context, respect.choice)
-        .agg(F.count_distinct("mg").alias("n_groups"))
-    )
+    made = _choices(lines, respect)
     usual = made.groupBy(*respect.context).agg(F.max("n_groups").alias("n_usual"))
     finding = F.struct(
         F.expr("log2((n_usual + 1) / n_groups) AS oddness"),
@@ -89,5 +88,20 @@ def _odd_choices(lines: DataFrame, respect: _Respect) -> DataFrame:
     return (
         lookup(made, usual, respect.context, "inner", sample_from=lines)
         .where("n_groups < n_usual")
-        .select(*respect.context, respect.choice, finding.alias(respect.name))
+        .select(*respect.key, finding.alias(respect.name))
+    )
+
+
+def _lone_ledgers(lines: DataFrame) -> DataFrame:
+    """The ledgers that are their group's only one from the segment that mostly uses them.
+
+    A group with several ledgers of a foreign segment is filed oddly, but not mapped wrongly.
+    """
+    home = commonest("segment", "n_groups").alias("home")
+    homes = _choices(lines, _LEDGER).groupBy("gl").agg(home)
+    used = lookup(lines.select("mg", "gl").distinct(), homes, ["gl"], "inner", sample_from=lines)
+    return (
+        used.groupBy("mg", "home")
+        .agg(F.min("gl").alias("gl"), (F.count("*") == 1).alias("is_lone"))
+        .where("is_lone")
     )

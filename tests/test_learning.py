@@ -1,15 +1,17 @@
 """Learned proposals: accuracy on held-out groups, no leakage from them, and sound drafts."""
 
 from collections import Counter, defaultdict
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgergate import ParquetTables
+from ledgergate import ParquetTables, validate
 from ledgergate.learning import flags, queries
 from ledgergate.learning.drafts import draft_lines
+from ledgergate.learning.oddities import score_lines
 from ledgergate.plain_sql import plain_sql
-from tests.support import bag, duck, masters_for, write_tables
+from tests.support import bag, duck, input_frame, masters_for, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -174,3 +176,31 @@ def test_planted_oddities_are_the_unusual_lines(spark, tmp_path):
     unusual = {row[:6]: row.reason for row in scored if row.unusual}
     assert unusual.keys() == planted.keys()
     assert all(planted[line] in reason for line, reason in unusual.items())
+
+
+def test_foreign_ledgers_planted_in_the_sample_sheet_stand_out(spark, medium_dir):
+    connection = duck(medium_dir)
+    connection.sql(
+        f"""CREATE TABLE sound AS
+            SELECT DISTINCT mg, ac, preferred, gl, dflt, amt_rec, left(gt_code, 3) AS segment
+            FROM ({plain_sql("valid_entries")})
+            QUALIFY count(DISTINCT gl) OVER (PARTITION BY mg) < 25"""
+    )
+    # A much-used ledger of the right class, which no group of the line's segment has.
+    planted = connection.sql(
+        """SELECT mg, ac, preferred, other.gl, 'No', amt_rec
+           FROM sound
+           JOIN (SELECT gl, list(segment) AS users FROM sound GROUP BY gl HAVING count(*) > 40) other
+               ON left(other.gl, 2) = left(sound.gl, 2) AND NOT list_contains(users, segment)
+           QUALIFY row_number() OVER (PARTITION BY other.gl ORDER BY md5(mg || other.gl), ac) = 1"""
+    ).fetchall()
+    tables = dict(ParquetTables(spark, medium_dir))
+    additions = {"map_lines": planted, "allowed_combos": [(f"{p[0]}-{p[3]}",) for p in planted]}
+    for name, rows in additions.items():
+        tables[name] = tables[name].union(input_frame(spark, name, rows))
+
+    is_unusual = {row[:6]: row.unusual for row in score_lines(validate(tables)).collect()}
+    others = connection.sql("SELECT * EXCLUDE (segment) FROM sound").fetchall()
+    assert len(planted) > 30
+    assert mean(is_unusual[line] for line in planted) > 0.8
+    assert mean(is_unusual[line] for line in others) < 0.02
