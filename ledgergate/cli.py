@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     firms.add_argument("firms", nargs="+", type=_firm_and_variants, metavar="FIRM=VARIANT[,...]")
 
     for batch in (run, firms):
-        batch.add_argument("--output", required=True, help="folder to deliver to")
+        batch.add_argument("--output", required=True, type=_folder, help="folder to deliver to")
         batch.add_argument("--ignore-case", action="store_true", help="and trailing spaces")
         batch.add_argument("--run-id", help="give the same id again to resume a stopped run")
 
@@ -72,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _folder(text: str) -> str:
+    return text.rstrip("/")
+
+
 def _firm_and_variants(text: str) -> tuple[str, list[str]]:
     firm, _, variants = text.partition("=")
     if not firm or not variants:

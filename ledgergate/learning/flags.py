@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from ledgergate.functions.aggregates import commonest
 from ledgergate.functions.flags import is_yes
-from ledgergate.learning.rates import ONE_CASE, RateModel
+from ledgergate.learning.rates import RateModel
 from ledgergate.learning.traits import TRAITS, with_traits
 from ledgergate.operators.lookup import lookup
 from ledgergate.sources.tables import Tables
 from ledgergate.sources.workspace import materialize
 
+# A candidate without any record is rated as one of five.
+UNSEEN_CANDIDATE_RATE = 0.2
+
 
 def is_held_out() -> Column:
     """Whether the row's group is kept out of training."""
@@ -37,9 +40,7 @@ def amount_cases(tables: Tables) -> DataFrame:
 
 def amount_model(cases: DataFrame) -> RateModel:
     """The chance that a pair is received by amount, by segment, account and purchase group."""
-    labelled = cases.where("label IS NOT NULL").withColumns(
-        {"won": F.col("label") == "Yes", "exposure": F.lit(ONE_CASE)}
-    )
+    labelled = cases.where("label IS NOT NULL").withColumn("won", F.col("label") == "Yes")
     levels = (["segment"], ["segment", "ac"], ["segment", "ac", "pg"])
     return RateModel(labelled, levels, prior=0.5, strength=4)
 
@@ -55,11 +56,7 @@ def propose_receive_by_amount(tables: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class Choice:
-    """A flag by which each ``unit`` picks one of its candidates, the values of ``option``.
-
-    A candidate's rate is its wins over the wins that chance would have given it, so winning
-    against five rivals counts for more than winning against one.
-    """
+    """A flag by which each ``unit`` picks one of its candidates, the values of ``option``."""
 
     unit: Sequence[str]
     option: str
@@ -83,11 +80,9 @@ class Choice:
         return materialize(cases, "choice-cases")
 
     def model(self, cases: DataFrame) -> RateModel:
-        """Learn from the labelled units that had a choice."""
-        contested = cases.where("label IS NOT NULL AND n_candidates > 1").withColumns(
-            {"won": F.col("flagged"), "exposure": F.expr(f"{ONE_CASE} DIV n_candidates")}
-        )
-        return RateModel(contested, self.levels, prior=1.0, strength=self.strength)
+        """Learn from the labelled units how often each candidate is picked."""
+        labelled = cases.where("label IS NOT NULL").withColumnRenamed("flagged", "won")
+        return RateModel(labelled, self.levels, prior=UNSEEN_CANDIDATE_RATE, strength=self.strength)
 
     def pick(self, model: RateModel, candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each unit's best-rated candidate as ``predicted``, with the unit's columns ``keep``."""

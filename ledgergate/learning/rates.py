@@ -1,8 +1,8 @@
 """A hierarchical rate model: what happened in similar cases, trusted by how many there were.
 
-Cases are grouped at several levels, from coarse to fine. Each level's rate is its own wins over
-its own exposure, pulled towards the level above by ``strength`` imagined cases. Training is one
-aggregate per level, on whole numbers, so the model is the same on every run and at any scale.
+Cases are grouped at several levels, from coarse to fine. Each level's rate is the share of its
+cases that were won, pulled towards the level above by ``strength`` imagined cases. Training is one
+count per level, so the model is the same on every run, however the cases are partitioned.
 """
 
 from __future__ import annotations
@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgergate.operators.lookup import Lookups
 
-# Exposure is counted in millionths of a case.
-ONE_CASE = 1_000_000
-
 
 @dataclass(frozen=True)
 class RateModel:
-    """Rates learned from ``cases``, which have the levels' columns, ``won`` and ``exposure``."""
+    """Rates learned from ``cases``, which have the levels' columns and the outcome ``won``."""
 
     cases: DataFrame
     levels: Sequence[Sequence[str]]
@@ -31,13 +28,12 @@ class RateModel:
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the rate as column ``name``. A level that never saw a row's values is skipped."""
         lookups = Lookups(rows, self.levels, spread_by=rows.columns)
+        rate = f"(n_won + {self.strength} * {name}) / (n_cases + {self.strength})"
         scored = rows.withColumn(name, F.lit(self.prior))
         for level in self.levels:
             record = self.cases.groupBy(*level).agg(
-                F.count_if("won").alias("n_won"), F.sum("exposure").alias("n_exposed")
+                F.count_if("won").alias("n_won"), F.count("*").alias("n_cases")
             )
-            wins = F.col("n_won") + self.strength * F.col(name)
-            rate = wins / (F.col("n_exposed") / ONE_CASE + self.strength)
             scored = lookups.join(scored, record, level)
-            scored = scored.select(*rows.columns, F.coalesce(rate, name).alias(name))
+            scored = scored.selectExpr(*rows.columns, f"coalesce({rate}, {name}) AS {name}")
         return scored
