@@ -89,14 +89,9 @@ def _count_codes(rows: DataFrame, code: Column | str) -> DataFrame:
 
 
 def _lacking(per_code: DataFrame, target: DataFrame, column: str) -> DataFrame:
-    """The rows of ``per_code`` whose code is not in ``column`` of ``target``.
-
-    This is an outer join and a filter because Spark would move an anti-join beneath the
-    aggregation that made ``per_code``, where the hot codes still have all their rows.
-    """
-    present = target.select(F.col(column).alias("present")).distinct()
-    joined = per_code.join(present, F.col("code") == F.col("present"), "left")
-    return joined.where("present IS NULL").drop("present")
+    """The rows of ``per_code`` whose code is not in ``column`` of ``target``."""
+    present = target.select(F.col(column).alias("code")).distinct()
+    return per_code.join(present, "code", "left_anti")
 
 
 def _stack(label: str, parts: Iterable[tuple[str, DataFrame]]) -> DataFrame:

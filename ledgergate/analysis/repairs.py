@@ -49,10 +49,8 @@ def repair_lines(tables: Tables) -> DataFrame:
             lines.where(applies)
             .select(name)
             .distinct()
+            .join(known.toDF(name), name, "left_anti")
             .join(known.toDF("fixed"), rewritten == F.col("fixed"))
-            .join(known.toDF("as_is"), F.col(name) == F.col("as_is"), "left")
-            .where("as_is IS NULL")
-            .select(name, "fixed")
         )
         repaired = (
             lookups.join(repaired, fixes, [name])
@@ -82,7 +80,7 @@ def suggest_known_codes(tables: Tables) -> DataFrame:
     as_matched = F.when(is_account, without_spaces("value")).otherwise(F.col("value"))
     as_compared = ascii_lower(without_spaces("value")).alias("text")
 
-    matchable = known.select("column_name", as_matched.alias("code"), F.lit(True).alias("is_known"))
+    matchable = known.select("column_name", as_matched.alias("code")).distinct()
     unknown = materialize(
         tables["map_lines"]
         .unpivot([], list(_KNOWN_VALUES), "column_name", "value")
@@ -90,8 +88,7 @@ def suggest_known_codes(tables: Tables) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n_lines"))
         .withColumn("code", as_matched)
-        .join(matchable.distinct(), ["column_name", "code"], "left")
-        .where("is_known IS NULL")
+        .join(matchable, ["column_name", "code"], "left_anti")
         .select("column_name", F.col("value").alias("entered"), "n_lines", as_compared),
         "unknown-codes",
     )

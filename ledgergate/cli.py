@@ -88,7 +88,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
     def scope(company_codes: DataFrame) -> DataFrame:
         if arguments.companies:
-            return scope_of_companies(company_codes, *arguments.companies)
+            return scope_of_companies(company_codes.sparkSession, *arguments.companies)
         if arguments.variants:
             return scope_of_variants(company_codes, *arguments.variants)
         return scope_of_query(company_codes, arguments.scope_query)

@@ -56,12 +56,11 @@ def _place_ledgers(tables: Tables) -> DataFrame:
     examples = with_traits(lines, tables).groupBy("ac", "gl", *TRAITS, leads).count()
     examples = materialize(examples, "examples").withColumn("ledger_class", ledger_class())
 
-    ledgers = with_traits(_allowed_ledgers(tables), tables)
+    ledgers = materialize(with_traits(_allowed_ledgers(tables), tables), "wanted-ledgers")
     peers = {"segment": ["segment"], "purchase group": ["segment", "pg"]}
     borrowed = _with_habit(ledgers.where("gl IS NULL"), examples.where("leads"), "gl", peers)
-    borrowed = materialize(
-        borrowed.selectExpr("mg", *TRAITS, "habit.value AS gl", "habit.source AS ledger_from"),
-        "borrowed-ledgers",
+    borrowed = borrowed.selectExpr(
+        "mg", *TRAITS, "habit.value AS gl", "habit.source AS ledger_from"
     )
     allowed = ledgers.dropna(subset="gl").selectExpr("mg", *TRAITS, "gl", "'allowed combination'")
 
@@ -82,15 +81,9 @@ def _place_ledgers(tables: Tables) -> DataFrame:
 
 def _allowed_ledgers(tables: Tables) -> DataFrame:
     """Each missing group with its usable allowed ledgers, or with a null ``gl`` if it has none."""
-    codes = tables["commodity_codes"].selectExpr("uniquename AS mg", "false AS is_used")
-    missing = materialize(
-        codes.union(tables["map_lines"].selectExpr("mg", "true"))
-        .groupBy("mg")
-        .agg(F.max("is_used").alias("is_used"))
-        .where("mg IS NOT NULL AND NOT is_used")
-        .select("mg"),
-        "missing-groups",
-    )
+    known = tables["commodity_codes"].selectExpr("uniquename AS mg").dropna().distinct()
+    used = tables["map_lines"].select("mg").distinct()
+    missing = materialize(known.join(used, "mg", "left_anti"), "missing-groups")
     combos = tables["allowed_combos"].select(
         combo_group("uniquename").alias("mg"), combo_ledger("uniquename").alias("gl")
     )

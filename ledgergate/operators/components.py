@@ -58,6 +58,9 @@ def _contract(ties: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _label_remainder(ties: DataFrame) -> DataFrame:
+    """Label the few ties that contraction has left, whose number has been checked."""
+
+    # Defined in here, it is shipped by value, and executors need not have this package.
     def union_find(batches):
         import pandas as pd
 
@@ -65,7 +68,8 @@ def _label_remainder(ties: DataFrame) -> DataFrame:
 
         def root(member):
             while parent.setdefault(member, member) != member:
-                parent[member] = member = parent[parent[member]]
+                parent[member] = parent[parent[member]]
+                member = parent[member]
             return member
 
         for batch in batches:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgergate.operators.partitioning import broadcast_limit, input_bytes
+from ledgergate.sources.workspace import materialize
+
 _NO_GAP = 0
 _SHORT_TEXT = 256
 
@@ -42,9 +45,11 @@ def within_one_edit(entered: DataFrame, known: DataFrame, key: str) -> DataFrame
         f"stack(3, gap, text, gap, {shortened}, {_NO_GAP}, {shortened}) AS (at, rest)",
         "gap",
     )
-    probes = probes.where(f"rest = text OR gap <> {_NO_GAP}").selectExpr(
-        key, "text", "at AS gap", "rest"
-    )
+    probes = probes.where(f"rest = text OR gap <> {_NO_GAP}")
+    # Spark's size estimates ignore the rows that explode adds, so the join is chosen here.
+    probes = materialize(probes.selectExpr(key, "text", "at AS gap", "rest"), "probes")
+    is_small = input_bytes(probes) <= broadcast_limit(probes.sparkSession)
+    probes = probes.hint("broadcast" if is_small else "merge")
     return (
         patterns.join(probes, [key, "gap", "rest"])
         .select(key, "text", "match", *payload)

@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lookups skip sorting the sheet where the table's partitions are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Stages that finish in another order still reuse their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The plan is described anew after every stage, and the long form of a wide plan is slow.
+    "spark.sql.ui.explainMode": "simple",
     # Stream state has one key per distinct line, which outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 from ledgergate import ParquetTables, validate
+from ledgergate.analysis.summaries import resolve_defaults
 from ledgergate.functions.verdicts import CHECKS
 from ledgergate.plain_sql import plain_sql
 from ledgergate.plans.queries import case_insensitive_report
@@ -67,3 +68,11 @@ def test_spellings_are_kept_and_only_trailing_spaces_are_ignored(spark, tmp_path
     }
     counts = validate(ParquetTables(spark, data_dir), ignore_case=True).count_checks().first()
     assert (counts.n_lines, counts.n_distinct_lines, counts.n_mg, counts.n_both_mg) == (5, 4, 4, 4)
+
+
+def test_summaries_find_ledgers_in_any_spelling(spark, tmp_path):
+    tables = masters_for([("M1", "Ac", "Yes", "G1", "Yes", "No")])
+    tables["map_lines"] = [("m1", "AC", "YES", "G1 ", "yes", "No")]
+    data = ParquetTables(spark, write_tables(tmp_path, tables))
+    [default] = resolve_defaults(validate(data, with_codes=True, ignore_case=True)).collect()
+    assert tuple(default) == ("0110", "m1", True, "AC", "G1 ", "No", "AT-Ac", 1, 1)

@@ -190,7 +190,8 @@ def test_foreign_ledgers_planted_in_the_sample_sheet_stand_out(spark, medium_dir
     planted = connection.sql(
         """SELECT mg, ac, preferred, other.gl, 'No', amt_rec
            FROM sound
-           JOIN (SELECT gl, list(segment) AS users FROM sound GROUP BY gl HAVING count(*) > 40) other
+           JOIN (SELECT gl, list(segment) AS users FROM sound
+                 GROUP BY gl HAVING count(*) > 40) other
                ON left(other.gl, 2) = left(sound.gl, 2) AND NOT list_contains(users, segment)
            QUALIFY row_number() OVER (PARTITION BY other.gl ORDER BY md5(mg || other.gl), ac) = 1"""
     ).fetchall()

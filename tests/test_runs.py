@@ -125,7 +125,7 @@ def test_the_query_command_stores_a_result(spark, messy_dir, tmp_path, capsys):
 def test_firms_resume_after_a_stop_and_rerun_apart(spark, small_dir, tmp_path):
     tables = ParquetTables(spark, small_dir)
     scopes = {
-        "F1": scope_of_companies(tables["company_codes"], "0110"),
+        "F1": scope_of_companies(spark, "0110"),
         "F2": scope_of_variants(tables["company_codes"], "V002"),
     }
     deliveries = {firm: Delivery(spark, f"{tmp_path}/{firm}") for firm in scopes}
