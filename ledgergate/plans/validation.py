@@ -126,7 +126,11 @@ class Validation:
 
 @dataclass(frozen=True)
 class Entries:
-    """A report's entries. Each has ``bukrs``, the six sheet values and all ``verdicts``."""
+    """A report's entries.
+
+    Each has ``bukrs``, the six sheet values, all ``verdicts`` and any looked-up ``CODES``. The
+    other columns are left over from the expansion; the sort into delivery order uses two of them.
+    """
 
     validation: Validation
     slices: DataFrame
