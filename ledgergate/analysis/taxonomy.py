@@ -52,16 +52,16 @@ def ambiguous_codes(mg_gt: DataFrame, lines: DataFrame) -> DataFrame:
 
 def cluster_groups(mg_gt: DataFrame) -> DataFrame:
     """Each group's cluster: all groups that chains of shared codes connect it with."""
-    ties = mg_gt.selectExpr("mg AS member", "gt_code AS link").where("member IS NOT NULL")
-    labelled = lookup(ties, connected_components(ties.where("link IS NOT NULL")), ["member"])
-    labelled = labelled.withColumn("component", F.coalesce("component", "member"))
+    held = mg_gt.select("mg", "gt_code").where("mg IS NOT NULL")
+    first_holders = held.groupBy("gt_code").agg(F.min("mg").alias("first_mg"))
+    edges = lookup(held.dropna(), first_holders, ["gt_code"], "inner").select("mg", "first_mg")
+    labelled = lookup(held, connected_components(edges).toDF("mg", "cluster_id"), ["mg"])
+    labelled = labelled.withColumn("cluster_id", F.coalesce("cluster_id", "mg"))
     labelled = materialize(labelled, "clustered")
-    members = labelled.select("component", "member").distinct()
-    sizes = members.groupBy("component").agg(
-        F.min("member").alias("cluster_id"), F.count("*").alias("n_groups")
-    )
-    codes = labelled.groupBy("component").agg(F.count_distinct("link").alias("n_codes"))
-    clusters = sizes.join(codes, "component")
-    return lookup(members, clusters, ["component"], "inner", sample_from=labelled).selectExpr(
-        "member AS mg", "cluster_id", "n_groups", "n_codes"
+    members = labelled.select("mg", "cluster_id").distinct()
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("n_groups"))
+    codes = labelled.groupBy("cluster_id").agg(F.count_distinct("gt_code").alias("n_codes"))
+    clusters = sizes.join(codes, "cluster_id")
+    return lookup(members, clusters, ["cluster_id"], "inner", sample_from=labelled).select(
+        "mg", "cluster_id", "n_groups", "n_codes"
     )

@@ -1,9 +1,9 @@
-"""Connected components of members that are tied together by shared links.
+"""Connected components, by contracting a graph until only stars are left.
 
-Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020): in each pass every member joins the first, in a fresh random order, of those it
-shares a link with. The graph shrinks by a constant factor per pass whatever its diameter, and a
-link held by a third of all members is an aggregate, never a set of pairs.
+Each pass does the small-star and the large-star step of Kiveris et al., "Connected components in
+MapReduce and beyond" (2014): a node keeps only the edge to its smallest neighbour, hands its other
+edges to that neighbour, and moves on to the neighbour's own smallest. Paths halve with every pass
+and the number of edges never grows. A hub is an aggregate and a salted lookup, never a group.
 """
 
 from __future__ import annotations
@@ -11,73 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.operators.lookup import lookup
+from ledgergate.operators.lookup import Lookups
 from ledgergate.sources.workspace import materialize
 
-# Once contraction has left no more rows than this, one task finishes faster than further passes.
-MAX_ROWS_IN_ONE_TASK = 200_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` the smallest node that it is connected with, as ``component``.
 
-def connected_components(
-    ties: DataFrame, max_rows_in_one_task: int = MAX_ROWS_IN_ONE_TASK
-) -> DataFrame:
-    """Label each ``member`` of the non-null (``member``, ``link``) rows with its ``component``.
-
-    A component is named after one of its members; which one does not depend on the row order.
+    ``edges`` has two columns of one orderable type, in either order; loops and edges with a null
+    end are ignored. The smallest node of a component gets no row, just like a node without edges.
     """
-    passes = []
-    while True:
-        leaders = materialize(_choose_leaders(ties, seed=len(passes)), "leaders")
-        passes.append(leaders)
-        ties = materialize(_contract(ties, leaders), "ties")
-        if ties.count() <= max_rows_in_one_task:
-            break
-
-    labels = _label_remainder(ties)
-    for leaders in reversed(passes):
-        of_leader = labels.withColumnRenamed("member", "leader")
-        labels = lookup(leaders, of_leader, ["leader"]).selectExpr(
-            "member", "coalesce(component, leader) AS component"
+    edges = materialize(_downward(edges.toDF("a", "b").withColumn("moved", F.lit(True))), "edges")
+    while not edges.where("moved").isEmpty():
+        edges = materialize(_contract(edges.drop("moved")), "edges")
+    return edges.selectExpr("node", "lower AS component")
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its larger end ``node`` to its smaller end ``lower``."""
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")
+    return edges.where("a <> b").groupBy(*ends).agg(F.max("moved").alias("moved"))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    parents = edges.groupBy("node").agg(F.min("lower").alias("parent"))
+    lookups = Lookups(edges, [["node"], ["lower"]], spread_by=edges.columns)
+    edges = lookups.join(edges, parents, ["node"], "inner")
+    edges = lookups.join(edges, parents.toDF("lower", "lowest"), ["lower"])
+    return _downward(
+        edges.selectExpr(
+            "if(lower = parent, node, parent) AS a",
+            "coalesce(lowest, lower) AS b",
+            "lower <> parent OR lowest IS NOT NULL AS moved",
         )
-    return labels
-
-
-def _choose_leaders(ties: DataFrame, seed: int) -> DataFrame:
-    ticket = F.struct(F.xxhash64(F.lit(seed), "member").alias("draw"), "member")
-    first_of_link = ties.groupBy("link").agg(F.min(ticket).alias("ticket"))
-    tickets = lookup(ties, first_of_link, ["link"], "inner")
-    return tickets.groupBy("member").agg(F.min("ticket")["member"].alias("leader"))
-
-
-def _contract(ties: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The ties between leaders, without links that have nothing left to connect."""
-    merged = lookup(ties, leaders, ["member"], "inner").selectExpr("leader AS member", "link")
-    merged = merged.distinct()
-    connecting = merged.groupBy("link").count().where("count > 1")
-    return lookup(merged, connecting, ["link"], "left_semi", sample_from=ties)
-
-
-def _label_remainder(ties: DataFrame) -> DataFrame:
-    """Label the few ties that contraction has left, whose number has been checked."""
-
-    # Defined in here, it is shipped by value, and executors need not have this package.
-    def union_find(batches):
-        import pandas as pd
-
-        parent, first_holder = {}, {}
-
-        def root(member):
-            while parent.setdefault(member, member) != member:
-                parent[member] = parent[parent[member]]
-                member = parent[member]
-            return member
-
-        for batch in batches:
-            for member, link in zip(batch["member"], batch["link"]):
-                low, high = sorted((root(member), root(first_holder.setdefault(link, member))))
-                parent[high] = low
-        if parent:
-            yield pd.DataFrame({"member": list(parent), "component": list(map(root, parent))})
-
-    schema = ties.selectExpr("member", "member AS component").schema
-    return ties.coalesce(1).mapInPandas(union_find, schema)
+    )

@@ -1,9 +1,10 @@
 """Joining rows to a lookup table without sending a hot key to one task.
 
 A table whose input is within Spark's broadcast threshold is broadcast. Beyond that, the rows are
-sampled to find keys that would overload a task; their rows are dealt out over many lanes and the
-table's rows for them are copied into each lane. Adaptive execution cannot do this by itself: it
-does not split a join whose other side has just been aggregated, as lookup tables have.
+sampled to find keys that would overload a task; their rows are dealt out over as many lanes as
+their weight calls for, and the table's rows for them are copied into each lane. Adaptive execution
+cannot do this by itself: it does not split a join whose other side has just been aggregated, as
+lookup tables have.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,7 @@ from ledgergate.operators.partitioning import (
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 16
-MAX_HOT_KEYS = 4096
-LANES_PER_PARTITION = 8
-MAX_LANES = 65536
+LANES_PER_SHARE = 8
 
 
 class Lookups:
@@ -44,24 +44,31 @@ class Lookups:
         self._spread_by = spread_by
 
     @cached_property
-    def hot_hashes(self) -> dict[tuple[str, ...], list[int]]:
-        """For each key, the hashes of the values that would fill half a task's share or more."""
+    def hot_keys(self) -> dict[tuple[str, ...], DataFrame]:
+        """For each key with hot values, a table of their hash (``_hot``) and ``_n_lanes``.
+
+        A value is hot if it would fill half a task's share, so a table has at most two rows per
+        shuffle partition. A lane is an eighth of a share.
+        """
+        spark = self._source.sparkSession
         hashes = F.array(*[F.xxhash64(*key) for key in self._keys], F.lit(0))
-        commonest = (
+        counts = (
             self._source.sample(SAMPLE_FRACTION, seed=1)
-            .select(F.posexplode(hashes).alias("key_no", "hash"))
-            .groupBy("key_no", "hash")
+            .select(F.posexplode(hashes).alias("key_no", "_hot"))
+            .groupBy("key_no", "_hot")
             .agg(F.count("*").alias("n"))
-            .where(F.col("n") >= MIN_SAMPLED_ROWS)
-            .orderBy(F.desc("n"))
-            .take(MAX_HOT_KEYS)
         )
         # The constant that ends the array is on every row, so the top count is the sample's size.
-        sampled = commonest[0].n if commonest else 0
-        limit = sampled / (2 * shuffle_partitions(self._source.sparkSession))
+        shares = F.col("n") * shuffle_partitions(spark) / counts.agg(F.max("n")).scalar()
+        hot = (
+            counts.where((F.col("n") >= MIN_SAMPLED_ROWS) & (shares >= 0.5))
+            .select("key_no", "_hot", F.ceil(LANES_PER_SHARE * shares).alias("_n_lanes"))
+            .toArrow()
+        )
         return {
-            key: [row.hash for row in commonest if row.key_no == key_no and row.n >= limit]
+            key: spark.createDataFrame(own.drop_columns("key_no").combine_chunks())
             for key_no, key in enumerate(self._keys)
+            if len(own := hot.filter(pc.field("key_no") == key_no))
         }
 
     def join(
@@ -82,18 +89,15 @@ class Lookups:
         if size <= limit:
             return rows.join(table.hint("broadcast"), on, how)
 
-        n_partitions = shuffle_partitions(rows.sparkSession)
-        if hashes := self.hot_hashes[tuple(key)]:
+        if (hot := self.hot_keys.get(tuple(key))) is not None:
             lane = lane_column(key)
-            n_lanes = min(LANES_PER_PARTITION * n_partitions, MAX_LANES)
-            is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{hot}L' for hot in hashes)})"
             if lane not in rows.columns:
-                own_lane = f"int(pmod({scatter(rows, self._spread_by)}, {n_lanes}))"
-                rows = rows.selectExpr("*", f"if({is_hot}, {own_lane}, 0) AS {lane}")
-            lanes = f"if({is_hot}, sequence(0, {n_lanes - 1}), array(0))"
-            table = table.selectExpr("*", f"explode({lanes}) AS {lane}")
+                own_lane = f"coalesce(pmod({scatter(rows, self._spread_by)}, _n_lanes), 0)"
+                rows = _with_lane(rows, key, hot, own_lane)
+            all_lanes = "explode(if(_n_lanes IS NULL, array(0L), sequence(0L, _n_lanes - 1)))"
+            table = _with_lane(table, key, hot, all_lanes)
             on.append(lane)
-        if size <= limit * n_partitions:
+        if size <= limit * shuffle_partitions(rows.sparkSession):
             # Each task's part of the table is small enough to hash, which saves sorting the rows.
             table = table.hint("shuffle_hash")
         return rows.join(table, on, how)
@@ -119,3 +123,8 @@ def lookup(
 def lane_column(key: Sequence[str]) -> str:
     """The column that a salted join on ``key`` leaves on its result."""
     return "_lane_" + "_".join(key)
+
+
+def _with_lane(rows: DataFrame, key: Sequence[str], hot: DataFrame, lane: str) -> DataFrame:
+    marked = rows.join(hot.hint("broadcast"), F.xxhash64(*key) == F.col("_hot"), "left")
+    return marked.selectExpr("*", f"{lane} AS {lane_column(key)}").drop(*hot.columns)

@@ -1,8 +1,7 @@
 """The general operators against brute force on small, skewed inputs."""
 
 import random
-from collections import Counter
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,22 +66,15 @@ def test_each_overlapping_pair_is_found_once(spark):
     assert bag(pairs) == bag(expected)
 
 
-@pytest.mark.parametrize("max_rows_in_one_task", [0, 1000])
-def test_components_of_chains_stars_and_a_catch_all_link(spark, max_rows_in_one_task):
-    ties = [(f"chain{n + step}", f"c{n}") for n in range(60) for step in (0, 1)]
-    ties += [(f"crowd{n}", "catch-all") for n in range(100)] * 2
-    ties += [(member, f"s{n}") for n in range(20) for member in ("star", f"star{n}")]
-    ties += [("alone", "own"), ("", "")]
-    labels = connected_components(
-        frame(spark, "member string, link string", ties), max_rows_in_one_task
-    ).collect()
-
-    def family(member):
-        return member.rstrip("0123456789")
-
-    assert Counter(member for member, _ in labels) == Counter({member for member, _ in ties})
-    assert all(family(member) == family(component) for member, component in labels)
-    assert len({component for _, component in labels}) == 5
+def test_components_of_long_chains_and_of_hubs(spark):
+    rising, winding = list(range(1000)), random.Random(3).sample(range(1000, 2000), 1000)
+    edges = [*pairwise(rising), *pairwise(winding)]
+    edges += [(2000, leaf) for leaf in range(2001, 3000)] * 2
+    edges += [(3999, leaf) for leaf in range(3000, 3999)]
+    edges += [(4000, 4000), (4001, None), (None, None)]
+    labels = connected_components(frame(spark, "one int, other int", edges))
+    assert bag(labels) == bag((node, node - node % 1000) for node in range(4000) if node % 1000)
+    assert connected_components(frame(spark, "one string, other string", [])).isEmpty()
 
 
 @pytest.mark.parametrize("threshold, first_wave", [(0.8, 64), (0.8, 1), (0.5, 8)])
