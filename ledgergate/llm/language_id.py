@@ -54,9 +54,7 @@ def fit_languages(
         return None
     classes, lengths, bits = training.classes, training.measures[:, 0], training.measures[:, 1:]
     own_bits = bits[np.arange(len(bits)), classes]
-    usual_bits = np.array(
-        [np.median([*own_bits[classes == no]] or [0]) for no in range(len(training.labels))]
-    )
+    usual_bits = np.array([np.median(own_bits[classes == no]) for no in range(bits.shape[1])])
     excess = _excess(own_bits - usual_bits[classes], lengths)
 
     def log_loss(sharpness: float) -> float:

@@ -50,7 +50,7 @@ def fit_toxicity(
     """
     marks = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     training = train(docs, marks, smoothing, _margins, max_examples, max_counts)
-    if training is None or len(set(training.classes)) < 2:
+    if training is None or len(training.labels) < 2:
         return None
     curve = _fit_logistic(_evidence(training.measures[:, 0]), training.classes, training.weights)
     return ToxicityModel(training.models, *curve)

@@ -60,7 +60,8 @@ def train(
 
     Rows with a null id, label or text are left out, copies count once, and so does a word that
     its document repeats. The commonest ``MAX_LABELS`` labels are learned, in ascending order, from
-    at most ``max_counts`` counts. Without any example the result is ``None``.
+    at most ``max_counts`` counts, but none whose examples have no word. Without any such word the
+    result is ``None``.
     """
     labels = labels.select("doc_id", "label").dropna()
     sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS)
@@ -71,6 +72,9 @@ def train(
     grams, counts = _count_grams(examples, len(sizes), smoothing.order, max_counts)
     if not len(grams):
         return None
+    learned = np.flatnonzero(counts.any(axis=(0, 1))).tolist()
+    names, n_labelled = zip(*[list(sizes.items())[class_no] for class_no in learned])
+    examples, counts = examples.where(F.col("class_no").isin(learned)), counts[..., learned]
     total = counts.sum(axis=1, dtype=counts.dtype)
     unseen_by = [
         CharacterModels.estimate(grams, total - counts[:, fold], smoothing)
@@ -88,10 +92,10 @@ def train(
     measured = text_function(cross_validate, "values array<double>", VOCABULARY_BYTES)
     results = examples.select("class_no", measured("text", "fold")["values"]).collect()
     classes, measures = map(np.array, zip(*sorted(results)))
-    drawn = np.bincount(classes, minlength=len(sizes))
-    weights = np.array(list(sizes.values()))[classes] / drawn[classes]
+    classes = np.searchsorted(learned, classes)
+    weights = (n_labelled / np.bincount(classes))[classes]
     models = CharacterModels.estimate(grams, total, smoothing)
-    return Training(list(sizes), models, classes, weights, measures)
+    return Training(list(names), models, classes, weights, measures)
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, sizes: dict, limit: int) -> DataFrame:
