@@ -12,9 +12,8 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.llm.arrays import offsets_of, owners_of
@@ -205,7 +204,7 @@ def _cut_into_blocks(
     )
 
 
-def _content_hash():
+def _content_hash() -> Column:
     return F.xxhash64("doc_id", "text").alias("content")
 
 

@@ -23,8 +23,8 @@ def test_languages_of_held_out_sample_documents(spark, medium_dir):
 
 def test_foreign_and_odd_texts_are_rejected(spark):
     dice = random.Random(8)
-    languages = list(ALPHABETS) * 60
-    rows = [(at, " ".join(prose(dice, 40, ALPHABETS[own])), own) for at, own in enumerate(languages)]
+    languages = enumerate(list(ALPHABETS) * 60)
+    rows = [(at, " ".join(prose(dice, 40, ALPHABETS[own])), own) for at, own in languages]
     rows += [(None, "x", "aa"), (900, None, "dd"), (901, "unlabelled", None), rows[0]]
     model = fit_languages(documents(spark, rows, WITH_LANG), max_examples=40)
     texts = [" ".join(prose(dice, 30_000, own)).upper() for own in [*ALPHABETS.values(), "astuvw"]]

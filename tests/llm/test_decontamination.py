@@ -23,7 +23,8 @@ def item_windows(items):
 def test_every_stretch_with_enough_of_a_window_matches(spark):
     dice = random.Random(12)
     items = [(at, " ".join(dice.choices("abc", k=n))) for at, n in enumerate([2, 4, 7, 10, 14])]
-    items += [(7, "É"), (8, "a a a a a a a a a a a"), (None, "c, c; B"), (9, None), (10, "?"), items[1]]
+    items += [(7, "É"), (8, "a a a a a a a a a a a"), (None, "c, c; B")]
+    items += [(9, None), (10, "?"), items[1]]
     rows = [(at, " ".join(dice.choices("aAbc,é", k=dice.randrange(60)))) for at in range(60)]
     rows += odd_rows(100) + [(200, items[4][1]), (200, items[4][1]), (None, items[3][1])]
 

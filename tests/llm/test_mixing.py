@@ -30,7 +30,8 @@ def test_the_schedule_meets_capped_targets_evenly(spark):
     for row in mix.taken().collect():
         source = sources.pop(row.doc_id)
         assert row.size == len(spaced_words(texts[row.doc_id])) and row.taken <= 2 * row.size
-        assert (row.source_size, row.target) == (sum(lengths[source]), pytest.approx(targets[source]))
+        assert row.source_size == sum(lengths[source])
+        assert row.target == pytest.approx(targets[source])
         taken[source] += row.taken
     assert not sources and taken == {source: round(target) for source, target in targets.items()}
 

@@ -49,7 +49,7 @@ def test_each_stage_removes_what_it_is_for(spark, corpus_dir):
     assert docs.where("n_chars <> length(text)").isEmpty()
     n_words = sum(len(spaced_words(row.text)) for row in docs.collect())
     mixed = mix(spark, docs, corpus_dir).collect()
-    assert sum(len(spaced_words(span.text)) for span in mixed) == pytest.approx(1.5 * n_words, abs=2)
+    assert abs(sum(len(spaced_words(span.text)) for span in mixed) - 1.5 * n_words) < 2
 
 
 def test_empty_tables_give_an_empty_stream(spark, corpus_dir, tmp_path):

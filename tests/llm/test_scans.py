@@ -25,7 +25,8 @@ def test_every_notice_is_found_where_it_lies(spark):
             before = " ".join(prose(dice, dice.choice([0, 7, 30_000]))) + " 😀\n"
             rows.append((len(rows), f"{before}{notice.upper()}. {' '.join(prose(dice, 3))}"))
             expected.append((rows[-1][0], ((name, 1.0, len(before), len(before + notice)),)))
-    rows.append((-1, "Licensed under the MIT License.\nLicensed under the Apache License, Version 2"))
+    adjacent = "Licensed under the MIT License.\nLicensed under the Apache License, Version 2"
+    rows.append((-1, adjacent))
     expected.append((-1, (("MIT", 1.0, 0, 30), ("Apache-2.0", 6 / 7, 32, 76))))
     found = scan_licenses(documents(spark, rows)).collect()
     assert bag((doc_id, tuple(map(tuple, matches))) for doc_id, matches in found) == bag(expected)
