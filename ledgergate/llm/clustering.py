@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, pairwise
+from itertools import batched, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ WEIGHT = "least(1 + size DIV 4096, 128)"
 # One text in so many is counted to find the crowded buckets, which are cut into lanes.
 SAMPLE_STEP = 64
 LANE_ROWS = 1024
+LINK_BATCHES = 100
 
 Comparison = Callable[[int, np.ndarray], Sequence[bool]]
 
@@ -76,8 +77,7 @@ def similarity_classes(
         F.array_distinct(F.array(F.min("partner"), F.max("partner"))).alias("partners")
     )
     texts = store(fetch_texts(texts), "near-texts")
-    labels = connected_components(_links(_partner_groups(texts), texts, likeness))
-    labels = labels.toDF("id", "label")
+    labels = _labels(_links(_partner_groups(texts), texts, likeness))
 
     tiles = []
     for refine in [*refinements, None]:
@@ -92,10 +92,24 @@ def similarity_classes(
         near = store(refine(near.where("n_other > 1").select(*members.columns)), "near")
 
     groups = store(_unsettled_groups(reduce(DataFrame.union, tiles), likeness), "groups")
-    links = store(_links(groups, texts, likeness), "links")
-    if links.isEmpty():
-        return labels
-    return connected_components(labels.union(links)).toDF("id", "label")
+    return labels if groups.isEmpty() else _labels(labels.union(_links(groups, texts, likeness)))
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    """The components of links. Each task first turns its own into stars, which saves passes."""
+
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, LINK_BATCHES):
+            ids, ends = np.unique(np.array(pa.concat_batches(some).columns), return_inverse=True)
+            roots = np.arange(len(ids))
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            yield pa.record_batch({"id": ids, "label": ids[roots]})
+
+    stars = links.hint("rebalance", "label").mapInArrow(as_stars, "id long, label long")
+    return connected_components(stars).toDF("id", "label")
 
 
 def _close_pairs(
@@ -138,7 +152,7 @@ def _with_partners(members: DataFrame, likeness: Likeness) -> DataFrame:
     lanes = lookup(members, store(crowded, "crowded"), ["bucket"]).fillna(1, "n_lanes")
     lane = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "id"), "n_lanes"))
     fields = "bucket long, id long, size long, sketch binary, partner long"
-    return map_groups(lanes, lane, find_partners, fields, order=["size"])
+    return map_groups(lanes, lane, find_partners, fields, order="size")
 
 
 def _partner_groups(texts: DataFrame) -> DataFrame:
@@ -182,10 +196,10 @@ def _links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
                 roots[waiting[joins]] = roots[one]
                 reached.extend(waiting[joins])
                 waiting = waiting[~joins]
-        return {"root": roots[roots != labels], "label": labels[roots != labels]}
+        return {"id": labels[roots != labels], "label": roots[roots != labels]}
 
     rows = lookup(groups, texts.drop("partners"), ["id"], "inner")
-    return map_groups(rows, F.col("group"), link_groups, "root long, label long", order=["label"])
+    return map_groups(rows, F.col("group"), link_groups, "id long, label long", order="label")
 
 
 def _mixed_buckets(labelled: DataFrame) -> DataFrame:
@@ -234,4 +248,4 @@ def _unsettled_groups(tiles: DataFrame, likeness: Likeness) -> DataFrame:
         return {"group": groups.view(np.int64)[stays], "id": ids[stays], "label": labels[stays]}
 
     fields = "group long, id long, label long"
-    return map_groups(tiles, F.col("tile"), find_unsettled, fields, order=["size"]).distinct()
+    return map_groups(tiles, F.col("tile"), find_unsettled, fields, order="size").distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgergate.llm.arrays import bytes_of, run_offsets, stretches
+from ledgergate.llm.arrays import bytes_of, owners_of, run_offsets, stretches
 from ledgergate.operators.partitioning import broadcast_limit, input_bytes
 from ledgergate.sources.workspace import materialize
 
@@ -52,7 +52,7 @@ def map_groups(
     key: Column,
     compute: Callable[[pa.RecordBatch, np.ndarray], Columns],
     fields: str,
-    order: Iterable[str] = (),
+    order: str,
 ) -> DataFrame:
     """Apply ``compute`` to batches of whole groups, each sorted by ``order``, and their offsets.
 
@@ -61,6 +61,11 @@ def map_groups(
     """
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
+    def on_batch(batch: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
+        # Spark sorts by a single number several times faster than by two, so the second is here.
+        in_order = np.lexsort([batch[order].to_numpy(), owners_of(offsets)])
+        return _batch(compute(batch.take(in_order), offsets), schema)
+
     def on_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
@@ -68,12 +73,12 @@ def map_groups(
             offsets = run_offsets(batch["_group"].to_numpy())[:-1]
             unfinished = [batch[offsets[-1] :]]
             if offsets[-1]:
-                yield _batch(compute(batch[: offsets[-1]], offsets), schema)
+                yield on_batch(batch[: offsets[-1]], offsets)
         for batch in unfinished:
-            yield _batch(compute(batch, np.array([0, len(batch)])), schema)
+            yield on_batch(batch, np.array([0, len(batch)]))
 
     on_groups.__name__ = compute.__name__
-    grouped = rows.repartition(key).sortWithinPartitions(key, *order)
+    grouped = rows.repartition(key).sortWithinPartitions(key)
     return grouped.withColumn("_group", key).mapInArrow(on_groups, fields)
 
 
