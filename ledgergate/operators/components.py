@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     end are ignored. The smallest node of a component gets no row, just like a node without edges.
     """
     edges = materialize(_downward(edges.toDF("a", "b").withColumn("moved", F.lit(True))), "edges")
-    while not edges.where("moved").isEmpty():
+    while True:
         edges = materialize(_contract(edges.drop("moved")), "edges")
-    return edges.selectExpr("node", "lower AS component")
+        if edges.where("moved").isEmpty():
+            return edges.selectExpr("node", "lower AS component")
 
 
 def _downward(edges: DataFrame) -> DataFrame:
