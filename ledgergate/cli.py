@@ -13,7 +13,7 @@ from ledgergate.checks.scope import scope_of_companies, scope_of_query, scope_of
 from ledgergate.jobs.runs import run_firms, run_from_csv
 from ledgergate.session import build_session
 from ledgergate.sources.exports import IncompleteInput
-from ledgergate.sources.tables import ParquetTables
+from ledgergate.sources.tables import ParquetTables, Tables
 from ledgergate.sources.versions import VersionedFolder
 
 SHOWN_ROWS = 50
@@ -43,14 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     scope = run.add_mutually_exclusive_group(required=True)
     scope.add_argument("--companies", nargs="+", help="company codes to expand over")
     scope.add_argument("--variants", nargs="+", help="country variants, for all their companies")
-    scope.add_argument("--scope-query", help="SQL that selects codes from company_codes")
+    scope.add_argument("--scope-query", help="SQL that selects codes from any input tables")
     run.add_argument("--counts", action="store_true", help="add the count checks to the report")
     run.add_argument("--report-format", choices=["parquet", "csv"], default="parquet")
-    run.add_argument(
-        "--no-line-breaks",
-        action="store_true",
-        help="no exported value holds a line break, so large files can be read in parallel",
-    )
 
     firms = add_command("firms", _firms)
     firms.add_argument("firms", nargs="+", type=_firm_and_variants, metavar="FIRM=VARIANT[,...]")
@@ -86,12 +81,12 @@ def _firm_and_variants(text: str) -> tuple[str, list[str]]:
 def _run(arguments: argparse.Namespace) -> None:
     """Load CSV exports, validate the sheet, and write both reports and both upload files."""
 
-    def scope(company_codes: DataFrame) -> DataFrame:
+    def scope(tables: Tables) -> DataFrame:
         if arguments.companies:
-            return scope_of_companies(company_codes.sparkSession, *arguments.companies)
+            return scope_of_companies(build_session(), *arguments.companies)
         if arguments.variants:
-            return scope_of_variants(company_codes, *arguments.variants)
-        return scope_of_query(company_codes, arguments.scope_query)
+            return scope_of_variants(tables["company_codes"], *arguments.variants)
+        return scope_of_query(tables, arguments.scope_query)
 
     delivery = run_from_csv(
         build_session(),
@@ -102,7 +97,6 @@ def _run(arguments: argparse.Namespace) -> None:
         scope,
         ignore_case=arguments.ignore_case,
         report_format=arguments.report_format,
-        line_breaks=not arguments.no_line_breaks,
         run_id=arguments.run_id,
     )
     for output, path in delivery.paths().items():

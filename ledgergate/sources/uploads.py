@@ -1,15 +1,15 @@
-"""Reading the sheets that customers upload, each a whole CSV file in the ``body`` of one row.
+"""Reading the sheets that customers send: as a CSV file, or each in the ``body`` of one row.
 
 Spark's CSV reader repairs stray quotes and ragged records as best it can. Here such a record must
-be set aside instead, so records and fields are cut by regular expressions. All their quantifiers
-are possessive, which keeps matching linear in the size of the body.
+be set aside instead, so records and fields are cut by regular expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgergate.sources.csv_records import read_records, with_values
 from ledgergate.sources.tables import LINE
 from ledgergate.sources.versions import VersionedFolder
 
@@ -19,8 +19,6 @@ WIDTHS = {"mg": 10, "ac": 50, "preferred": 10, "gl": 15, "dflt": 10, "amt_rec":
 HEADER, LOADED, MALFORMED, TOO_LONG = "header", "loaded", "malformed", "too_long"
 
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?+)++'
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^",]*+),'
-_WELL_FORMED = rf"\A(?:{_FIELD_AND_COMMA}){{{len(LINE)}}}\z"
 
 
 def distinct_uploads(deliveries: DataFrame) -> DataFrame:
@@ -28,6 +26,11 @@ def distinct_uploads(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["upload_id"])
 
 
+def sent_day() -> Column:
+    """The UTC day of ``sent_at``, counted from the epoch so that no time zone plays a part."""
+    return F.expr("date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))")
+
+
 def parse_records(uploads: DataFrame) -> DataFrame:
     """One row per non-empty record of each body, with the upload's other columns.
 
@@ -39,23 +42,8 @@ def parse_records(uploads: DataFrame) -> DataFrame:
     # The space makes the header a record even if the first line is empty.
     body = F.expr("concat(' ', coalesce(body, ''))")
     records = F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD), 0))
-    # Spark does not copy a generator into later filters, so fields are cut and unquoted only once.
-    fields = F.explode(F.array(_fields(F.col("record"))))
-    values = F.stack(F.lit(1), *map(_value, range(len(LINE))))
-    too_long = " OR ".join(f"length({name}) > {width}" for name, width in WIDTHS.items())
-    status = (
-        F.when(F.col("record_no") == 0, HEADER)
-        .when(~F.array_size("fields").eqNullSafe(len(LINE)), MALFORMED)
-        .when(F.expr(too_long), TOO_LONG)
-        .otherwise(LOADED)
-    )
-    return (
-        uploads.select(*kept, records.alias("record_no", "record"))
-        .withColumn("fields", fields)
-        .select("*", values.alias(*LINE))
-        .withColumn("status", status)
-        .drop("fields")
-    )
+    records = uploads.select(*kept, records.alias("record_no", "record"))
+    return _with_status(records, is_header=F.col("record_no") == 0)
 
 
 def has_status(*statuses: str) -> Column:
@@ -75,27 +63,18 @@ def load_uploads(deliveries: DataFrame, output_dir: str) -> tuple[DataFrame, Dat
     A rerun replaces both. Returns the stored lines and the stored quarantine, which has each
     rejected record's ``upload_id``, ``record_no``, ``reason`` and raw text.
     """
-    spark = deliveries.sparkSession
-    accepted = has_status(LOADED)
-    records = (
-        parse_records(distinct_uploads(deliveries))
-        .where(~has_status(HEADER))
-        .select(
-            "upload_id",
-            "record_no",
-            *LINE,
-            F.when(~accepted, F.col("status")).alias("reason"),
-            F.when(~accepted, F.col("record")).alias("record"),
-            F.when(accepted, "lines").otherwise("quarantine").alias("table"),
-        )
-    )
-    with VersionedFolder(spark, output_dir).publish() as version:
-        records.write.partitionBy("table").parquet(version.path)
-    stored = spark.read.schema(records.schema).parquet(version.path)
-    return (
-        stored.where("table = 'lines'").select("upload_id", *LINE),
-        stored.where("table = 'quarantine'").select("upload_id", "record_no", "reason", "record"),
-    )
+    records = parse_records(distinct_uploads(deliveries))
+    lines, quarantine = _store(records, ["upload_id", "record_no"], output_dir)
+    return lines.drop("record_no"), quarantine
+
+
+def load_sheet(spark: SparkSession, path: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store a whole sheet from a CSV file of any size, by position and whatever its header says.
+
+    As in ``load_uploads``, a rerun replaces the load. Returns the stored lines and the stored
+    quarantine, which has each rejected record's ``reason`` and raw text.
+    """
+    return _store(_with_status(read_records(spark, path), F.col("is_header")), [], output_dir)
 
 
 def audit_uploads(deliveries: DataFrame) -> DataFrame:
@@ -118,19 +97,30 @@ def audit_uploads(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _fields(record: Column) -> Column:
-    """A record's fields, still quoted. With quotes in it, null unless it is well-formed."""
-    closed = F.concat(record, F.lit(","))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        closed.rlike(_WELL_FORMED), F.regexp_extract_all(closed, F.lit(_FIELD_AND_COMMA), 1)
+def _with_status(records: DataFrame, is_header: Column) -> DataFrame:
+    too_long = " OR ".join(f"length({name}) > {width}" for name, width in WIDTHS.items())
+    status = (
+        F.when(is_header, HEADER)
+        .when(~F.col("is_well_formed"), MALFORMED)
+        .when(F.expr(too_long), TOO_LONG)
+        .otherwise(LOADED)
     )
+    return with_values(records, LINE).withColumn("status", status).drop("is_well_formed")
 
 
-def _value(position: int) -> Column:
-    field = f"get(fields, {position})"
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                 WHEN startswith({field}, '"')
-                     THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-                 ELSE {field} END"""
+def _store(records: DataFrame, kept: list[str], output_dir: str) -> tuple[DataFrame, DataFrame]:
+    spark, accepted = records.sparkSession, has_status(LOADED)
+    records = records.where(~has_status(HEADER)).select(
+        *kept,
+        *LINE,
+        F.when(~accepted, F.col("status")).alias("reason"),
+        F.when(~accepted, F.col("record")).alias("record"),
+        F.when(accepted, "lines").otherwise("quarantine").alias("table"),
+    )
+    with VersionedFolder(spark, output_dir).publish() as version:
+        records.write.partitionBy("table").parquet(version.path)
+    stored = spark.read.schema(records.schema).parquet(version.path)
+    return (
+        stored.where("table = 'lines'").select(*kept, *LINE),
+        stored.where("table = 'quarantine'").select(*kept, "reason", "record"),
     )

@@ -11,12 +11,16 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgergate.plain_sql import plain_sql
 from ledgergate.sources.tables import SCHEMAS
+from ledgergate.sources.versions import VersionedFolder
 
 HEADER = "MG,AC,Preferred,GL,Default,Amt_Rec"
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -100,6 +104,32 @@ def settings(spark, changes: dict[str, object]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def crashing(after_commit: bool, folder_ending: str = ""):
+    """Make the next write to such a folder fail just before or just after its commit."""
+    publish = VersionedFolder.publish
+
+    @contextmanager
+    def publish_and_crash(folder, **notes):
+        crashes = folder.path.endswith(folder_ending)
+        with publish(folder, **notes) as version:
+            yield version
+            if crashes and not after_commit:
+                raise OSError("made-up crash")
+        if crashes:
+            raise OSError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedFolder, "publish", publish_and_crash)
+        with pytest.raises((OSError, StreamingQueryException), match="made-up crash"):
+            yield
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def masters_for(lines) -> dict[str, list]:
     """The sheet with master data that knows each of its codes once, and one company in scope."""
     groups, accounts, ledgers = (sorted({line[at] for line in lines} - {None}) for at in (0, 1, 3))
