@@ -51,8 +51,7 @@ class Corrections:
         if table.has_batch(batch_id):
             return
         winners = self.winners()
-        uploaded_before = table.read().where("upload_id IS NOT NULL").drop(*LINE[1:])
-        in_force = _latest_uploads(lookup(uploaded_before, winners, ["mg"], "left_semi"))
+        in_force = _latest_uploads(table.read_keys(self._uploaded).where("upload_id IS NOT NULL"))
         newer = winners.join(in_force, "mg", "left").where(
             F.isnull("latest") | (_recency() > F.col("latest"))
         )

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -44,14 +44,20 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._highest_seen = 0
 
     def version_path(self, number: int) -> str:
         """The folder of a version."""
         return f"{self.path}/v{number:08}"
 
+    def matching(self, numbers: Iterable[int], pattern: str) -> list[str]:
+        """The glob ``pattern`` as a path inside each of these versions that has a match for it."""
+        paths = [f"{self.version_path(number)}/{pattern}" for number in numbers]
+        return [path for path in paths if self._files.globStatus(self._hadoop_path(path))]
+
     def current(self) -> Version | None:
         """The newest committed version, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in range(self._highest(), 0, -1):
             commit = self._hadoop_path(self.version_path(number), COMMIT_FILE)
             if self._files.exists(commit):
                 with closing(self._files.open(commit)) as stream:
@@ -67,7 +73,7 @@ class VersionedFolder:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Yield a new version to write into, and make it current if the block ends normally."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest() + 1
         version = Version(number, self.version_path(number), notes)
         yield version
         draft = self._hadoop_path(version.path, f"{COMMIT_FILE}.draft")
@@ -76,9 +82,13 @@ class VersionedFolder:
         if not self._files.rename(draft, self._hadoop_path(version.path, COMMIT_FILE)):
             raise OSError(f"could not commit {version.path}")
 
-    def _numbers(self) -> list[int]:
+    def _highest(self) -> int:
+        """The highest number in use. The folder is listed once; later versions follow on."""
         folder = self._hadoop_path(self.path)
-        if not self._files.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return [int(found[1]) for found in map(_VERSION_NAME.fullmatch, names) if found]
+        if not self._highest_seen and self._files.exists(folder):
+            names = (status.getPath().getName() for status in self._files.listStatus(folder))
+            numbers = (int(found[1]) for found in map(_VERSION_NAME.fullmatch, names) if found)
+            self._highest_seen = max(numbers, default=0)
+        while self._files.exists(self._hadoop_path(self.version_path(self._highest_seen + 1))):
+            self._highest_seen += 1
+        return self._highest_seen

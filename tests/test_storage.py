@@ -11,7 +11,7 @@ from ledgergate.sources import stored_tables
 from ledgergate.sources.stored_tables import KeyedTable, StoredTable
 from ledgergate.sources.versions import VersionedFolder
 from ledgergate.sources.workspace import materialize, shared_folder
-from tests.support import bag, frame
+from tests.support import bag, frame, settings
 
 DDL = "key string, value int"
 
@@ -45,7 +45,7 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
 
 
 def test_upserts_and_deletes_act_like_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_tables, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(stored_tables, "FOLDED_AT_ONCE", 2)
     dice = random.Random(1)
     expected = {key: [0, 0] for key in [*"abcd", None]}
 
@@ -62,7 +62,31 @@ def test_upserts_and_deletes_act_like_a_dictionary(spark, tmp_path, monkeypatch)
         assert bag(table.read()) == bag(rows_of(expected))
         assert len(table.folder.current().notes["changes"]) <= 2
     table.compact()
-    assert bag(table.read_base()) == bag(rows_of(expected))
+    assert bag(table.read()) == bag(rows_of(expected))
+    assert all(table.folder.current().path in path for path in table.read().inputFiles())
+
+
+def test_many_appends_leave_few_versions_and_rewrite_rows_rarely(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "FOLDED_AT_ONCE", 3)
+    table = StoredTable(spark, str(tmp_path), StructType.fromDDL(DDL))
+    for batch_id in range(26):
+        table.append(frame(spark, DDL, [("a", batch_id)]), batch_id)
+    assert table.folder.current().notes["levels"] == [2, 2, 1, 1, 0, 0]
+    assert bag(table.read()) == bag(("a", batch_id) for batch_id in range(26))
+    assert max(bag(spark.read.parquet(f"{tmp_path}/v*")).values()) == 3
+
+
+def test_one_key_is_read_from_its_bucket_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(DDL), ["key"])
+    with settings(spark, {"spark.sql.shuffle.partitions": 20}):
+        table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    table.upsert(frame(spark, DDL, [("7", -1), ("8", -1)]))
+    for _ in ("as written", "compacted"):
+        found = table.read_keys(frame(spark, "key string", [("7",)]))
+        assert bag(found) == bag([("7", -1)])
+        assert spark.read.parquet(*found.inputFiles()).count() < 1200
+        table.compact()
+    assert table.read_keys(frame(spark, "key string", [])).isEmpty()
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
