@@ -1,113 +1,95 @@
-"""For each set, one other set that is nearly the same, found exactly and without comparing all.
+"""For each set, one other set that is nearly the same, found without comparing all pairs.
 
-* Prefix filter (Chaudhuri, Ganti and Kaushik, 2006): two similar sets share one of their rarest
-  few items, so only holders of the same rare item meet. Catch-all items bring no candidates.
-* Bitmap filter (Sandes, Teodoro and Melo, 2017): a 64-bit summary of each set bounds how much two
-  sets differ, which discards nearly all false candidates inside the join.
-* Waves: a set first meets a few dozen holders of each item, and more only while it has found no
-  partner. A large family of copies is thus settled in linear time, and no partner is missed.
+* MinHash bands: sets meet only if six minwise items agree at once, so sharing a few common items
+  brings no candidates. A set too small to differ from its partner at all meets only its equals.
+* Waves: a set first meets a few holders of each of its bands, and more only while it has found no
+  partner. A large family of copies is thus settled in linear time, and no bucket is cut short.
+* Every reported similarity is counted on the items themselves.
 
 Sets stay rows throughout; none is ever gathered into an array.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.operators.lookup import lookup
 from ledgergate.sources.workspace import materialize
 
-FIRST_WAVE = 64
-WAVE_GROWTH = 16
-TIERS_PER_RARITY = 1024
+# Holders of a band sit at tables of this many seats, and the first wave meets only one table.
+TABLE_SEATS = 4
+WAVE_GROWTH = 8
+# A band is as long as it can be while sets at the threshold still agree on it this often.
+BAND_AGREEMENT = 0.25
 
 
 def near_copies(
-    rows: DataFrame,
-    owner: str,
-    item: Sequence[str],
-    threshold: float,
-    first_wave: int = FIRST_WAVE,
+    rows: DataFrame, owner: str, item: Sequence[str], threshold: float, recall: float = 0.99
 ) -> DataFrame:
     """One row per ``owner`` whose set of items has Jaccard similarity >= ``threshold`` to another.
 
-    Returns ``owner``, ``n_items``, one such ``other`` and their exact ``similarity``. Rows with a
-    null in the owner or the item are ignored.
+    Returns ``owner``, ``n_items``, one such ``other`` and their exact ``similarity``. A set whose
+    only partner is right at the threshold is found with probability ``recall``, and any other more
+    surely. Rows with a null in the owner or the item are ignored.
     """
     least = Fraction(str(threshold))
     if not 0 < least <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     holdings = rows.dropna(subset=[owner, *item]).select(F.col(owner).alias("owner"), *item)
-    holdings = materialize(_with_tiers(holdings, item), "holdings")
-    prefixes = materialize(_prefixes(holdings, item, least), "prefixes")
-
-    holders = prefixes.groupBy("token").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
-    seats = lookup(prefixes, holders, ["token"], "inner").selectExpr(
-        "token",
+    holdings = materialize(holdings.distinct(), "holdings")
+    bands = materialize(band_keys(holdings, item, threshold, recall), "bands")
+    holders = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    holders = holders.selectExpr("band", f"ceil(n / {TABLE_SEATS}) AS n_tables")
+    searching = materialize(lookup(bands, holders, ["band"], "inner"), "searching")
+    hosts = searching.selectExpr(
+        "band",
+        "pmod(xxhash64(owner, band), n_tables) AS table_no",
         "owner AS other",
         "n_items AS other_items",
-        "bitmap AS other_bitmap",
-        "pmod(xxhash64(owner, token), n_holders) AS seat",
     )
-    n_seats = holders.agg(F.max("n_holders")).first()[0] or 0
-
-    waves, searching, start, end = [], prefixes, 0, first_wave
-    while True:
-        hosts = seats.where(F.col("seat").between(start, end - 1))
-        candidates = materialize(_candidates(searching, hosts, least), "candidates")
-        found = _best_verified(candidates, holdings, item, least)
-        if end >= n_seats:
-            return reduce(DataFrame.union, [*waves, found]).withColumnRenamed("owner", owner)
+
+    waves, start, end = [], 0, 1
+    while not waves or not searching.isEmpty():
+        visited = F.expr(f"explode(sequence({start}, least({end}, n_tables) - 1))")
+        candidates = _candidates(searching.withColumn("table_no", visited), hosts, least)
+        found = _best_verified(materialize(candidates, "candidates"), holdings, item, least)
         waves.append(materialize(found, "partners"))
+        searching = searching.where(f"n_tables > {end}")
         searching = lookup(searching, waves[-1].select("owner"), ["owner"], "left_anti")
-        start, end = end, end * WAVE_GROWTH
-
+        searching, start, end = materialize(searching, "searching"), end, end * WAVE_GROWTH
+    return reduce(DataFrame.union, waves).withColumnRenamed("owner", owner)
 
-def _with_tiers(holdings: DataFrame, item: Sequence[str]) -> DataFrame:
-    """Distinct holdings with the item's ``tier``: an order of items that puts rare ones first."""
-    rarity = F.floor(2 * F.log2(F.count("*")))
-    tier = rarity * TIERS_PER_RARITY + F.pmod(F.xxhash64(*item), F.lit(TIERS_PER_RARITY))
-    tiers = holdings.groupBy(*item).agg(tier.alias("tier"))
-    return lookup(holdings.distinct(), tiers, item, "inner", sample_from=holdings)
 
-
-def _prefixes(holdings: DataFrame, item: Sequence[str], least: Fraction) -> DataFrame:
-    """Each set's first tiers: those of which a similar set must share at least one item."""
-    token = F.xxhash64(F.lit(1), *item)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, F.lit(64)).cast("int"))
-    tiers = holdings.groupBy("owner", "tier").agg(
-        F.count("*").alias("n"), F.bit_xor(bit).alias("bits")
-    )
-    # However large a set is, it has a bounded number of tiers.
-    whole = Window.partitionBy("owner")
-    sized = tiers.select(
-        "owner",
-        "tier",
-        F.sum("n").over(whole.orderBy(F.desc("tier"))).alias("n_from_here"),
-        F.sum("n").over(whole).alias("n_items"),
-        F.bit_xor("bits").over(whole).alias("bitmap"),
-    )
-    leading = sized.where(_at_least(F.col("n_from_here"), F.col("n_items"), least))
-    return lookup(holdings, leading, ["owner", "tier"], "inner").select(
-        token.alias("token"), "owner", "n_items", "bitmap"
+def band_keys(
+    holdings: DataFrame, item: Sequence[str], threshold: float, recall: float
+) -> DataFrame:
+    """Each ``owner`` of the distinct ``holdings`` with its ``n_items``, once for each ``band``."""
+    length = max([1, *[n for n in range(1, 17) if threshold**n >= BAND_AGREEMENT]])
+    n_bands = math.ceil(math.log1p(-recall) / math.log1p(-min(threshold**length, recall)))
+    minima = [f"min(xxhash64(token, {seed}))" for seed in range(length * n_bands)]
+    bands = [f"xxhash64({', '.join(minima[band::n_bands])})" for band in range(n_bands)]
+    may_differ = _at_least(F.col("n_items"), F.col("n_items") + 1, Fraction(str(threshold)))
+    keys = F.when(may_differ, F.col("bands")).otherwise(F.array(F.xxhash64("bands")))
+    return (
+        holdings.select("owner", F.xxhash64(*item).alias("token"))
+        .groupBy("owner")
+        .agg(F.count("*").alias("n_items"), F.expr(f"array({', '.join(bands)}) AS bands"))
+        .select("owner", "n_items", F.explode(keys).alias("band"))
     )
 
 
-def _candidates(searching: DataFrame, hosts: DataFrame, least: Fraction) -> DataFrame:
-    both = F.expr("n_items + other_items")
-    fewest_unshared = F.expr(
-        "greatest(bit_count(bitmap ^ other_bitmap), abs(n_items - other_items))"
-    )
-    possible = _at_least(both - fewest_unshared, both + fewest_unshared, least)
+def _candidates(visitors: DataFrame, hosts: DataFrame, least: Fraction) -> DataFrame:
+    sizes = "n_items", "other_items"
     return (
-        lookup(searching, hosts, ["token"], "inner")
-        .where((F.col("owner") != F.col("other")) & possible)
-        .select("owner", "n_items", "other", "other_items")
+        lookup(visitors, hosts, ["band", "table_no"], "inner")
+        .where(F.expr("owner <> other") & _at_least(F.least(*sizes), F.greatest(*sizes), least))
+        .select("owner", "other", *sizes)
         .distinct()
     )
 
@@ -115,8 +97,9 @@ def _candidates(searching: DataFrame, hosts: DataFrame, least: Fraction) -> Data
 def _best_verified(
     candidates: DataFrame, holdings: DataFrame, item: Sequence[str], least: Fraction
 ) -> DataFrame:
-    own_items = lookup(holdings.drop("tier"), candidates, ["owner"], "inner")
-    other_items = holdings.select(F.col("owner").alias("other"), *item)
+    # Both sides are stored tables, so adaptive execution splits a large set or a busy owner.
+    own_items = holdings.join(candidates, "owner")
+    other_items = holdings.withColumnRenamed("owner", "other")
     shared = lookup(own_items, other_items, ["other", *item], "left_semi")
     n_shared, n_either = F.col("count"), F.expr("n_items + other_items - count")
     partner = F.struct((n_shared / n_either).alias("similarity"), "other")

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.operators.partitioning import broadcast_limit, input_bytes
+from ledgergate.sources.parallel import side_by_side
 from ledgergate.sources.workspace import materialize
 
 _NO_GAP = 0
-_SHORT_TEXT = 256
 
 
 def within_one_edit(entered: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -25,9 +25,7 @@ def within_one_edit(entered: DataFrame, known: DataFrame, key: str) -> DataFrame
     """
     payload = [name for name in known.columns if name not in (key, "text")]
     # A text far longer than all on the other side matches none, and has many long deletions.
-    longest = _longest(entered)
-    if longest > _SHORT_TEXT:
-        longest = min(longest, _longest(known))
+    longest = min(side_by_side(entered.sparkSession, _longest, [entered, known]))
     entered, known = (side.where(f"length(text) <= {longest + 1}") for side in (entered, known))
     shortened = "overlay(text, '', gap, 1)"
 

@@ -11,7 +11,7 @@ from ledgergate.operators.components import connected_components
 from ledgergate.operators.intervals import overlapping_ranges, sum_covering
 from ledgergate.operators.ordering import number_rows, running_totals
 from ledgergate.operators.repeat import repeat_rows
-from ledgergate.operators.similarity import near_copies
+from ledgergate.operators.similarity import band_keys, near_copies
 from ledgergate.operators.spelling import within_one_edit
 from tests.support import bag, frame
 
@@ -77,8 +77,8 @@ def test_components_of_long_chains_and_of_hubs(spark):
     assert connected_components(frame(spark, "one string, other string", [])).isEmpty()
 
 
-@pytest.mark.parametrize("threshold, first_wave", [(0.8, 64), (0.8, 1), (0.5, 8)])
-def test_every_set_with_a_near_copy_is_found(spark, threshold, first_wave):
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_every_set_with_a_near_copy_is_found(spark, threshold):
     dice = random.Random(6)
     sets = {f"small{n}": set(dice.sample(range(12), dice.randint(1, 11))) for n in range(120)}
     sets |= {f"copy{n}": {50, 51, 52} for n in range(60)}
@@ -90,7 +90,7 @@ def test_every_set_with_a_near_copy_is_found(spark, threshold, first_wave):
     def similarity(one, other):
         return len(sets[one] & sets[other]) / len(sets[one] | sets[other])
 
-    found = near_copies(holdings, "name", ["item"], threshold, first_wave).collect()
+    found = near_copies(holdings, "name", ["item"], threshold, recall=0.9999).collect()
     assert sorted(row.name for row in found) == sorted(
         one for one in sets if any(similarity(one, o) >= threshold for o in sets.keys() - {one})
     )
@@ -99,6 +99,23 @@ def test_every_set_with_a_near_copy_is_found(spark, threshold, first_wave):
         assert value == similarity(name, other) >= threshold
 
 
+def test_sets_right_at_the_threshold_are_nearly_all_found(spark):
+    pairs = [(f"{pair}-{size}", pair, size) for pair in range(500) for size in (8, 10)]
+    rows = [(name, 10 * pair + item) for name, pair, size in pairs for item in range(size)]
+    holdings = frame(spark, "name string, item int", rows)
+    assert near_copies(holdings, "name", ["item"], 0.8).count() > 970
+
+
+def test_twice_the_sets_over_few_items_meet_in_twice_the_pairs(spark):
+    def joined_pairs(n_sets):
+        dice = random.Random(5)
+        rows = [(n, item) for n in range(n_sets) for item in dice.sample(range(300), 3 + n % 4)]
+        bands = band_keys(frame(spark, "owner int, item int", rows), ["item"], 0.8, 0.99)
+        return bands.groupBy("band").count().selectExpr("sum(count * count)").first()[0]
+
+    assert joined_pairs(10_000) < 2.1 * joined_pairs(5000)
+
+
 def test_texts_within_one_edit(spark):
     texts = ["".join(chars) for size in range(5) for chars in product("ab😀", repeat=size)]
     entered, known = texts[::2] + ["a" * 5000], texts[::3]
