@@ -7,49 +7,68 @@ from pyspark.sql import functions as F
 
 from ledgergate.functions.flags import is_yes
 from ledgergate.operators.components import connected_components
+from ledgergate.operators.grid import grid_join
 from ledgergate.operators.lookup import lookup
 from ledgergate.sources.workspace import materialize
 
+# A code with up to this many groups can be named by their list.
+MAX_LISTED_GROUPS = 64
+
 
 def ambiguous_codes(mg_gt: DataFrame, lines: DataFrame) -> DataFrame:
     """The taxonomy codes whose groups default to different ledgers, with the commonest of them.
 
     A catch-all group may have both many codes and many ledgers. So the largest group of a code is
-    never paired with its ledgers: those of the other groups are only looked up in it.
+    never paired with its ledgers: those of the other groups are only looked up in it. Codes
+    with the same groups are worked out once, and the pairs that remain are spread over all tasks.
     """
     leading = lines.where(is_yes("preferred") & is_yes("dflt")).select("mg", "gl").dropna()
     ledgers = materialize(leading.distinct(), "leading-ledgers")
     sizes = ledgers.groupBy("mg").agg(F.expr("struct(count(*) AS n, mg, min(gl) AS gl) AS size"))
     codes = mg_gt.select("mg", "gt_code").dropna()
     holders = lookup(codes.distinct(), sizes, ["mg"], "inner", sample_from=codes)
+    holders = materialize(holders, "code-holders")
     shared = (
         holders.groupBy("gt_code")
         .agg(F.count("*").alias("n_groups"), F.max("size").alias("largest"))
         .where("n_groups > 1")
     )
-    smaller = lookup(holders.drop("size"), shared, ["gt_code"], "inner", sample_from=codes)
+    smaller = lookup(holders.drop("size"), shared, ["gt_code"], "inner").where("mg <> largest.mg")
+    smaller = materialize(smaller, "smaller-holders")
+    alike = materialize(_alike_codes(smaller), "alike-codes")
+    smaller = lookup(smaller, alike.where("gt_code = first_code"), ["gt_code"], "left_semi")
     reached = (
-        smaller.where("mg <> largest.mg")
-        .join(ledgers, "mg")
+        grid_join(smaller, ledgers, "mg")
         .groupBy(*shared.columns, "gl")
         .count()
         .withColumn("mg", F.col("largest.mg"))
         .join(ledgers.withColumn("in_largest", F.lit(1)), ["mg", "gl"], "left")
     )
     rank = "struct(-(count + coalesce(in_largest, 0)) AS rank, gl)"
-    return (
+    ambiguous = (
         reached.groupBy(*shared.columns)
         .agg(
             F.expr("largest.n + count_if(in_largest IS NULL) AS n_ledgers"),
             F.expr(f"least(min({rank}), struct(-1L AS rank, largest.gl)) AS main"),
         )
         .where("n_ledgers > 1")
-        .selectExpr(
-            "gt_code", "n_groups", "n_ledgers", "main.gl AS main_gl", "-main.rank AS n_main_groups"
-        )
+        .withColumnRenamed("gt_code", "first_code")
+    )
+    return lookup(alike, ambiguous, ["first_code"], "inner").selectExpr(
+        "gt_code", "n_groups", "n_ledgers", "main.gl AS main_gl", "-main.rank AS n_main_groups"
     )
 
 
+def _alike_codes(smaller: DataFrame) -> DataFrame:
+    """Each ``gt_code`` with the ``first_code`` that is known to have just the same groups."""
+    is_listed = F.col("n_groups") <= MAX_LISTED_GROUPS
+    listed = F.sort_array(F.collect_list(F.when(is_listed, F.col("mg"))))
+    groups = F.struct("largest.mg", listed, F.when(~is_listed, F.col("gt_code"))).alias("groups")
+    codes = smaller.groupBy("gt_code", "n_groups", "largest").agg(groups)
+    firsts = codes.groupBy("groups").agg(F.min("gt_code").alias("first_code"))
+    return lookup(codes, firsts, ["groups"], "inner").select("gt_code", "first_code")
+
+
 def cluster_groups(mg_gt: DataFrame) -> DataFrame:
     """Each group's cluster: all groups that chains of shared codes connect it with."""
     held = mg_gt.select("mg", "gt_code").where("mg IS NOT NULL")

@@ -1,7 +1,8 @@
 """Taxonomy conflicts around a catch-all group that has both many codes and many ledgers."""
 
 from ledgergate.analysis.queries import taxonomy_conflicts
-from tests.support import bag, write_tables
+from ledgergate.operators.grid import grid_join
+from tests.support import bag, largest_task_share, settings, write_tables
 
 
 def test_conflicts_with_and_without_the_catch_all_group(spark, tmp_path):
@@ -22,3 +23,23 @@ def test_conflicts_with_and_without_the_catch_all_group(spark, tmp_path):
             ("above", 2, 2001, "L0001", 1),
         ]
     )
+
+
+def test_two_catch_all_groups_that_share_their_codes(spark, tmp_path):
+    ledgers = {"one": range(3000), "two": range(2000, 4000), "small": [2500]}
+    groups = {f"both{n}": ["one", "two"] for n in range(3000)} | {"all": list(ledgers)}
+    tables = {
+        "map_lines": [(mg, "A", "1", f"L{n:04}", "1", "No") for mg in ledgers for n in ledgers[mg]],
+        "mg_gt": [(mg, code) for code in groups for mg in groups[code]],
+    }
+    assert bag(taxonomy_conflicts(spark, write_tables(tmp_path, tables))) == bag(
+        [("all", 3, 4000, "L2500", 3), *[(f"both{n}", 2, 4000, "L2000", 2) for n in range(3000)]]
+    )
+
+
+def test_no_task_makes_much_of_one_keys_pairs(spark):
+    codes = spark.range(3000).selectExpr("if(id < 2500, 0, id) AS mg", "id AS code")
+    ledgers = codes.toDF("mg", "ledger")
+    with settings(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": True}):
+        pairs = grid_join(codes, ledgers, "mg")
+        assert pairs.count() == 2500**2 + 500 and largest_task_share(pairs) < 0.2
