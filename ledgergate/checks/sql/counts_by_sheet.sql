@@ -27,24 +27,30 @@ WITH coded AS (
 )
 SELECT *,
        if(n_lines = n_distinct_lines, '', 'Yes-Duplicates in MG_AC_GL_Map') AS v03,
-       ['Unknown error', '', 'AC is marked both Yes/No for some MG(s)']
-           [2 + sign(n_mg_ac_preferred - n_mg_ac)] AS v07,
-       ['Unknown error', '', 'ReceiveByAmount is marked both Yes/No for some MG-AC Combo(s)']
-           [2 + sign(n_mg_ac_amt_rec - n_mg_ac)] AS v09,
-       ['Unknown error', '', 'GL is marked both Yes/No for some MG-AC Combo(s)']
-           [2 + sign(n_mg_ac_gl_dflt - n_mg_ac_gl)] AS v13,
+       CASE WHEN n_mg_ac_preferred > n_mg_ac THEN 'AC is marked both Yes/No for some MG(s)'
+            WHEN n_mg_ac_preferred = n_mg_ac THEN ''
+            ELSE 'Unknown error' END AS v07,
+       CASE WHEN n_mg_ac_amt_rec > n_mg_ac
+                THEN 'ReceiveByAmount is marked both Yes/No for some MG-AC Combo(s)'
+            WHEN n_mg_ac_amt_rec = n_mg_ac THEN ''
+            ELSE 'Unknown error' END AS v09,
+       CASE WHEN n_mg_ac_gl_dflt > n_mg_ac_gl
+                THEN 'GL is marked both Yes/No for some MG-AC Combo(s)'
+            WHEN n_mg_ac_gl_dflt = n_mg_ac_gl THEN ''
+            ELSE 'Unknown error' END AS v13,
        CASE WHEN n_mg_ac <> n_mg_ac_preferred THEN 'AC Preference Contradiction'
-            ELSE CASE [sign(n_mg - n_pref_mg_ac), sign(n_pref_mg_ac - n_pref_mg)]
-                WHEN [0, 0] THEN ''
-                WHEN [1, 0] THEN 'MGs with no Preferred AC exist'
-                WHEN [1, 1] THEN 'MGs with Both >1 and 0 Preferred AC exist'
-                ELSE 'Unknown Error' END END AS v12,
-       CASE [sign(n_mg_ac - n_dflt_mg_ac), sign(n_dflt_mg_ac_gl - n_dflt_mg_ac)]
-            WHEN [0, 0] THEN
-                if([n_both_mg, n_both_lines, n_mg_ac_gl] = [n_mg, n_mg, n_lines],
-                   '', 'Unknown error')
-            WHEN [1, 0] THEN 'MG-AC Combos with no Default GL exist'
-            WHEN [0, 1] THEN 'MG-AC Combos with >1 Default GL exist'
-            WHEN [1, 1] THEN 'MG-AC Combos with Both >1 and 0 Default GL exist'
+            WHEN n_mg = n_pref_mg AND n_pref_mg = n_pref_mg_ac THEN ''
+            WHEN n_mg > n_pref_mg AND n_pref_mg = n_pref_mg_ac THEN 'MGs with no Preferred AC exist'
+            WHEN n_mg > n_pref_mg_ac AND n_pref_mg_ac > n_pref_mg
+                THEN 'MGs with Both >1 and 0 Preferred AC exist'
+            ELSE 'Unknown Error' END AS v12,
+       CASE WHEN n_mg = n_both_mg AND n_both_mg = n_both_lines AND n_lines = n_mg_ac_gl
+                 AND n_mg_ac = n_dflt_mg_ac AND n_dflt_mg_ac = n_dflt_mg_ac_gl THEN ''
+            WHEN n_mg_ac > n_dflt_mg_ac AND n_dflt_mg_ac = n_dflt_mg_ac_gl
+                THEN 'MG-AC Combos with no Default GL exist'
+            WHEN n_mg_ac = n_dflt_mg_ac AND n_dflt_mg_ac < n_dflt_mg_ac_gl
+                THEN 'MG-AC Combos with >1 Default GL exist'
+            WHEN n_mg_ac > n_dflt_mg_ac AND n_dflt_mg_ac < n_dflt_mg_ac_gl
+                THEN 'MG-AC Combos with Both >1 and 0 Default GL exist'
             ELSE 'Unknown error' END AS v15
 FROM counts

@@ -15,14 +15,19 @@ SELECT l.*,
                ELSE 'More than one Preferred Account Assignment' END, NULL) AS c07,
        CASE WHEN g.n_preferred_lines > 0 THEN ''
             WHEN g.n_flagged_lines > 0 THEN 'No Preferred Account Assignment' END AS c08,
-       CASE sign(p.n_preferred_values - 1) WHEN -1 THEN 'Unknown Error' WHEN 0 THEN ''
-            WHEN 1 THEN 'Contradictory AccountAssignment Preference' END AS c09,
-       CASE sign(p.n_amt_rec_values - 1) WHEN -1 THEN 'Unknown Error' WHEN 0 THEN ''
-            WHEN 1 THEN 'Contradictory ReceiveByAmount Preference' END AS c10,
-       CASE sign(p.n_defaults - 1) WHEN -1 THEN 'No Default GL Chosen' WHEN 0 THEN ''
-            WHEN 1 THEN 'More than 1 Default GL Chosen' END AS c11,
-       CASE sign(p.n_ledger_lines - p.n_ledgers) WHEN 0 THEN ''
-            WHEN 1 THEN 'Yes-Duplicate GL in the MG-AC Combo' END AS c12,
+       CASE WHEN p.n_preferred_values = 0 THEN 'Unknown Error'
+            WHEN p.n_preferred_values = 1 THEN ''
+            WHEN p.n_preferred_values > 1 THEN 'Contradictory AccountAssignment Preference'
+       END AS c09,
+       CASE WHEN p.n_amt_rec_values = 0 THEN 'Unknown Error'
+            WHEN p.n_amt_rec_values = 1 THEN ''
+            WHEN p.n_amt_rec_values > 1 THEN 'Contradictory ReceiveByAmount Preference' END AS c10,
+       CASE WHEN p.n_defaults = 0 THEN 'No Default GL Chosen'
+            WHEN p.n_defaults = 1 THEN ''
+            WHEN p.n_defaults > 1 THEN 'More than 1 Default GL Chosen' END AS c11,
+       CASE WHEN p.n_ledger_lines = p.n_ledgers THEN ''
+            WHEN p.n_ledger_lines > p.n_ledgers THEN 'Yes-Duplicate GL in the MG-AC Combo'
+       END AS c12,
        if(l.mg IN (SELECT mg FROM mg_pg), '', 'No Valid PG Mapping') AS c13,
        if(l.mg IN (SELECT mg FROM mg_gt), '', 'No Valid GTCode Mapping') AS c14,
        if(concat(l.mg, '-', l.gl) IN (SELECT uniquename FROM allowed_combos),
