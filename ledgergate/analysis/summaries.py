@@ -14,15 +14,19 @@ from ledgergate.sources.workspace import materialize
 
 def summarise_outcomes(validation: Validation) -> DataFrame:
     """For each check and outcome: its entries, their groups and their share of all entries."""
-    check_outcomes = F.posexplode(F.array(*[check.outcome() for check in CHECKS]))
+    own_verdicts = F.posexplode(F.array(*[F.expr(f"{VERDICTS} & {own.mask}L") for own in CHECKS]))
+    outcome = F.array(*[check.outcome() for check in CHECKS])[F.col("position")]
     counted = (
         _entries_by_group(validation.tallies())
-        .select("mg", "n_entries", check_outcomes.alias("position", "outcome"))
-        .groupBy(
+        .select("mg", "n_entries", own_verdicts.alias("position", "verdict"))
+        .groupBy("position", F.col("verdict").alias(VERDICTS))
+        .agg(F.sum("n_entries").alias("n_entries"), F.count_distinct("mg").alias("n_groups"))
+        .select(
             (F.col("position") + 1).alias("check_no"),
-            F.coalesce("outcome", F.lit("(none)")).alias("outcome"),
+            F.coalesce(outcome, F.lit("(none)")).alias("outcome"),
+            "n_entries",
+            "n_groups",
         )
-        .agg(F.sum("n_entries").alias("n_entries"), F.count_distinct("mg").alias("n_groups"))
     )
     all_entries = F.sum("n_entries").over(Window.partitionBy("check_no"))
     return counted.withColumn("share", F.col("n_entries") / all_entries)
@@ -46,19 +50,20 @@ def rank_error_patterns(validation: Validation) -> DataFrame:
 
 def score_groups(validation: Validation) -> DataFrame:
     """For each material group: its entries, the checks they fail, and whether it is ready."""
+    key = [*validation.sheet.by, "mg"]
     scores = (
         validation.tallies()
-        .groupBy("mg")
+        .groupBy(*key)
         .agg(
             F.sum("n_entries").alias("n_entries"),
             F.sum(F.when(is_valid(), F.col("n_entries")).otherwise(0)).alias("n_valid"),
             F.bit_or(VERDICTS).alias(VERDICTS),
         )
     )
-    sizes = validation.sheet.stored.groupBy("mg").agg(F.count("*").alias("n_lines"))
+    sizes = validation.sheet.stored.groupBy(*key).agg(F.count("*").alias("n_lines"))
     status = "CASE n_valid WHEN n_entries THEN 'ready' WHEN 0 THEN 'blocked' ELSE 'partial' END"
-    return scores.join(sizes, "mg").select(
-        "mg",
+    return scores.join(sizes, key).select(
+        *key,
         "n_lines",
         "n_entries",
         "n_valid",

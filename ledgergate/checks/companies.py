@@ -14,13 +14,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgergate.functions.codes import comparable
 from ledgergate.functions.verdicts import OPEN_LEDGER, fails, is_valid, record
 from ledgergate.operators.lookup import Lookups, lookup
+from ledgergate.operators.ordering import number_rows
 from ledgergate.operators.repeat import expand_slices, slice_rows
 from ledgergate.sources.tables import LINE, Tables
 from ledgergate.sources.workspace import materialize
@@ -49,7 +50,7 @@ def companies_in_scope(
         .join(scope.select(key), "company_key", "left_semi")
     )
     ledgers = tables["ledger_accounts"].where("saknr IS NOT NULL")
-    ledgers = ledgers.select(key, comparable(F.col("saknr"), ignore_case).alias("gl"))
+    ledgers = ledgers.select("*", key, comparable(F.col("saknr"), ignore_case).alias("gl"))
     first = table.take(block_size + 1)
     if len(first) <= block_size:
         return _OneBlock(table, ledgers, first)
@@ -57,7 +58,7 @@ def companies_in_scope(
 
 
 def matched_ledger() -> dict[str, Column]:
-    """The codes under which check 17 found an entry in the ledger master; null if it did not."""
+    """The codes under which an exact check 17 found an entry in the ledger master, or null."""
     found = ~fails(OPEN_LEDGER)
     return {
         "ledger_bukrs": F.when(found, F.col("bukrs")),
@@ -68,9 +69,6 @@ def matched_ledger() -> dict[str, Column]:
 class Companies(ABC):
     """The companies of a run with their ledger master; made by ``companies_in_scope``."""
 
-    # SQL for an entry's ``company_rank``, from the company's ``position`` in its block.
-    _RANK: str
-
     def __init__(self, table: DataFrame, ledgers: DataFrame, totals: CompanyTotals):
         self._table = table
         self._ledgers = ledgers
@@ -84,18 +82,14 @@ class Companies(ABC):
         """Each row once per company, with ``bukrs`` and the verdict of check 17.
 
         ``n_copies`` tells how often the company and ledger masters repeat the entry.
-        ``company_rank`` counts the companies in order of their codes if they are a single block.
+        ``company_rank`` is a short text of fixed length that sorts as the compared codes do.
         """
-        return self._split_blocks(self._per_block(rows, lookups))
-
-    def slices(self, lines: DataFrame, lookups: Lookups) -> DataFrame:
-        """Prepare lines that stand for ``weight`` rows each for ``entries``.
+        return self._split_blocks(self.per_block(rows, lookups))
 
-        This holds every shuffle of the expansion, so it is the point at which to store a result
-        that several outputs are made from.
-        """
+    def slices(self, blocks: DataFrame) -> DataFrame:
+        """Prepare lines from ``per_block``, each standing for ``weight`` rows, for ``entries``."""
         most_copies = f"weight * greatest(array_max(ledger_rows), 1L) * {self.totals.most_rows}"
-        return slice_rows(self._per_block(lines, lookups), most_copies, LINE)
+        return slice_rows(blocks, most_copies, LINE)
 
     def entries(self, slices: DataFrame) -> DataFrame:
         """Expand ``slices`` to one row per entry: as ``per_company``, with all repeats."""
@@ -110,6 +104,22 @@ class Companies(ABC):
         """The ``entries`` that pass every check. Lines that fail one are not even expanded."""
         return self.entries(slices.where(is_valid())).where(is_valid())
 
+    def with_ledger_spelling(self, entries: DataFrame) -> DataFrame:
+        """Add ``matched_ledger`` as the master spells it, to ``entries`` that ignore case.
+
+        The copies of an entry go to the matching rows of the ledger master in turn.
+        """
+        key = ["company_key", "gl"]
+        spellings = lookup(self._ledgers, self._table, ["company_key"], "left_semi").groupBy(
+            *key, F.col("bukrs").alias("ledger_bukrs"), F.col("saknr").alias("ledger_saknr")
+        )
+        of_ledger, n = Window.partitionBy(*key), F.sum("count")
+        upto = n.over(of_ledger.orderBy(*matched_ledger()))
+        spellings = spellings.count().select("*", upto.alias("upto"), n.over(of_ledger).alias("n"))
+        keyed = entries.withColumn("company_key", comparable(F.col("bukrs"), ignore_case=True))
+        is_own = "n IS NULL OR copy_no % n BETWEEN upto - count AND upto - 1"
+        return lookup(keyed, spellings, key).where(is_own)
+
     def tally(self, lines: DataFrame, lookups: Lookups) -> DataFrame:
         """Count the entries of weighted lines without expanding them.
 
@@ -145,7 +155,7 @@ class Companies(ABC):
         """Per ledger and block, ``ledger_rows``: its rows in the ledger master for each member."""
 
     @abstractmethod
-    def _per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
+    def per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
         """Each row once per block, with its ledger's ``ledger_rows`` or null."""
 
     def _split_blocks(self, rows: DataFrame) -> DataFrame:
@@ -155,7 +165,7 @@ class Companies(ABC):
             .selectExpr(
                 "*",
                 "member.bukrs",
-                f"{self._RANK} AS company_rank",
+                "member.company_rank",
                 "member.n_company_rows * greatest(ledger_rows[position], 1) AS n_copies",
             )
         )
@@ -167,35 +177,39 @@ class Companies(ABC):
 class _OneBlock(Companies):
     """Few companies, which are constants in the plan."""
 
-    _RANK = "position"
-
     def __init__(self, table: DataFrame, ledgers: DataFrame, members: Sequence[Row]):
         rows = [member.n_company_rows for member in members]
         super().__init__(table, ledgers, CompanyTotals(len(rows), sum(rows), max(rows, default=0)))
-        self._members = sorted(members, key=lambda member: member.bukrs)
+        keys = sorted({member.company_key for member in members})
+        self._members = [
+            member.asDict() | {"company_rank": chr(1 + keys.index(member.company_key))}
+            for member in sorted(members)
+        ]
 
     def _with_members(self, rows: DataFrame) -> DataFrame:
-        members = F.lit(json.dumps([member.asDict() for member in self._members]))
-        return rows.withColumn("members", F.from_json(members, ArrayType(self._table.schema)))
+        member = StructType([*self._table.schema]).add("company_rank", "string")
+        members = F.from_json(F.lit(json.dumps(self._members)), ArrayType(member))
+        return rows.withColumn("members", members)
 
     def _open_ledgers(self) -> DataFrame:
-        key, keys = F.col("company_key"), [member.company_key for member in self._members]
+        key, keys = F.col("company_key"), [member["company_key"] for member in self._members]
         counts = F.array(*[F.count_if(key == own) for own in keys]).cast("array<bigint>")
         return self._ledgers.where(key.isin(keys)).groupBy("gl").agg(counts.alias("ledger_rows"))
 
-    def _per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
+    def per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
         return lookups.join(rows, self._open_ledgers(), ["gl"])
 
 
 class _ManyBlocks(Companies):
     """Any number of companies, which stay a table."""
 
-    _RANK = "NULL"
-
     def __init__(self, table: DataFrame, ledgers: DataFrame, block_size: int):
         rows = "n_company_rows"
         totals = CompanyTotals(*table.agg(F.count(rows), F.sum(rows), F.max(rows)).first())
-        super().__init__(table, ledgers, totals)
+        keys = number_rows(table.select("company_key").distinct().orderBy("company_key"), "place")
+        rank = F.lpad(F.hex("place"), len(f"{totals.n_companies:X}"), "0").alias("company_rank")
+        ranked = table.join(keys.select("company_key", rank), "company_key")
+        super().__init__(materialize(ranked, "companies"), ledgers, totals)
         self._n_blocks = math.ceil(totals.n_companies / block_size)
         self._block = F.expr(f"pmod(hash(company_key), {self._n_blocks}) AS block")
 
@@ -216,6 +230,6 @@ class _ManyBlocks(Companies):
         with_members = self._with_members(by_company)
         return with_members.selectExpr("gl", "block", f"{in_order} AS ledger_rows")
 
-    def _per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
+    def per_block(self, rows: DataFrame, lookups: Lookups) -> DataFrame:
         rows = rows.withColumn("block", F.expr(f"explode(sequence(0, {self._n_blocks - 1}))"))
         return lookups.join(rows, self._open_ledgers(), ["gl"], also_on=["block"])

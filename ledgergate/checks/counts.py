@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,16 +108,16 @@ def exact_counts(lines: DataFrame, by: Sequence[str] = (), ignore_case: bool = F
         return rows.select(*by, F.inline(F.array(*numbered)), "subsets", "count")
 
     flags = lines.groupBy(*by, "mg", "ac", "preferred", "amt_rec", "subsets").count()
-    texts = [texts_of(flags, *[columns for columns in kinds if "gl" not in columns])]
+    of_flags = texts_of(flags, *[columns for columns in kinds if "gl" not in columns])
     single_lines = lines.withColumn("count", F.lit(1))
-    texts += [texts_of(single_lines, columns) for columns in kinds if "gl" in columns]
+    of_lines = texts_of(single_lines, *[columns for columns in kinds if "gl" in columns])
     line_counts = [
         F.expr(f"sum(count) FILTER (WHERE {_in_subset(count)}) AS {count.name}")
         for count in _COUNTS
         if not count.distinct
     ]
     combinations = (
-        reduce(DataFrame.union, texts)
+        of_flags.union(of_lines)
         .where("text IS NOT NULL")
         .groupBy(*by, "kind", "text")
         .agg(F.bit_or("subsets").alias("subsets"), *line_counts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions import verdicts
-from ledgergate.functions.flags import YES, YES_OR_NO, flags_as_words, is_yes, is_yes_or_no
+from ledgergate.functions.flags import flags_as_words, is_yes, is_yes_or_no
 from ledgergate.functions.verdicts import Check, mask_of
 
 PAIR = ["mg", "ac"]
@@ -28,28 +28,14 @@ PAIR_CHECKS = (
 REPEATED_LEDGER = verdicts.SINGLE_LEDGER.fault("repeated")
 
 
-def flag_numbers(lines: DataFrame) -> DataFrame:
-    """The lines that belong to a group, with each flag as a number: 1 for yes and 0 for no.
-
-    Spark aggregates numbers by hashing but text by sorting. Invalid text, which fails its own
-    check anyway, is told apart by a negative 63-bit hash; an invalid ``dflt`` becomes null.
-    """
-
-    def number(flag: str, yes: str, allowed: str, otherwise: str) -> str:
-        return f"""CASE WHEN {flag} IN {allowed} THEN bigint({flag} IN {yes})
-                        WHEN {flag} IS NOT NULL THEN {otherwise} END AS {flag}"""
-
-    return lines.where("mg IS NOT NULL").selectExpr(
-        *PAIR,
-        "gl",
-        number("preferred", YES, YES_OR_NO, "~(xxhash64(preferred) >>> 1)"),
-        number("amt_rec", "('Yes')", "('Yes', 'No')", "~(xxhash64(amt_rec) >>> 1)"),
-        number("dflt", YES, YES_OR_NO, "NULL"),
-    )
+def pair_facts(lines: DataFrame) -> DataFrame:
+    """The lines with ``preferred`` in words, and ``dflt`` as 1, 0 or, if it is invalid, null."""
+    number = F.when(is_yes_or_no("dflt"), is_yes("dflt").cast("long"))
+    return flags_as_words(lines).withColumn("dflt", number)
 
 
 def pair_verdicts() -> Column:
-    """An aggregate over a pair's ``flag_numbers``: its verdicts of checks 08 to 11, in ``of_pair``.
+    """An aggregate over a pair's ``pair_facts``: its verdicts of checks 08 to 11, in ``of_pair``.
 
     Checks 09 to 11 judge only the lines with a valid ``dflt``; without any, 09 to 12 are unjudged.
     Check 08 is given as if the pair were its whole group.
@@ -66,14 +52,15 @@ def pair_verdicts() -> Column:
         agreement(verdicts.AGREED_AMOUNT, "amt_rec"),
         verdicts.SINGLE_DEFAULT.verdict(none="sum(dflt) = 0", several="sum(dflt) > 1"),
     )
+    is_preferred = "max(CASE preferred WHEN 'Yes' THEN true WHEN 'No' THEN false END)"
     preference = verdicts.SOME_PREFERRED.verdict(
-        none="max(preferred) = 0", unjudged="NOT max(preferred) <=> 1"
+        none=f"NOT {is_preferred}", unjudged=f"{is_preferred} IS NULL"
     )
     own = f"if(sum(dflt) IS NULL, {_unjudged(PAIR_CHECKS)}L, {judged})"
     return F.expr(f"{verdicts.combined(own, preference)} AS of_pair")
 
 
-def judge_groups(pairs: DataFrame) -> DataFrame:
+def judge_groups(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From ``of_pair``, each group's verdicts of checks 07 and 08 in ``of_group``."""
     preference = f"of_pair & {verdicts.SOME_PREFERRED.mask}"
     n_preferred = f"count_if({preference} = 0 AND ac IS NOT NULL)"
@@ -84,39 +71,50 @@ def judge_groups(pairs: DataFrame) -> DataFrame:
     )
     # In check 08 a group does as well as its best pair: a pass, else "none", else "unjudged".
     some = f"min({preference})"
-    return pairs.groupBy("mg").agg(F.expr(f"{verdicts.combined(single, some)} AS of_group"))
+    return pairs.groupBy(*by, "mg").agg(F.expr(f"{verdicts.combined(single, some)} AS of_group"))
 
 
-def check_groups(sheet: Sheet, lines: DataFrame) -> DataFrame:
-    """Record on each line whether its group has exactly one preferred account (07 and 08)."""
-    faulty = judge_groups(_judge_pairs(sheet)).where("of_group <> 0")
-    return _inherit(sheet, lines, faulty, ["mg"], "of_group", GROUP_CHECKS)
-
-
-def check_pairs(sheet: Sheet, lines: DataFrame, with_ledgers: bool = True) -> DataFrame:
-    """Record on each line its pair's verdicts of checks 09 to 12.
+def judge_pairs(sheet: Sheet, with_ledgers: bool = True) -> DataFrame:
+    """One row per group and account, null ones too, with checks 08 to 12 in ``of_pair``.
 
+    Spark aggregates text by sorting, so lines are first merged to a pair's few distinct flags.
     Without ``with_ledgers``, check 12 and its pass over the ledgers are left out.
     """
-    # A plain filter on ac would be pushed into the scan, and check_groups could then no longer
-    # reuse this aggregation's shuffle. Sound pairs lose their ac, which drops them just as well.
-    faults = f"of_pair & {mask_of(PAIR_CHECKS)}L"
-    faulty = (
-        _judge_pairs(sheet)
-        .selectExpr("mg", f"if({faults} <> 0, ac, NULL) AS ac", f"{faults} AS of_pair")
-        .where("ac IS NOT NULL")
+    key, facts = [*sheet.by, *PAIR], pair_facts(sheet.lines)
+    flags = facts.groupBy(*key, "preferred", "amt_rec", F.expr("dflt IS NULL AS is_unjudged")).agg(
+        F.sum("dflt").alias("dflt"), F.lit(0).cast("long").alias("of_ledgers")
     )
     if with_ledgers:
-        repeated = (
-            sheet.lines.where(is_yes_or_no("dflt"))
-            .dropna(subset=[*PAIR, "gl"])
-            .groupBy(*PAIR, "gl")
-            .count()
-            .where("count > 1")
-            .select(*PAIR, F.lit(REPEATED_LEDGER))
-        )
-        faulty = faulty.union(repeated).groupBy(*PAIR).agg(F.bit_or("of_pair").alias("of_pair"))
-    return _inherit(sheet, lines, faulty, PAIR, "of_pair", PAIR_CHECKS)
+        ledgers = facts.dropna(subset=["gl", "dflt"]).groupBy(*key, "gl").count()
+        repeated = ledgers.where("count > 1").select(*key, F.lit(REPEATED_LEDGER).alias("of_ledgers"))
+        flags = flags.unionByName(repeated, allowMissingColumns=True)
+    pairs = flags.groupBy(*key).agg(pair_verdicts(), F.max("of_ledgers").alias("of_ledgers"))
+    return pairs.selectExpr(*key, "of_pair | of_ledgers AS of_pair")
+
+
+def with_group_verdicts(sheet: Sheet, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Record checks 07 and 08 on rows with an ``mg``, from the result of ``judge_pairs``."""
+    # A plain filter on mg would be pushed into the scan, and the shuffles of the pairs could then
+    # no longer be reused. Sound groups lose their mg, which drops them just as well.
+    faulty = judge_groups(pairs, sheet.by).withColumn("mg", F.expr("if(of_group <> 0, mg, NULL)"))
+    rows = sheet.lookups.join(rows, faulty.where("mg IS NOT NULL"), ["mg"], also_on=sheet.by)
+    return verdicts.record(rows, _inherited("of_group", ["mg"], GROUP_CHECKS))
+
+
+def with_pair_verdicts(rows: DataFrame) -> DataFrame:
+    """Record checks 09 to 12 on rows that carry their pair's ``of_pair``, or null for a pass."""
+    return verdicts.record(rows, _inherited("of_pair", PAIR, PAIR_CHECKS))
+
+
+def check_groups(sheet: Sheet, lines: DataFrame) -> DataFrame:
+    """Record on each line whether its group has exactly one preferred account (07 and 08)."""
+    return with_group_verdicts(sheet, lines, judge_pairs(sheet, with_ledgers=False))
+
+
+def check_pairs(sheet: Sheet, lines: DataFrame, with_ledgers: bool = True) -> DataFrame:
+    """Record on each line its pair's verdicts of checks 09 to 12, as in ``judge_pairs``."""
+    faulty = judge_pairs(sheet, with_ledgers).where(f"of_pair & {mask_of(PAIR_CHECKS)}L <> 0")
+    return with_pair_verdicts(sheet.join_pairs(lines, faulty))
 
 
 def group_numbers(lines: DataFrame) -> DataFrame:
@@ -168,23 +166,11 @@ def pair_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _judge_pairs(sheet: Sheet) -> DataFrame:
-    return flag_numbers(sheet.lines).groupBy(*PAIR).agg(pair_verdicts())
-
-
 def _unjudged(checks: Sequence[Check]) -> int:
     return sum(check.fault("unjudged") for check in checks)
 
 
-def _inherit(
-    sheet: Sheet,
-    lines: DataFrame,
-    faulty: DataFrame,
-    key: Sequence[str],
-    faults: str,
-    checks: Sequence[Check],
-) -> DataFrame:
-    """Give lines the ``faults`` of their group or pair. A line with a null key belongs to none."""
+def _inherited(faults: str, key: Sequence[str], checks: Sequence[Check]) -> str:
+    """SQL for the ``faults`` of a row's group or pair. A row with a null key belongs to none."""
     ungrouped = " OR ".join(f"{name} IS NULL" for name in key)
-    inherited = f"if({ungrouped}, {_unjudged(checks)}L, coalesce({faults}, 0L))"
-    return verdicts.record(sheet.lookups.join(lines, faulty, key), inherited)
+    return f"if({ungrouped}, {_unjudged(checks)}L, coalesce({faults} & {mask_of(checks)}L, 0L))"

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.checks.sheet import Sheet
@@ -113,16 +113,22 @@ class MasterData:
         return lines
 
     def with_values(self, sheet: Sheet, lines: DataFrame, *masters: Master) -> DataFrame:
-        """Add what each master gives: one row per distinct answer, counted in ``n_alike``."""
+        """Add what each master gives: one row per distinct answer, counted in ``n_alike``.
+
+        Its ``n_matches`` comes from the same aggregate, and costs nothing unless it is used.
+        """
         for master in masters:
             answers = self.keyed(master).selectExpr(master.key, *master.gives)
             counted = answers.groupBy(*answers.columns).agg(F.count("*").alias(master.n_alike))
+            total = F.sum(master.n_alike).over(Window.partitionBy(master.key))
+            counted = counted.withColumn(master.n_matches, total)
             lines = sheet.lookups.join(lines, counted, [master.key])
         return lines
 
     def with_taxonomy_code(self, sheet: Sheet, lines: DataFrame) -> DataFrame:
-        """Add one ``gt_code`` of the line's group: the smallest, so that reruns agree."""
-        codes = self.keyed(TAXONOMY).groupBy("mg").agg(F.min("gt_code").alias("gt_code"))
+        """Add the taxonomy's ``n_matches``, and its smallest ``gt_code`` so that reruns agree."""
+        codes = self.keyed(TAXONOMY).groupBy("mg")
+        codes = codes.agg(F.min("gt_code").alias("gt_code"), F.count("*").alias(TAXONOMY.n_matches))
         return sheet.lookups.join(lines, codes, ["mg"])
 
     def _text(self, text: Column) -> Column:

@@ -7,6 +7,8 @@ column that holds no null; otherwise its outcome is unknown.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,22 +63,30 @@ def _mentioned_ledgers(rules: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def check_rules(
-    sheet: Sheet, lines: DataFrame, masters: MasterData, one_row_per_line: bool = False
-) -> DataFrame:
-    """Record check 15: one row per line and distinct verdict of its ledger's rules.
+class RuleBook(NamedTuple):
+    """A firm's rules reduced for lookups: its ``ledgers``' verdicts, and one row with its doubt."""
 
-    The rows get ``RULES.n_matches`` and ``RULES.n_alike``, the numbers of all these rules and of
-    those with that verdict. With ``one_row_per_line``, a line gets only one of its verdicts: a
-    failing one if there is any.
-    """
+    ledgers: DataFrame
+    doubt: DataFrame
+
+
+def rule_book(masters: MasterData, one_row_per_ledger: bool = False) -> RuleBook:
+    """With ``one_row_per_ledger``, a ledger keeps only one verdict: a failing one if it has any."""
     rules = masters.rules()
     ledgers = _mentioned_ledgers(rules)
-    if one_row_per_line:
+    if one_row_per_ledger:
         ledgers = ledgers.withColumn("answers", F.expr("array(array_max(answers))"))
     ledgers = ledgers.select("gl", RULES.n_matches, F.inline_outer("answers"))
-    lines = sheet.lookups.join(lines, ledgers, ["gl"])
-    lines = lines.withColumn("doubt", rules.selectExpr(_DOUBT).scalar())
+    return RuleBook(ledgers, rules.selectExpr(_DOUBT))
+
+
+def check_rules(sheet: Sheet, lines: DataFrame, book: RuleBook) -> DataFrame:
+    """Record check 15: one row per line and distinct verdict of its ledger's rules.
+
+    The rows get ``RULES.n_matches`` and ``RULES.n_alike``, the numbers of all these rules and of
+    those with that verdict.
+    """
+    lines = sheet.lookups.join(lines, book.ledgers, ["gl"]).withColumn("doubt", book.doubt.scalar())
     in_doubt_from = f"""CASE WHEN gl IS NULL THEN {_NULL_LEDGER}
                              WHEN {RULES.n_matches} = 0 THEN {_RULE_END}
                              ELSE {_ANY_LEDGER} END"""

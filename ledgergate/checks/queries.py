@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgergate.checks import counts, groups, masters
 from ledgergate.checks.companies import companies_in_scope, matched_ledger
 from ledgergate.checks.masters import DEFAULT_FIRM, Master, MasterData
-from ledgergate.checks.posting import check_rules, outcomes_by_firm
+from ledgergate.checks.posting import check_rules, outcomes_by_firm, rule_book
 from ledgergate.checks.reconciliation import reconcile
 from ledgergate.checks.scope import resolve_scope
 from ledgergate.checks.sheet import Sheet, flag_verdicts
@@ -85,7 +85,7 @@ def check_15_posting_rules(
     """Do the firm's posting rules allow payables and projects on each line's ledger?"""
     tables = ParquetTables(spark, data_dir)
     sheet = Sheet(tables["map_lines"])
-    lines = check_rules(sheet, sheet.lines, MasterData(tables, firm))
+    lines = check_rules(sheet, sheet.lines, rule_book(MasterData(tables, firm)))
     per_rule = repeat_rows(lines, masters.multiplied(masters.RULES.n_alike), LINE)
     return per_rule.select(*LINE, *outcomes(verdicts.POSTING_RULE))
 
@@ -101,7 +101,7 @@ def check_17_company_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = Sheet(tables["map_lines"])
     companies = companies_in_scope(tables, tables["scope_codes"])
     lines = sheet.lines.withColumn("weight", F.lit(1))
-    entries = companies.entries(companies.slices(lines, sheet.lookups))
+    entries = companies.entries(companies.slices(companies.per_block(lines, sheet.lookups)))
     return entries.withColumns(matched_ledger()).select(
         "bukrs", *LINE, "ledger_bukrs", "ledger_saknr", *outcomes(verdicts.OPEN_LEDGER)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +14,38 @@ from ledgergate.operators.lookup import Lookups, lookup
 from ledgergate.operators.partitioning import with_origin
 from ledgergate.sources.tables import LINE
 
-_JOIN_KEYS = (["mg"], ["mg", "ac"], ["gl"], ["account_key"], ["combo"])
+_JOIN_KEYS = (["mg"], ["pair"], ["gl"], ["account_key"], ["combo"])
 
 
 class Sheet:
     """A sheet's lines with the keys by which they find master rows, compared exactly.
 
     ``lines`` has one row per stored line. ``lookups`` joins anything derived from them, spreading
-    the catch-all groups and ledgers over many tasks.
+    the catch-all groups and ledgers over many tasks. Lines that differ in the columns ``by``, which
+    must not be null, are checked as separate sheets.
     """
 
     ignore_case = False
-    # Columns beyond the six values that ``as_shown`` needs.
-    carried: tuple[str, ...] = ()
 
-    def __init__(self, stored: DataFrame):
-        self.stored = stored.select(*LINE)
+    def __init__(self, stored: DataFrame, by: Sequence[str] = ()):
+        self.by = tuple(by)
+        self.stored = stored.select(*by, *LINE)
         self.lines = self._prepare(with_origin(self.stored))
-        self.lookups = Lookups(self.lines, _JOIN_KEYS, spread_by=LINE)
+        self.lookups = Lookups(self._with_pair(self.lines), _JOIN_KEYS, self.stored.columns)
+
+    @property
+    def carried(self) -> tuple[str, ...]:
+        """The columns beyond the six values that must stay with a line."""
+        return self.by
+
+    def join_pairs(self, lines: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Add to each line the other columns of its pair's rows. Here a null matches a null."""
+        table = self._with_pair(pairs).drop(*self.by, "mg", "ac")
+        return self.lookups.join(self._with_pair(lines), table, ["pair"])
+
+    def account_key(self) -> Column:
+        """The form of a row's ``ac`` that the account masters are looked up by."""
+        return comparable(without_spaces("ac"), self.ignore_case)
 
     def distinct_lines(self) -> DataFrame:
         """One row per line as reports show it.
@@ -37,16 +53,19 @@ class Sheet:
         ``n_lines`` counts the stored rows behind it, ``n_equal`` those that compare equal to it.
         """
         counts = F.expr("count(*) AS n_lines"), F.expr("count(*) AS n_equal")
-        return self._prepare(flags_as_words(self.stored).groupBy(*LINE).agg(*counts))
+        return self._prepare(flags_as_words(self.stored).groupBy(*self.by, *LINE).agg(*counts))
 
     def as_shown(self, rows: DataFrame) -> DataFrame:
         """Give rows that derive from ``distinct_lines`` the six values that reports show."""
         return rows
 
+    def _with_pair(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("pair", F.struct(*self.by, "mg", "ac"))
+
     def _prepare(self, lines: DataFrame) -> DataFrame:
         return lines.withColumns(
             {
-                "account_key": comparable(without_spaces("ac"), self.ignore_case),
+                "account_key": self.account_key(),
                 "combo": comparable(hyphenated("mg", "gl"), self.ignore_case),
             }
         )
@@ -60,14 +79,17 @@ class CaseBlindSheet(Sheet):
     """
 
     ignore_case = True
-    carried = ("spelling",)
+
+    @property
+    def carried(self) -> tuple[str, ...]:
+        return (*self.by, "spelling")
 
     def distinct_lines(self) -> DataFrame:
         shown = self.stored.withColumns(
             {name: _flag_word(name, otherwise=F.col(name)) for name in FLAG_COLUMNS}
         )
-        line = F.struct(*LINE).alias("line")
-        spellings = shown.groupBy(*LINE).agg(F.count("*").alias("n_lines"))
+        line = F.struct(*self.by, *LINE).alias("line")
+        spellings = shown.groupBy(*self.by, *LINE).agg(F.count("*").alias("n_lines"))
         spellings = self._prepare(spellings).select("*", line)
         normalised = self.lines.select(line)
         repeats = normalised.groupBy("line").agg(F.count("*").alias("n_equal")).where("n_equal > 1")

@@ -19,18 +19,21 @@ INPUT_BYTES_PER_TASK = 16 * 2**20
 
 
 def slice_rows(rows: DataFrame, most_copies: str, spread_by: Sequence[str]) -> DataFrame:
-    """Cut each row into slices for up to ``most_copies`` copies, and spread the slices over tasks.
+    """Cut rows into slices for up to ``most_copies`` copies, and spread the slices over tasks.
 
-    Beyond ``SLICE_ROWS`` slices, their number and their size both grow with the square root.
-    Rows that may be equal in ``spread_by`` also need ``with_origin``.
+    A row with few copies is one slice and stays where it is; only the others are shuffled, which
+    reads ``rows`` a second time. Beyond ``SLICE_ROWS`` slices, their number and their size both
+    grow with the square root. Rows that may be equal in ``spread_by`` also need ``with_origin``.
     """
-    n_slices = f"greatest(1, ceil(least(({most_copies}) / {SLICE_ROWS}, sqrt({most_copies}))))"
-    slices = "if(_n_slices = 1, array(0L), sequence(0L, _n_slices - 1))"
-    return (
-        rows.selectExpr("*", f"{n_slices} AS _n_slices")
-        .selectExpr("*", f"explode({slices}) AS _slice")
-        .repartition(_n_tasks(rows), F.expr(scatter(rows, spread_by)), "_slice")
+    is_large = F.expr(f"coalesce(({most_copies}) > {SLICE_ROWS}, false)")
+    n_slices = f"ceil(least(({most_copies}) / {SLICE_ROWS}, sqrt({most_copies})))"
+    sliced = (
+        rows.where(is_large)
+        .selectExpr("*", f"{n_slices} AS _n_slices")
+        .selectExpr("*", "explode(sequence(0L, _n_slices - 1)) AS _slice")
+        .repartition(expansion_tasks(rows), F.expr(scatter(rows, spread_by)), "_slice")
     )
+    return rows.where(~is_large).selectExpr("*", "1L AS _n_slices", "0L AS _slice").union(sliced)
 
 
 def expand_slices(slices: DataFrame, copies: str) -> DataFrame:
@@ -51,7 +54,7 @@ def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataF
     return expand_slices(slice_rows(rows, copies, spread_by), copies)
 
 
-def _n_tasks(rows: DataFrame) -> int:
+def expansion_tasks(rows: DataFrame) -> int:
     """A fixed number of tasks: Spark would coalesce by the slices' size, not by their expansion."""
     spark = rows.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_TASK)

@@ -9,9 +9,10 @@ from ledgergate.checks.masters import DEFAULT_FIRM, MasterData, lines_with_copie
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions import verdicts
 from ledgergate.operators.ordering import number_rows
-from ledgergate.plans.layouts import full_report_rows, in_delivery_order
+from ledgergate.plans.layouts import SORTED_BY, full_report_rows, in_delivery_order
 from ledgergate.plans.validation import CODES, validate
 from ledgergate.sources.tables import LINE, ParquetTables
+from ledgergate.sources.workspace import materialize
 
 
 def validation_report(
@@ -19,8 +20,7 @@ def validation_report(
 ) -> DataFrame:
     """The whole sorted report: error list, line, both upload layouts, outcomes and count checks."""
     validation = validate(ParquetTables(spark, data_dir), firm, with_codes=True)
-    count_checks = validation.count_checks().first() if with_counts else None
-    return full_report_rows(validation.entries().all(), count_checks)
+    return full_report_rows(validation.entries(with_counts))
 
 
 def error_list(spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM) -> DataFrame:
@@ -49,7 +49,6 @@ def report_order(spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM) -
     sheet = Sheet(tables["map_lines"])
     companies = companies_in_scope(tables, tables["scope_codes"])
     lines = lines_with_copies(sheet, MasterData(tables, firm))
-    entries = companies.entries(companies.slices(lines, sheet.lookups))
-    sorted_by = ["bukrs", "mg", "preferred", "ac", "dflt", "gl"]
-    numbered = number_rows(in_delivery_order(entries).select(*sorted_by), "row_no")
-    return numbered.select("row_no", *sorted_by)
+    lines = materialize(companies.per_block(lines, sheet.lookups), "counted-lines")
+    entries = in_delivery_order(companies.entries(companies.slices(lines)))
+    return number_rows(entries.select(*SORTED_BY), "row_no").select("row_no", *SORTED_BY)

@@ -1,27 +1,30 @@
 """All seventeen checks on a sheet, as one plan.
 
-The plan works on distinct lines and carries every kind of repetition as a number. Lines meet each
-master key once (account, combination, pair, group, ledger) and are multiplied by companies and
-repeats only after the last join, and only for outputs that list single entries.
+The plan works on distinct lines and carries every kind of repetition as a number. All that depends
+only on a line's group and account is worked out on the much smaller table of pairs. Lines are then
+joined three times (by combination, pair and ledger), and are multiplied by companies and repeats
+only after the last join, and only for outputs that list single entries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgergate.checks import masters as master
-from ledgergate.checks.companies import Companies, companies_in_scope
+from ledgergate.checks.companies import Companies, companies_in_scope, matched_ledger
 from ledgergate.checks.counts import COUNT_CHECKS, exact_counts, with_verdicts
-from ledgergate.checks.groups import check_groups, check_pairs
+from ledgergate.checks.groups import judge_pairs, with_group_verdicts, with_pair_verdicts
 from ledgergate.checks.masters import DEFAULT_FIRM, MasterData
-from ledgergate.checks.posting import check_rules
+from ledgergate.checks.posting import check_rules, rule_book
 from ledgergate.checks.sheet import CaseBlindSheet, Sheet, flag_verdicts
 from ledgergate.functions.codes import comparable
 from ledgergate.functions.verdicts import VERDICTS, record
 from ledgergate.operators.lookup import lane_column
+from ledgergate.sources.parallel import together
 from ledgergate.sources.tables import LINE, Tables
 from ledgergate.sources.workspace import materialize
 
@@ -35,6 +38,7 @@ def validate(
     scope: DataFrame | None = None,
     *,
     sheet: DataFrame | None = None,
+    by: Sequence[str] = (),
     with_codes: bool = False,
     ignore_case: bool = False,
 ) -> Validation:
@@ -47,11 +51,12 @@ def validate(
         firm: the member firm whose posting rules apply.
         scope: the companies to expand over, in a column ``bukrs``; ``scope_codes`` by default.
         sheet: the lines to check; ``map_lines`` by default. It must hold whole material groups.
+        by: columns of ``sheet``, never null, that tell apart several sheets to check separately.
         with_codes: also look up the ``CODES``, which the export map and the full report show.
         ignore_case: compare text without regard to letter case and trailing spaces.
     """
     stored = tables["map_lines"] if sheet is None else sheet
-    prepared = CaseBlindSheet(stored) if ignore_case else Sheet(stored)
+    prepared = CaseBlindSheet(stored, by) if ignore_case else Sheet(stored, by)
     masters = MasterData(tables, firm, ignore_case)
     chosen = tables["scope_codes"] if scope is None else scope
     companies = companies_in_scope(tables, chosen, ignore_case)
@@ -90,9 +95,21 @@ class Validation:
         keyed = rows.withColumns({"gl": comparable(ledger, self.sheet.ignore_case), "_gl": ledger})
         return self.companies.per_company(keyed, self.sheet.lookups).withColumn("gl", F.col("_gl"))
 
-    def entries(self) -> Entries:
-        """The entries of the report: every line for every company, with all repeats."""
-        return Entries(self, self.companies.slices(self._checked_lines(), self.sheet.lookups))
+    def lines_with_ledgers(self) -> DataFrame:
+        """The checked lines after their last join, before any is multiplied."""
+        return self.companies.per_block(self._checked_lines(), self.sheet.lookups)
+
+    def entries(self, with_counts: bool = False) -> Entries:
+        """Run the checks now, and the count checks beside them if they are wanted.
+
+        The unexpanded result is stored, so any number of outputs can be made from it.
+        """
+        lines, count_checks = together(
+            self.sheet.stored.sparkSession,
+            lambda: materialize(self.lines_with_ledgers(), "checked-lines"),
+            lambda: self.count_checks().first() if with_counts else None,
+        )
+        return Entries(self, self.companies.slices(lines), count_checks)
 
     def count_checks(self) -> DataFrame:
         """The fifteen count checks on the same sheet, in one row."""
@@ -103,9 +120,9 @@ class Validation:
         """Compute the checks that are the same for every firm now, for ``for_firm`` to reuse."""
         return replace(self, firmless_lines=materialize(self.firmless_lines, "checked-lines"))
 
-    def for_sheet(self, stored: DataFrame) -> Validation:
+    def for_sheet(self, stored: DataFrame, by: Sequence[str] = ()) -> Validation:
         """Other lines, which hold whole material groups, under the same rules and companies."""
-        sheet = type(self.sheet)(stored)
+        sheet = type(self.sheet)(stored, by)
         lines = _check_for_any_firm(sheet, self.masters, self.with_codes)
         return replace(self, sheet=sheet, firmless_lines=lines)
 
@@ -115,7 +132,7 @@ class Validation:
         return replace(self, masters=replace(self.masters, firm=firm), companies=companies)
 
     def _checked_lines(self) -> DataFrame:
-        lines = check_rules(self.sheet, self.firmless_lines, self.masters)
+        lines = check_rules(self.sheet, self.firmless_lines, rule_book(self.masters))
         lines = record(lines, master.duplicate_verdict(master.RULES.n_matches))
         weight = master.multiplied("weight", master.RULES.n_alike)
         # With the lane kept, the join with the ledger master reuses the shuffle of check 15.
@@ -126,7 +143,7 @@ class Validation:
 
 @dataclass(frozen=True)
 class Entries:
-    """A report's entries.
+    """A report's entries: every line for every company, with all repeats.
 
     Each has ``bukrs``, the six sheet values, all ``verdicts`` and any looked-up ``CODES``. The
     other columns are left over from the expansion; the sort into delivery order uses two of them.
@@ -134,6 +151,7 @@ class Entries:
 
     validation: Validation
     slices: DataFrame
+    count_checks: Row | None
 
     def all(self) -> DataFrame:
         """Every entry."""
@@ -147,9 +165,12 @@ class Entries:
         """The entries that fail at least one check."""
         return self._shown(self.validation.companies.failing_entries(self.slices))
 
-    def share_between_outputs(self) -> Entries:
-        """Run the checks now, so that each output only has to expand the stored result."""
-        return replace(self, slices=materialize(self.slices, "entries"))
+    def with_matched_ledger(self) -> DataFrame:
+        """Every entry, with the two codes of its row in the ledger master."""
+        companies = self.validation.companies
+        if not self.validation.sheet.ignore_case:
+            return self.all().withColumns(matched_ledger())
+        return self._shown(companies.with_ledger_spelling(companies.entries(self.slices)))
 
     def _shown(self, entries: DataFrame) -> DataFrame:
         return self.validation.sheet.as_shown(entries)
@@ -157,23 +178,35 @@ class Entries:
 
 def _check_for_any_firm(sheet: Sheet, masters: MasterData, with_codes: bool) -> DataFrame:
     """The distinct lines with every verdict that does not depend on the posting rules."""
-    by_account = (master.ACCOUNT_TYPES, master.ACCOUNT_CATEGORIES)
-    by_group = (master.COMMODITIES, master.PURCHASE_GROUPS, master.TAXONOMY)
-    lines = masters.with_matches(sheet, sheet.distinct_lines(), *by_account, master.COMBOS)
-    lines = check_groups(sheet, check_pairs(sheet, lines))
-    lines = masters.with_matches(sheet, lines, *by_group)
-
-    giving_codes = (master.PURCHASE_GROUPS, *by_account)
-    matches = [source.n_matches for source in (master.COMMODITIES, *giving_codes)]
+    lines = masters.with_matches(sheet, sheet.distinct_lines(), master.COMBOS)
     lines = record(
-        lines,
+        sheet.join_pairs(lines, _check_pairs(sheet, masters, with_codes)),
         flag_verdicts(),
-        master.missing_verdicts(master.ACCOUNT_TYPES, master.COMBOS, *by_group),
-        master.duplicate_verdict("n_equal", *matches),
+        master.missing_verdicts(master.COMBOS),
+        master.duplicate_verdict("n_equal"),
     )
-    kept = [*LINE, *sheet.carried, VERDICTS]
+    kept = [*LINE, *sheet.carried, VERDICTS, *(CODES if with_codes else ())]
+    return lines.selectExpr(*kept, "n_lines * weight AS weight")
+
+
+def _check_pairs(sheet: Sheet, masters: MasterData, with_codes: bool) -> DataFrame:
+    """Each pair with the verdicts, the codes and the ``weight`` that all its lines have."""
+    by_account = (master.ACCOUNT_TYPES, master.ACCOUNT_CATEGORIES)
+    by_group = (master.COMMODITIES, master.PURCHASE_GROUPS, master.TAXONOMY)
+    giving_codes = (master.PURCHASE_GROUPS, *by_account)
+    copies = matches = [source.n_matches for source in (master.COMMODITIES, *giving_codes)]
+    kept = [*sheet.by, "mg", "ac", VERDICTS]
+
+    pairs = judge_pairs(sheet)
+    pairs = with_group_verdicts(sheet, with_pair_verdicts(pairs), pairs)
+    pairs = pairs.withColumn("account_key", sheet.account_key())
     if with_codes:
-        lines = masters.with_values(sheet, masters.with_taxonomy_code(sheet, lines), *giving_codes)
-        matches = [master.COMMODITIES.n_matches, *[source.n_alike for source in giving_codes]]
+        pairs = masters.with_matches(sheet, pairs, master.COMMODITIES)
+        pairs = masters.with_values(sheet, masters.with_taxonomy_code(sheet, pairs), *giving_codes)
+        copies = [master.COMMODITIES.n_matches, *[source.n_alike for source in giving_codes]]
         kept += CODES
-    return lines.selectExpr(*kept, f"{master.multiplied('n_lines', *matches)} AS weight")
+    else:
+        pairs = masters.with_matches(sheet, pairs, *by_group, *by_account)
+    missing = master.missing_verdicts(master.ACCOUNT_TYPES, *by_group)
+    pairs = record(pairs, missing, master.duplicate_verdict(*matches))
+    return pairs.selectExpr(*kept, f"{master.multiplied(*copies)} AS weight")

@@ -46,13 +46,10 @@ class UploadActivity:
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job; see ``start_stream`` for ``every``."""
-        # Counted from the epoch, so that the session's time zone plays no part.
-        sent_day = F.expr("date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))")
+        sender = F.expr("coalesce(sender, '(unknown)') AS sender")
         totals = (
             parse_records(distinct_uploads(deliveries))
-            .groupBy(
-                sent_day.alias("sent_day"), F.expr("coalesce(sender, '(unknown)') AS sender")
-            )
+            .groupBy(uploads.sent_day().alias("sent_day"), sender)
             .agg(
                 F.count_if(has_status(uploads.HEADER)).alias("n_uploads"),
                 F.count_if(has_status(uploads.LOADED)).alias("n_loaded"),

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from ledgergate import ParquetTables, validate
 from ledgergate.checks.queries import check_15_posting_rules
 from ledgergate.operators import lookup as lookup_module
-from ledgergate.operators.lookup import lookup
+from ledgergate.operators.lookup import Lookups, lookup
 from ledgergate.operators.partitioning import input_bytes
-from ledgergate.operators.repeat import repeat_rows
+from ledgergate.operators.repeat import SLICE_ROWS, repeat_rows
 from ledgergate.plans.queries import validation_report
 from ledgergate.sources.tables import read_table
-from tests.support import assert_matches_sql, messy_rows, settings, write_tables
+from tests.support import assert_matches_sql, largest_task_share, messy_rows, settings, write_tables
 
 N_PARTITIONS = 16
 
@@ -29,11 +29,6 @@ def as_on_a_cluster(spark):
         yield
 
 
-def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -62,6 +57,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, as_on_a_cluster, hot_ke
         assert spread.agg(*digest).first() == plain.agg(*digest).first()
 
 
+def test_every_hot_key_gets_lanes_by_its_weight(spark, monkeypatch):
+    monkeypatch.setattr(lookup_module, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(lookup_module, "shuffle_partitions", lambda spark: 7500)
+    rows = spark.range(150_000).selectExpr("if(id < 100000, id % 5000, -1) AS key", "id")
+    hot = Lookups(rows, [["key"]], ["id"]).hot_keys["key",]
+    assert dict(hot.groupBy("_n_lanes").count().collect()) == {8: 5000, 8 * 2500: 1}
+
+
 def test_identical_rows_are_spread_too(spark, as_on_a_cluster):
     rows = spark.range(0, 60_000, 1, 64).selectExpr("if(id % 3 = 0, 6, id) AS key")
     table = spark.range(60_000).selectExpr("id AS key", "id AS value")
@@ -82,21 +85,35 @@ def test_the_report_is_the_same_through_spread_joins(spark, as_on_a_cluster, tmp
     lines += [("G001", *line[1:]) for line in lines[:150]]
     lines += [(None, *line[1:3], None, *line[4:]) for line in lines[:80]] + [lines[0]] * 200
     data_dir = write_tables(tmp_path, tables)
-    report = validation_report(spark, data_dir)
-    salted = re.findall(r"Exchange hashpartitioning\(.*_lane_(\w+)#", physical_plan(report))
-    shuffles_of_lines = Counter(account_key=2, combo=1, mg_ac=1, mg=1, gl=1)
-    shuffles_of_tables = Counter(account_key=3, combo=1, mg_ac=1, mg=4, gl=2)
-    assert Counter(salted) == shuffles_of_lines + shuffles_of_tables
-    assert_matches_sql(report, data_dir, "validation_report")
+    lines = validate(ParquetTables(spark, data_dir), with_codes=True).lines_with_ledgers()
+    salted = re.findall(r"Exchange hashpartitioning\(.*_lane_(\w+)#", physical_plan(lines))
+    shuffles_of_lines = Counter(combo=1, pair=1, gl=1)
+    shuffles_of_pairs = Counter(mg=1, account_key=1, pair=1)
+    shuffles_of_tables = Counter(account_key=2, combo=1, mg=4, gl=2)
+    assert Counter(salted) == shuffles_of_lines + shuffles_of_pairs + shuffles_of_tables
+    assert_matches_sql(validation_report(spark, data_dir), data_dir, "validation_report")
+
+
+def test_the_report_is_the_same_with_adaptive_execution_and_compiled_stages(spark, small_dir):
+    as_in_production = {"spark.sql.adaptive.enabled": True, "spark.sql.codegen.wholeStage": True}
+    with settings(spark, as_in_production):
+        assert_matches_sql(validation_report(spark, small_dir), small_dir, "validation_report")
+
+
+def test_the_checks_need_no_nested_loop_or_window_and_few_scans(spark, as_on_a_cluster, small_dir):
+    validation = validate(ParquetTables(spark, small_dir))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        lines = physical_plan(validation.lines_with_ledgers())
+        counts = physical_plan(validation.count_checks())
+    assert not re.search("CartesianProduct|NestedLoopJoin|Window|Python|posexplode", lines)
+    assert [len(re.findall("FileScan.*map_lines", plan)) for plan in (lines, counts)] == [3, 2]
 
 
-def test_entries_need_no_nested_loop_window_or_shuffle_after_expansion(
-    spark, as_on_a_cluster, small_dir
-):
+def test_only_sliced_lines_are_shuffled_on_the_way_to_entries(spark, small_dir):
     plan = physical_plan(validate(ParquetTables(spark, small_dir)).entries().all())
-    assert not re.search("CartesianProduct|NestedLoopJoin|Window|Python", plan)
-    assert plan.index("posexplode") < plan.index("Exchange")
-    assert re.search(r"ReusedExchange .*hashpartitioning\(mg#\d+, ac#\d+, \d+\)", plan)
+    before, below_the_shuffle = plan.split("Exchange")
+    assert "posexplode" in before and below_the_shuffle.count("FileScan") == 1
+    assert re.search(rf"Filter (?!NOT).* > {SLICE_ROWS}\)", below_the_shuffle)
 
 
 def test_the_firm_reaches_the_scan_of_the_rules(spark, small_dir):

@@ -8,6 +8,7 @@ from ledgergate import ParquetTables, validate
 from ledgergate.analysis.summaries import score_companies, summarise_outcomes
 from ledgergate.checks.companies import companies_in_scope, matched_ledger
 from ledgergate.checks.counts import COUNT_CHECKS
+from ledgergate.checks.queries import check_09_10_contradictions
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions.verdicts import CHECKS, OPEN_LEDGER, outcomes
 from ledgergate.plans.layouts import FULL_REPORT
@@ -163,10 +164,34 @@ def test_a_scope_of_several_blocks_gives_the_same_entries(spark, small_dir):
     lines = sheet.stored.selectExpr("*", "1 AS weight")
     companies = companies_in_scope(tables, tables["scope_codes"], block_size=1)
 
-    entries = companies.entries(companies.slices(lines, sheet.lookups))
+    entries = companies.entries(companies.slices(companies.per_block(lines, sheet.lookups)))
     entries = entries.withColumns(matched_ledger())
     entries = entries.select("bukrs", *LINE, *matched_ledger(), *outcomes(OPEN_LEDGER))
     assert_matches_sql(entries, small_dir, "check_17_company_ledger")
 
     tallies = companies.tally(lines, sheet.lookups).groupBy(*outcomes(OPEN_LEDGER)).sum("n_entries")
     assert dict(tallies.collect()) == Counter(entry.c17 for entry in entries.collect())
+
+
+def test_the_full_report_of_many_companies_is_right_and_in_order(spark, tmp_path):
+    tables = masters_for([(mg, "A", "Yes", "G1", "Yes", "No") for mg in ("b", None, "a", "")])
+    codes = [str(number) for number in range(300)]
+    tables["company_codes"] = [(code, "V001") for code in codes]
+    tables["scope_codes"] = list(zip(codes))
+    tables["ledger_accounts"] = [(code, "G1") for code in codes[::2]]
+    data_dir = write_tables(tmp_path, tables)
+    report = validation_report(spark, data_dir)
+    in_order = [(code, mg) for code in sorted(codes) for mg in (None, "", "a", "b")]
+    assert report.select("bukrs", "mg").collect() == in_order
+    assert_matches_sql(report, data_dir, "validation_report")
+
+
+def test_invalid_flags_contradict_just_if_their_texts_differ(spark, tmp_path):
+    flags = {"same": ["TBD", "TBD"], "other": ["TBD", "TBD "], "recoded": ["Yes", "1"]}
+    lines = [(mg, "A", flag, "G1", "No", flag) for mg in flags for flag in flags[mg]]
+    found = check_09_10_contradictions(spark, write_tables(tmp_path, {"map_lines": lines}))
+    assert {(row.mg, row.c09 != "", row.c10 != "") for row in found.collect()} == {
+        ("same", False, False),
+        ("other", True, True),
+        ("recoded", False, True),
+    }
