@@ -16,9 +16,9 @@ RECODED, RESTORED = "recoded", "restored"
 _CODE_COLUMNS = {f"{flag}_code": flag for flag in FLAG_COLUMNS}
 
 
-def store_recoded(sheet: DataFrame, copy: VersionedFolder) -> None:
+def store_recoded(sheet: DataFrame, copy: VersionedFolder, run_id: str | None = None) -> None:
     """Make the sheet, with Yes as 1 and No as 0, the stored copy."""
-    with copy.publish(flags=RECODED) as version:
+    with copy.publish(flags=RECODED, run_id=run_id) as version:
         flags_as_digits(sheet.select(*LINE)).write.parquet(version.path)
 
 
@@ -32,10 +32,12 @@ def store_restored(copy: VersionedFolder) -> DataFrame:
     return reader.schema(text_schema([*LINE, *codes])).parquet(version.path)
 
 
-def recode_and_restore(sheet: DataFrame, copy_dir: str) -> DataFrame:
-    """Do both steps and return the restored copy. After a stop between them, do the second."""
+def recode_and_restore(sheet: DataFrame, copy_dir: str, run_id: str | None = None) -> DataFrame:
+    """Do both steps and return the restored copy.
+
+    Given the ``run_id`` of a run that was stopped between them, it does only the second.
+    """
     copy = VersionedFolder(sheet.sparkSession, copy_dir)
-    current = copy.current()
-    if current is None or current.notes["flags"] != RECODED:
-        store_recoded(sheet, copy)
+    if not copy.finished_by(run_id):
+        store_recoded(sheet, copy, run_id)
     return store_restored(copy)

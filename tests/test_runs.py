@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgergate import Delivery, ParquetTables, cli, run_firms
-from ledgergate.checks.scope import scope_of_companies, scope_of_variants
+from ledgergate.checks.scope import scope_of_companies, scope_of_query, scope_of_variants
 from ledgergate.jobs import flag_recoding
 from ledgergate.jobs.delivery import ERROR_REPORT, EXPORT_MAP, FULL_REPORT, RELATION_ENTRIES
 from ledgergate.plans.layouts import Layout
@@ -155,10 +155,26 @@ def test_a_firm_cannot_name_a_folder_outside_the_output(spark, small_dir, tmp_pa
 def test_flags_are_restored_after_a_stop_between_the_steps(spark, messy_dir, tmp_path):
     sheet = read_table(spark, messy_dir, "map_lines")
     copy = VersionedFolder(spark, str(tmp_path))
-    flag_recoding.store_recoded(sheet, copy)
+    flag_recoding.store_recoded(sheet, copy, "monday")
     assert spark.read.parquet(copy.current().path).where("'Yes' IN (preferred, dflt)").isEmpty()
 
-    restored = flag_recoding.recode_and_restore(sheet, copy.path)
+    restored = flag_recoding.recode_and_restore(sheet, copy.path, "monday")
     assert copy.current().number == 2
     assert_matches_sql(restored, messy_dir, "recode_and_restore_flags")
     assert bag(flag_recoding.recode_and_restore(restored.select(*LINE), copy.path)) == bag(restored)
+
+
+@pytest.mark.parametrize("run_id", [None, "tuesday"])
+def test_another_run_does_not_take_up_a_stopped_copy(spark, messy_dir, tmp_path, run_id):
+    sheet = read_table(spark, messy_dir, "map_lines")
+    flag_recoding.store_recoded(sheet.limit(5), VersionedFolder(spark, str(tmp_path)), "monday")
+    assert flag_recoding.recode_and_restore(sheet, str(tmp_path), run_id).count() == sheet.count()
+
+
+def test_a_scope_query_reads_any_input_table_and_leaves_no_view(spark, messy_dir):
+    tables, views = ParquetTables(spark, messy_dir), spark.catalog.listTables()
+    every_table = " AND ".join(f"EXISTS (SELECT * FROM {name.upper()})" for name in EXPORT_HEADERS)
+    query = f"""WITH known AS (SELECT DISTINCT bukrs FROM ledger_accounts WHERE {every_table})
+                SELECT bukrs FROM known WHERE bukrs RLIKE '^01[0-9]{{2}}$' -- four digits"""
+    assert bag(scope_of_query(tables, query)) == bag([("0110",), ("0120",)])
+    assert spark.catalog.listTables() == views
