@@ -21,7 +21,7 @@ from ledgergate.plans.validation import Validation
 from ledgergate.revisions.merging import Corrections
 from ledgergate.sources.parallel import side_by_side, together
 from ledgergate.sources.stored_tables import KeyedTable
-from ledgergate.sources.tables import text_schema
+from ledgergate.sources.tables import LINE, text_schema
 from ledgergate.sources.versions import VersionedFolder
 from ledgergate.sources.workspace import materialize
 
@@ -39,19 +39,22 @@ def stored_scorecard(spark: SparkSession, table_dir: str) -> KeyedTable:
 def update_scorecard(original: Validation, corrections: Corrections, table_dir: str) -> DataFrame:
     """Upsert the restated groups into the stored scorecard, and compare them with the original.
 
-    The original sheet is scored and stored only if the table does not exist yet.
+    The whole original sheet is scored and stored only if the table does not exist yet. The
+    comparison never reads the table, so it is the same on every run.
     """
     table = stored_scorecard(original.sheet.stored.sparkSession, table_dir)
-    table.upsert(_for_restated_groups(score_groups, original, corrections, table))
+    scores = _before_and_after(score_groups, original, corrections, table)
+    after = scores.where("is_after")
+    table.upsert(after)
 
-    before = table.read_base().selectExpr(
+    before = scores.where("NOT is_after").selectExpr(
         "mg", "failed_checks AS failed_before", "n_valid AS n_valid_before"
     )
     change = """CASE WHEN failed_before IS NULL THEN 'new'
                      WHEN failed_checks = '' THEN if(failed_before = '', 'clean', 'fixed')
                      ELSE if(failed_before = '', 'broken', 'failing') END AS change"""
     return (
-        corrections.restated(table.read())
+        corrections.restated(after)
         .join(before, "mg", "left")
         .selectExpr(
             "mg",
@@ -72,26 +75,26 @@ def published_relations(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def valid_relations(validation: Validation) -> DataFrame:
     """The distinct (company, group, ledger) triples of the valid entries."""
-    clean = validation.lines().where(is_valid()).select("mg", "gl").distinct()
-    return validation.per_company(clean).where(is_valid()).select(*RELATION)
+    by = validation.sheet.by
+    clean = validation.lines().where(is_valid()).select(*by, "mg", "gl").distinct()
+    return validation.per_company(clean).where(is_valid()).select(*by, *RELATION)
 
 
 def publish_delta(original: Validation, corrections: Corrections, output_dir: str) -> DataFrame:
     """Write the relation entries to add and to delete, and apply both to the published table.
 
     The table is started from the original sheet if it does not exist yet. The files go to
-    ``<output_dir>/delta`` and hold only what the table lacks or has too much, so a second run on
-    the same corrections writes empty ones. Returns their triples.
+    ``<output_dir>/delta`` and lead from the original sheet to the corrected one, whatever the table
+    holds by now. A second run therefore writes the same files, and changes nothing by applying
+    them. For later corrections, the merged sheet is the original. Returns the files' triples.
     """
     spark = original.sheet.stored.sparkSession
     published = published_relations(spark, output_dir)
-    due = _for_restated_groups(valid_relations, original, corrections, published)
-    held = corrections.restated(published.read()).select(*RELATION, F.lit(-1).alias("balance"))
     action = F.expr("if(balance > 0, 'add', 'delete') AS action")
     delta = materialize(
-        held.union(due.withColumn("balance", F.lit(1)))
+        _before_and_after(valid_relations, original, corrections, published)
         .groupBy(*RELATION)
-        .agg(F.sum("balance").alias("balance"))
+        .agg(F.expr("sum(if(is_after, 1, -1)) AS balance"))
         .where("balance <> 0")
         .select(*RELATION, relation_id().alias("right_id"), action),
         "relation-delta",
@@ -119,17 +122,22 @@ def apply_delta(published: KeyedTable, delta_dir: str) -> None:
     published.upsert(added, deleted)
 
 
-def _for_restated_groups(
+def _before_and_after(
     derive: Callable[[Validation], DataFrame],
     original: Validation,
     corrections: Corrections,
     table: KeyedTable,
 ) -> DataFrame:
-    """Derive the restated groups' rows, while the original's start the table if it is new."""
+    """Derive the restated groups' rows from their old and their new lines, with ``is_after``.
+
+    Meanwhile the rows of the whole original start the table, if it is new.
+    """
 
     def derive_restated() -> DataFrame:
-        lines = materialize(corrections.lines(), "restated-lines")
-        return materialize(derive(original.for_sheet(lines)), "restated-results")
+        before = corrections.restated(original.sheet.stored).selectExpr(*LINE, "false AS is_after")
+        lines = before.union(corrections.lines().selectExpr(*LINE, "true"))
+        both = original.for_sheet(materialize(lines, "restated-lines"), by=["is_after"])
+        return materialize(derive(both), "restated-results")
 
     start_table = partial(table.start_from, lambda: derive(original))
     return together(table.folder.spark, derive_restated, start_table)[0]

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.functions.codes import row_hash
 from ledgergate.functions.flags import flags_as_words
+from ledgergate.operators.lookup import lookup
 from ledgergate.operators.ordering import RANGE_NO, cut_into_ranges
 from ledgergate.sources.tables import LINE
+from ledgergate.sources.workspace import materialize
 
 _IN_TIME = ["sent_at", "upload_id"]
 
@@ -68,13 +72,25 @@ def version_history(uploaded_lines: DataFrame) -> DataFrame:
 
 
 def _contents(uploaded_lines: DataFrame) -> DataFrame:
-    """Each upload's lines for each group as their number and two sums of 64-bit hashes.
+    """Each upload's lines for each group as their number and a sum of hashes.
 
-    Sums ignore order but not repeats, and they need no list of the lines.
+    A sum ignores order but not repeats, and needs no list of the lines. Uploads with equal content
+    are confirmed to be equal: each counted line of one must be in all of them. Should that ever
+    fail, the lines are hashed anew.
     """
-    sums = [F.sum(row_hash(seed, *LINE).cast("decimal(20)")).alias(f"sum{seed}") for seed in (1, 2)]
-    return (
-        flags_as_words(uploaded_lines.where("mg IS NOT NULL"))
-        .groupBy("mg", *_IN_TIME, "sender")
-        .agg(F.struct(F.count("*").alias("n_lines"), *sums).alias("content"))
-    )
+    upload = ["mg", *_IN_TIME, "sender"]
+    counted = flags_as_words(uploaded_lines.where("mg IS NOT NULL")).groupBy(*upload, *LINE[1:])
+    counted = materialize(counted.count(), "counted-lines")
+    for seed in count(1):
+        total = F.sum(row_hash(seed, *LINE, "count").cast("decimal(20)")).alias("total")
+        content = F.struct(F.sum("count").alias("n_lines"), total).alias("content")
+        contents = materialize(counted.groupBy(*upload).agg(content), "contents")
+        alike = contents.groupBy("mg", "content").agg(F.count("*").alias("n_uploads"))
+        holders = (
+            lookup(counted, contents.drop("sent_at", "sender"), ["mg", "upload_id"], "inner")
+            .groupBy("content", *LINE, "count")
+            .agg(F.count("*").alias("n_holders"))
+        )
+        compared = lookup(holders, alike.where("n_uploads > 1"), ["mg", "content"], "inner")
+        if compared.where("n_holders < n_uploads").isEmpty():
+            return contents
