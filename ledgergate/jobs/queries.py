@@ -9,17 +9,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgergate.checks.counts import COUNT_CHECKS
 from ledgergate.checks.masters import DEFAULT_FIRM
-from ledgergate.checks.scope import scope_of_variants
-from ledgergate.jobs.delivery import ERROR_REPORT, EXPORT_MAP, RELATION_ENTRIES, Delivery, Output
+from ledgergate.checks.scope import scope_of_query, scope_of_variants
+from ledgergate.jobs.delivery import (
+    ERROR_REPORT,
+    EXPORT_MAP,
+    FIRM_OUTPUTS,
+    FULL_REPORT,
+    RELATION_ENTRIES,
+    Delivery,
+    Output,
+)
 from ledgergate.jobs.flag_recoding import recode_and_restore
 from ledgergate.jobs.runs import run_firms
+from ledgergate.jobs.upload_reports import validate_uploads
+from ledgergate.plans.layouts import with_place
 from ledgergate.plans.validation import validate
-from ledgergate.sources.tables import ParquetTables, read_table
+from ledgergate.sources.tables import LINE, ParquetTables, read_table
 from ledgergate.sources.workspace import new_folder
 
 # The country variant under which each member firm's companies are listed.
 FIRM_VARIANTS = {"F1": "V001", "F2": "V002", "F3": "V003", "F4": "V005"}
+COMPANIES_WITH_MOST_LEDGERS = """
+    SELECT bukrs
+    FROM ledger_accounts JOIN (SELECT DISTINCT gl FROM map_lines) ON saknr = gl
+    GROUP BY bukrs
+    HAVING 2 * count(DISTINCT saknr) > (SELECT count(DISTINCT gl) FROM map_lines)
+"""
 
 
 def error_report(
@@ -58,6 +75,48 @@ def multi_firm_run(
     return run_firms(tables, scopes, output_dir or new_folder(spark, "firms"))
 
 
+def run_with_scope_query(
+    spark: SparkSession,
+    data_dir: str,
+    scope_query: str = COMPANIES_WITH_MOST_LEDGERS,
+    firm: str = DEFAULT_FIRM,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the error report and upload files for the companies that a query selects; count them.
+
+    The query may read any input table. By default it selects the companies that have over half of
+    the sheet's ledgers open.
+    """
+    tables = ParquetTables(spark, data_dir)
+    validation = validate(tables, firm, scope_of_query(tables, scope_query), with_codes=True)
+    delivery = Delivery(spark, output_dir or new_folder(spark, "delivery"))
+    return delivery.write(validation, FIRM_OUTPUTS).record_counts()
+
+
+def case_insensitive_delivery(
+    spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM, output_dir: str | None = None
+) -> DataFrame:
+    """Write the full report as a database that ignores case and trailing spaces would.
+
+    Returns its main columns, with each entry's ``place`` in the order; ties share it.
+    """
+    validation = validate(ParquetTables(spark, data_dir), firm, with_codes=True, ignore_case=True)
+    delivery = Delivery(spark, output_dir or new_folder(spark, "delivery"))
+    report = delivery.write(validation, [FULL_REPORT], with_counts=True).read(FULL_REPORT)
+    codes = ["right_id", "purchase_group AS pg", "account_type", "account_category"]
+    shown = ["error_columns", "bukrs", *LINE, *codes, "ledger_bukrs", "ledger_saknr", *COUNT_CHECKS]
+    return with_place(report.selectExpr(*shown), ignore_case=True)
+
+
+def validate_each_upload(
+    spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM, output_dir: str | None = None
+) -> DataFrame:
+    """Run all checks on each upload by itself, store its error report, and tell which ones pass."""
+    tables = ParquetTables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "upload-reports")
+    return validate_uploads(tables["sheet_uploads"], tables, firm, output_dir)
+
+
 def recode_and_restore_flags(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgergate.plans.validation import validate
 from ledgergate.revisions.follow_up import publish_delta, update_scorecard
 from ledgergate.revisions.history import version_history
 from ledgergate.revisions.merging import Corrections, diff_lines, merge_sheet
+from ledgergate.revisions.readiness import daily_readiness
 from ledgergate.sources.tables import ParquetTables, read_table
 from ledgergate.sources.uploads import uploaded_lines
 from ledgergate.sources.workspace import new_folder
@@ -53,3 +54,9 @@ def relation_entry_delta(
 def group_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each material group's uploaded versions: who sent them and when they were in force."""
     return version_history(uploaded_lines(read_table(spark, data_dir, "sheet_uploads")))
+
+
+def readiness_history(spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM) -> DataFrame:
+    """Show day by day how many groups the corrections left ready, partly ready or blocked."""
+    tables = ParquetTables(spark, data_dir)
+    return daily_readiness(validate(tables, firm), tables["sheet_uploads"])

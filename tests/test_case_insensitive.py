@@ -3,13 +3,17 @@
 import random
 from collections import Counter
 
-from ledgergate import ParquetTables, validate
+import pyarrow.parquet as pq
+
+from ledgergate import Delivery, ParquetTables, validate
 from ledgergate.analysis.summaries import resolve_defaults
 from ledgergate.functions.verdicts import CHECKS
+from ledgergate.jobs.delivery import FULL_REPORT
+from ledgergate.jobs.queries import case_insensitive_delivery
 from ledgergate.plain_sql import plain_sql
 from ledgergate.plans.queries import case_insensitive_report
 from ledgergate.sources.tables import LINE, MASTER_COLUMNS
-from tests.support import duck, masters_for, messy_rows, write_tables
+from tests.support import bag, duck, masters_for, messy_rows, write_tables
 
 CONSTANTS = {"yes": "Yes", "no": "No", "x": "X", "f1": "F1"}
 
@@ -76,3 +80,21 @@ def test_summaries_find_ledgers_in_any_spelling(spark, tmp_path):
     data = ParquetTables(spark, write_tables(tmp_path, tables))
     [default] = resolve_defaults(validate(data, with_codes=True, ignore_case=True)).collect()
     assert tuple(default) == ("0110", "m1", True, "AC", "G1 ", "No", "AT-Ac", 1, 1)
+
+
+def test_the_delivery_sorts_without_case_and_spells_as_the_masters_do(spark, tmp_path):
+    lines = [("B1", "A", "yes ", "g1", "Yes", "No"), ("a1", "A", "1", "g2", "1", "No")]
+    tables = masters_for(lines)
+    tables["company_codes"] = [("X", "V001"), ("x ", "V001")]
+    tables["scope_codes"] = [("x",)]
+    tables["ledger_accounts"] = [("x", "G1"), ("X", "g1 "), ("X", "g1 ")]
+    output_dir = f"{tmp_path}/out"
+    found = case_insensitive_delivery(spark, write_tables(tmp_path, tables), output_dir=output_dir)
+
+    matches = [(1, "a1", None, None), (3, "B1", "x", "G1"), *[(3, "B1", "X", "g1 ")] * 2]
+    assert bag(found.select("bukrs", "place", "mg", "ledger_bukrs", "ledger_saknr")) == bag(
+        (bukrs, *match) for bukrs in ("X", "x ") for match in matches
+    )
+    assert set(found.select("n_lines", "n_pref_mg", "v12").collect()) == {(2, 2, "")}
+    written = pq.read_table(Delivery(spark, output_dir).paths()[FULL_REPORT])
+    assert written.num_columns == 84 and written["mg"].to_pylist() == ["a1"] * 2 + ["B1"] * 6

@@ -1,16 +1,32 @@
 """Stored tables follow corrections in any order, and a rerun changes nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgergate import ParquetTables, validate
+from ledgergate.functions.codes import row_hash
+from ledgergate.jobs.upload_reports import validate_uploads
 from ledgergate.plain_sql import plain_sql
+from ledgergate.plans.layouts import RELATION_ENTRIES
 from ledgergate.revisions import follow_up
 from ledgergate.revisions.history import version_history
+from ledgergate.revisions.master_refresh import refresh_results, stored_line_results
 from ledgergate.revisions.merging import Corrections, merge_sheet
+from ledgergate.revisions.readiness import daily_readiness
 from ledgergate.sources.tables import read_table
 from ledgergate.sources.uploads import uploaded_lines
 from ledgergate.sources.versions import VersionedFolder
-from tests.support import assert_matches_query, assert_matches_sql, settings, upload, write_tables
+from tests.support import (
+    assert_matches_query,
+    assert_matches_sql,
+    bag,
+    crashing,
+    duck,
+    masters_for,
+    settings,
+    upload,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +65,106 @@ def test_published_relations_equal_a_full_run(spark, tables, messy_dir, tmp_path
     follow_up.apply_delta(published, VersionedFolder(spark, f"{tmp_path}/delta").current().path)
     relations = f"SELECT DISTINCT bukrs, mg, gl FROM ({plain_sql('valid_entries')})"
     assert_matches_query(published.read(), messy_dir, on_merged_sheet(relations))
-    assert follow_up.publish_delta(original, corrections, str(tmp_path)).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def corrected(spark, tmp_path_factory):
+    """A made-up sheet, and uploads that move a group, fix one, break one and bring a new one."""
+
+    def line(mg, gl, dflt="Yes"):
+        return (mg, "A", "Yes", gl, dflt, "No")
+
+    sheet = [line("moved", "G1"), line("fixed", "G1", "No"), line("broke", "G1")]
+    sheet.append(line("as is", "G1"))
+    sent = [line("moved", "G2"), line("fixed", "G1"), line("broke", "G1", "No"), line("new", "G1")]
+    rows = masters_for(sheet + sent) | {"map_lines": sheet, "sheet_uploads": [upload(1, 0, sent)]}
+    tables = ParquetTables(spark, write_tables(tmp_path_factory.mktemp("corrected"), rows))
+    return validate(tables), Corrections.parse(tables["sheet_uploads"])
+
+
+def test_the_comparison_is_the_same_after_compacting(spark, corrected, tmp_path):
+    expected = [
+        ("moved", 1, "", "", 1, 1, "clean"),
+        ("fixed", 1, "11", "", 0, 1, "fixed"),
+        ("broke", 1, "", "11", 1, 0, "broken"),
+        ("new", 1, None, "", None, 1, "new"),
+    ]
+    for _ in ("first run", "rerun"):
+        assert bag(follow_up.update_scorecard(*corrected, str(tmp_path))) == bag(expected)
+        follow_up.stored_scorecard(spark, str(tmp_path)).compact()
+
+
+def test_the_delta_is_the_same_after_a_stop_and_after_compacting(spark, corrected, tmp_path):
+    changes = {
+        "add": [("moved", "G2"), ("fixed", "G1"), ("new", "G1")],
+        "delete": [("moved", "G1"), ("broke", "G1")],
+    }
+    published = follow_up.published_relations(spark, str(tmp_path))
+    published.start_from(lambda: follow_up.valid_relations(corrected[0]))
+    with crashing(after_commit=True, folder_ending="published"):
+        follow_up.publish_delta(*corrected, str(tmp_path))
+
+    for _ in ("after the stop", "after compacting"):
+        delta = follow_up.publish_delta(*corrected, str(tmp_path))
+        files = VersionedFolder(spark, f"{tmp_path}/delta").current().path
+        for action, expected in changes.items():
+            assert bag(delta.where(f"action = '{action}'").select("mg", "gl")) == bag(expected)
+            written = RELATION_ENTRIES.read_csv(spark, f"{files}/{action}")
+            assert bag(written.select("right_key1", "left_key1")) == bag(expected)
+        assert bag(published.read().drop("bukrs")) == bag([*changes["add"], ("as is", "G1")])
+        published.compact()
+
+
+def test_each_day_equals_a_full_run_on_its_merged_sheet(tables, messy_dir):
+    totals = ", ".join(f"count_if(status = '{own}')" for own in ("ready", "partial", "blocked"))
+    full_run = on_merged_sheet(plain_sql("group_scorecard"))
+    days = daily_readiness(validate(tables), tables["sheet_uploads"]).collect()
+    assert len(days) == 3
+    for day in days:
+        sent = f"FROM sheet_uploads WHERE timezone('UTC', sent_at)::DATE <= '{day.as_of}'"
+        query = f"SELECT {totals}, sum(n_entries), sum(n_valid) FROM ({full_run})"
+        expected = duck(messy_dir).sql(f"WITH sheet_uploads AS ({sent}) {query}").fetchall()
+        assert [day[1:6]] == expected
+
+
+def test_each_upload_gets_its_own_error_report_once(spark, tables, messy_dir, tmp_path):
+    for _ in ("first run", "rerun"):
+        validate_uploads(tables["sheet_uploads"], tables, "F1", str(tmp_path))
+    stored = spark.read.parquet(VersionedFolder(spark, str(tmp_path)).current().path)
+    for upload_id in range(6):
+        own = f"upload_id = {upload_id}"
+        lines = f"SELECT * EXCLUDE (upload_id) FROM ({plain_sql('load_sheet_csv')}) WHERE {own}"
+        report = f"WITH map_lines AS ({lines}) FROM ({plain_sql('error_report')})"
+        assert_matches_query(stored.where(own).drop("upload_id"), messy_dir, report)
+
+
+def test_newer_masters_give_the_same_changes_on_a_rerun(spark, tmp_path):
+    opened, closed, both = [(gl, "A", "Yes", gl, "Yes", "No") for gl in ("G1", "G2", "G3")]
+    rows = masters_for([opened, closed, both]) | {"mg_pg": [("G1", "001"), ("G2", "001")]}
+
+    def with_open(*ledgers):
+        masters = rows | {"ledger_accounts": [("0110", gl) for gl in ledgers]}
+        return validate(ParquetTables(spark, write_tables(tmp_path / ledgers[0], masters)))
+
+    older, newer = with_open("G2"), with_open("G1", "G3")
+    expected = [
+        ("0110", *opened, "17", "", "fixed"),
+        ("0110", *closed, "", "17", "broken"),
+        ("0110", *both, "13,17", "13", "failing"),
+    ]
+    for _ in ("first run", "rerun"):
+        assert bag(refresh_results(older, newer, f"{tmp_path}/results")) == bag(expected)
+        stored = stored_line_results(spark, f"{tmp_path}/results").read()
+        assert bag(stored) == bag((*row[:7], row[8]) for row in expected)
+
+
+def test_history_tells_uploads_apart_even_if_their_hashes_collide(tables, messy_dir, monkeypatch):
+    def colliding_at_first(seed, *names):
+        return F.lit(0) if seed == 1 else row_hash(seed, *names)
+
+    monkeypatch.setattr("ledgergate.revisions.history.row_hash", colliding_at_first)
+    history = version_history(uploaded_lines(tables["sheet_uploads"]))
+    assert_matches_sql(history, messy_dir, "group_version_history")
 
 
 def test_history_of_a_group_that_spans_many_stretches(spark, tmp_path):
