@@ -86,7 +86,7 @@ def judge_pairs(sheet: Sheet, with_ledgers: bool = True) -> DataFrame:
     )
     if with_ledgers:
         ledgers = facts.dropna(subset=["gl", "dflt"]).groupBy(*key, "gl").count()
-        repeated = ledgers.where("count > 1").select(*key, F.lit(REPEATED_LEDGER).alias("of_ledgers"))
+        repeated = ledgers.where("count > 1").selectExpr(*key, f"{REPEATED_LEDGER}L AS of_ledgers")
         flags = flags.unionByName(repeated, allowMissingColumns=True)
     pairs = flags.groupBy(*key).agg(pair_verdicts(), F.max("of_ledgers").alias("of_ledgers"))
     return pairs.selectExpr(*key, "of_pair | of_ledgers AS of_pair")
