@@ -10,6 +10,7 @@ certain. The distance is the negated score, so its lower bound is the score's up
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,8 @@ from ledgergate.llm.tasks import store
 from ledgergate.operators.lookup import lookup
 
 SHARD_COMPONENTS = 2**20
-BLOCK_QUERIES = 1024
+TILE_SHARDS = 32
+BLOCK_QUERIES = 512
 BOUNDS_AT_ONCE = 2**20
 
 
@@ -107,49 +109,72 @@ def search(index: ApproximationFile, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _scan_cells(index: ApproximationFile, queries: DataFrame, k: int) -> DataFrame:
-    """The pairs that may be among a query's best ``k`` of a shard, with their ``upper`` bound."""
+    """The pairs that may be among a query's best ``k``, with their ``upper`` bound.
+
+    A task takes one tile at a time: a block of queries against a few dozen shards.
+    """
     is_whole = _is_whole(index.vectors) and _is_whole(queries)
 
-    def bound_scores(block: pa.Table, shard: pa.Table) -> pa.Table:
-        def part(name: str, dtype: type) -> np.ndarray:
-            return from_binary(shard[name].combine_chunks(), dtype)[0]
-
-        # Of equal vectors, only the first k can be results, and one more for the query's own.
-        useful = part("copy_nos", np.int64) <= k
-        ids = part("ids", np.int64)[useful]
-        codes = part("codes", np.uint8).reshape(len(useful), -1)[useful]
-        dimensions = np.arange(codes.shape[1])
-        lows, highs = (
-            part(name, np.float64).reshape(len(dimensions), -1)[dimensions, codes]
-            for name in ("lows", "highs")
-        )
-        centres, radii = (highs + lows).T / 2, (highs - lows).T / 2
-        radii += (np.abs(centres) + radii) * (len(dimensions) + 4) * 4 * np.finfo(float).eps
-        query_ids = block["query_id"].to_numpy()
-        values = _matrix(block["vector"].combine_chunks(), len(dimensions))
-        found, step = [], max(1, BOUNDS_AT_ONCE // len(ids))
-        for at in range(0, max(len(values), 1), step):
-            own, own_ids = values[at : at + step], query_ids[at : at + step]
-            middle, slack = own @ centres, np.abs(own) @ radii
-            middle[own_ids[:, None] == ids] = -np.inf
-            lower, upper = middle - slack, middle + slack
-            if is_whole:
-                lower, upper = np.ceil(lower, out=lower), np.floor(upper, out=upper)
-            rows, columns = _not_ruled_out(lower, upper, k)
-            found.append((own_ids[rows], ids[columns], upper[rows, columns]))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "upper"])
+    def bound_scores(block: pa.Table, shards: pa.Table) -> pa.Table:
+        found = [
+            candidates
+            for row in range(len(shards))
+            for candidates in _candidates(block, shards[row : row + 1], k, is_whole)
+        ]
+        query_ids, ids, lower, upper = map(np.concatenate, zip([np.zeros(0, int)] * 4, *found))
+        order = np.lexsort([ids, -lower, query_ids])
+        borders = run_offsets(query_ids[order])
+        kth = order[np.minimum(borders[:-1] + k, borders[1:]) - 1][owners_of(borders)]
+        ties = (upper[order] == lower[kth]) & (ids[order] <= ids[kth])
+        kept = order[(upper[order] > lower[kth]) | ties]
+        columns = [query_ids[kept], ids[kept], upper[kept].astype(float)]
+        return pa.table(columns, ["query_id", "vec_id", "upper"])
 
     n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
     asking = queries.selectExpr(
         "*",
         f"pmod(xxhash64(query_id), {n_blocks}) AS block",
-        f"explode(sequence(0L, {index.n_shards - 1})) AS shard",
+        f"explode(sequence(0L, {(index.n_shards - 1) // TILE_SHARDS})) AS strip",
     )
-    scanned = index.shards.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-    tiles = asking.groupBy("shard", "block").cogroup(scanned.groupBy("shard", "block"))
+    scanned = index.shards.selectExpr(
+        "*", f"explode(sequence(0L, {n_blocks - 1})) AS block", f"shard DIV {TILE_SHARDS} AS strip"
+    )
+    tiles = asking.groupBy("block", "strip").cogroup(scanned.groupBy("block", "strip"))
     return tiles.applyInArrow(bound_scores, "query_id long, vec_id long, upper double")
 
 
+def _candidates(block: pa.Table, shard: pa.Table, k: int, is_whole: bool) -> Iterator[tuple]:
+    """Chunks of the query ids, vector ids and both bounds that one shard cannot rule out."""
+
+    def part(name: str, dtype: type) -> np.ndarray:
+        return from_binary(shard[name].combine_chunks(), dtype)[0]
+
+    # Of equal vectors, only the first k can be results, and one more for the query's own.
+    useful = part("copy_nos", np.int64) <= k
+    ids = part("ids", np.int64)[useful]
+    codes = part("codes", np.uint8).reshape(len(useful), -1)[useful]
+    dimensions = np.arange(codes.shape[1])
+    lows, highs = (
+        part(name, np.float64).reshape(len(dimensions), -1)[dimensions, codes]
+        for name in ("lows", "highs")
+    )
+    centres, radii = (highs + lows).T / 2, (highs - lows).T / 2
+    # The cells are widened by more than rounding can move a sum.
+    radii += (np.abs(centres) + radii) * (len(dimensions) + 4) * 4 * np.finfo(float).eps
+    query_ids = block["query_id"].to_numpy()
+    values = _matrix(block["vector"].combine_chunks(), len(dimensions))
+    step = max(1, BOUNDS_AT_ONCE // len(ids))
+    for at in range(0, len(values), step):
+        own, own_ids = values[at : at + step], query_ids[at : at + step]
+        middle, slack = own @ centres, np.abs(own) @ radii
+        middle[own_ids[:, None] == ids] = -np.inf
+        lower, upper = middle - slack, middle + slack
+        if is_whole:
+            lower, upper = np.ceil(lower, out=lower), np.floor(upper, out=upper)
+        rows, columns = _not_ruled_out(lower, upper, k)
+        yield own_ids[rows], ids[columns], lower[rows, columns], upper[rows, columns]
+
+
 def _not_ruled_out(lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The entries that fewer than ``k`` of their row are sure to beat; earlier ones win ties."""
     place = max(lower.shape[1] - k, 0)

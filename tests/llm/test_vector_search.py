@@ -25,6 +25,7 @@ def brute_force(vectors, queries, k):
 def test_results_are_exact_however_coarse_the_cells(spark, monkeypatch, kind, n_cells):
     monkeypatch.setattr(vector_search, "SHARD_COMPONENTS", 700)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 16)
+    monkeypatch.setattr(vector_search, "TILE_SHARDS", 2)
     dice = random.Random(10)
     draw = dice.randint if kind == "long" else dice.uniform
     vectors = {at: [draw(-9, 9) for _ in range(6)] for at in range(-10, 300)}
