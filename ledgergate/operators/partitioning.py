@@ -14,12 +14,12 @@ SKETCH_MERGERS = 1024
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` read, as Spark knows it without running a job.
 
-    That bounds any table which only filters, aggregates or annotates its input. Input of unknown
-    size counts as very large.
+    That bounds any table which only filters, aggregates or annotates its input, however often it
+    reads it. Input of unknown size counts as very large.
     """
-    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes)
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    inputs = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in inputs.values())
 
 
 def broadcast_limit(spark: SparkSession) -> int:

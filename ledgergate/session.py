@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lookups skip sorting the sheet where the table's partitions are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, which one stage for a wide report would need.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stages that finish in another order still reuse their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     # The plan is described anew after every stage, and the long form of a wide plan is slow.
