@@ -119,6 +119,10 @@ class SortedHashes:
         prefixes = np.arange(2**bits, dtype=np.uint64) << self._shift
         self._directory = np.searchsorted(hashes, prefixes).astype(np.int32)
 
+    def __reduce__(self) -> tuple:
+        # The directory is larger than the hashes, and quicker to build again than to send.
+        return SortedHashes, (self._hashes[:-1],)
+
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The position of each wanted hash, or -1."""
         at = self._directory.take((wanted >> self._shift).view(np.int64)).astype(np.int64)

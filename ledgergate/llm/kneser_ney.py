@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ledgergate.llm.arrays import SortedHashes, bytes_of, odd_constants, run_offsets, sums
+from ledgergate.llm.arrays import SortedHashes, bytes_of, distinct, odd_constants, run_offsets, sums
 from ledgergate.llm.words import SPACE
 
 # A character that no class has seen is one of this many.
@@ -93,9 +94,7 @@ class CharacterModels:
     orders: Sequence[tuple[LogTable, LogTable]]
 
     @classmethod
-    def estimate(
-        cls, grams: np.ndarray, counts: np.ndarray, smoothing: Smoothing
-    ) -> CharacterModels:
+    def estimate(cls, grams: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> Self:
         """Smooth the ``counts`` of ``grams``, which have a column per class."""
         tables = [merge_grams(grams, counts)]
         while tables[-1][0].shape[1] > 1:
@@ -109,22 +108,22 @@ class CharacterModels:
             models = models._with_order(grams, counts, smoothing.discount)
         return models
 
-    def _with_order(self, grams: np.ndarray, counts: np.ndarray, discount: float):
-        contexts, context_of = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
-
-        def by_context(values: np.ndarray) -> np.ndarray:
-            return np.column_stack([np.bincount(context_of, column) for column in values.T])
-
-        own = np.maximum(counts - discount, 0) / np.maximum(by_context(counts), 1)[context_of]
-        backoffs = 1 - by_context(own)
+    def _with_order(self, grams: np.ndarray, counts: np.ndarray, discount: float) -> Self:
+        contexts = gram_hashes(grams[:, :-1])
         # An n-gram that the discount leaves nothing of is as good as unseen, and needs no entry.
-        kept, used = own.any(axis=1), (backoffs < 1).any(axis=1)
-        shorter = np.exp(self.log_probabilities(grams[kept, 1:]))
-        probabilities = own[kept] + backoffs[context_of[kept]] * shorter
-        order = (
-            LogTable(gram_hashes(grams[kept]), probabilities),
-            LogTable(contexts[used], backoffs[used]),
-        )
+        kept = np.flatnonzero((counts > discount).any(axis=1))
+        used = distinct(contexts[kept])
+        places = SortedHashes(used).find(contexts)
+
+        def by_context(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+            totals = [np.bincount(places + 1, column, len(used) + 1)[1:] for column in values.T]
+            return np.column_stack(totals)
+
+        grams, totals, places = grams[kept], by_context(places, counts), places[kept]
+        own = np.maximum(counts[kept] - discount, 0) / np.maximum(totals, 1)[places]
+        backoffs = 1 - by_context(places, own)
+        own += backoffs[places] * np.exp(self.log_probabilities(grams[:, 1:]))
+        order = LogTable(gram_hashes(grams), own), LogTable(used, backoffs)
         return CharacterModels(self.n_classes, [*self.orders, order])
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:

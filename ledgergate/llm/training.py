@@ -11,13 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgergate.llm.arrays import (
     bytes_of,
     distinct,
-    from_binary,
     owners_of,
     run_offsets,
     stretches,
@@ -27,6 +26,9 @@ from ledgergate.llm.kneser_ney import CharacterModels, Smoothing, character_gram
 from ledgergate.llm.tasks import store, text_function
 from ledgergate.llm.words import LETTERS, Words
 
+# Gives a row of numbers for each text.
+Measure = Callable[[CharacterModels, pa.Array], np.ndarray]
+
 N_FOLDS = 3
 MAX_LABELS = 256
 # The more text a piece has, the more often a word in it repeats, which then costs nothing.
@@ -52,7 +54,7 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     smoothing: Smoothing,
-    measure: Callable[[CharacterModels, pa.Array], np.ndarray],
+    measure: Measure,
     max_examples: int,
     max_counts: int,
 ) -> Training | None:
@@ -76,21 +78,13 @@ def train(
     names, n_labelled = zip(*[list(sizes.items())[class_no] for class_no in learned])
     examples, counts = examples.where(F.col("class_no").isin(learned)), counts[..., learned]
     total = counts.sum(axis=1, dtype=counts.dtype)
-    unseen_by = [
-        CharacterModels.estimate(grams, total - counts[:, fold], smoothing)
-        for fold in range(N_FOLDS)
-    ]
-
-    def cross_validate(texts: pa.Array, folds: pa.Array) -> dict:
-        measures = [None] * len(texts)
-        for fold, models in enumerate(unseen_by):
-            rows = np.flatnonzero(folds.to_numpy() == fold)
-            for row, values in zip(rows, measure(models, texts.take(rows))):
-                measures[row] = values
-        return {"values": measures}
-
-    measured = text_function(cross_validate, "values array<double>", VOCABULARY_BYTES)
-    results = examples.select("class_no", measured("text", "fold")["values"]).collect()
+    results = []
+    # One fold at a time, so that neither the session nor a task holds more than one set of models.
+    for fold in range(N_FOLDS):
+        unseen = examples.where(F.col("fold") == fold)
+        results += _measured(
+            unseen, measure, CharacterModels.estimate(grams, total - counts[:, fold], smoothing)
+        )
     classes, measures = map(np.array, zip(*sorted(results)))
     classes = np.searchsorted(learned, classes)
     weights = (n_labelled / np.bincount(classes))[classes]
@@ -98,6 +92,16 @@ def train(
     return Training(list(names), models, classes, weights, measures)
 
 
+def _measured(examples: DataFrame, measure: Measure, models: CharacterModels) -> list[Row]:
+    """The ``class_no`` and the measures of each example."""
+
+    def cross_validate(texts: pa.Array) -> dict:
+        return {"values": list(measure(models, texts))}
+
+    measured = text_function(cross_validate, "values array<double>", VOCABULARY_BYTES)
+    return examples.select("class_no", measured("text")["values"]).collect()
+
+
 def _draw_examples(docs: DataFrame, labels: DataFrame, sizes: dict, limit: int) -> DataFrame:
     """The ``class_no``, ``fold`` and ``text`` of each label's first documents in hash order."""
     class_no = F.array_position(F.lit(list(sizes)), F.col("label")).cast("int") - 1
@@ -151,11 +155,12 @@ def _count_grams(
         .drop("total")
         .toArrow()
     )
-    if not len(commonest):
-        return np.zeros((0, order), np.uint32), np.zeros((0, N_FOLDS, n_classes), np.int32)
-    grams = from_binary(commonest["gram"].combine_chunks(), np.uint32)
-    counts = commonest["counts"].combine_chunks().flatten().to_numpy()
-    return grams, counts.reshape(-1, N_FOLDS, n_classes)
+    grams, counts = [np.zeros(0, np.uint8)], [np.zeros(0, np.int32)]
+    for batch in commonest.to_batches():
+        grams.append(bytes_of(batch["gram"])[0])
+        counts.append(batch["counts"].flatten().to_numpy())
+    grams, counts = np.concatenate(grams).view(np.uint32), np.concatenate(counts)
+    return grams.reshape(-1, order), counts.reshape(-1, N_FOLDS, n_classes)
 
 
 def _document_counts(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
