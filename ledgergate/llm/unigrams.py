@@ -50,12 +50,7 @@ def score_tokens(docs: DataFrame, counts: DataFrame) -> DataFrame:
     token has the probability 1.
     """
     n_train, n_kinds = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    common = (
-        counts.where(F.length("token") <= MAX_COMMON_BYTES)
-        .orderBy(F.length("token") > 0, F.desc("n"), "token")
-        .limit(MAX_COMMON_WORDS)
-        .toArrow()
-    )
+    common = _commonest(counts).sort_by("token")
     common_tokens = common["token"].combine_chunks().cast(pa.large_binary())
     # The end token comes first. A last entry stands for every token that is not common.
     common_logs = np.log10(np.append(common["n"].to_numpy(), 0) + 1)
@@ -93,3 +88,18 @@ def score_tokens(docs: DataFrame, counts: DataFrame) -> DataFrame:
         F.lit(n_train).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * math.log10(n_train + n_kinds + 1)).alias("base_score"),
     )
+
+
+def _commonest(counts: DataFrame) -> pa.Table:
+    """The end token and the commonest words, cut off by a histogram of their counts.
+
+    Sorting with a limit would send that many words from every partition to a single task.
+    """
+    short = counts.where(F.length("token") <= MAX_COMMON_BYTES)
+    level, room, cut = F.floor(8 * F.log2("n")), MAX_COMMON_WORDS, -1
+    for own, n_words in sorted(short.groupBy(level).count().collect(), reverse=True):
+        room -= n_words
+        if room < 0:
+            cut = own
+            break
+    return short.where((level > cut) | (F.col("token") == END)).toArrow()
