@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.operators.lookup import Lookups
+from ledgergate.operators.partitioning import in_few_tasks
 from ledgergate.sources.workspace import materialize
 
 
@@ -21,17 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one orderable type, in either order; loops and edges with a null
     end are ignored. The smallest node of a component gets no row, just like a node without edges.
     """
-    edges = materialize(_downward(edges.toDF("a", "b").withColumn("moved", F.lit(True))), "edges")
+    edges = materialize(_downward(edges.toDF("a", "b")), "edges")
     while True:
-        edges = materialize(_contract(edges.drop("moved")), "edges")
+        edges = materialize(in_few_tasks(_contract(edges.drop("moved"))), "edges")
         if edges.where("moved").isEmpty():
             return edges.selectExpr("node", "lower AS component")
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its larger end ``node`` to its smaller end ``lower``."""
+    """Turn each edge from its larger end, ``node``, to its smaller end, ``lower``."""
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")
-    return edges.where("a <> b").groupBy(*ends).agg(F.max("moved").alias("moved"))
+    return edges.where("a <> b").select(*ends, "*").drop("a", "b")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -39,10 +40,9 @@ def _contract(edges: DataFrame) -> DataFrame:
     lookups = Lookups(edges, [["node"], ["lower"]], spread_by=edges.columns)
     edges = lookups.join(edges, parents, ["node"], "inner")
     edges = lookups.join(edges, parents.toDF("lower", "lowest"), ["lower"])
-    return _downward(
-        edges.selectExpr(
-            "if(lower = parent, node, parent) AS a",
-            "coalesce(lowest, lower) AS b",
-            "lower <> parent OR lowest IS NOT NULL AS moved",
-        )
+    moved = edges.selectExpr(
+        "if(lower = parent, node, parent) AS a",
+        "coalesce(lowest, lower) AS b",
+        "lower <> parent OR lowest IS NOT NULL AS moved",
     )
+    return _downward(moved).groupBy("node", "lower").agg(F.max("moved").alias("moved"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgergate.operators.partitioning import (
     ORIGIN,
     broadcast_limit,
+    in_few_tasks,
     input_bytes,
     scatter,
     shuffle_partitions,
@@ -52,7 +53,7 @@ class Lookups:
         """
         spark = self._source.sparkSession
         hashes = F.array(*[F.xxhash64(*key) for key in self._keys], F.lit(0))
-        counts = (
+        counts = in_few_tasks(
             self._source.sample(SAMPLE_FRACTION, seed=1)
             .select(F.posexplode(hashes).alias("key_no", "_hot"))
             .groupBy("key_no", "_hot")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 ORIGIN = "_origin"
 SKETCH_MERGERS = 1024
+LEAST_BYTES_PER_TASK = 2 * 2**20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -33,6 +35,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_few_tasks(rows: DataFrame, at_least: int = 1) -> DataFrame:
+    """``rows`` in no more partitions than their input calls for.
+
+    Otherwise a small table costs as many tasks and files as the largest one in the session.
+    """
+    wanted = max(at_least, math.ceil(input_bytes(rows) / LEAST_BYTES_PER_TASK))
+    return rows.coalesce(min(wanted, 2**31 - 1))
+
+
 def with_origin(rows: DataFrame) -> DataFrame:
     """Note each row's partition, so that ``scatter`` can separate rows that are identical."""
     return rows.withColumn(ORIGIN, F.spark_partition_id())
