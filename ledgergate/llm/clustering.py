@@ -8,6 +8,8 @@ groups of bounded size, and a group reports only a spanning forest.
 2. The texts of one partner are compared in blocks that all hold the partner too. That settles a
    crowd of near copies in linear time, however large it is.
 3. Buckets that still hold several classes are worked through completely, but only across classes.
+   Texts that are close in many buckets would be read as often, so the buckets that have the same
+   smallest member pool their unsettled texts first.
 """
 
 from __future__ import annotations
@@ -22,15 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.llm.arrays import from_binary, mix, owners_of, sums
+from ledgergate.llm.arrays import from_binary, owners_of
 from ledgergate.llm.tasks import map_groups, store
 from ledgergate.operators.components import connected_components
 from ledgergate.operators.lookup import lookup
+from ledgergate.operators.partitioning import in_few_tasks
 
-# A block holds about this much weight. A long text weighs more, so that blocks fit in memory.
+# A block of texts has about this weight. A long text weighs more, so that blocks fit in memory.
 BLOCK_WEIGHT = 256
 WEIGHT = "least(1 + size DIV 4096, 128)"
-# One text in so many is counted to find the crowded buckets, which are cut into lanes.
+# One text in so many is counted to find the crowded buckets, which are cut into lanes. Blocks of
+# mere sketches are as large as a lane.
 SAMPLE_STEP = 64
 LANE_ROWS = 1024
 LINK_BATCHES = 100
@@ -44,12 +48,12 @@ class Likeness:
 
     They are close if the smaller size is at least ``min_size_ratio`` of the larger and their
     sketches differ in at most ``max_bits`` bits. ``comparison`` prepares some texts, and returns
-    the exact test of one of them against others, by position.
+    the exact test of one of them against others, by position. It gets ``text`` and ``sketch``.
     """
 
     min_size_ratio: float
     max_bits: int
-    comparison: Callable[[pa.Array], Comparison]
+    comparison: Callable[[pa.RecordBatch], Comparison]
 
     def sizes_fit(self, smaller: np.ndarray, larger: np.ndarray) -> np.ndarray:
         """Whether sizes allow a link, erring towards yes where rounding decides."""
@@ -83,7 +87,7 @@ def similarity_classes(
     for refine in [*refinements, None]:
         near = lookup(near.select(*members.columns), labels, ["id"])
         near = near.withColumn("label", F.coalesce("label", "id"))
-        mixed = store(_mixed_buckets(near), "mixed-buckets")
+        mixed = store(_mixed_buckets(near, LANE_ROWS), "mixed-buckets")
         near = lookup(near, mixed, ["bucket"], "inner")
         if refine is None or mixed.where("n_other > 1").isEmpty():
             tiles.append(_tiles(near))
@@ -91,8 +95,12 @@ def similarity_classes(
         tiles.append(_tiles(near.where("n_other = 1")))
         near = store(refine(near.where("n_other > 1").select(*members.columns)), "near")
 
-    groups = store(_unsettled_groups(reduce(DataFrame.union, tiles), likeness), "groups")
-    return labels if groups.isEmpty() else _labels(labels.union(_links(groups, texts, likeness)))
+    pools = store(_unsettled(reduce(DataFrame.union, tiles), likeness), "unsettled")
+    if pools.isEmpty():
+        return labels
+    pools = lookup(pools, _mixed_buckets(pools, BLOCK_WEIGHT), ["bucket"], "inner")
+    groups = _tiles(pools).selectExpr("tile AS group", "id", "label")
+    return _labels(labels.union(_links(groups, texts, likeness)))
 
 
 def _labels(links: DataFrame) -> DataFrame:
@@ -108,7 +116,7 @@ def _labels(links: DataFrame) -> DataFrame:
                     roots = roots[roots]
             yield pa.record_batch({"id": ids, "label": ids[roots]})
 
-    stars = links.hint("rebalance", "label").mapInArrow(as_stars, "id long, label long")
+    stars = in_few_tasks(store(links, "links")).mapInArrow(as_stars, "id long, label long")
     return connected_components(stars).toDF("id", "label")
 
 
@@ -181,7 +189,7 @@ def _links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
         labels, sizes = rows["label"].to_numpy(), rows["size"].to_numpy()
         sketches, roots = from_binary(rows["sketch"], np.uint64), labels.copy()
         for first, end in pairwise(offsets.tolist()):
-            similar = likeness.comparison(rows["text"][first:end])
+            similar = likeness.comparison(rows[first:end])
             waiting, reached = np.arange(first, end), []
             while len(waiting) > (0 if reached else 1):
                 if not reached:
@@ -202,19 +210,24 @@ def _links(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     return map_groups(rows, F.col("group"), link_groups, "id long, label long", order="label")
 
 
-def _mixed_buckets(labelled: DataFrame) -> DataFrame:
+def _mixed_buckets(labelled: DataFrame, block_weight: int) -> DataFrame:
     """Buckets with several labels: the ``main`` one, and blocks needed for it and for the rest."""
     return (
         labelled.groupBy("bucket", "label")
-        .agg(F.expr(f"sum({WEIGHT}) AS weight"))
+        .agg(F.expr(f"sum({WEIGHT}) AS weight"), F.min("id").alias("smallest"))
         .groupBy("bucket")
-        .agg(F.expr("max(struct(weight, label)) AS main"), F.sum("weight").alias("total"))
+        .agg(
+            F.expr("max(struct(weight, label)) AS main"),
+            F.sum("weight").alias("total"),
+            F.min("smallest").alias("smallest"),
+        )
         .where("total > main.weight")
         .selectExpr(
             "bucket",
+            "smallest",
             "main.label AS main",
-            f"ceil(main.weight / {BLOCK_WEIGHT}) AS n_main",
-            f"ceil((total - main.weight) / {BLOCK_WEIGHT}) AS n_other",
+            f"ceil(main.weight / {block_weight}) AS n_main",
+            f"ceil((total - main.weight) / {block_weight}) AS n_other",
         )
     )
 
@@ -226,26 +239,25 @@ def _tiles(members: DataFrame) -> DataFrame:
     """
     spread = "xxhash64(id)"
     block = f"if(label = main, -1 - pmod({spread}, n_main), pmod({spread}, n_other))"
+    facing = "sequence(if(block < 0, 0, -n_main), n_other - 1)"
     return (
         members.selectExpr("*", f"{block} AS block")
-        .selectExpr("*", "explode(sequence(if(block < 0, 0, -n_main), n_other - 1)) AS facing")
-        .where("facing <> block")
+        .selectExpr("*", f"explode(array_remove({facing}, block)) AS facing")
         .withColumn("tile", F.expr("xxhash64(bucket, least(block, facing), block + facing)"))
-        .select("tile", "id", "label", "size", "sketch")
+        .drop("bucket", "main", "n_main", "n_other", "block", "facing")
     )
 
 
-def _unsettled_groups(tiles: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of each tile that are close to another label. Equal groups count once."""
+def _unsettled(tiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that are close to another label, with their pool as their ``bucket``."""
 
     def find_unsettled(rows: pa.RecordBatch, offsets: np.ndarray) -> dict:
-        ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy()
-        stays = np.zeros(len(rows), bool)
+        labels, stays = rows["label"].to_numpy(), np.zeros(len(rows), bool)
         for left, right in _close_pairs(rows, offsets, likeness):
             apart = labels[left] != labels[right]
             stays[left[apart]] = stays[right[apart]] = True
-        groups = sums(mix(~ids.view(np.uint64)) * stays, offsets)[owners_of(offsets)]
-        return {"group": groups.view(np.int64)[stays], "id": ids[stays], "label": labels[stays]}
+        return dict(zip(rows.column_names, rows.filter(stays).columns))
 
-    fields = "group long, id long, label long"
-    return map_groups(tiles, F.col("tile"), find_unsettled, fields, order="size").distinct()
+    fields = "smallest long, id long, label long, size long"
+    found = map_groups(tiles, F.col("tile"), find_unsettled, fields, order="size")
+    return found.distinct().withColumnRenamed("smallest", "bucket")

@@ -8,6 +8,7 @@ bits than there are blocks, and most that differ in a few more. Edit similarity
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -112,8 +113,8 @@ def repeated_lines(
     members = variants.where((F.col("size").cast("long") + 1) * edits >= chars).select(
         F.explode(F.array(*blocks)).alias("bucket"), "id", "size", "sketch"
     )
-    likeness = Likeness(min_similarity, max_bits, lambda texts: _comparison(texts, edits, chars))
-    labels = similarity_classes(members, fetch_texts, likeness)
+    exact = partial(_comparison, block_bytes=block_bytes, edits=edits, chars=chars)
+    labels = similarity_classes(members, fetch_texts, Likeness(min_similarity, max_bits, exact))
 
     grouped = labels.union(labels.select("label", "label").distinct())
     repeated = variants.join(grouped, "id", "left").where("n > 1 OR label IS NOT NULL")
@@ -213,12 +214,18 @@ def simhashes(lines: pa.Array) -> np.ndarray:
     return hashes
 
 
-def _comparison(texts: pa.Array, edits: int, chars: int) -> Comparison:
-    """The test for at most ``edits`` edits in every ``chars`` characters of the longer line."""
-    lines = [line.decode(errors="replace") for line in texts.to_pylist()]
+def _comparison(rows: pa.RecordBatch, block_bytes: int, edits: int, chars: int) -> Comparison:
+    """The test for at most ``edits`` edits in every ``chars`` characters of the longer line.
 
-    def similar(one: int, others: np.ndarray) -> list[bool]:
-        pairs = [(lines[one], lines[other]) for other in others]
-        return [within_edits(a, b, max(len(a), len(b)) * edits // chars) for a, b in pairs]
+    Lines without a common block are never linked, so it does not matter which others they meet.
+    """
+    lines = [line.decode(errors="replace") for line in rows["text"].to_pylist()]
+    hashes = rows["sketch"].to_pylist()
+    blocks = [slice(end - block_bytes, end) for end in range(0, HASH_BYTES + 1, block_bytes)[1:]]
+
+    def are_linked(one: int, other: int) -> bool:
+        limit = max(len(lines[one]), len(lines[other])) * edits // chars
+        meet = any(hashes[one][block] == hashes[other][block] for block in blocks)
+        return meet and within_edits(lines[one], lines[other], limit)
 
-    return similar
+    return lambda one, others: [are_linked(one, other) for other in others.tolist()]

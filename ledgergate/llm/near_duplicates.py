@@ -152,8 +152,8 @@ def _branch(nodes: DataFrame, threshold: float) -> DataFrame:
 def _likeness(shingle_words: int, threshold: float) -> Likeness:
     shared_parts, all_parts = Fraction(str(threshold)).as_integer_ratio()
 
-    def compare_sets(texts: pa.Array) -> Comparison:
-        sets = shingle_sets(texts, shingle_words)
+    def compare_sets(rows: pa.RecordBatch) -> Comparison:
+        sets = shingle_sets(rows["text"], shingle_words)
 
         def similar(one: int, others: np.ndarray) -> np.ndarray:
             own, theirs = sets[one], np.concatenate([sets[other] for other in others])

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgergate.llm.arrays import bytes_of, owners_of, run_offsets, stretches
-from ledgergate.operators.partitioning import broadcast_limit, input_bytes
+from ledgergate.operators.partitioning import broadcast_limit, in_few_tasks, input_bytes
 from ledgergate.sources.workspace import materialize
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -87,11 +87,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 
     Spark would otherwise keep a shuffled copy of the corpus until the next garbage collection.
     """
-    settings = rows.sparkSession.conf
+    settings, n_cores = rows.sparkSession.conf, rows.sparkSession.sparkContext.defaultParallelism
     earlier = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, purpose)
+        return materialize(in_few_tasks(rows, at_least=n_cores), purpose)
     finally:
         settings.set(SHUFFLE_CLEANUP, earlier)
 
