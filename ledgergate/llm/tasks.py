@@ -86,6 +86,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing their shuffle files at once.
 
     Spark would otherwise keep a shuffled copy of the corpus until the next garbage collection.
+    A small result is written by one task per core, so that it does not become many tiny files.
     """
     settings, n_cores = rows.sparkSession.conf, rows.sparkSession.sparkContext.defaultParallelism
     earlier = settings.get(SHUFFLE_CLEANUP)
