@@ -116,12 +116,13 @@ class SortedHashes:
         bits = max(len(hashes).bit_length() + 1, 12)
         self._shift = 64 - bits
         self._hashes = np.append(hashes, np.uint64(2**64 - 1))
+        self.hashes = self._hashes[:-1]
         prefixes = np.arange(2**bits, dtype=np.uint64) << self._shift
         self._directory = np.searchsorted(hashes, prefixes).astype(np.int32)
 
     def __reduce__(self) -> tuple:
         # The directory is larger than the hashes, and quicker to build again than to send.
-        return SortedHashes, (self._hashes[:-1],)
+        return SortedHashes, (self.hashes,)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The position of each wanted hash, or -1."""

@@ -8,8 +8,10 @@ classes share one set of keys, and a single lookup gives a character's probabili
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import Self
 
 import numpy as np
@@ -76,9 +78,13 @@ def merge_grams(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 class LogTable:
     """A row of logarithms for each of some sorted hashes, and zeros for any other hash."""
 
-    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+    def __init__(self, hashes: np.ndarray, logs: np.ndarray):
         self._keys = SortedHashes(hashes)
-        self._logs = np.log(np.vstack([values, np.ones(values.shape[1])])).astype(np.float32)
+        self._logs = np.vstack([logs, np.zeros(logs.shape[1])], dtype=np.float32)
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and their rows."""
+        return self._keys.hashes, self._logs[:-1]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of each hash, and the positions of the hashes that have none."""
@@ -108,6 +114,19 @@ class CharacterModels:
             models = models._with_order(grams, counts, smoothing.discount)
         return models
 
+    @classmethod
+    def unpack(cls, packed: bytes) -> Self:
+        """The models that ``pack`` made these bytes from."""
+        arrays = list(np.load(io.BytesIO(packed)).values())
+        tables = [LogTable(hashes, logs) for hashes, logs in batched(arrays, 2)]
+        return cls(arrays[1].shape[1], list(batched(tables, 2)))
+
+    def pack(self) -> bytes:
+        """All tables as one NumPy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, *[own for table in chain(*self.orders) for own in table.arrays()])
+        return archive.getvalue()
+
     def _with_order(self, grams: np.ndarray, counts: np.ndarray, discount: float) -> Self:
         contexts = gram_hashes(grams[:, :-1])
         # An n-gram that the discount leaves nothing of is as good as unseen, and needs no entry.
@@ -123,7 +142,7 @@ class CharacterModels:
         own = np.maximum(counts[kept] - discount, 0) / np.maximum(totals, 1)[places]
         backoffs = 1 - by_context(places, own)
         own += backoffs[places] * np.exp(self.log_probabilities(grams[:, 1:]))
-        order = LogTable(gram_hashes(grams), own), LogTable(used, backoffs)
+        order = LogTable(gram_hashes(grams), np.log(own)), LogTable(used, np.log(backoffs))
         return CharacterModels(self.n_classes, [*self.orders, order])
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:

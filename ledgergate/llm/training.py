@@ -1,7 +1,8 @@
 """Fitting one character model per label on a bounded sample, with cross-validated measurements.
 
-Spark draws the sample, counts its n-grams and measures every example with the models of the other
-folds. Only the commonest counts and a few numbers per example are collected.
+Spark draws the sample, counts its n-grams, smooths the bounded table of counts once per fold, and
+measures every example with the models of the other folds. Only the final models and a few numbers
+per example are collected.
 """
 
 from __future__ import annotations
@@ -11,20 +12,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergate.llm.arrays import (
     bytes_of,
     distinct,
+    from_binary,
     owners_of,
     run_offsets,
     stretches,
     to_binary,
 )
 from ledgergate.llm.kneser_ney import CharacterModels, Smoothing, character_grams, merge_grams
-from ledgergate.llm.tasks import store, text_function
+from ledgergate.llm.tasks import store
 from ledgergate.llm.words import LETTERS, Words
+from ledgergate.operators.partitioning import input_bytes
 
 # Gives a row of numbers for each text.
 Measure = Callable[[CharacterModels, pa.Array], np.ndarray]
@@ -71,35 +74,53 @@ def train(
     if not sizes:
         return None
     examples = store(_draw_examples(docs, labels, sizes, max_examples), "examples")
-    grams, counts = _count_grams(examples, len(sizes), smoothing.order, max_counts)
-    if not len(grams):
+    counts = store(_count_grams(examples, len(sizes), smoothing.order, max_counts), "gram-counts")
+    seen = counts.selectExpr("posexplode(counts)").where("col > 0")
+    learned = sorted(no for (no,) in seen.selectExpr(f"pos % {len(sizes)}").distinct().collect())
+    if not learned:
         return None
-    learned = np.flatnonzero(counts.any(axis=(0, 1))).tolist()
     names, n_labelled = zip(*[list(sizes.items())[class_no] for class_no in learned])
-    examples, counts = examples.where(F.col("class_no").isin(learned)), counts[..., learned]
-    total = counts.sum(axis=1, dtype=counts.dtype)
-    results = []
-    # One fold at a time, so that neither the session nor a task holds more than one set of models.
-    for fold in range(N_FOLDS):
-        unseen = examples.where(F.col("fold") == fold)
-        results += _measured(
-            unseen, measure, CharacterModels.estimate(grams, total - counts[:, fold], smoothing)
-        )
-    classes, measures = map(np.array, zip(*sorted(results)))
+    models = store(_estimate(counts, learned, smoothing), "models")
+    results = _cross_validate(examples.where(F.col("class_no").isin(learned)), models, measure)
+    classes, measures = map(np.array, zip(*sorted(results.collect())))
     classes = np.searchsorted(learned, classes)
     weights = (n_labelled / np.bincount(classes))[classes]
-    models = CharacterModels.estimate(grams, total, smoothing)
-    return Training(list(names), models, classes, weights, measures)
+    (of_all,) = models.where(F.col("fold") == N_FOLDS).collect()
+    return Training(list(names), CharacterModels.unpack(of_all.packed), classes, weights, measures)
 
 
-def _measured(examples: DataFrame, measure: Measure, models: CharacterModels) -> list[Row]:
-    """The ``class_no`` and the measures of each example."""
+def _estimate(counts: DataFrame, learned: list[int], smoothing: Smoothing) -> DataFrame:
+    """The ``packed`` models that leave out each ``fold``. The one past the last leaves out none."""
 
-    def cross_validate(texts: pa.Array) -> dict:
-        return {"values": list(measure(models, texts))}
+    def estimate_models(table: pa.Table) -> pa.Table:
+        grams = from_binary(table["gram"].combine_chunks(), np.uint32)
+        by_fold = table["counts"].combine_chunks().flatten().to_numpy()
+        used = np.arange(N_FOLDS) != table["fold"][0].as_py()
+        totals = by_fold.reshape(len(table), N_FOLDS, -1)[:, used].sum(axis=1, dtype=np.int32)
+        packed = CharacterModels.estimate(grams, totals[:, learned], smoothing).pack()
+        return pa.table({"fold": table["fold"][:1], "packed": [packed]})
 
-    measured = text_function(cross_validate, "values array<double>", VOCABULARY_BYTES)
-    return examples.select("class_no", measured("text")["values"]).collect()
+    copies = counts.selectExpr("*", f"explode(sequence(0, {N_FOLDS})) AS fold")
+    return copies.groupBy("fold").applyInArrow(estimate_models, "fold int, packed binary")
+
+
+def _cross_validate(examples: DataFrame, models: DataFrame, measure: Measure) -> DataFrame:
+    """The ``class_no`` and the ``measures`` of each example, a few megabytes of them at a time."""
+
+    def measure_examples(own: pa.Table, unseen_by: pa.Table) -> pa.Table:
+        unpacked = CharacterModels.unpack(unseen_by["packed"][0].as_py())
+        texts = own["text"].combine_chunks()
+        pieces = stretches(bytes_of(texts)[1], VOCABULARY_BYTES) if len(own) else []
+        measures = [row for piece in pieces for row in measure(unpacked, texts[piece])]
+        columns = [own["class_no"], pa.array(measures, pa.list_(pa.float64()))]
+        return pa.table(columns, ["class_no", "measures"])
+
+    last = input_bytes(examples) // (4 * N_FOLDS * VOCABULARY_BYTES)
+    dealt = examples.selectExpr("*", f"int(pmod(xxhash64(text), {last + 1})) AS share")
+    copies = models.where(F.col("fold") < N_FOLDS)
+    copies = copies.selectExpr("*", f"explode(sequence(0, {last})) AS share")
+    both = dealt.groupBy("fold", "share").cogroup(copies.groupBy("fold", "share"))
+    return both.applyInArrow(measure_examples, "class_no int, measures array<double>")
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, sizes: dict, limit: int) -> DataFrame:
@@ -127,10 +148,8 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, sizes: dict, limit: int)
     )
 
 
-def _count_grams(
-    examples: DataFrame, n_classes: int, order: int, max_counts: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest n-grams, and their counts by n-gram, fold and class."""
+def _count_grams(examples: DataFrame, n_classes: int, order: int, max_counts: int) -> DataFrame:
+    """Each of the commonest n-grams as ``gram``, with its ``counts`` by fold and class."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +163,7 @@ def _count_grams(
 
     parts = range(N_FOLDS * n_classes)
     by_part = ", ".join(f"int(sum(if(part = {part}, n, 0)))" for part in parts)
-    commonest = (
+    return (
         examples.selectExpr(f"int(fold * {n_classes} + class_no) AS part", "text")
         .sortWithinPartitions("part")
         .mapInArrow(partial_counts, "part int, gram binary, n long")
@@ -153,14 +172,7 @@ def _count_grams(
         .orderBy(F.desc("total"), "gram")
         .limit(max_counts // len(parts))
         .drop("total")
-        .toArrow()
     )
-    grams, counts = [np.zeros(0, np.uint8)], [np.zeros(0, np.int32)]
-    for batch in commonest.to_batches():
-        grams.append(bytes_of(batch["gram"])[0])
-        counts.append(batch["counts"].flatten().to_numpy())
-    grams, counts = np.concatenate(grams).view(np.uint32), np.concatenate(counts)
-    return grams.reshape(-1, order), counts.reshape(-1, N_FOLDS, n_classes)
 
 
 def _document_counts(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
