@@ -53,11 +53,14 @@ class Mix:
     def texts(self, docs: DataFrame) -> DataFrame:
         """The spans with their ``text`` from ``docs``; ``slot`` and ``offset`` give their order."""
         fields = ["slot", "offset", "source", "epoch", "start", "end"]
-        spans = self.spans.groupBy("content").agg(F.collect_list(F.struct(*fields)).alias("span"))
-        contents = docs.select("doc_id", "text", _content_hash()).dropDuplicates(["content"])
+        # Among billions of documents some share a hash. In a struct, a null id matches a null id.
+        key, owner = ["content", "owner"], F.struct("doc_id").alias("owner")
+        spans = self.spans.groupBy("content", owner)
+        spans = spans.agg(F.collect_list(F.struct(*fields)).alias("span"))
+        contents = docs.select("doc_id", "text", _content_hash(), owner).dropDuplicates(key)
         cut = text_function(_cut_spans, "texts array<string>")("text", "span.start", "span.end")
         return (
-            contents.join(spans, "content")
+            contents.join(spans, key)
             .select("doc_id", "span", cut["texts"].alias("text"))
             .selectExpr("doc_id", "inline(arrays_zip(span, text))")
             .select("doc_id", "span.*", "text")

@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgergate.llm import mixing
 from ledgergate.llm.mixing import golden_stride, named_weights, plan_mix, repeating_weights
 from ledgergate.llm.queries import source_mix
 from tests.llm.support import documents, odd_rows, prose, spaced_words
@@ -64,6 +66,14 @@ def test_odd_rows_are_documents_and_unnamed_sources_are_left_out(spark):
     )
 
 
+def test_documents_with_equal_hashes_keep_their_own_texts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_content_hash", lambda: F.lit(7).alias("content"))
+    rows = [(1, "one two three"), (2, "four"), (None, "five six")]
+    docs = documents(spark, [(*row, "only") for row in rows], WITH_SOURCE)
+    spans = plan_mix(docs, named_weights({"only": 1})).texts(docs)
+    assert bag(spans.select("doc_id", "text")) == bag(rows)
+
+
 def test_reruns_agree_however_the_rows_are_partitioned(spark, small_dir):
     first = bag(source_mix(spark, small_dir))
     with settings(spark, {"spark.sql.shuffle.partitions": 7}):
