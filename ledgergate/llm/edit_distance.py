@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 ANCHOR_CHARS = 8
+PIECE_CHARS = 4
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -10,7 +11,9 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     if abs(len(one) - len(other)) > limit:
         return False
     one, other = _without_common_ends(one, other)
-    return _anchored_edits(one, other, limit) <= limit or edit_distance(one, other) <= limit
+    if _anchored_edits(one, other, limit) <= limit:
+        return True
+    return _missing_pieces(one, other, limit) <= limit and edit_distance(one, other) <= limit
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -46,6 +49,17 @@ def _anchored_edits(one: str, other: str, reach: int) -> int:
     return max(len(one), len(other))
 
 
+def _missing_pieces(one: str, other: str, reach: int) -> int:
+    """How many pieces of one text the other lacks within ``reach`` of their place.
+
+    Each of them takes an edit of its own, which settles nearly all unrelated texts.
+    """
+    return sum(
+        other.find(one[at : at + PIECE_CHARS], max(0, at - reach), at + reach + PIECE_CHARS) < 0
+        for at in range(0, len(one), PIECE_CHARS)
+    )
+
+
 def _without_common_ends(one: str, other: str) -> tuple[str, str]:
     for _ in ("front", "back"):
         shared = _common_length(one, other)

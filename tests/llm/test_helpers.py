@@ -45,6 +45,17 @@ def test_edit_distance_is_that_of_the_full_table(first, second, shared, last):
     assert within_edits(one, other, row[-1]) and not within_edits(one, other, row[-1] - 1)
 
 
+@repeatable
+@given(st.lists(st.tuples(st.integers(0, 120), st.integers(0, 3), st.text("xy", max_size=3))))
+def test_the_quick_bounds_never_overrule_the_distance(changes):
+    one = other = "".join(map(chr, range(200, 320)))
+    for at, n_removed, inserted in changes:
+        other = other[:at] + inserted + other[at + n_removed :]
+    distance = edit_distance(one, other)
+    for pair in (one, other), (other, one):
+        assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
+
+
 def test_sorted_hashes_find_their_own_and_no_others():
     hashes = distinct(odd_constants(50_000, seed=1))
     assert list(SortedHashes(hashes).find(hashes)) == list(range(len(hashes)))
