@@ -33,6 +33,7 @@ from ledgergate.llm.tasks import attach, store, text_function
 from ledgergate.llm.words import LETTERS_AND_DIGITS, LOW_BYTES, Words, eight_bytes
 from ledgergate.operators.lookup import lookup
 
+PLACE = ("doc_id", "text_hash", "line_no")
 HASH_BYTES = 24
 # Features are hashed, with a sign, to this many counters before they meet the random hyperplanes.
 COUNTER_BITS = 8
@@ -83,22 +84,18 @@ def repeated_lines(
         F.inline(text_function(_sketch_lines, fields)("text")["lines"]),
     )
     lines = store(lines, "lines")
-    place = F.struct("doc_id", "text_hash", "line_no")
+    # Any occurrence can supply a variant's text. Aggregating only numbers spares Spark two sorts.
     variants = (
-        lines.groupBy("digest")
-        .agg(
-            F.min(place).alias("first"),
-            F.count("*").alias("n"),
-            *[F.first(name).alias(name) for name in ("size", "sketch")],
-        )
+        lines.groupBy("digest", "size", "sketch")
+        .agg(F.count("*").alias("n"), *[F.first(name).alias(name) for name in PLACE])
         .withColumn("id", F.monotonically_increasing_id())
     )
     variants = store(variants, "distinct-lines")
 
     def fetch_texts(rows: DataFrame) -> DataFrame:
-        wanted = F.collect_list(F.struct(*rows.columns, "first.line_no")).alias("wanted")
-        notes = rows.join(variants.select("id", "first"), "id")
-        notes = notes.groupBy(F.expr("first.doc_id AS noted_id"), "first.text_hash").agg(wanted)
+        wanted = F.collect_list(F.struct(*rows.columns, "line_no")).alias("wanted")
+        notes = rows.join(variants.select("id", *PLACE), "id")
+        notes = notes.groupBy(F.col("doc_id").alias("noted_id"), "text_hash").agg(wanted)
         found = attach(docs, notes).where("xxhash64(text) = text_hash")
         picked = text_function(_pick_lines, "lines array<binary>")("text", "wanted.line_no")
         return (
@@ -118,12 +115,11 @@ def repeated_lines(
 
     grouped = labels.union(labels.select("label", "label").distinct())
     repeated = variants.join(grouped, "id", "left").where("n > 1 OR label IS NOT NULL")
-    repeated = repeated.select("digest", "first", F.coalesce("label", "id").alias("label"))
-    repeated = store(repeated, "repeated-lines")
-    firsts = repeated.groupBy("label").agg(F.min("first").alias("kept"))
-    kept = lookup(repeated.drop("first"), firsts, ["label"], "inner").drop("label")
-    judged = lookup(lines.drop("size", "sketch"), kept, ["digest"], "inner")
-    return judged.where(place != F.col("kept")).select("doc_id", "text_hash", "line_no")
+    repeated = store(repeated.selectExpr("digest", "coalesce(label, id) AS label"), "line-groups")
+    judged = lookup(lines.select("digest", *PLACE), repeated, ["digest"], "inner")
+    judged = store(judged.select("label", F.struct(*PLACE).alias("place")), "repeated-lines")
+    firsts = judged.groupBy("label").agg(F.min("place").alias("kept"))
+    return lookup(judged, firsts, ["label"], "inner").where("place <> kept").select("place.*")
 
 
 def _without_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
