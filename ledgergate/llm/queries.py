@@ -17,6 +17,7 @@ from ledgergate.llm.line_dedup import line_dedup_report
 from ledgergate.llm.mixing import Mix, plan_mix, repeating_weights
 from ledgergate.llm.near_duplicates import find_near_duplicates
 from ledgergate.llm.secret_scan import KINDS, scan_secrets
+from ledgergate.llm.tasks import prefer_small_batches
 from ledgergate.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from ledgergate.llm.unigrams import count_tokens, score_tokens
 from ledgergate.llm.vector_search import build_approximations, search
@@ -24,7 +25,8 @@ from ledgergate.sources.tables import table_path
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder. From here on the session will ``prefer_small_batches``."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

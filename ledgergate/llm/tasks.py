@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,22 @@ PIECE_BYTES = 128 * 1024
 # What a row counts besides its text, so that a piece of very short texts has bounded rows too.
 ROW_BYTES = 16
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 8 MiB at a time, unless the session sets a limit of its own.
+
+    A batch is held several times over outside the heap, by the executor and by its worker.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, 8 * 2**20)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would keep the peak of any earlier task."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
 
 
 def text_function(
@@ -41,6 +57,7 @@ def text_function(
             _batch(compute(texts[piece], *[other[piece] for other in others]), schema)
             for piece in stretches(offsets, piece_bytes)
         ]
+        release_memory()
         return pa.concat_batches(results).to_struct_array()
 
     on_texts.__name__ = compute.__name__
