@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -12,7 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgergate.llm.arrays import bytes_of, owners_of, run_offsets, stretches
-from ledgergate.operators.partitioning import broadcast_limit, in_few_tasks, input_bytes
+from ledgergate.operators.partitioning import (
+    broadcast_limit,
+    in_few_tasks,
+    input_bytes,
+    shuffle_partitions,
+)
 from ledgergate.sources.workspace import materialize
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -21,6 +27,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 PIECE_BYTES = 128 * 1024
 # What a row counts besides its text, so that a piece of very short texts has bounded rows too.
 ROW_BYTES = 16
+# A task keeps the hash tables and the row queues of all its partitions until it ends.
+MAX_PARTITIONS_PER_TASK = 5
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -103,13 +111,15 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing their shuffle files at once.
 
     Spark would otherwise keep a shuffled copy of the corpus until the next garbage collection.
-    A small result is written by one task per core, so that it does not become many tiny files.
+    A small result is written by few tasks, so that it does not become many tiny files.
     """
-    settings, n_cores = rows.sparkSession.conf, rows.sparkSession.sparkContext.defaultParallelism
+    spark, settings = rows.sparkSession, rows.sparkSession.conf
+    fewest = math.ceil(shuffle_partitions(spark) / MAX_PARTITIONS_PER_TASK)
+    rows = in_few_tasks(rows, at_least=max(fewest, spark.sparkContext.defaultParallelism))
     earlier = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(in_few_tasks(rows, at_least=n_cores), purpose)
+        return materialize(rows, purpose)
     finally:
         settings.set(SHUFFLE_CLEANUP, earlier)
 
