@@ -26,6 +26,8 @@ PIECE_BYTES = 3 * 2**20
 # Tasks get at most this many words, of at most this length.
 MAX_COMMON_WORDS = 400_000
 MAX_COMMON_BYTES = 32
+# Logarithms cross a shuffle as whole numbers of this unit, which add up alike in any order.
+LOG_UNIT = 2**-30
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -73,14 +75,13 @@ def score_tokens(docs: DataFrame, counts: DataFrame) -> DataFrame:
     scored = docs.select(F.struct("*").dropFields("text").alias("doc"), found.alias("found"))
     scored = scored.select(F.monotonically_increasing_id().alias("row"), "doc", "found.*")
     scored = store(scored, "common-scores")
-    # Decimals add up to the same sum in any order.
-    rare_log = F.log10(F.col("n") + 1).cast("decimal(16, 14)")
+    rare_log = F.rint(F.log10(F.col("n") + 1) / LOG_UNIT).cast("long")
     rare = (
         lookup(scored.selectExpr("row", "explode(rare) AS token"), counts, ["token"], "inner")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(rare_log).alias("rare_logs"))
     )
-    logs = F.col("logs") + F.coalesce(F.col("rare_logs").cast("double"), F.lit(0.0))
+    logs = F.col("logs") + F.coalesce(F.col("rare_logs") * LOG_UNIT, F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         "doc",
         "n_tokens",
