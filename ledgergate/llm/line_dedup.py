@@ -1,14 +1,14 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus.
 
-Each distinct normalised line gets a 192-bit SimHash, which is cut into blocks. Lines that agree on
-a block are candidates: by the pigeonhole principle that includes all whose hashes differ in fewer
-bits than there are blocks, and most that differ in a few more. Edit similarity decides.
+Equal normalised lines are folded by their digests. Similar lines have similar lengths, so the lines
+of each range of lengths meet each other and those of the next range, in tiles of bounded size.
+There ``edit_join`` finds every pair that is within the allowed edits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +17,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.llm.arrays import (
-    GOLDEN_STEP,
-    bytes_of,
-    lists_of,
-    odd_constants,
-    offsets_of,
-    ranges,
-    stretches,
-    to_binary,
-)
-from ledgergate.llm.clustering import Comparison, Likeness, similarity_classes
-from ledgergate.llm.edit_distance import within_edits
-from ledgergate.llm.tasks import attach, store, text_function
-from ledgergate.llm.words import LETTERS_AND_DIGITS, LOW_BYTES, Words, eight_bytes
+from ledgergate.llm.arrays import bytes_of, lists_of, offsets_of, stretches
+from ledgergate.llm.edit_join import group_roots
+from ledgergate.llm.tasks import PIECE_BYTES, attach, release_memory, store, text_function
+from ledgergate.llm.words import LETTERS_AND_DIGITS, Words
+from ledgergate.operators.components import connected_components
 from ledgergate.operators.lookup import lookup
 
 PLACE = ("doc_id", "text_hash", "line_no")
-HASH_BYTES = 24
-# Features are hashed, with a sign, to this many counters before they meet the random hyperplanes.
-COUNTER_BITS = 8
-# Whole-number hyperplanes keep every sum exact, so a line's hash is the same in any batch.
-HYPERPLANES = odd_constants(8 * HASH_BYTES << COUNTER_BITS, seed=5).astype(np.int8) % 32 - 16
-HYPERPLANES = HYPERPLANES.astype(np.float32).reshape(-1, 8 * HASH_BYTES)
-CELLS_AT_ONCE = 2**16
+# A tile holds two blocks of about this weight. A line weighs its characters, and some for its row.
+BLOCK_WEIGHT = 40 * 2**20
+ROW_WEIGHT = 32
 
 
 def dedup_lines(docs: DataFrame, **parameters) -> DataFrame:
@@ -61,67 +48,110 @@ def line_dedup_report(docs: DataFrame, **parameters) -> DataFrame:
     return cleaned.select("doc_id", "left.text", "left.n_removed")
 
 
-def repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.9, block_bytes: int = 3, max_bits: int = 36
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
     """Each line that is not the first of its group: ``doc_id``, ``text_hash`` and ``line_no``.
 
     Lines end at line feeds and count from 0. Normalising puts A to Z in lower case, and single
     spaces in place of ASCII punctuation and white space; a line with nothing left is never
-    repeated. Two lines are linked if they are then equal. They are also linked if their hashes
-    share a block of ``block_bytes`` and differ in at most ``max_bits``, and if their edit distance
-    is at most ``1 - min_similarity`` of the longer. Wider blocks suit a larger corpus: every byte
-    makes buckets 256 times smaller, and finds fewer of the distant pairs.
+    repeated. Two lines are linked exactly if their edit distance is then at most
+    ``1 - min_similarity`` of the longer.
 
     A group is all that links connect, and its first line is that of the smallest id and number.
     Rows without an id take no part, and rows equal in id and text count as one document.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
+    edit_share = 1 - Fraction(str(min_similarity))
+    borders = _size_borders(edit_share)
+
+    def digest_lines(texts: pa.Array) -> dict:
+        lines, line_nos, offsets = _normal_lines(texts)
+        sizes = _sizes(lines)
+        own = {"size": sizes, "range": np.digitize(sizes, borders), "digest": _digests(lines)}
+        return {"lines": lists_of(offsets, line_no=line_nos, **own)}
+
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    fields = "lines array<struct<line_no int, size int, digest binary, sketch binary>>"
+    fields = "lines array<struct<line_no int, size int, range int, digest binary>>"
     lines = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
-        F.inline(text_function(_sketch_lines, fields)("text")["lines"]),
+        F.inline(text_function(digest_lines, fields)("text")["lines"]),
     )
     lines = store(lines, "lines")
-    # Any occurrence can supply a variant's text. Aggregating only numbers spares Spark two sorts.
-    variants = (
-        lines.groupBy("digest", "size", "sketch")
-        .agg(F.count("*").alias("n"), *[F.first(name).alias(name) for name in PLACE])
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    variants = store(variants, "distinct-lines")
-
-    def fetch_texts(rows: DataFrame) -> DataFrame:
-        wanted = F.collect_list(F.struct(*rows.columns, "line_no")).alias("wanted")
-        notes = rows.join(variants.select("id", *PLACE), "id")
-        notes = notes.groupBy(F.col("doc_id").alias("noted_id"), "text_hash").agg(wanted)
-        found = attach(docs, notes).where("xxhash64(text) = text_hash")
-        picked = text_function(_pick_lines, "lines array<binary>")("text", "wanted.line_no")
-        return (
-            found.select("wanted", picked["lines"].alias("text"))
-            .selectExpr("inline(arrays_zip(wanted, text))")
-            .select(*[f"wanted.{name}" for name in rows.columns], "text")
-        )
-
-    edits, chars = (1 - Fraction(str(min_similarity))).as_integer_ratio()
-    starts = range(1, HASH_BYTES + 2 - block_bytes, block_bytes)
-    blocks = [F.xxhash64(F.lit(at), F.substring("sketch", at, block_bytes)) for at in starts]
-    members = variants.where((F.col("size").cast("long") + 1) * edits >= chars).select(
-        F.explode(F.array(*blocks)).alias("bucket"), "id", "size", "sketch"
-    )
-    exact = partial(_comparison, block_bytes=block_bytes, edits=edits, chars=chars)
-    labels = similarity_classes(members, fetch_texts, Likeness(min_similarity, max_bits, exact))
+    links = store(_links(_tiles(docs, lines, borders), borders, edit_share), "line-links")
+    labels = connected_components(links).toDF("digest", "label")
 
     grouped = labels.union(labels.select("label", "label").distinct())
-    repeated = variants.join(grouped, "id", "left").where("n > 1 OR label IS NOT NULL")
-    repeated = store(repeated.selectExpr("digest", "coalesce(label, id) AS label"), "line-groups")
+    copied = lines.groupBy("digest").count().where("count > 1")
+    repeated = copied.join(grouped, "digest", "full")
+    repeated = repeated.selectExpr("digest", "coalesce(label, digest) AS label")
+    repeated = store(repeated, "line-groups")
     judged = lookup(lines.select("digest", *PLACE), repeated, ["digest"], "inner")
     judged = store(judged.select("label", F.struct(*PLACE).alias("place")), "repeated-lines")
     firsts = judged.groupBy("label").agg(F.min("place").alias("kept"))
     return lookup(judged, firsts, ["label"], "inner").where("place <> kept").select("place.*")
 
 
+def _size_borders(edit_share: Fraction) -> np.ndarray:
+    """Where the ranges of lengths end. A line can only be linked within its range or a neighbour.
+
+    The lines of range 0 are too short for any edit.
+    """
+    borders = [max(-(-1 // edit_share) - 1, 1) if edit_share else 2**31]
+    while borders[-1] < 2**31:
+        borders.append(borders[-1] // (1 - max(edit_share, Fraction(1, 100))) + 1)
+    return np.array([min(border, 2**31) for border in borders])
+
+
+def _tiles(docs: DataFrame, lines: DataFrame, borders: np.ndarray) -> DataFrame:
+    """Each normalised ``line`` in its own ``range`` and the one below, once for each ``tile``.
+
+    A crowded range is dealt into blocks, and every two of them make a tile.
+    """
+
+    def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            pieces = stretches(bytes_of(batch["text"])[1], PIECE_BYTES)
+            own = pa.chunked_array([_normal_lines(batch["text"][at])[0] for at in pieces]).unique()
+            size_ranges = np.digitize(_sizes(own), borders).astype(np.int32)
+            yield pa.record_batch({"range": size_ranges, "line": own.cast(pa.binary())})
+        release_memory()
+
+    def twice(rows: DataFrame, column: str) -> DataFrame:
+        rows = rows.selectExpr("explode(array(range, range - 1)) AS range", column)
+        return rows.where("range > 0")
+
+    n_blocks = F.expr(f"int(ceil(sum(bigint(size) + {ROW_WEIGHT}) / {BLOCK_WEIGHT})) AS n_blocks")
+    crowded = twice(lines, "size").groupBy("range").agg(n_blocks).where("n_blocks > 2")
+    listed = twice(docs.select("text").mapInArrow(list_lines, "range int, line binary"), "line")
+    return (
+        listed.join(store(crowded, "crowded-ranges").hint("broadcast"), "range", "left")
+        .fillna(2, "n_blocks")
+        .selectExpr("*", "pmod(xxhash64(line), n_blocks) AS block")
+        .selectExpr("*", "explode(array_remove(sequence(0L, n_blocks - 1), block)) AS facing")
+        .withColumn("tile", F.expr("least(block, facing) * n_blocks + greatest(block, facing)"))
+        .select("range", "tile", "line")
+    )
+
+
+def _links(tiles: DataFrame, borders: np.ndarray, edit_share: Fraction) -> DataFrame:
+    """Pairs of digests that span the groups of each tile."""
+
+    def link_lines(tile: pa.Table) -> pa.Table:
+        lines = tile["line"].unique().cast(pa.large_binary())
+        sizes = _sizes(lines)
+        lines = lines.take(np.argsort(sizes, kind="stable"))
+        release_memory()
+        roots = group_roots(lines, edit_share, (sizes < borders[tile["range"][0].as_py()]).sum())
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        ends = [_digests(lines.take(own)) for own in (linked, roots[linked])]
+        del lines
+        release_memory()
+        return pa.table(ends, ["digest", "label"])
+
+    return tiles.groupBy("range", "tile").applyInArrow(link_lines, "digest binary, label binary")
+
+
 def _without_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
     """Add ``left``: the remaining ``text``, ``n_removed``, and whether that ``emptied`` it."""
     notes = (
@@ -148,27 +178,26 @@ def _rows_of(line_nos: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.repeat(offsets[:-1], counts) + line_nos.flatten().to_numpy(), counts
 
 
-def _sketch_lines(texts: pa.Array) -> dict:
+def _normal_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The normalised lines that have a word, their numbers, and the offsets of each text's."""
     lines, offsets = _split_lines(texts)
     words = Words(lines, LETTERS_AND_DIGITS)
     rows = np.flatnonzero(words.counts)
+    line_nos = rows - offsets[np.searchsorted(offsets, rows, "right") - 1]
     lines = words.joined().take(rows)
-    return {
-        "lines": lists_of(
-            np.searchsorted(rows, offsets),
-            line_no=rows - offsets[np.searchsorted(offsets, rows, "right") - 1],
-            size=pc.utf8_length(lines.view(pa.large_string())),
-            digest=pa.array(map(xxhash.xxh3_128_digest, lines.to_pylist()), pa.binary()),
-            sketch=to_binary(simhashes(lines)),
-        )
-    }
-
-
-def _pick_lines(texts: pa.Array, line_nos: pa.Array) -> dict:
-    lines, offsets = _split_lines(texts)
-    rows, counts = _rows_of(line_nos, offsets)
-    picked = Words(lines.take(rows), LETTERS_AND_DIGITS).joined()
-    return {"lines": pa.LargeListArray.from_arrays(offsets_of(counts), picked)}
+    try:
+        lines.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        lines = pa.array([own.decode(errors="replace") for own in lines.to_pylist()], lines.type)
+    return lines, line_nos, np.searchsorted(rows, offsets)
+
+
+def _sizes(lines: pa.Array) -> np.ndarray:
+    return pc.utf8_length(lines.view(pa.large_string())).to_numpy()
+
+
+def _digests(lines: pa.Array) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, lines.to_pylist()), pa.binary())
 
 
 def _cut_lines(texts: pa.Array, line_nos: pa.Array) -> dict:
@@ -182,46 +211,3 @@ def _cut_lines(texts: pa.Array, line_nos: pa.Array) -> dict:
     left = pc.binary_join(left, pa.scalar("\n", texts.type))
     has_words = pc.match_substring_regex(left, r"[[:alnum:]]|[^[:ascii:]]").fill_null(False)
     return {"text": left, "n_removed": counts, "emptied": pc.and_not(counts > 0, has_words)}
-
-
-def simhashes(lines: pa.Array) -> np.ndarray:
-    """The bytes of each line's SimHash, over its byte n-grams.
-
-    An n-gram has 3 bytes in lines under 128 bytes, and one more for each doubling, up to 8. Short
-    ones let a short line survive a typing error, but would make all long lines look alike.
-    """
-    data, offsets = bytes_of(lines)
-    limbs, width = eight_bytes(data), 2 << COUNTER_BITS
-    hashes = np.empty((len(lines), HASH_BYTES), np.uint8)
-    for piece in stretches(offsets + width * np.arange(len(offsets)), CELLS_AT_ONCE):
-        first, ends = offsets[piece.start], offsets[1:][piece]
-        lengths = ends - offsets[piece]
-        gram_bytes = np.minimum(np.clip(np.frexp(lengths)[1] - 4, 3, 8), lengths)
-        grams = limbs[first : ends[-1]] & np.repeat(LOW_BYTES[gram_bytes], lengths)
-        grams *= GOLDEN_STEP
-        grams >>= 63 - COUNTER_BITS
-        cells = grams.view(np.int64) + np.repeat(width * np.arange(len(lengths)), lengths)
-        # N-grams that would run past the end of their line are counted in a spare cell.
-        cells[ranges(ends - first - gram_bytes + 1, gram_bytes - 1)] = width * len(lengths)
-        counts = np.bincount(cells, minlength=width * len(lengths) + 1)[:-1]
-        counts = counts.reshape(len(lengths), 2, -1)
-        sides = (counts[:, 0] - counts[:, 1]).astype(np.float32) @ HYPERPLANES
-        hashes[piece] = np.packbits(sides > 0, axis=1)
-    return hashes
-
-
-def _comparison(rows: pa.RecordBatch, block_bytes: int, edits: int, chars: int) -> Comparison:
-    """The test for at most ``edits`` edits in every ``chars`` characters of the longer line.
-
-    Lines without a common block are never linked, so it does not matter which others they meet.
-    """
-    lines = [line.decode(errors="replace") for line in rows["text"].to_pylist()]
-    hashes = rows["sketch"].to_pylist()
-    blocks = [slice(end - block_bytes, end) for end in range(0, HASH_BYTES + 1, block_bytes)[1:]]
-
-    def are_linked(one: int, other: int) -> bool:
-        limit = max(len(lines[one]), len(lines[other])) * edits // chars
-        meet = any(hashes[one][block] == hashes[other][block] for block in blocks)
-        return meet and within_edits(lines[one], lines[other], limit)
-
-    return lambda one, others: [are_linked(one, other) for other in others.tolist()]

@@ -2,14 +2,15 @@
 
 import random
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
+import pytest
 
-from ledgergate.llm import clustering
+from ledgergate.llm import edit_join, line_dedup
 from ledgergate.llm.edit_distance import edit_distance
-from ledgergate.llm.line_dedup import dedup_lines, line_dedup_report, simhashes
+from ledgergate.llm.line_dedup import dedup_lines, line_dedup_report
 from tests.llm.support import (
     WITHOUT_BROADCASTS,
     documents,
@@ -22,9 +23,25 @@ from tests.llm.support import (
 from tests.support import bag, settings
 
 
-def are_candidates(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    shares_block = (one == other).reshape(-1, 8, 3).all(axis=2).any(axis=1)
-    return shares_block & (np.bitwise_count(one ^ other).reshape(-1, 24).sum(axis=1) <= 36)
+def similar_pairs(lines, share=Fraction(1, 10)):
+    for one, other in combinations(lines, 2):
+        limit = int(max(len(one), len(other)) * share)
+        if abs(len(one) - len(other)) <= limit and edit_distance(one, other) <= limit:
+            yield one, other
+
+
+def edited(dice, line, n_edits, letters):
+    # The typing errors are made up for the tests.
+    for _ in range(n_edits):
+        at, (dropped, added) = dice.randint(0, len(line)), dice.choice([(0, 1), (1, 0), (1, 1)])
+        line = line[:at] + dice.choice(letters) * added + line[at + dropped :]
+    return line
+
+
+def groups(lines, share=Fraction(1, 10)):
+    lines = sorted(set(lines), key=lambda line: (len(line), line))
+    roots = edit_join.group_roots(pa.array(lines), share, len(lines))
+    return smallest_reachable(lines, zip(lines, [lines[root] for root in roots]))
 
 
 def brute_force(rows):
@@ -33,14 +50,7 @@ def brute_force(rows):
         for line_no, line in enumerate((text or "").split("\n")):
             if doc_id is not None and plain_words(line):
                 places[" ".join(plain_words(line))].append((doc_id, line_no))
-    lines = list(places)
-    hashes, pairs = simhashes(pa.array(lines)), np.array(list(combinations(range(len(lines)), 2)))
-    candidates = [(lines[a], lines[b]) for a, b in pairs[are_candidates(*hashes[pairs.T])]]
-    links = [
-        (min(places[one]), min(places[other]))
-        for one, other in candidates
-        if 10 * edit_distance(one, other) <= max(len(one), len(other))
-    ]
+    links = [(min(places[one]), min(places[other])) for one, other in similar_pairs(places)]
     kept = set(smallest_reachable(map(min, places.values()), links).values())
     removed = {place for own in places.values() for place in own} - kept
     for doc_id, text in rows:
@@ -50,8 +60,7 @@ def brute_force(rows):
 
 
 def test_odd_rows_and_a_crowd_of_variants(spark, monkeypatch):
-    for name, value in {"BLOCK_WEIGHT": 16, "LANE_ROWS": 32, "SAMPLE_STEP": 2}.items():
-        monkeypatch.setattr(clustering, name, value)
+    monkeypatch.setattr(line_dedup, "BLOCK_WEIGHT", 16_000)
     dice = random.Random(3)
     crowd, long = prose(dice, 40), prose(dice, 3000)
     lines = [reworded(dice, crowd, dice.choice([0, 1, 1, 2, 4])) for _ in range(300)]
@@ -74,10 +83,38 @@ def test_documents_keep_their_columns_unless_nothing_is_left(spark):
     assert bag(dedup_lines(documents(spark, rows))) == bag(documents(spark, left))
 
 
-def test_most_typing_errors_stay_candidates_and_unrelated_lines_do_not():
+def test_all_typing_errors_are_linked_and_unrelated_lines_are_not():
     dice = random.Random(4)
     lines = [" ".join(prose(dice, dice.randint(10, 80))) for _ in range(1000)]
+    # The typing errors are made up for the test.
     mistyped = [line[: len(line) // 2] + "z" + line[len(line) // 2 + 1 :] for line in lines]
-    hashes = simhashes(pa.array(lines))
-    assert are_candidates(hashes, simhashes(pa.array(mistyped))).mean() > 0.8
-    assert not are_candidates(hashes[1:], hashes[:-1]).any()
+    assert groups(lines + mistyped) == smallest_reachable(lines + mistyped, zip(lines, mistyped))
+
+
+def test_a_single_copy_goes_right_up_to_the_last_allowed_edit(spark):
+    dice = random.Random(5)
+    lines = ["".join(dice.choices("abcdefghé", k=size)) for size in range(10, 700, 7)]
+
+    # Made-up damage, spread evenly so that the shared stretches are as short as can be.
+    def damaged(line, mark):
+        return "".join(mark if at % 10 == 9 else char for at, char in enumerate(line))
+
+    within = [damaged(line, "y") for line in lines]
+    beyond = ["z" + damaged(line, "z")[1:] for line in lines]
+    rows = list(enumerate(map("\n".join, [lines, within, beyond])))
+    found = line_dedup_report(documents(spark, rows)).select("doc_id", "n_removed")
+    assert dict(found.collect()) == {0: 0, 1: len(lines), 2: 0}
+
+
+@pytest.mark.parametrize("share", [Fraction(1, 50), Fraction(1, 10), Fraction(1, 3)])
+@pytest.mark.parametrize("letters", ["ab", "abcdé😀", list(map(chr, range(0x4E00, 0x5200)))])
+def test_groups_are_those_of_all_pairs(monkeypatch, share, letters):
+    for name, value in {"INDEX_CHARS": 2000, "HITS_AT_ONCE": 200, "FEW_PAIRS": 2}.items():
+        monkeypatch.setattr(edit_join, name, value)
+    dice, lines = random.Random(6), set()
+    for size in (3, 10, 19, 30, 50, 60, 100, 110):
+        line, most = "".join(dice.choices(letters, k=size)), int(2 * size * share) + 1
+        own = {edited(dice, line, dice.randint(0, most), letters) for _ in range(20)} - {""}
+        assert groups(own, share) == smallest_reachable(own, similar_pairs(own, share))
+        lines |= own
+    assert groups(lines, share) == smallest_reachable(lines, similar_pairs(lines, share))
