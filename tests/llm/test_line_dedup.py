@@ -118,3 +118,15 @@ def test_groups_are_those_of_all_pairs(monkeypatch, share, letters):
         assert groups(own, share) == smallest_reachable(own, similar_pairs(own, share))
         lines |= own
     assert groups(lines, share) == smallest_reachable(lines, similar_pairs(lines, share))
+
+
+def test_insertions_are_found_across_every_border_of_length(spark):
+    dice = random.Random(7)
+    sizes = [*range(9, 520), 1023, 2047]
+    lines = ["".join(dice.choices("abcdefgh", k=size)) for size in sizes * 2]
+    # Made-up insertions: a single character, and as many as are allowed.
+    longer = [line[:5] + "z" + line[5:] for line in lines[: len(sizes)]]
+    longer += ["z" * (len(line) // 9) + line for line in lines[len(sizes) :]]
+    rows = list(enumerate(map("\n".join, [lines, longer])))
+    found = line_dedup_report(documents(spark, rows)).select("doc_id", "n_removed")
+    assert dict(found.collect()) == {0: 0, 1: len(lines)}
