@@ -164,3 +164,20 @@ class CharacterModels:
             logs[own] += sums(self.log_probabilities(grams).astype(np.float64), offsets)
             lengths[own] += np.diff(offsets)
         return logs, lengths
+
+
+@dataclass(frozen=True)
+class JoinedModels:
+    """The classes of several ``CharacterModels`` side by side, each with its own n-grams."""
+
+    parts: Sequence[CharacterModels]
+
+    @classmethod
+    def unpack(cls, packed: Sequence[bytes]) -> Self:
+        """Join the models that ``CharacterModels.pack`` made each of these from."""
+        return cls(list(map(CharacterModels.unpack, packed)))
+
+    def word_logs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's log probability in each class, and its characters, counting its end."""
+        logs, lengths = zip(*[part.word_logs(words) for part in self.parts])
+        return np.hstack(logs), lengths[0]

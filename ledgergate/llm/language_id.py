@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgergate.llm.arrays import sums
-from ledgergate.llm.kneser_ney import CharacterModels, Smoothing
+from ledgergate.llm.kneser_ney import JoinedModels, Smoothing
 from ledgergate.llm.tasks import text_function
 from ledgergate.llm.training import VOCABULARY_BYTES, train
 from ledgergate.llm.words import LETTERS, Words
@@ -30,7 +30,7 @@ class LanguageModel:
     """
 
     languages: list[str]
-    models: CharacterModels
+    models: JoinedModels
     sharpness: float
     usual_bits: np.ndarray
     max_excess: float
@@ -39,7 +39,6 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     max_examples: int = 1000,
-    max_counts: int = 3_000_000,
     false_rejections: float = 0.01,
     smoothing: Smoothing = SMOOTHING,
 ) -> LanguageModel | None:
@@ -49,7 +48,7 @@ def fit_languages(
     ``train`` for the bounds and for odd rows; without any example the result is ``None``.
     """
     labels = docs.selectExpr("doc_id", "lang AS label")
-    training = train(docs, labels, smoothing, _cross_entropies, max_examples, max_counts)
+    training = train(docs, labels, smoothing, _cross_entropies, max_examples)
     if training is None:
         return None
     classes, lengths, bits = training.classes, training.measures[:, 0], training.measures[:, 1:]
@@ -97,7 +96,7 @@ def identify_languages(
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def _cross_entropies(models: CharacterModels, texts: pa.Array) -> np.ndarray:
+def _cross_entropies(models: JoinedModels, texts: pa.Array) -> np.ndarray:
     """A row for each text: its number of characters, then its bits per character by language."""
     words = Words(texts, LETTERS)
     vocabulary, places = words.vocabulary()

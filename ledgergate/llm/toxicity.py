@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.llm.arrays import sums
-from ledgergate.llm.kneser_ney import CharacterModels, Smoothing
+from ledgergate.llm.kneser_ney import JoinedModels, Smoothing
 from ledgergate.llm.tasks import text_function
 from ledgergate.llm.training import VOCABULARY_BYTES, train
 from ledgergate.llm.words import LETTERS, Words
@@ -31,7 +31,7 @@ TOXIC_WORD_RATE = 0.001
 class ToxicityModel:
     """The ordinary and the toxic model, and the logistic curve that turns margins into scores."""
 
-    models: CharacterModels
+    models: JoinedModels
     intercept: float
     slope: float
 
@@ -40,7 +40,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 2500,
-    max_counts: int = 3_000_000,
     smoothing: Smoothing = SMOOTHING,
 ) -> ToxicityModel | None:
     """Learn from up to ``max_examples`` documents each that ``labels.toxic`` marks 0 and 1.
@@ -49,7 +48,7 @@ def fit_toxicity(
     have an example, the result is ``None``.
     """
     marks = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
-    training = train(docs, marks, smoothing, _margins, max_examples, max_counts)
+    training = train(docs, marks, smoothing, _margins, max_examples)
     if training is None or len(training.labels) < 2:
         return None
     curve = _fit_logistic(_evidence(training.measures[:, 0]), training.classes, training.weights)
@@ -83,7 +82,7 @@ def drop_toxic(
     return docs.where(toxicity_score("text", model) < threshold)
 
 
-def _margins(models: CharacterModels, texts: pa.Array) -> np.ndarray:
+def _margins(models: JoinedModels, texts: pa.Array) -> np.ndarray:
     """A column with the margin of each text."""
     words = Words(texts, LETTERS)
     vocabulary, places = words.vocabulary()

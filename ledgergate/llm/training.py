@@ -1,12 +1,13 @@
 """Fitting one character model per label on a bounded sample, with cross-validated measurements.
 
-Spark draws the sample, counts its n-grams, smooths the bounded table of counts once per fold, and
+Spark draws the sample, counts all its n-grams, smooths the tables of counts once per fold, and
 measures every example with the models of the other folds. Only the final models and a few numbers
 per example are collected.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,16 +25,23 @@ from ledgergate.llm.arrays import (
     stretches,
     to_binary,
 )
-from ledgergate.llm.kneser_ney import CharacterModels, Smoothing, character_grams, merge_grams
+from ledgergate.llm.kneser_ney import (
+    CharacterModels,
+    JoinedModels,
+    Smoothing,
+    character_grams,
+    merge_grams,
+)
 from ledgergate.llm.tasks import store
 from ledgergate.llm.words import LETTERS, Words
 from ledgergate.operators.partitioning import input_bytes
 
 # Gives a row of numbers for each text.
-Measure = Callable[[CharacterModels, pa.Array], np.ndarray]
+Measure = Callable[[JoinedModels, pa.Array], np.ndarray]
 
 N_FOLDS = 3
-MAX_LABELS = 256
+# So many labels share a table of n-grams. One for all would be mostly zeros with many languages.
+LABELS_PER_TABLE = 8
 # The more text a piece has, the more often a word in it repeats, which then costs nothing.
 VOCABULARY_BYTES = 2 * 2**20
 
@@ -47,7 +55,7 @@ class Training:
     """
 
     labels: list
-    models: CharacterModels
+    models: JoinedModels
     classes: np.ndarray
     weights: np.ndarray
     measures: np.ndarray
@@ -59,37 +67,41 @@ def train(
     smoothing: Smoothing,
     measure: Measure,
     max_examples: int,
-    max_counts: int,
 ) -> Training | None:
     """Learn from up to ``max_examples`` documents for each label of (``doc_id``, ``label``).
 
     Rows with a null id, label or text are left out, copies count once, and so does a word that
-    its document repeats. The commonest ``MAX_LABELS`` labels are learned, in ascending order, from
-    at most ``max_counts`` counts, but none whose examples have no word. Without any such word the
-    result is ``None``.
+    its document repeats. Labels are learned in ascending order, from all n-grams of their examples.
+    Those whose examples have no word are left out with a warning. If no label is left, the result
+    is ``None``.
     """
     labels = labels.select("doc_id", "label").dropna()
-    sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS)
-    sizes = dict(sorted(sizes))
+    sizes = dict(sorted(labels.groupBy("label").count().collect()))
     if not sizes:
         return None
     examples = store(_draw_examples(docs, labels, sizes, max_examples), "examples")
-    counts = store(_count_grams(examples, len(sizes), smoothing.order, max_counts), "gram-counts")
-    seen = counts.selectExpr("posexplode(counts)").where("col > 0")
-    learned = sorted(no for (no,) in seen.selectExpr(f"pos % {len(sizes)}").distinct().collect())
+    # Labels can only pool their counts within a table.
+    width = len(sizes) if smoothing.shared_orders else min(len(sizes), LABELS_PER_TABLE)
+    counts = store(_count_grams(examples, width, smoothing.order), "gram-counts")
+    seen = counts.selectExpr("table_no", "posexplode(counts)").where("col > 0")
+    seen = seen.selectExpr(f"table_no * {width} + pos % {width}").distinct()
+    learned = sorted(no for (no,) in seen.collect())
+    if left_out := [label for no, label in enumerate(sizes) if no not in learned]:
+        warnings.warn(f"labels left out, as their examples have no word: {left_out}", stacklevel=2)
     if not learned:
         return None
     names, n_labelled = zip(*[list(sizes.items())[class_no] for class_no in learned])
-    models = store(_estimate(counts, learned, smoothing), "models")
+    models = store(_estimate(counts, learned, width, smoothing), "models")
     results = _cross_validate(examples.where(F.col("class_no").isin(learned)), models, measure)
     classes, measures = map(np.array, zip(*sorted(results.collect())))
     classes = np.searchsorted(learned, classes)
     weights = (n_labelled / np.bincount(classes))[classes]
-    (of_all,) = models.where(F.col("fold") == N_FOLDS).collect()
-    return Training(list(names), CharacterModels.unpack(of_all.packed), classes, weights, measures)
+    of_all = models.where(F.col("fold") == N_FOLDS).select("table_no", "packed").collect()
+    joined = JoinedModels.unpack([row.packed for row in sorted(of_all)])
+    return Training(list(names), joined, classes, weights, measures)
 
 
-def _estimate(counts: DataFrame, learned: list[int], smoothing: Smoothing) -> DataFrame:
+def _estimate(counts: DataFrame, learned: list[int], width: int, smoothing: Smoothing) -> DataFrame:
     """The ``packed`` models that leave out each ``fold``. The one past the last leaves out none."""
 
     def estimate_models(table: pa.Table) -> pa.Table:
@@ -97,18 +109,20 @@ def _estimate(counts: DataFrame, learned: list[int], smoothing: Smoothing) -> Da
         by_fold = table["counts"].combine_chunks().flatten().to_numpy()
         used = np.arange(N_FOLDS) != table["fold"][0].as_py()
         totals = by_fold.reshape(len(table), N_FOLDS, -1)[:, used].sum(axis=1, dtype=np.int32)
-        packed = CharacterModels.estimate(grams, totals[:, learned], smoothing).pack()
-        return pa.table({"fold": table["fold"][:1], "packed": [packed]})
+        own = [no % width for no in learned if no // width == table["table_no"][0].as_py()]
+        packed = CharacterModels.estimate(grams, totals[:, own], smoothing).pack()
+        return table[:1].select(["fold", "table_no"]).append_column("packed", pa.array([packed]))
 
     copies = counts.selectExpr("*", f"explode(sequence(0, {N_FOLDS})) AS fold")
-    return copies.groupBy("fold").applyInArrow(estimate_models, "fold int, packed binary")
+    fields = "fold int, table_no long, packed binary"
+    return copies.groupBy("fold", "table_no").applyInArrow(estimate_models, fields)
 
 
 def _cross_validate(examples: DataFrame, models: DataFrame, measure: Measure) -> DataFrame:
     """The ``class_no`` and the ``measures`` of each example, a few megabytes of them at a time."""
 
     def measure_examples(own: pa.Table, unseen_by: pa.Table) -> pa.Table:
-        unpacked = CharacterModels.unpack(unseen_by["packed"][0].as_py())
+        unpacked = JoinedModels.unpack(unseen_by.sort_by("table_no")["packed"].to_pylist())
         texts = own["text"].combine_chunks()
         pieces = stretches(bytes_of(texts)[1], VOCABULARY_BYTES) if len(own) else []
         measures = [row for piece in pieces for row in measure(unpacked, texts[piece])]
@@ -148,8 +162,8 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, sizes: dict, limit: int)
     )
 
 
-def _count_grams(examples: DataFrame, n_classes: int, order: int, max_counts: int) -> DataFrame:
-    """Each of the commonest n-grams as ``gram``, with its ``counts`` by fold and class."""
+def _count_grams(examples: DataFrame, width: int, order: int) -> DataFrame:
+    """Each ``gram`` of each ``table_no``, with ``counts`` by fold and its ``width`` classes."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,17 +175,15 @@ def _count_grams(examples: DataFrame, n_classes: int, order: int, max_counts: in
                         columns = [pa.repeat(part, len(n)), to_binary(grams), n]
                         yield pa.record_batch(columns, names=["part", "gram", "n"])
 
-    parts = range(N_FOLDS * n_classes)
-    by_part = ", ".join(f"int(sum(if(part = {part}, n, 0)))" for part in parts)
+    n_parts = N_FOLDS * width
+    part = f"class_no DIV {width} * {n_parts} + fold * {width} + class_no % {width}"
+    by_part = ", ".join(f"int(sum(if(part % {n_parts} = {no}, n, 0)))" for no in range(n_parts))
     return (
-        examples.selectExpr(f"int(fold * {n_classes} + class_no) AS part", "text")
+        examples.selectExpr(f"int({part}) AS part", "text")
         .sortWithinPartitions("part")
         .mapInArrow(partial_counts, "part int, gram binary, n long")
-        .groupBy("gram")
-        .agg(F.expr(f"array({by_part}) AS counts"), F.sum("n").alias("total"))
-        .orderBy(F.desc("total"), "gram")
-        .limit(max_counts // len(parts))
-        .drop("total")
+        .groupBy(F.expr(f"part DIV {n_parts}").alias("table_no"), "gram")
+        .agg(F.expr(f"array({by_part}) AS counts"))
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgergate.llm.language_id import fit_languages, identify_languages
@@ -38,6 +39,19 @@ def test_foreign_and_odd_texts_are_rejected(spark):
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
+def test_every_language_with_a_word_is_learned_and_any_other_is_reported(spark):
+    # Made-up languages with three characters of their own each.
+    dice, rows = random.Random(10), [(-1, "12 34", "wordless")]
+    scripts = {f"l{no:03}": [chr(0x4E00 + 3 * no + at) for at in range(3)] for no in range(260)}
+    for at, lang in enumerate(list(scripts) * 2):
+        rows.append((at, " ".join(prose(dice, 10, scripts[lang])), lang))
+    with pytest.warns(UserWarning, match="wordless"):
+        model = fit_languages(documents(spark, rows, WITH_LANG))
+    asked = [(at, " ".join(prose(dice, 10, own))) for at, own in enumerate(scripts.values())]
+    found = identify_languages(documents(spark, asked), model).select("doc_id", "lang_pred")
+    assert bag(found) == bag(enumerate(scripts))
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     docs = documents(spark, [(1, "text", None), (2, None, "aa")], WITH_LANG)
     assert fit_languages(docs) is None and fit_languages(docs.limit(0)) is None
