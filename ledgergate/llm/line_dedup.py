@@ -2,13 +2,16 @@
 
 Equal normalised lines are folded by their digests. Similar lines have similar lengths, so the lines
 of each range of lengths meet each other and those of the next range, in tiles of bounded size.
-There ``edit_join`` finds every pair that is within the allowed edits.
+There ``edit_join`` finds every pair that is within the allowed edits. A line of a crowded range is
+in many tiles, so tiles are shuffled in waves, each of which frees its disk before the next starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,16 @@ BLOCK_WEIGHT = 40 * 2**20
 ROW_WEIGHT = 32
 
 
+class _Tiling(NamedTuple):
+    """A range of lengths, dealt into blocks of which every two make a tile."""
+
+    range: int
+    n_blocks: int
+    first_tile: int
+    n_tiles: int
+    tile_weight: int
+
+
 def dedup_lines(docs: DataFrame, **parameters) -> DataFrame:
     """``docs`` with all columns, but without the lines that ``repeated_lines`` finds.
 
@@ -78,8 +91,12 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
         F.inline(text_function(digest_lines, fields)("text")["lines"]),
     )
     lines = store(lines, "lines")
-    links = store(_links(_tiles(docs, lines, borders), borders, edit_share), "line-links")
-    labels = connected_components(links).toDF("digest", "label")
+    tilings, waves = _plan_tiles(lines)
+    links = [
+        store(_links(_tiles(docs, borders, tilings, wave), borders, edit_share), "line-links")
+        for wave in waves
+    ]
+    labels = connected_components(reduce(DataFrame.union, links)).toDF("digest", "label")
 
     grouped = labels.union(labels.select("label", "label").distinct())
     copied = lines.groupBy("digest").count().where("count > 1")
@@ -103,34 +120,62 @@ def _size_borders(edit_share: Fraction) -> np.ndarray:
     return np.array([min(border, 2**31) for border in borders])
 
 
-def _tiles(docs: DataFrame, lines: DataFrame, borders: np.ndarray) -> DataFrame:
+def _plan_tiles(lines: DataFrame) -> tuple[list[_Tiling], list[range]]:
+    """The tiles of each range, numbered throughout, and the numbers that make up each wave.
+
+    A wave weighs no more than all lines do once, unless that would leave cores without a tile.
+    One row per range is collected; ranges grow geometrically, so there are few.
+    """
+    weight = F.expr(f"sum(bigint(size) + {ROW_WEIGHT})")
+    weights = dict(lines.where("range > 0").groupBy("range").agg(weight).collect())
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    room = budget = max(sum(weights.values()), n_cores * 2 * BLOCK_WEIGHT)
+    tilings, starts, end = [], [0], 0
+    for size_range, own in sorted(weights.items()):
+        both = own + weights.get(size_range + 1, 0)
+        n_blocks = max(-(-both // BLOCK_WEIGHT), 2)
+        left, tile_weight = n_blocks * (n_blocks - 1) // 2, 2 * both // n_blocks
+        tilings.append(_Tiling(size_range, n_blocks, end, left, tile_weight))
+        while left:
+            if room < tile_weight:
+                starts.append(end)
+                room = budget
+            taken = min(left, room // tile_weight)
+            left, end, room = left - taken, end + taken, room - taken * tile_weight
+    return tilings, list(map(range, starts, [*starts[1:], end]))
+
+
+def _tiles(docs: DataFrame, borders: np.ndarray, tilings: list[_Tiling], wave: range) -> DataFrame:
     """Each normalised ``line`` in its own ``range`` and the one below, once for each ``tile``.
 
-    A crowded range is dealt into blocks, and every two of them make a tile.
+    These are the tiles of one wave, and each is a partition by itself.
     """
+    tilings = [own for own in tilings if wave.start - own.n_tiles < own.first_tile < wave.stop]
+    wanted = [own.range + above for own in tilings for above in (0, 1)]
 
     def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             pieces = stretches(bytes_of(batch["text"])[1], PIECE_BYTES)
             own = pa.chunked_array([_normal_lines(batch["text"][at])[0] for at in pieces]).unique()
             size_ranges = np.digitize(_sizes(own), borders).astype(np.int32)
-            yield pa.record_batch({"range": size_ranges, "line": own.cast(pa.binary())})
+            listed = pa.record_batch({"range": size_ranges, "line": own.cast(pa.binary())})
+            yield listed.filter(np.isin(size_ranges, wanted))
         release_memory()
 
-    def twice(rows: DataFrame, column: str) -> DataFrame:
-        rows = rows.selectExpr("explode(array(range, range - 1)) AS range", column)
-        return rows.where("range > 0")
-
-    n_blocks = F.expr(f"int(ceil(sum(bigint(size) + {ROW_WEIGHT}) / {BLOCK_WEIGHT})) AS n_blocks")
-    crowded = twice(lines, "size").groupBy("range").agg(n_blocks).where("n_blocks > 2")
-    listed = twice(docs.select("text").mapInArrow(list_lines, "range int, line binary"), "line")
+    columns = np.array(tilings, np.int64).reshape(-1, len(_Tiling._fields)).T
+    table = docs.sparkSession.createDataFrame(pa.table(list(columns), _Tiling._fields))
+    high, low = "greatest(block, facing)", "least(block, facing)"
     return (
-        listed.join(store(crowded, "crowded-ranges").hint("broadcast"), "range", "left")
-        .fillna(2, "n_blocks")
+        docs.select("text")
+        .mapInArrow(list_lines, "range int, line binary")
+        .selectExpr("explode(array(range, range - 1)) AS range", "line")
+        .join(table.hint("broadcast"), "range")
         .selectExpr("*", "pmod(xxhash64(line), n_blocks) AS block")
         .selectExpr("*", "explode(array_remove(sequence(0L, n_blocks - 1), block)) AS facing")
-        .withColumn("tile", F.expr("least(block, facing) * n_blocks + greatest(block, facing)"))
-        .select("range", "tile", "line")
+        .selectExpr("*", f"first_tile + {high} * ({high} - 1) DIV 2 + {low} AS tile")
+        .where(f"tile >= {wave.start} AND tile < {wave.stop}")
+        .selectExpr("range", f"int(tile - {wave.start}) AS tile", "line")
+        .repartitionById(max(len(wave), 1), "tile")
     )
 
 

@@ -130,3 +130,33 @@ def test_insertions_are_found_across_every_border_of_length(spark):
     rows = list(enumerate(map("\n".join, [lines, longer])))
     found = line_dedup_report(documents(spark, rows)).select("doc_id", "n_removed")
     assert dict(found.collect()) == {0: 0, 1: len(lines)}
+
+
+@pytest.fixture
+def waves_of_a_crowd(spark, monkeypatch):
+    """The tiles of each shuffle for 2,000 lines of one length, of which half are mistyped."""
+    n_cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(line_dedup, "BLOCK_WEIGHT", 80_000 // max(n_cores, 4))
+    links, waves = line_dedup._links, []
+
+    def noting_links(tiles, *others):
+        waves.append(tiles.selectExpr("spark_partition_id() AS task", "range", "tile").collect())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(line_dedup, "_links", noting_links)
+    dice = random.Random(8)
+    lines = ["".join(dice.choices("abcdefgh", k=50)) for _ in range(1000)]
+    # The typing errors are made up for the tests.
+    rows = list(enumerate(map("\n".join, [lines, ["z" + line[1:] for line in lines]])))
+    found = line_dedup_report(documents(spark, rows)).select("doc_id", "n_removed")
+    assert dict(found.collect()) == {0: 0, 1: len(lines)}
+    return waves
+
+
+def test_no_shuffle_of_tiles_holds_much_more_than_the_corpus(waves_of_a_crowd):
+    assert max(map(len, waves_of_a_crowd)) < 1.25 * 2000
+
+
+def test_every_tile_has_a_task_to_itself(waves_of_a_crowd):
+    for wave in waves_of_a_crowd:
+        assert len(set(wave)) == len({row.task for row in wave}) == len({row[1:] for row in wave})
