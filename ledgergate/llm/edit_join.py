@@ -36,20 +36,29 @@ PAIR_BITS = 9
 FEW_PAIRS = 16
 
 
-def group_roots(texts: pa.Array, edit_share: Fraction, n_shorter: int) -> np.ndarray:
+def group_roots(
+    texts: pa.Array, edit_share: Fraction, n_shorter: int, sides: np.ndarray | None = None
+) -> np.ndarray:
     """For each text, the position of the first one that links connect it with.
 
     ``texts`` are UTF-8, not empty, and sorted by their number of characters. Two are linked if
     their edit distance is at most ``edit_share`` of the longer, and one is among the first
     ``n_shorter``. This is quickest for texts of similar length.
+
+    Texts with the same number in ``sides``, other than 0, are compared with each other elsewhere,
+    so their links are not searched for.
     """
     texts = _Texts(texts, edit_share)
     pieces = texts.pieces()
     # Trying the first holder of each piece settles a crowd of near copies in linear time.
     for at in range(0, len(pieces), INDEX_CHARS):
         texts.link_first_holders(pieces[at : at + INDEX_CHARS])
-    for shorter in stretches(offsets_of(texts.sizes[:n_shorter]), INDEX_CHARS):
-        texts.link_all(pieces, shorter)
+    sides = np.zeros(len(texts.sizes), np.int8) if sides is None else sides
+    for side in distinct(sides[:n_shorter]):
+        facing = texts.held_by(pieces, sides != side) if side else pieces
+        shorter = np.flatnonzero(sides[:n_shorter] == side)
+        for some in stretches(offsets_of(texts.sizes[shorter]), INDEX_CHARS):
+            texts.link_all(facing, shorter[some])
     return texts.roots
 
 
@@ -74,14 +83,18 @@ class _Texts:
 
     def pieces(self) -> np.ndarray:
         """The sorted keys of the pieces of all texts."""
-        return self._keys(slice(0, len(self.sizes)), self.width)
+        return self._keys(np.arange(len(self.sizes)), self.width)
+
+    def held_by(self, pieces: np.ndarray, is_chosen: np.ndarray) -> np.ndarray:
+        """The pieces of the chosen texts."""
+        return pieces[is_chosen[self._holders(pieces)]]
 
     def link_first_holders(self, pieces: np.ndarray) -> None:
         """Compare texts with the first ones that have the same pieces in the same places."""
         holders, offsets = self._holders(pieces), run_offsets(pieces >> self.text_bits)
         self._link(holders, np.repeat(holders[offsets[:-1]], np.diff(offsets)))
 
-    def link_all(self, pieces: np.ndarray, shorter: slice) -> None:
+    def link_all(self, pieces: np.ndarray, shorter: np.ndarray) -> None:
         """Make every link between the texts of ``shorter`` and later ones."""
         grams = self._keys(shorter, 1)
         longer, firsts, ends = self._hits(pieces, grams, shorter)
@@ -107,27 +120,28 @@ class _Texts:
     def _holders(self, keys: np.ndarray) -> np.ndarray:
         return keys.astype(np.int32) & (1 << self.text_bits) - 1
 
-    def _keys(self, some: slice, step: int) -> np.ndarray:
+    def _keys(self, some: np.ndarray, step: int) -> np.ndarray:
         """The sorted keys of the ``width`` characters at every ``step``-th place."""
-        texts, counts = self.texts[some], (self.sizes[some] - self.width) // step + 1
+        sizes = self.sizes[some]
+        counts = (sizes - self.width) // step + 1
         offsets = offsets_of(counts)
         keys = np.empty(offsets[-1], np.int64)
-        for own in stretches(offsets_of(self.sizes[some]), CHARS_AT_ONCE):
-            symbols, n = _symbols(texts[own]), counts[own]
+        for own in stretches(offsets_of(sizes), CHARS_AT_ONCE):
+            symbols, n = _symbols(self.texts.take(some[own])), counts[own]
             places = ranges(0, n) * step
-            at = places + np.repeat(offsets_of(self.sizes[some][own])[:-1], n)
+            at = places + np.repeat(offsets_of(sizes[own])[:-1], n)
             hashes = eight_bytes(symbols)[at] & LOW_BYTES[min(self.width, 8)]
             hashes *= GOLDEN_STEP
             hashes += symbols[self.width - 1 :].take(at)
             hashes *= GOLDEN_STEP
             places <<= self.text_bits
-            places += np.repeat(some.start + np.arange(own.start, own.stop), n)
+            places += np.repeat(some[own], n)
             places += hashes.view(np.int64) & -1 << self.place_bits + self.text_bits
             keys[offsets[own.start] : offsets[own.stop]] = places
         keys.sort()
         return keys
 
-    def _hits(self, pieces: np.ndarray, grams: np.ndarray, shorter: slice) -> np.ndarray:
+    def _hits(self, pieces: np.ndarray, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """The text, first gram and end of the grams of each piece that has some, sorted by text."""
         least, most = self.sizes[shorter][[0, -1]]
         end = np.searchsorted(self.sizes - self.limits, most, "right")
@@ -138,7 +152,7 @@ class _Texts:
         for at in range(0, len(pieces), CHARS_AT_ONCE):
             keys = pieces[at : at + CHARS_AT_ONCE]
             ones = self._holders(keys)
-            fitting = np.flatnonzero((ones > shorter.start) & (ones < end))
+            fitting = np.flatnonzero((ones > shorter[0]) & (ones < end))
             keys, ones = keys.take(fitting) >> self.text_bits, ones.take(fitting)
             if not len(keys):
                 continue

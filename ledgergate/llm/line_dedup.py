@@ -148,7 +148,8 @@ def _plan_tiles(lines: DataFrame) -> tuple[list[_Tiling], list[range]]:
 def _tiles(docs: DataFrame, borders: np.ndarray, tilings: list[_Tiling], wave: range) -> DataFrame:
     """Each normalised ``line`` in its own ``range`` and the one below, once for each ``tile``.
 
-    These are the tiles of one wave, and each is a partition by itself.
+    These are the tiles of one wave, and each is a partition by itself. A block's lines meet each
+    other only where it faces the next block; there their ``side`` is 0.
     """
     tilings = [own for own in tilings if wave.start - own.n_tiles < own.first_tile < wave.stop]
     wanted = [own.range + above for own in tilings for above in (0, 1)]
@@ -165,6 +166,7 @@ def _tiles(docs: DataFrame, borders: np.ndarray, tilings: list[_Tiling], wave: r
     columns = np.array(tilings, np.int64).reshape(-1, len(_Tiling._fields)).T
     table = docs.sparkSession.createDataFrame(pa.table(list(columns), _Tiling._fields))
     high, low = "greatest(block, facing)", "least(block, facing)"
+    side = "tinyint(if(facing = (block + 1) % n_blocks, 0, sign(block - facing))) AS side"
     return (
         docs.select("text")
         .mapInArrow(list_lines, "range int, line binary")
@@ -174,7 +176,7 @@ def _tiles(docs: DataFrame, borders: np.ndarray, tilings: list[_Tiling], wave: r
         .selectExpr("*", "explode(array_remove(sequence(0L, n_blocks - 1), block)) AS facing")
         .selectExpr("*", f"first_tile + {high} * ({high} - 1) DIV 2 + {low} AS tile")
         .where(f"tile >= {wave.start} AND tile < {wave.stop}")
-        .selectExpr("range", f"int(tile - {wave.start}) AS tile", "line")
+        .selectExpr("range", f"int(tile - {wave.start}) AS tile", side, "line")
         .repartitionById(max(len(wave), 1), "tile")
     )
 
@@ -183,11 +185,10 @@ def _links(tiles: DataFrame, borders: np.ndarray, edit_share: Fraction) -> DataF
     """Pairs of digests that span the groups of each tile."""
 
     def link_lines(tile: pa.Table) -> pa.Table:
-        lines = tile["line"].unique().cast(pa.large_binary())
-        sizes = _sizes(lines)
-        lines = lines.take(np.argsort(sizes, kind="stable"))
+        lines, sides = _by_size(tile)
         release_memory()
-        roots = group_roots(lines, edit_share, (sizes < borders[tile["range"][0].as_py()]).sum())
+        n_shorter = (_sizes(lines) < borders[tile["range"][0].as_py()]).sum()
+        roots = group_roots(lines, edit_share, n_shorter, sides)
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         ends = [_digests(lines.take(own)) for own in (linked, roots[linked])]
         del lines
@@ -197,6 +198,16 @@ def _links(tiles: DataFrame, borders: np.ndarray, edit_share: Fraction) -> DataF
     return tiles.groupBy("range", "tile").applyInArrow(link_lines, "digest binary, label binary")
 
 
+def _by_size(tile: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The distinct lines of a tile, shortest first, and their sides."""
+    coded = tile["line"].dictionary_encode().chunks
+    lines = coded[-1].dictionary.cast(pa.large_binary())
+    sides = np.empty(len(lines), np.int8)
+    sides[np.concatenate([own.indices for own in coded])] = tile["side"].to_numpy()
+    order = np.argsort(_sizes(lines), kind="stable")
+    return lines.take(order), sides[order]
+
+
 def _without_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
     """Add ``left``: the remaining ``text``, ``n_removed``, and whether that ``emptied`` it."""
     notes = (

@@ -5,6 +5,7 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -160,3 +161,13 @@ def test_no_shuffle_of_tiles_holds_much_more_than_the_corpus(waves_of_a_crowd):
 def test_every_tile_has_a_task_to_itself(waves_of_a_crowd):
     for wave in waves_of_a_crowd:
         assert len(set(wave)) == len({row.task for row in wave}) == len({row[1:] for row in wave})
+
+
+def test_only_links_within_one_side_are_left_to_another_tile():
+    dice = random.Random(9)
+    lines = ["".join(dice.choices("abcdefgh", k=100)) for _ in range(5)]
+    # Made-up insertions, which shift every piece from its place.
+    texts = pa.array(lines + ["z" + line for line in lines])
+    sides = np.int8([0, 0, 1, 1, 1, 0, 1, 0, -1, 1])
+    roots = edit_join.group_roots(texts, Fraction(1, 10), len(texts), sides)
+    assert roots.tolist() == [0, 1, 2, 3, 4, 0, 1, 2, 3, 9]
