@@ -17,6 +17,7 @@ from ledgergate.sources.tables import ParquetTables, Tables
 from ledgergate.sources.versions import VersionedFolder
 
 SHOWN_ROWS = 50
+COMPRESSIONS = ["none", "gzip"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
     firms = add_command("firms", _firms)
     firms.add_argument("firms", nargs="+", type=_firm_and_variants, metavar="FIRM=VARIANT[,...]")
+    firms.add_argument("--compression", choices=COMPRESSIONS, default="none", help="of CSV")
 
     for batch in (run, firms):
         batch.add_argument("--output", required=True, type=_folder, help="folder to deliver to")
@@ -59,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--firm", help="member firm, for queries that apply posting rules")
     query.add_argument("--output", help="folder for what the query stores, or else for its result")
+    query.add_argument("--compression", choices=COMPRESSIONS, help="of CSV, for large deliveries")
 
     for reader in (firms, query):
         reader.add_argument("--data", required=True, help="folder with the <table>.parquet tables")
@@ -112,7 +115,12 @@ def _firms(arguments: argparse.Namespace) -> None:
         for firm, variants in arguments.firms
     }
     counts = run_firms(
-        tables, scopes, arguments.output, ignore_case=arguments.ignore_case, run_id=arguments.run_id
+        tables,
+        scopes,
+        arguments.output,
+        ignore_case=arguments.ignore_case,
+        compression=arguments.compression,
+        run_id=arguments.run_id,
     )
     counts.orderBy("firm", "bukrs").show(SHOWN_ROWS)
 
@@ -122,6 +130,7 @@ def _query(arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
     accepted = inspect.signature(query).parameters
     given = {"firm": arguments.firm, "output_dir": arguments.output}
+    given["compression"] = arguments.compression
     options = {name: value for name, value in given.items() if value and name in accepted}
     spark = build_session()
     result = query(spark, arguments.data, **options)
