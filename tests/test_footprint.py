@@ -1,14 +1,16 @@
 """What jobs shuffle, hold and leave on disk stays small. All rows are made up for the tests."""
 
 import gzip
+import random
 from pathlib import Path
 
 from ledgergate import ParquetTables, validate
 from ledgergate.checks.scope import scope_of_companies
 from ledgergate.jobs import queries as jobs
+from ledgergate.plans.layouts import SORTED_BY, with_place
 from ledgergate.revisions.master_refresh import refresh_results, stored_line_results
 from ledgergate.sources.workspace import SHUFFLE_CLEANUP, freeing_shuffles
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, frame, settings
 
 
 def assert_packed(folder):
@@ -48,3 +50,21 @@ def test_a_refresh_shuffles_no_entry_even_if_the_companies_change(spark, messy_d
     assert "Exchange" not in plan_of(changes)
     for rows in changes, stored_line_results(spark, str(tmp_path)).read():
         assert bag(rows.select("bukrs").distinct()) == bag([("0120",)])
+
+
+def test_ties_share_a_place_across_files_and_splits_without_a_shuffle(spark, tmp_path):
+    dice = random.Random(1)
+    keys = [None] * 3 + [f"g{n:03}" for n in range(40) for _ in range(dice.choice([1, 2, 5, 400]))]
+    rows = [(at, key and dice.choice([key, key.upper() + " "])) for at, key in enumerate(keys)]
+    others = [f"string(NULL) AS {name}" for name in SORTED_BY if name != "mg"]
+    report = frame(spark, "at long, mg string", rows).selectExpr("*", *others).orderBy("at")
+    small = {"maxRecordsPerFile": 350, "parquet.block.size": 1}
+    report.write.options(**small).parquet(f"{tmp_path}/report")
+    in_pieces = {
+        "spark.sql.files.maxPartitionBytes": 2000,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with settings(spark, in_pieces):
+        placed = with_place(spark.read.parquet(f"{tmp_path}/report"), ignore_case=True)
+        assert bag(placed.select("at", "place")) == bag(enumerate(keys.index(k) + 1 for k in keys))
+        assert "Exchange" not in plan_of(placed)
