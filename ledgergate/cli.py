@@ -50,12 +50,12 @@ def _parser() -> argparse.ArgumentParser:
 
     firms = add_command("firms", _firms)
     firms.add_argument("firms", nargs="+", type=_firm_and_variants, metavar="FIRM=VARIANT[,...]")
-    firms.add_argument("--compression", choices=COMPRESSIONS, default="none", help="of CSV")
 
     for batch in (run, firms):
         batch.add_argument("--output", required=True, type=_folder, help="folder to deliver to")
         batch.add_argument("--ignore-case", action="store_true", help="and trailing spaces")
         batch.add_argument("--run-id", help="give the same id again to resume a stopped run")
+        batch.add_argument("--compression", choices=COMPRESSIONS, default="none", help="of CSV")
 
     query = add_command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
@@ -100,6 +100,7 @@ def _run(arguments: argparse.Namespace) -> None:
         scope,
         ignore_case=arguments.ignore_case,
         report_format=arguments.report_format,
+        compression=arguments.compression,
         run_id=arguments.run_id,
     )
     for output, path in delivery.paths().items():
