@@ -91,3 +91,8 @@ def test_a_run_from_csv_can_pack_all_its_outputs(spark, tmp_path):
     assert_packed(tmp_path / "out")
     errors = Delivery(spark, f"{tmp_path}/out/delivery").read(ERROR_REPORT)
     assert_matches_sql(errors, write_tables(tmp_path / "as-parquet", loaded), "error_report")
+
+
+def test_the_files_of_a_queried_scope_are_packed(spark, messy_dir, tmp_path):
+    jobs.run_with_scope_query(spark, messy_dir, "SELECT '0110' AS bukrs", output_dir=str(tmp_path))
+    assert_packed(tmp_path)
