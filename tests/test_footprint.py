@@ -2,13 +2,17 @@
 
 import gzip
 import random
+import re
 from pathlib import Path
 
+import pytest
+
 from ledgergate import Delivery, ParquetTables, cli, validate
 from ledgergate.checks.scope import scope_of_companies
 from ledgergate.jobs import queries as jobs
 from ledgergate.jobs.delivery import ERROR_REPORT
 from ledgergate.plans.layouts import SORTED_BY, with_place
+from ledgergate.plans.queries import validation_report
 from ledgergate.revisions.master_refresh import refresh_results, stored_line_results
 from ledgergate.sources.exports import EXPORT_HEADERS
 from ledgergate.sources.workspace import SHUFFLE_CLEANUP, freeing_shuffles
@@ -96,3 +100,18 @@ def test_a_run_from_csv_can_pack_all_its_outputs(spark, tmp_path):
 def test_the_files_of_a_queried_scope_are_packed(spark, messy_dir, tmp_path):
     jobs.run_with_scope_query(spark, messy_dir, "SELECT '0110' AS bukrs", output_dir=str(tmp_path))
     assert_packed(tmp_path)
+
+
+@pytest.mark.parametrize("adaptive", [False, True])
+def test_the_report_is_in_order_from_one_shuffle_of_lines(spark, messy_dir, adaptive):
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        report = validation_report(spark, messy_dir, with_counts=False).select(*SORTED_BY)
+        rows = report.collect()
+    final_plan = plan_of(report).partition("Initial Plan")[0]
+    (shuffle,) = re.findall(r"- Exchange rangepartitioning.*", final_plan)
+    assert "bukrs" not in shuffle and len({row.bukrs for row in rows}) > 1
+    expected = list(rows)
+    for name in reversed(SORTED_BY):
+        is_flag = name in ("preferred", "dflt")
+        expected.sort(key=lambda row: (row[name] is not None, row[name]), reverse=is_flag)
+    assert rows == expected
