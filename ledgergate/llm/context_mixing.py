@@ -14,7 +14,7 @@ other texts.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgergate.llm.arrays import bytes_of, odd_constants, ranges, run_offsets, stretches, values_of
-from ledgergate.llm.tasks import text_function
+from ledgergate.llm.tasks import release_memory, text_function
 from ledgergate.llm.words import LOW_BYTES, eight_bytes
 from ledgergate.operators.partitioning import in_few_tasks
 
@@ -51,7 +51,6 @@ N_GATES = 4
 MIXER_RATE = 0.006
 CURVE_RATE = 0.001
 TUNING_PASSES = 8
-MAX_TUNING_BYTES = 16 * 1024
 
 # Final log-odds are rounded to levels, so that a bit's error and its cost can be looked up.
 LEVELS_PER_BIT = 128
@@ -74,26 +73,25 @@ class MixingModel:
     curve: np.ndarray
 
 
-def fit_mixing_model(docs: DataFrame, tuning_docs: int = 128) -> MixingModel:
-    """Count the contexts of every whole text of ``docs``; a null text is empty.
+def fit_mixing_model(docs: DataFrame) -> MixingModel:
+    """Count the contexts of every whole text of ``docs``, and tune the mixer's first state on each.
 
-    The mixer's first state is tuned on up to ``tuning_docs`` texts of up to 16 KiB. Their own
-    counts are left out meanwhile, or it would learn to trust the longest context blindly. Without
-    any text, every bit starts out as likely as not.
+    The texts are dealt into folds, and each pass of tuning takes one. Its own counts are left out
+    meanwhile, or the mixer would learn to trust the longest context blindly. A null text is empty.
+    Without any text, every bit starts out as likely as not.
     """
-    texts = docs.select("text")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     counts = _count_cells(texts)
-    odds = _odds(counts)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, texts.rdd.getNumPartitions() // TUNING_PASSES)
 
-    sample = texts.where(F.octet_length("text") <= MAX_TUNING_BYTES)
-    sample = sample.orderBy(F.xxhash64("text")).limit(tuning_docs).toArrow()[0].combine_chunks()
-    _add_counts(counts, sample, -1)
     weights = np.full((N_PREDICTORS, N_GATES, 8), 1 / N_PREDICTORS, np.float32)
-    model = MixingModel(_odds(counts), weights, np.float32([[1] * 8, [0] * 8]))
-    for _ in range(TUNING_PASSES):
-        for lanes in lanes_of(sample):
-            _, model = mix_lanes(model, lanes)
-    return replace(model, odds=odds)
+    state = weights, np.float32([[1] * 8, [0] * 8])
+    for fold_no in range(TUNING_PASSES):
+        fold = texts.where(F.pmod(F.xxhash64("text"), TUNING_PASSES) == fold_no)
+        fold = in_few_tasks(fold).coalesce(n_tasks)
+        state = _tuned_state(fold, MixingModel(_odds(counts - _count_cells(fold)), *state))
+    return MixingModel(_odds(counts), *state)
 
 
 def mixing_score(text: Column | str, model: MixingModel) -> Column:
@@ -183,7 +181,7 @@ def _count_cells(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(TABLE_BORDERS[-1], np.int64)
         for batch in batches:
             for piece in stretches(bytes_of(batch["text"])[1], PIECE_BYTES):
-                _add_counts(counts, batch["text"][piece], 1)
+                _add_counts(counts, batch["text"][piece])
         yield as_pages(counts)
 
     def add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,13 +192,36 @@ def _count_cells(texts: DataFrame) -> np.ndarray:
     return total(in_few_tasks(pages).toArrow().to_batches())
 
 
-def _add_counts(counts: np.ndarray, texts: pa.Array, amount: int) -> None:
+def _tuned_state(texts: DataFrame, model: MixingModel) -> tuple[np.ndarray, np.ndarray]:
+    """The mean weights and curve that the segments of ``texts`` end with, starting at ``model``."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def tune_mixer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in stretches(bytes_of(batch["text"])[1], PIECE_BYTES):
+                for lanes in lanes_of(batch["text"][piece]):
+                    tuned = mix_lanes(shared.value, lanes)[1]
+                    means = np.append(tuned.weights, tuned.curve)
+                    places, n_lanes = np.arange(len(means)), np.full(len(means), len(lanes.starts))
+                    yield pa.record_batch({"place": places, "mean": means, "n": n_lanes})
+        release_memory()
+
+    states = texts.mapInArrow(tune_mixer, "place long, mean double, n long")
+    means = sorted(states.groupBy("place").agg(F.expr("sum(mean * n) / sum(n)")).collect())
+    shared.destroy()
+    if not means:
+        return model.weights, model.curve
+    weights, curve = np.split(np.float32([mean for _, mean in means]), [model.weights.size])
+    return weights.reshape(model.weights.shape), curve.reshape(model.curve.shape)
+
+
+def _add_counts(counts: np.ndarray, texts: pa.Array) -> None:
     for lanes in lanes_of(texts):
         grams, n = np.unique(np.concatenate(list(lanes.steps())), return_counts=True)
         for at in range(0, len(grams), GRAMS_AT_ONCE):
             some = slice(at, at + GRAMS_AT_ONCE)
             for cells in _cells(grams[some]):
-                np.add.at(counts, cells.ravel(), np.repeat(amount * n[some], 2))
+                np.add.at(counts, cells.ravel(), np.repeat(n[some], 2))
 
 
 def _odds(counts: np.ndarray) -> np.ndarray:
@@ -222,10 +243,10 @@ def mix_lanes(model: MixingModel, lanes: Lanes) -> tuple[np.ndarray, MixingModel
     The eight bits of a byte have their own weights, which lets them be worked on together.
     """
     n_lanes = len(lanes.starts)
-    weights = np.repeat(model.weights[:, None] * np.float32(ODDS_STEP), n_lanes, axis=1)
+    weights = np.repeat(np.float32(model.weights[:, None] * ODDS_STEP), n_lanes, axis=1)
     weight_sets = weights.view("V32").reshape(N_PREDICTORS, -1)
     first_sets = N_GATES * np.arange(n_lanes)
-    curves = np.tile(model.curve * np.float32(LEVELS_PER_BIT), n_lanes)
+    curves = np.tile(np.float32(model.curve * LEVELS_PER_BIT), n_lanes)
     bits = np.zeros(8 * n_lanes, np.float32)
     for grams in lanes.steps():
         n = len(grams)
@@ -249,7 +270,8 @@ def mix_lanes(model: MixingModel, lanes: Lanes) -> tuple[np.ndarray, MixingModel
         errors *= CURVE_RATE * LEVELS_PER_BIT
         slope += errors * mixed
         bend += errors * doubtful
-    mean_weights = weights.mean(axis=1) / np.float32(ODDS_STEP)
-    mean_curve = curves.reshape(2, -1, 8).mean(axis=1) / np.float32(LEVELS_PER_BIT)
+    # In double precision, a mean of these means does not show how the lanes were batched.
+    mean_weights = weights.mean(axis=1, dtype=np.float64) / ODDS_STEP
+    mean_curve = curves.reshape(2, -1, 8).mean(axis=1, dtype=np.float64) / LEVELS_PER_BIT
     tuned = MixingModel(model.odds, mean_weights, mean_curve)
     return bits.reshape(-1, 8).sum(axis=1, dtype=np.float64), tuned

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgergate.llm import unigrams
+from ledgergate.llm import context_mixing, unigrams
 from ledgergate.llm.context_mixing import fit_mixing_model, lanes_of, mix_lanes, mixing_score
 from ledgergate.llm.queries import corpus_table, document_likelihoods
 from tests.llm.support import documents, odd_rows, prose, spaced_words
@@ -54,7 +54,7 @@ def test_the_sample_documents(spark, small_dir):
 def model(spark):
     dice = random.Random(15)
     rows = [(at, " ".join(prose(dice, 100))) for at in range(200)] + odd_rows(1000)
-    return fit_mixing_model(documents(spark, rows), tuning_docs=20)
+    return fit_mixing_model(documents(spark, rows))
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
@@ -86,3 +86,17 @@ def test_without_training_every_byte_costs_eight_bits(spark):
     untrained = mixing_score("text", fit_mixing_model(documents(spark, [])))
     found = documents(spark, [(1, "abc")]).select(untrained["bits_per_byte"]).first()[0]
     assert found == pytest.approx(8)
+
+
+def test_every_text_tunes_the_mixer_however_long(spark, monkeypatch):
+    dice, tuned_state, seen = random.Random(17), context_mixing._tuned_state, []
+
+    def noting_texts(fold, model):
+        seen.extend(row.text for row in fold.collect())
+        return tuned_state(fold, model)
+
+    monkeypatch.setattr(context_mixing, "_tuned_state", noting_texts)
+    texts = [" ".join(prose(dice, 8000))[:17_000] for _ in range(130)]
+    tuned = fit_mixing_model(documents(spark, list(enumerate(texts))))
+    assert sorted(seen) == sorted(texts)
+    assert tuned.weights.std() > 0.01
