@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.operators.lookup import lookup
+from ledgergate.operators.lookup import aggregate_late, lookup
 from ledgergate.sources.workspace import materialize
 
 # Holders of a band sit at tables of this many seats, and the first wave meets only one table.
@@ -47,6 +47,9 @@ def near_copies(
     holders = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     holders = holders.selectExpr("band", f"ceil(n / {TABLE_SEATS}) AS n_tables")
     searching = materialize(lookup(bands, holders, ["band"], "inner"), "searching")
+    # Every wave shuffles the items, and those of a set that shares no band are never compared.
+    holdings = lookup(holdings, searching.select("owner").distinct(), ["owner"], "left_semi")
+    holdings = materialize(holdings, "holdings")
     hosts = searching.selectExpr(
         "band",
         "pmod(xxhash64(owner, band), n_tables) AS table_no",
@@ -76,12 +79,10 @@ def band_keys(
     bands = [f"xxhash64({', '.join(minima[band::n_bands])})" for band in range(n_bands)]
     may_differ = _at_least(F.col("n_items"), F.col("n_items") + 1, Fraction(str(threshold)))
     keys = F.when(may_differ, F.col("bands")).otherwise(F.array(F.xxhash64("bands")))
-    return (
-        holdings.select("owner", F.xxhash64(*item).alias("token"))
-        .groupBy("owner")
-        .agg(F.count("*").alias("n_items"), F.expr(f"array({', '.join(bands)}) AS bands"))
-        .select("owner", "n_items", F.explode(keys).alias("band"))
-    )
+    tokens = holdings.select("owner", F.xxhash64(*item).alias("token"))
+    signature = F.count("*").alias("n_items"), F.expr(f"array({', '.join(bands)}) AS bands")
+    signed = aggregate_late(tokens, ["owner"], *signature)
+    return signed.select("owner", "n_items", F.explode(keys).alias("band"))
 
 
 def _candidates(visitors: DataFrame, hosts: DataFrame, least: Fraction) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgergate import Delivery, ParquetTables, cli, validate
 from ledgergate.checks.scope import scope_of_companies
 from ledgergate.jobs import queries as jobs
 from ledgergate.jobs.delivery import ERROR_REPORT
+from ledgergate.operators.similarity import band_keys
 from ledgergate.plans.layouts import SORTED_BY, with_place
 from ledgergate.plans.queries import validation_report
 from ledgergate.revisions.master_refresh import refresh_results, stored_line_results
@@ -115,3 +116,13 @@ def test_the_report_is_in_order_from_one_shuffle_of_lines(spark, messy_dir, adap
         is_flag = name in ("preferred", "dflt")
         expected.sort(key=lambda row: (row[name] is not None, row[name]), reverse=is_flag)
     assert rows == expected
+
+
+def test_signatures_are_made_after_the_shuffle_and_alike_for_a_huge_set(spark):
+    small = spark.range(0, 3000, 1, 4).selectExpr("id % 500 AS owner", "id AS item")
+    huge = spark.range(0, 20_000, 1, 4).selectExpr("-1L AS owner", "id AS item")
+    of_small, of_huge, of_both = (
+        band_keys(holdings, ["item"], 0.8, 0.99) for holdings in (small, huge, small.union(huge))
+    )
+    assert "Aggregate" not in plan_of(of_small).partition("Exchange")[2]
+    assert bag(of_both) == bag(of_small) + bag(of_huge) and of_huge.first().n_items == 20_000
