@@ -15,6 +15,7 @@ from ledgergate.operators.similarity import band_keys
 from ledgergate.plans.layouts import SORTED_BY, with_place
 from ledgergate.plans.queries import validation_report
 from ledgergate.revisions.master_refresh import refresh_results, stored_line_results
+from ledgergate.sources import csv_files
 from ledgergate.sources.exports import EXPORT_HEADERS
 from ledgergate.sources.workspace import SHUFFLE_CLEANUP, freeing_shuffles
 from tests.support import (
@@ -126,3 +127,10 @@ def test_signatures_are_made_after_the_shuffle_and_alike_for_a_huge_set(spark):
     )
     assert "Aggregate" not in plan_of(of_small).partition("Exchange")[2]
     assert bag(of_both) == bag(of_small) + bag(of_huge) and of_huge.first().n_items == 20_000
+
+
+def test_no_upload_file_outgrows_what_one_task_should_read(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 500)
+    written = jobs.relation_entry_file(spark, small_dir, output_dir=str(tmp_path))
+    assert max(part.read_bytes().count(b"\n") for part in tmp_path.rglob("part-*.csv")) == 501
+    assert_matches_sql(written, small_dir, "relation_entry_file")
