@@ -15,7 +15,7 @@ from ledgergate.operators.similarity import band_keys
 from ledgergate.plans.layouts import SORTED_BY, with_place
 from ledgergate.plans.queries import validation_report
 from ledgergate.revisions.master_refresh import refresh_results, stored_line_results
-from ledgergate.sources import csv_files
+from ledgergate.sources import csv_files, csv_records
 from ledgergate.sources.exports import EXPORT_HEADERS
 from ledgergate.sources.workspace import SHUFFLE_CLEANUP, freeing_shuffles
 from tests.support import (
@@ -134,3 +134,20 @@ def test_no_upload_file_outgrows_what_one_task_should_read(spark, small_dir, tmp
     written = jobs.relation_entry_file(spark, small_dir, output_dir=str(tmp_path))
     assert max(part.read_bytes().count(b"\n") for part in tmp_path.rglob("part-*.csv")) == 501
     assert_matches_sql(written, small_dir, "relation_entry_file")
+
+
+def test_only_lines_near_a_value_with_line_breaks_are_sorted(spark, tmp_path, monkeypatch):
+    in_small_tasks, n_sorted = csv_records.in_small_tasks, []
+
+    def counting(lines, *key):
+        n_sorted.append(lines.count())
+        return in_small_tasks(lines, *key)
+
+    monkeypatch.setattr(csv_records, "in_small_tasks", counting)
+    monkeypatch.setattr(csv_records, "STRETCH_LINES", 8)
+    rows = [(str(at), "x\n" * 30 if at % 1000 == 500 else "y") for at in range(3000)]
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join(map(csv_record, [("a", "b"), *rows])))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        loaded = csv_files.read_exported_csv(spark, str(path), ["a", "b"])
+    assert bag(loaded) == bag(rows) and sum(n_sorted) < 150
