@@ -41,10 +41,14 @@ COMPANIES_WITH_MOST_LEDGERS = """
 
 
 def error_report(
-    spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    firm: str = DEFAULT_FIRM,
+    output_dir: str | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Write the report that goes back to the customer: all invalid entries and their outcomes."""
-    return _deliver(spark, data_dir, firm, output_dir, ERROR_REPORT)
+    return _deliver(spark, data_dir, firm, output_dir, ERROR_REPORT, compression)
 
 
 def relation_entry_file(
@@ -131,8 +135,13 @@ def recode_and_restore_flags(
 
 
 def _deliver(
-    spark: SparkSession, data_dir: str, firm: str, output_dir: str | None, output: Output
+    spark: SparkSession,
+    data_dir: str,
+    firm: str,
+    output_dir: str | None,
+    output: Output,
+    compression: str = "none",
 ) -> DataFrame:
     validation = validate(ParquetTables(spark, data_dir), firm, with_codes=output is EXPORT_MAP)
     delivery = Delivery(spark, output_dir or new_folder(spark, "delivery"))
-    return delivery.write(validation, [output]).read(output)
+    return delivery.write(validation, [output], compression=compression).read(output)

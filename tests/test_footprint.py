@@ -151,3 +151,8 @@ def test_only_lines_near_a_value_with_line_breaks_are_sorted(spark, tmp_path, mo
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
         loaded = csv_files.read_exported_csv(spark, str(path), ["a", "b"])
     assert bag(loaded) == bag(rows) and sum(n_sorted) < 150
+
+
+def test_the_error_report_is_packed(spark, messy_dir, tmp_path):
+    jobs.error_report(spark, messy_dir, output_dir=str(tmp_path))
+    assert_packed(tmp_path)
