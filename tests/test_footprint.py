@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from ledgergate import Delivery, ParquetTables, cli, validate
+from ledgergate.checks.queries import enrich_mapping
 from ledgergate.checks.scope import scope_of_companies
 from ledgergate.jobs import queries as jobs
 from ledgergate.jobs.delivery import ERROR_REPORT
@@ -156,3 +157,7 @@ def test_only_lines_near_a_value_with_line_breaks_are_sorted(spark, tmp_path, mo
 def test_the_error_report_is_packed(spark, messy_dir, tmp_path):
     jobs.error_report(spark, messy_dir, output_dir=str(tmp_path))
     assert_packed(tmp_path)
+
+
+def test_repeating_enriched_lines_does_not_join_them_again(spark, messy_dir):
+    assert "Join" not in plan_of(enrich_mapping(spark, messy_dir))
