@@ -10,6 +10,7 @@ import pytest
 from ledgergate import Delivery, ParquetTables, cli, validate
 from ledgergate.checks.queries import enrich_mapping
 from ledgergate.checks.scope import scope_of_companies
+from ledgergate.checks.sheet import CaseBlindSheet
 from ledgergate.jobs import queries as jobs
 from ledgergate.jobs.delivery import ERROR_REPORT
 from ledgergate.operators.similarity import band_keys
@@ -161,3 +162,15 @@ def test_the_error_report_is_packed(spark, messy_dir, tmp_path):
 
 def test_repeating_enriched_lines_does_not_join_them_again(spark, messy_dir):
     assert "Join" not in plan_of(enrich_mapping(spark, messy_dir))
+
+
+WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def test_spellings_and_equal_lines_are_counted_in_one_shuffle(spark, messy_dir):
+    sheet = CaseBlindSheet(ParquetTables(spark, messy_dir)["map_lines"])
+    expected = sheet.distinct_lines()
+    with settings(spark, WITHOUT_BROADCASTS):
+        lines = sheet.distinct_lines().select(*expected.columns)
+        assert plan_of(lines).count("Exchange") == 1
+    assert bag(lines) == bag(expected)
