@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from ledgergate import Delivery, ParquetTables, cli, validate
+from ledgergate.analysis import worklists
 from ledgergate.checks.queries import enrich_mapping
 from ledgergate.checks.scope import scope_of_companies
 from ledgergate.checks.sheet import CaseBlindSheet
@@ -174,3 +175,19 @@ def test_spellings_and_equal_lines_are_counted_in_one_shuffle(spark, messy_dir):
         lines = sheet.distinct_lines().select(*expected.columns)
         assert plan_of(lines).count("Exchange") == 1
     assert bag(lines) == bag(expected)
+
+
+def test_merging_lines_and_finding_their_combinations_share_a_shuffle(spark, messy_dir):
+    with settings(spark, WITHOUT_BROADCASTS):
+        plan = plan_of(validate(ParquetTables(spark, messy_dir)).lines())
+        assert not re.search(r"Exchange hashpartitioning\(mg#\d+, ac#\d+, preferred#\d+, gl#", plan)
+        assert len(re.findall(r"Exchange hashpartitioning\((?:combo#|concat\()", plan)) == 2
+        assert_matches_sql(validation_report(spark, messy_dir), messy_dir, "validation_report")
+
+
+def test_a_draw_from_the_lowest_lots_equals_one_from_all(spark, messy_dir, monkeypatch):
+    validation, draws = validate(ParquetTables(spark, messy_dir)), []
+    for margin in (2, 10**6):
+        monkeypatch.setattr(worklists, "DRAW_MARGIN", margin)
+        draws.append(bag(worklists.sample_failures(validation, size=2)))
+    assert draws[0] and draws[0] == draws[1]
