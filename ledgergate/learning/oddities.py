@@ -40,10 +40,9 @@ class _Respect(NamedTuple):
 
 
 _LEDGER = _Respect("by_ledger", ["gl"], "segment", "ledger belongs to other kinds of group")
-_RESPECTS = (
+_BROAD_RESPECTS = (
     _Respect("by_class", ["account"], "ledger_class", "ledger class is rare for the account"),
     _Respect("by_amount", ["segment", "account"], "amt_rec", "receiving differs from the segment"),
-    _LEDGER,
 )
 
 
@@ -57,11 +56,17 @@ def score_lines(validation: Validation, unusual_from: float = UNUSUAL_FROM) -> D
     features = {"account": without_spaces("ac"), "ledger_class": ledger_class()}
     valid = materialize(valid.withColumns(features), "valid-lines")
 
-    lookups = Lookups(valid, [respect.key for respect in _RESPECTS], spread_by=LINE)
-    scored = lookup(valid, _lone_ledgers(valid), ["mg", "gl"])
-    for respect in _RESPECTS:
-        scored = lookups.join(scored, _odd_choices(valid, respect), respect.key)
-    oddest = "greatest(by_class, by_amount, if(is_lone, by_ledger, NULL)) AS oddest"
+    # Findings are few. Stored, they have their true size, and mostly reach the lines by broadcast.
+    lone = lookup(
+        _lone_ledgers(valid), _odd_choices(valid, _LEDGER), _LEDGER.key, "inner", sample_from=valid
+    )
+    lone = materialize(lone.select("mg", "gl", _LEDGER.name), "odd-ledgers")
+    scored = lookup(valid, lone, ["mg", "gl"])
+    lookups = Lookups(valid, [respect.key for respect in _BROAD_RESPECTS], spread_by=LINE)
+    for respect in _BROAD_RESPECTS:
+        odd = materialize(_odd_choices(valid, respect), "odd-choices")
+        scored = lookups.join(scored, odd, respect.key)
+    oddest = "greatest(by_class, by_amount, by_ledger) AS oddest"
     return (
         scored.selectExpr(*LINE, oddest)
         .selectExpr(*LINE, "coalesce(oddest.oddness, 0) AS score", "oddest.*")
@@ -99,9 +104,10 @@ def _lone_ledgers(lines: DataFrame) -> DataFrame:
     """
     home = commonest("segment", "n_groups").alias("home")
     homes = _choices(lines, _LEDGER).groupBy("gl").agg(home)
-    used = lookup(lines.select("mg", "gl").distinct(), homes, ["gl"], "inner", sample_from=lines)
+    used = lines.select("mg", "segment", "gl").distinct()
     return (
-        used.groupBy("mg", "home")
+        lookup(used, homes, ["gl"], "inner", sample_from=lines)
+        .groupBy("mg", "segment", "home")
         .agg(F.min("gl").alias("gl"), (F.count("*") == 1).alias("is_lone"))
         .where("is_lone")
     )

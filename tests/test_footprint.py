@@ -14,6 +14,7 @@ from ledgergate.checks.scope import scope_of_companies
 from ledgergate.checks.sheet import CaseBlindSheet
 from ledgergate.jobs import queries as jobs
 from ledgergate.jobs.delivery import ERROR_REPORT
+from ledgergate.learning.queries import unusual_lines
 from ledgergate.operators.similarity import band_keys
 from ledgergate.plans.layouts import SORTED_BY, with_place
 from ledgergate.plans.queries import validation_report
@@ -191,3 +192,7 @@ def test_a_draw_from_the_lowest_lots_equals_one_from_all(spark, messy_dir, monke
         monkeypatch.setattr(worklists, "DRAW_MARGIN", margin)
         draws.append(bag(worklists.sample_failures(validation, size=2)))
     assert draws[0] and draws[0] == draws[1]
+
+
+def test_lines_are_not_shuffled_to_meet_a_few_odd_choices(spark, small_dir):
+    assert "Exchange hashpartitioning" not in plan_of(unusual_lines(spark, small_dir))
