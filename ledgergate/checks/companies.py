@@ -105,7 +105,12 @@ class Companies(ABC):
         ``n_copies`` tells how often the company and ledger masters repeat the entry.
         ``company_rank`` is a short text of fixed length that sorts as the compared codes do.
         """
-        return self._split_blocks(self.per_block(rows, lookups))
+        return self.split_blocks(self.per_block(rows, lookups))
+
+    def split_blocks(self, rows: DataFrame) -> DataFrame:
+        """Turn rows from ``per_block`` into those of ``per_company``."""
+        placed = "posexplode(members) AS (position, member)"
+        return self._in_company(self._with_members(rows).selectExpr("*", placed))
 
     def slices(self, blocks: DataFrame) -> DataFrame:
         """Prepare lines from ``per_block``, each standing for ``weight`` rows, for ``entries``."""
@@ -119,7 +124,7 @@ class Companies(ABC):
         """
         if order:
             return self._sorted_entries(slices, order)
-        return expand_slices(self._split_blocks(slices), _COPIES)
+        return expand_slices(self.split_blocks(slices), _COPIES)
 
     def failing_entries(self, slices: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
         """The ``entries`` that fail a check. Lines that pass everywhere are not even expanded."""
@@ -201,10 +206,6 @@ class Companies(ABC):
         entries = self.entries(slices).withColumn("packed", packed)
         return entries.orderBy("packed", *order, "copy_no")
 
-    def _split_blocks(self, rows: DataFrame) -> DataFrame:
-        placed = "posexplode(members) AS (position, member)"
-        return self._in_company(self._with_members(rows).selectExpr("*", placed))
-
     def _in_company(self, rows: DataFrame) -> DataFrame:
         """Judge rows that have one ``member`` of their block, and its ``position`` there."""
         entries = rows.selectExpr(

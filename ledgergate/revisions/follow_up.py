@@ -75,9 +75,7 @@ def published_relations(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def valid_relations(validation: Validation) -> DataFrame:
     """The distinct (company, group, ledger) triples of the valid entries."""
-    by = validation.sheet.by
-    clean = validation.lines().where(is_valid()).select(*by, "mg", "gl").distinct()
-    return validation.per_company(clean).where(is_valid()).select(*by, *RELATION)
+    return _where_open(validation, _clean_combos(validation))
 
 
 def publish_delta(original: Validation, corrections: Corrections, output_dir: str) -> DataFrame:
@@ -91,8 +89,9 @@ def publish_delta(original: Validation, corrections: Corrections, output_dir: st
     spark = original.sheet.stored.sparkSession
     published = published_relations(spark, output_dir)
     action = F.expr("if(balance > 0, 'add', 'delete') AS action")
+    where_open = partial(_where_open, original)
     delta = materialize(
-        _before_and_after(valid_relations, original, corrections, published)
+        where_open(_before_and_after(_clean_combos, original, corrections, published, where_open))
         .groupBy(*RELATION)
         .agg(F.expr("sum(if(is_after, 1, -1)) AS balance"))
         .where("balance <> 0")
@@ -122,22 +121,36 @@ def apply_delta(published: KeyedTable, delta_dir: str) -> None:
     published.upsert(added, deleted)
 
 
+def _clean_combos(validation: Validation) -> DataFrame:
+    return validation.clean_blocks(*validation.sheet.by, "mg", "gl").distinct()
+
+
+def _where_open(validation: Validation, combos: DataFrame) -> DataFrame:
+    by = combos.columns[: combos.columns.index("mg")]
+    return validation.companies.split_blocks(combos).where(is_valid()).select(*by, *RELATION)
+
+
 def _before_and_after(
     derive: Callable[[Validation], DataFrame],
     original: Validation,
     corrections: Corrections,
     table: KeyedTable,
+    as_stored: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Derive the restated groups' rows from their old and their new lines, with ``is_after``.
 
-    Meanwhile the rows of the whole original start the table, if it is new.
+    If the table is new, the whole original is validated in the same pass over the masters, and its
+    rows start the table ``as_stored``.
     """
 
-    def derive_restated() -> DataFrame:
-        before = corrections.restated(original.sheet.stored).selectExpr(*LINE, "false AS is_after")
-        lines = before.union(corrections.lines().selectExpr(*LINE, "true"))
-        both = original.for_sheet(materialize(lines, "restated-lines"), by=["is_after"])
-        return materialize(derive(both), "restated-results")
-
-    start_table = partial(table.start_from, lambda: derive(original))
-    return together(table.folder.spark, derive_restated, start_table)[0]
+    def derive_both(lines: DataFrame) -> DataFrame:
+        return materialize(derive(original.for_sheet(lines, by=["is_after"])), "results")
+
+    before = original.sheet.stored.selectExpr(*LINE, "false AS is_after")
+    after = corrections.lines().selectExpr(*LINE, "true AS is_after")
+    if table.folder.current() is not None:
+        before = corrections.restated(before).select(*after.columns)
+        return derive_both(materialize(before.union(after), "restated-lines"))
+    rows = derive_both(before.union(materialize(after, "restated-lines")))
+    table.start_from(lambda: as_stored(rows.where("NOT is_after")))
+    return materialize(corrections.restated(rows).select(*rows.columns), "restated-results")

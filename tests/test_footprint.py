@@ -18,6 +18,8 @@ from ledgergate.learning.queries import unusual_lines
 from ledgergate.operators.similarity import band_keys
 from ledgergate.plans.layouts import SORTED_BY, with_place
 from ledgergate.plans.queries import validation_report
+from ledgergate.plans.validation import Validation
+from ledgergate.revisions import queries as revisions
 from ledgergate.revisions.master_refresh import refresh_results, stored_line_results
 from ledgergate.sources import csv_files, csv_records
 from ledgergate.sources.exports import EXPORT_HEADERS
@@ -196,3 +198,16 @@ def test_a_draw_from_the_lowest_lots_equals_one_from_all(spark, messy_dir, monke
 
 def test_lines_are_not_shuffled_to_meet_a_few_odd_choices(spark, small_dir):
     assert "Exchange hashpartitioning" not in plan_of(unusual_lines(spark, small_dir))
+
+
+@pytest.mark.parametrize("query", ["relation_entry_delta"])
+def test_a_first_follow_up_validates_only_once(spark, messy_dir, monkeypatch, query):
+    checked_lines, runs = Validation._checked_lines, []
+
+    def counting(validation):
+        runs.append(validation)
+        return checked_lines(validation)
+
+    monkeypatch.setattr(Validation, "_checked_lines", counting)
+    assert_matches_sql(getattr(revisions, query)(spark, messy_dir), messy_dir, query)
+    assert len(runs) == 1
