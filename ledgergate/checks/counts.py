@@ -22,6 +22,8 @@ SKETCH_BITS = 14
 
 # The subsets of lines that a count may be taken over, as bits.
 _ALL, _PREFERRED, _DEFAULT, _BOTH = 1, 2, 4, 8
+# The two usual values of each flag, once the first two are written as digits.
+_USUAL_FLAGS = {"preferred": ("0", "1"), "dflt": ("0", "1"), "amt_rec": ("No", "Yes")}
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class _Count:
 
 
 _COUNTS = (
-    _Count("n_lines", LINE, distinct=False),
+    _Count("n_lines", ("mg", "ac"), distinct=False),
     _Count("n_distinct_lines", LINE),
     _Count("n_mg", ("mg",)),
     _Count("n_mg_ac", ("mg", "ac")),
@@ -95,17 +97,27 @@ def exact_counts(lines: DataFrame, by: Sequence[str] = (), ignore_case: bool = F
 
     The twelve distinct counts are over only seven combinations. Each combination is shuffled
     once, with bits that tell which subsets of lines have it. The four without a ledger are taken
-    from the much smaller table of the pairs' flags.
+    from the much smaller table of the pairs' flags. A combination with usual flags is not even a
+    row, but one more bit on the row of its codes; each combination has a byte of such bits.
     """
     lines = _with_subsets(lines, ignore_case)
     kinds = list(dict.fromkeys(count.columns for count in _COUNTS))
+    with_flags = [columns for columns in kinds if columns != _codes(columns)]
+    first_bits = {columns: 256**number for number, columns in enumerate(with_flags, 1)}
+
+    def row_of(columns: tuple[str, ...]) -> Column:
+        text, bits = _text(columns, ignore_case), F.col("subsets").cast("long")
+        if columns in first_bits:
+            text = F.when(_flags_no(columns, ignore_case).isNull(), text)
+        for flagged, first_bit in first_bits.items():
+            if _codes(flagged) == columns:
+                own = F.array(*[F.lit(first_bit << bit).cast("long") for bit in range(8)])
+                bits += F.coalesce(F.get(own, _flags_no(flagged, ignore_case)), F.lit(0))
+        kind = F.lit(kinds.index(columns))
+        return F.struct(kind.alias("kind"), text.alias("text"), bits.alias("subsets"))
 
     def texts_of(rows: DataFrame, *chosen: tuple[str, ...]) -> DataFrame:
-        numbered = [
-            F.struct(F.lit(kinds.index(columns)).alias("kind"), _text(columns, ignore_case))
-            for columns in chosen
-        ]
-        return rows.select(*by, F.inline(F.array(*numbered)), "subsets", "count")
+        return rows.select(*by, F.inline(F.array(*map(row_of, chosen))), "count")
 
     flags = lines.groupBy(*by, "mg", "ac", "preferred", "amt_rec", "subsets").count()
     of_flags = texts_of(flags, *[columns for columns in kinds if "gl" not in columns])
@@ -125,8 +137,10 @@ def exact_counts(lines: DataFrame, by: Sequence[str] = (), ignore_case: bool = F
 
     def total(count: _Count) -> Column:
         amount = f"int({_in_subset(count)})" if count.distinct else count.name
-        of_kind = f"kind = {kinds.index(count.columns)}"
-        return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {of_kind}), 0) AS {count.name}")
+        kind = kinds.index(count.columns)
+        mask = 255 * first_bits.get(count.columns, 0) if count.distinct else 0
+        as_bits = f"bit_count(subsets & {mask}L)"
+        return F.expr(f"coalesce(sum(if(kind = {kind}, {amount}, {as_bits})), 0) AS {count.name}")
 
     return combinations.groupBy(*by).agg(*map(total, _COUNTS))
 
@@ -212,6 +226,28 @@ def _flag_digit(name: str) -> Column:
     )
 
 
+def _codes(columns: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(name for name in columns if name not in _USUAL_FLAGS)
+
+
+def _flags_no(columns: tuple[str, ...], ignore_case: bool) -> Column:
+    """A number below 8 that, with the text of the codes, stands for just this combination's text.
+
+    It is null if a flag is unusual, or if the text of the codes could also come from other codes.
+    """
+    codes = _codes(columns)
+    is_plain = ~F.concat_ws("", *codes).contains("-")
+    if ignore_case:
+        is_plain &= ~F.coalesce(codes[-1], F.lit("")).endswith(" ")
+    number = F.lit(0)
+    for name in columns:
+        if name in _USUAL_FLAGS:
+            no, yes = (comparable(F.lit(usual), ignore_case) for usual in _USUAL_FLAGS[name])
+            value = comparable(F.col(name), ignore_case)
+            number = 2 * number + F.when(value == no, 0).when(value == yes, 1)
+    return F.when(is_plain, number)
+
+
 def _in_subset(count: _Count) -> str:
     return f"(subsets & {count.subset}) <> 0"
 

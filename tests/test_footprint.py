@@ -3,12 +3,14 @@
 import gzip
 import random
 import re
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from ledgergate import Delivery, ParquetTables, cli, validate
 from ledgergate.analysis import worklists
+from ledgergate.checks.counts import exact_counts
 from ledgergate.checks.queries import enrich_mapping
 from ledgergate.checks.scope import scope_of_companies
 from ledgergate.checks.sheet import CaseBlindSheet
@@ -29,6 +31,7 @@ from tests.support import (
     bag,
     csv_record,
     frame,
+    input_frame,
     messy_rows,
     settings,
     write_tables,
@@ -211,3 +214,33 @@ def test_a_first_follow_up_validates_only_once(spark, messy_dir, monkeypatch, qu
     monkeypatch.setattr(Validation, "_checked_lines", counting)
     assert_matches_sql(getattr(revisions, query)(spark, messy_dir), messy_dir, query)
     assert len(runs) == 1
+
+
+def n_shuffled(plan):
+    children = map(plan.children().apply, range(plan.children().size()))
+    own = plan.metrics().get("shuffleRecordsWritten")
+    return (own.get().value() if own.isDefined() else 0) + sum(map(n_shuffled, children))
+
+
+def test_counting_takes_one_key_for_a_usual_line(spark):
+    lines = [("G", "A", "Yes", str(gl), "No", "No") for gl in range(1000)]
+    counts = exact_counts(input_frame(spark, "map_lines", lines))
+    assert counts.collect()[0].n_distinct_lines == 1000
+    assert 1000 <= n_shuffled(counts._jdf.queryExecution().executedPlan()) < 1100
+
+
+@pytest.mark.parametrize("ignore_case", [False, True])
+def test_usual_and_odd_lines_with_the_same_text_count_once(spark, ignore_case):
+    codes, flags = ["a", "A", "a ", "a-1", "", None], ["1", "0", "1-1", None]
+    lines = list(product(codes, codes, flags, [*codes, "1"], flags, ["Yes", "yes ", "No", None]))
+    counts = exact_counts(input_frame(spark, "map_lines", lines), ignore_case=ignore_case).first()
+    places = {
+        "n_distinct_lines": range(6),
+        "n_mg_ac_preferred": (0, 1, 2),
+        "n_mg_ac_amt_rec": (0, 1, 5),
+        "n_mg_ac_gl_dflt": (0, 1, 3, 4),
+    }
+    for name, own in places.items():
+        texts = {"-".join(line[at] or "" for at in own) for line in lines}
+        assert counts[name] == len({t.rstrip().lower() for t in texts} if ignore_case else texts)
+    assert counts.n_lines == len(lines)
