@@ -160,21 +160,20 @@ def rank_blocking_fixes(validation: Validation, top: int = 100) -> DataFrame:
 def resolve_defaults(validation: Validation) -> DataFrame:
     """What a buyer gets in each company and group: the preferred account's default ledger."""
     choice = ["ac", "gl", "amt_rec", "account_type"]
-    clean = validation.lines().where(is_valid())
-    clean = materialize(
-        clean.select("mg", *choice, F.expr("preferred = 'Yes' AND dflt = 'Yes' AS leads")), "clean"
-    )
-
-    def where_open(lines: DataFrame) -> DataFrame:
-        return validation.per_company(lines).where(is_valid())
+    clean = validation.clean_blocks("mg", *choice, "preferred = 'Yes' AND dflt = 'Yes' AS leads")
+    # With a group's lines side by side, its entries are merged before they are shuffled.
+    of_ledger = Window.partitionBy("mg", "gl", *{"block"} & set(clean.columns)).orderBy("ac")
+    is_first = F.row_number().over(of_ledger) == 1
+    clean = clean.repartitionByRange("mg", "gl").withColumn("is_first", is_first)
+    entries = validation.companies.split_blocks(materialize(clean, "clean")).where(is_valid())
 
     key = ["bukrs", "mg"]
-    accounts = where_open(clean).groupBy(*key).agg(F.count_distinct("ac").alias("n_accounts"))
-    ledgers = where_open(clean.select("mg", "gl").distinct()).groupBy(*key)
-    leading = where_open(clean.where("leads")).select(*key, "leads", *choice)
     return (
-        accounts.join(ledgers.agg(F.count("*").alias("n_ledgers")), key)
-        .join(leading, key, "left")
+        entries.groupBy(*key, "ac")
+        .agg(F.count_if("is_first").alias("n_ledgers"))
+        .groupBy(*key)
+        .agg(F.count("ac").alias("n_accounts"), F.sum("n_ledgers").alias("n_ledgers"))
+        .join(entries.where("leads").select(*key, "leads", *choice), key, "left")
         .selectExpr(*key, "leads IS NOT NULL AS resolved", *choice, "n_accounts", "n_ledgers")
     )
 

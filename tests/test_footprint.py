@@ -10,6 +10,7 @@ import pytest
 
 from ledgergate import Delivery, ParquetTables, cli, validate
 from ledgergate.analysis import worklists
+from ledgergate.analysis.queries import resolve_group_defaults
 from ledgergate.checks.counts import exact_counts
 from ledgergate.checks.queries import enrich_mapping
 from ledgergate.checks.scope import scope_of_companies
@@ -244,3 +245,7 @@ def test_usual_and_odd_lines_with_the_same_text_count_once(spark, ignore_case):
         texts = {"-".join(line[at] or "" for at in own) for line in lines}
         assert counts[name] == len({t.rstrip().lower() for t in texts} if ignore_case else texts)
     assert counts.n_lines == len(lines)
+
+
+def test_defaults_are_resolved_without_joining_the_ledgers_again(spark, messy_dir):
+    assert plan_of(resolve_group_defaults(spark, messy_dir)).count("Join") == 1
