@@ -204,7 +204,7 @@ def test_lines_are_not_shuffled_to_meet_a_few_odd_choices(spark, small_dir):
     assert "Exchange hashpartitioning" not in plan_of(unusual_lines(spark, small_dir))
 
 
-@pytest.mark.parametrize("query", ["relation_entry_delta"])
+@pytest.mark.parametrize("query", ["relation_entry_delta", "revalidate_after_merge"])
 def test_a_first_follow_up_validates_only_once(spark, messy_dir, monkeypatch, query):
     checked_lines, runs = Validation._checked_lines, []
 
