@@ -59,10 +59,14 @@ def relation_entry_file(
 
 
 def export_map_file(
-    spark: SparkSession, data_dir: str, firm: str = DEFAULT_FIRM, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    firm: str = DEFAULT_FIRM,
+    output_dir: str | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Write the commodity export map, from the valid entries that are a default ledger."""
-    return _deliver(spark, data_dir, firm, output_dir, EXPORT_MAP)
+    return _deliver(spark, data_dir, firm, output_dir, EXPORT_MAP, compression)
 
 
 def multi_firm_run(

@@ -249,3 +249,8 @@ def test_usual_and_odd_lines_with_the_same_text_count_once(spark, ignore_case):
 
 def test_defaults_are_resolved_without_joining_the_ledgers_again(spark, messy_dir):
     assert plan_of(resolve_group_defaults(spark, messy_dir)).count("Join") == 1
+
+
+def test_the_export_map_is_packed(spark, messy_dir, tmp_path):
+    jobs.export_map_file(spark, messy_dir, output_dir=str(tmp_path))
+    assert_packed(tmp_path)
