@@ -72,8 +72,8 @@ class Sheet:
         return rows
 
     def as_compared(self, rows: DataFrame) -> DataFrame:
-        """Work out the six compared values anew, so that an earlier shuffle need not carry them."""
-        return rows
+        """Work out the compared values and keys anew, so that no shuffle has to carry them."""
+        return self._prepare(self.as_shown(rows))
 
     def _is_large_and_varied(self) -> bool:
         """Whether lines are worth shuffling before equal ones are merged: no combination is hot."""
@@ -122,9 +122,6 @@ class CaseBlindSheet(Sheet):
     def as_shown(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.col("spelling")[name] for name in LINE}).drop("spelling")
 
-    def as_compared(self, rows: DataFrame) -> DataFrame:
-        return self._prepare(self.as_shown(rows))
-
     def _counted_together(self, shown: DataFrame) -> DataFrame:
         """``distinct_lines`` from one shuffle, which brings all spellings of a line together."""
         hashed = F.xxhash64(*self.by, *_normalised().values())

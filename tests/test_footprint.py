@@ -12,9 +12,10 @@ from ledgergate import Delivery, ParquetTables, cli, validate
 from ledgergate.analysis import worklists
 from ledgergate.analysis.queries import resolve_group_defaults
 from ledgergate.checks.counts import exact_counts
+from ledgergate.checks.masters import MasterData, lines_with_copies
 from ledgergate.checks.queries import enrich_mapping
 from ledgergate.checks.scope import scope_of_companies
-from ledgergate.checks.sheet import CaseBlindSheet
+from ledgergate.checks.sheet import CaseBlindSheet, Sheet
 from ledgergate.jobs import queries as jobs
 from ledgergate.jobs.delivery import ERROR_REPORT
 from ledgergate.learning.queries import unusual_lines
@@ -254,3 +255,9 @@ def test_defaults_are_resolved_without_joining_the_ledgers_again(spark, messy_di
 def test_the_export_map_is_packed(spark, messy_dir, tmp_path):
     jobs.export_map_file(spark, messy_dir, output_dir=str(tmp_path))
     assert_packed(tmp_path)
+
+
+def test_copies_meet_the_account_masters_after_the_large_ones(spark, messy_dir):
+    tables = ParquetTables(spark, messy_dir)
+    plan = plan_of(lines_with_copies(Sheet(tables["map_lines"]), MasterData(tables)))
+    assert re.findall(r"Join \[(\w+)#", plan) == ["account_key", "gl", "mg"]
