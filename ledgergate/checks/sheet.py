@@ -15,6 +15,7 @@ from ledgergate.operators.partitioning import (
     broadcast_limit,
     in_small_tasks,
     input_bytes,
+    shuffle_partitions,
     with_origin,
 )
 from ledgergate.sources.tables import LINE
@@ -62,8 +63,9 @@ class Sheet:
         if not self._is_large_and_varied():
             return self._prepare(shown.groupBy(*self.by, *LINE).agg(*counts))
         # Dealt by combination, the lines meet the allowed ones without another shuffle.
-        combo = hyphenated("mg", "gl")
-        dealt = shown.repartition(combo).withColumn("combo", combo)
+        # These tasks hold several hash tables each, so their number is fixed against coalescing.
+        combo, n_tasks = hyphenated("mg", "gl"), shuffle_partitions(shown.sparkSession)
+        dealt = shown.repartition(n_tasks, combo).withColumn("combo", combo)
         lines = dealt.groupBy(*self.by, *LINE, "combo").agg(*counts)
         return lines.withColumn("account_key", self.account_key())
 

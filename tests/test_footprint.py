@@ -261,3 +261,10 @@ def test_copies_meet_the_account_masters_after_the_large_ones(spark, messy_dir):
     tables = ParquetTables(spark, messy_dir)
     plan = plan_of(lines_with_copies(Sheet(tables["map_lines"]), MasterData(tables)))
     assert re.findall(r"Join \[(\w+)#", plan) == ["account_key", "gl", "mg"]
+
+
+def test_the_tasks_that_merge_lines_are_not_coalesced(spark, messy_dir):
+    adaptive = {"spark.sql.adaptive.enabled": True, "spark.sql.shuffle.partitions": 20}
+    with settings(spark, WITHOUT_BROADCASTS | adaptive):
+        lines = Sheet(ParquetTables(spark, messy_dir)["map_lines"]).distinct_lines()
+        assert lines.rdd.getNumPartitions() == 20
