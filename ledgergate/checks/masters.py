@@ -97,8 +97,11 @@ class MasterData:
         code = without_spaces(master.code) if master.key == "account_key" else F.col(master.code)
         return rows.where(f"{master.code} IS NOT NULL").withColumn(master.key, self._text(code))
 
-    def match_counts(self, *masters: Master) -> DataFrame:
-        """One row per code of masters that share a key, with its number of rows in each."""
+    def match_counts(self, *masters: Master, beside: Sheet | None = None) -> DataFrame:
+        """One row per code of masters that share a key, with its number of rows in each.
+
+        Combinations are counted ``beside`` the lines of a sheet, if one is given.
+        """
         key = masters[0].key
         codes = [
             self.keyed(master).selectExpr(key, f"{number} AS master_no")
@@ -108,14 +111,26 @@ class MasterData:
             F.expr(f"sum(if(master_no = {number}, 1, NULL)) AS {master.n_matches}")
             for number, master in enumerate(masters)
         ]
-        return reduce(DataFrame.union, codes).groupBy(key).agg(*counts)
+        rows = reduce(DataFrame.union, codes)
+        if beside is not None and key == COMBOS.key:
+            rows = beside.beside_lines(rows)
+        return rows.groupBy(key).agg(*counts)
 
     def with_matches(self, sheet: Sheet, lines: DataFrame, *masters: Master) -> DataFrame:
         """Add each master's ``n_matches``; neighbours that share a key take one join together."""
         for key, sharing in groupby(masters, lambda master: master.key):
-            lines = sheet.lookups.join(lines, self.match_counts(*sharing), [key])
+            lines = sheet.lookups.join(lines, self.match_counts(*sharing, beside=sheet), [key])
         return lines
 
+    def with_merged_matches(self, sheet: Sheet, rows: DataFrame, *by_group: Master) -> DataFrame:
+        """``with_matches`` in these masters and the account masters, for ``check_merged`` rows.
+
+        Those are dealt by group already, and stay where they are.
+        """
+        rows = sheet.lookups.join(rows, self.match_counts(*by_group), ["mg"], spread=False)
+        rows = rows.withColumn("account_key", sheet.account_key())
+        return self.with_matches(sheet, rows, *_BY_ACCOUNT)
+
     def with_values(self, sheet: Sheet, lines: DataFrame, *masters: Master) -> DataFrame:
         """Add what each master gives: one row per distinct answer, counted in ``n_alike``.
 

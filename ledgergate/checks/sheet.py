@@ -15,6 +15,7 @@ from ledgergate.operators.partitioning import (
     broadcast_limit,
     in_small_tasks,
     input_bytes,
+    n_small_tasks,
     shuffle_partitions,
     with_origin,
 )
@@ -64,19 +65,34 @@ class Sheet:
             return self._prepare(shown.groupBy(*self.by, *LINE).agg(*counts))
         # Dealt by combination, the lines meet the allowed ones without another shuffle.
         # These tasks hold several hash tables each, so their number is fixed against coalescing.
-        combo, n_tasks = hyphenated("mg", "gl"), shuffle_partitions(shown.sparkSession)
-        dealt = shown.repartition(n_tasks, combo).withColumn("combo", combo)
+        combo = hyphenated("mg", "gl")
+        dealt = shown.repartition(self._n_tasks(), combo).withColumn("combo", combo)
         lines = dealt.groupBy(*self.by, *LINE, "combo").agg(*counts)
         return lines.withColumn("account_key", self.account_key())
 
+    def beside_lines(self, combos: DataFrame) -> DataFrame:
+        """Deal a table by ``combo`` as the distinct lines are, where that spares it a shuffle."""
+        has_own_tasks = self._n_tasks() > shuffle_partitions(combos.sparkSession)
+        if not (has_own_tasks and self._is_large_and_varied()):
+            return combos
+        is_skewed = Lookups(combos, [["combo"]], combos.columns).hot_keys
+        return combos if is_skewed else combos.repartition(self._n_tasks(), "combo")
+
     def as_shown(self, rows: DataFrame) -> DataFrame:
         """Give rows that derive from ``distinct_lines`` the six values that reports show."""
         return rows
 
+    def showing_only(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Keep only what ``as_shown`` needs for some of the six values."""
+        return rows
+
     def as_compared(self, rows: DataFrame) -> DataFrame:
         """Work out the compared values and keys anew, so that no shuffle has to carry them."""
         return self._prepare(self.as_shown(rows))
 
+    def _n_tasks(self) -> int:
+        return max(shuffle_partitions(self.stored.sparkSession), n_small_tasks(self.stored))
+
     def _is_large_and_varied(self) -> bool:
         """Whether lines are worth shuffling before equal ones are merged: no combination is hot."""
         is_large = input_bytes(self.stored) > broadcast_limit(self.stored.sparkSession)
@@ -122,7 +138,12 @@ class CaseBlindSheet(Sheet):
         return counted.fillna({"n_equal": 1}).drop("line")
 
     def as_shown(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.col("spelling")[name] for name in LINE}).drop("spelling")
+        names = rows.schema["spelling"].dataType.names
+        return rows.withColumns({name: F.col("spelling")[name] for name in names}).drop("spelling")
+
+    def showing_only(self, rows: DataFrame, *names: str) -> DataFrame:
+        kept = [F.col("spelling")[name].alias(name) for name in names]
+        return rows.withColumn("spelling", F.struct(*kept))
 
     def _counted_together(self, shown: DataFrame) -> DataFrame:
         """``distinct_lines`` from one shuffle, which brings all spellings of a line together."""
