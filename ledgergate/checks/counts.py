@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgergate.functions.codes import comparable, hyphenated
 from ledgergate.functions.flags import FLAG_COLUMNS, flags_as_digits
-from ledgergate.operators.partitioning import by_merger
+from ledgergate.operators.lookup import aggregate_late
+from ledgergate.operators.partitioning import broadcast_limit, by_merger, input_bytes
 from ledgergate.sources.tables import LINE
 
 # Sketches of 2**14 registers have a standard error of 0.8%.
@@ -99,8 +100,12 @@ def exact_counts(lines: DataFrame, by: Sequence[str] = (), ignore_case: bool = F
     once, with bits that tell which subsets of lines have it. The four without a ledger are taken
     from the much smaller table of the pairs' flags. A combination with usual flags is not even a
     row, but one more bit on the row of its codes; each combination has a byte of such bits.
+
+    Most combinations occur once in an input split, so merging them there would hold the whole
+    split in memory and save little. Those of a large sheet are merged after the shuffle instead.
     """
     lines = _with_subsets(lines, ignore_case)
+    is_large = input_bytes(lines) > broadcast_limit(lines.sparkSession)
     kinds = list(dict.fromkeys(count.columns for count in _COUNTS))
     with_flags = [columns for columns in kinds if columns != _codes(columns)]
     first_bits = {columns: 256**number for number, columns in enumerate(with_flags, 1)}
@@ -117,9 +122,16 @@ def exact_counts(lines: DataFrame, by: Sequence[str] = (), ignore_case: bool = F
         return F.struct(kind.alias("kind"), text.alias("text"), bits.alias("subsets"))
 
     def texts_of(rows: DataFrame, *chosen: tuple[str, ...]) -> DataFrame:
-        return rows.select(*by, F.inline(F.array(*map(row_of, chosen))), "count")
+        texts = rows.select(*by, F.inline(F.array(*map(row_of, chosen))), "count")
+        return texts.where("text IS NOT NULL")
+
+    def merged(rows: DataFrame, key: list[str], *sums: Column, sample_from: DataFrame) -> DataFrame:
+        if is_large:
+            return aggregate_late(rows, key, *sums, sample_from=sample_from)
+        return rows.groupBy(*key).agg(*sums)
 
-    flags = lines.groupBy(*by, "mg", "ac", "preferred", "amt_rec", "subsets").count()
+    pair_flags = [*by, "mg", "ac", "preferred", "amt_rec", "subsets"]
+    flags = merged(lines, pair_flags, F.count("*").alias("count"), sample_from=lines)
     of_flags = texts_of(flags, *[columns for columns in kinds if "gl" not in columns])
     single_lines = lines.withColumn("count", F.lit(1))
     of_lines = texts_of(single_lines, *[columns for columns in kinds if "gl" in columns])
@@ -128,11 +140,12 @@ def exact_counts(lines: DataFrame, by: Sequence[str] = (), ignore_case: bool = F
         for count in _COUNTS
         if not count.distinct
     ]
-    combinations = (
-        of_flags.union(of_lines)
-        .where("text IS NOT NULL")
-        .groupBy(*by, "kind", "text")
-        .agg(F.bit_or("subsets").alias("subsets"), *line_counts)
+    combinations = merged(
+        of_flags.union(of_lines),
+        [*by, "kind", "text"],
+        F.bit_or("subsets").alias("subsets"),
+        *line_counts,
+        sample_from=of_lines,
     )
 
     def total(count: _Count) -> Column:

@@ -66,3 +66,9 @@ def test_the_tasks_that_merge_lines_grow_in_number_with_the_sheet(spark, messy_d
     assert Sheet(lines).distinct_lines().rdd.getNumPartitions() == 30
     plan = plan_of(spark, messy_dir, "group_scorecard")
     assert plan.count("Exchange hashpartitioning(combo#") == 1
+
+
+def test_no_task_that_reads_the_sheet_holds_its_combinations(spark, messy_dir):
+    plan = plan_of(spark, messy_dir, "count_cardinality_verdicts")
+    reading = [stage.rpartition("Exchange")[2] for stage in plan.split("FileScan")[:-1]]
+    assert len(reading) == 2 and not any("Aggregate" in stage for stage in reading)
