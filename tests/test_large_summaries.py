@@ -72,3 +72,14 @@ def test_no_task_that_reads_the_sheet_holds_its_combinations(spark, messy_dir):
     plan = plan_of(spark, messy_dir, "count_cardinality_verdicts")
     reading = [stage.rpartition("Exchange")[2] for stage in plan.split("FileScan")[:-1]]
     assert len(reading) == 2 and not any("Aggregate" in stage for stage in reading)
+
+
+def test_a_crowded_sheet_is_counted_exactly_in_small_tasks(spark, crowded_dir, monkeypatch):
+    size = partitioning.input_bytes(ParquetTables(spark, crowded_dir)["map_lines"])
+    monkeypatch.setattr(partitioning, "LEAST_BYTES_PER_TASK", size // 30)
+    n_tasks = max(30, spark.sparkContext.defaultParallelism)
+    plan = plan_of(spark, crowded_dir, "count_checks")
+    assert re.search(rf"hashpartitioning\(kind#\d+, text#\d+, {n_tasks}\)", plan)
+    assert "LeftSemi" in plan
+    counted = all_queries()["count_checks"](spark, crowded_dir)
+    assert_matches_sql(counted, crowded_dir, "count_checks")
