@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgergate.checks import masters as master
 from ledgergate.checks.counts import exact_counts, with_verdicts
-from ledgergate.checks.groups import GROUP_CHECKS, check_groups, check_pairs
-from ledgergate.checks.masters import MasterData, lines_with_copies
+from ledgergate.checks.groups import GROUP_CHECKS, check_merged, merging_facts
+from ledgergate.checks.masters import MasterData
 from ledgergate.checks.sheet import Sheet
 from ledgergate.functions import verdicts
+from ledgergate.sources.workspace import materialize
 
 # For each count check that gives a verdict, the row checks that look for the same fault.
 SAME_FAULT = {
@@ -24,8 +26,7 @@ SAME_FAULT = {
 
 def reconcile(sheet: Sheet, masters: MasterData) -> DataFrame:
     """One row per count verdict, with the lines its row checks flag and who saw a fault."""
-    lines = check_groups(sheet, check_pairs(sheet, lines_with_copies(sheet, masters)))
-    flagged = lines.agg(
+    flagged = _row_checks(sheet, masters).agg(
         *[
             F.sum(F.when(verdicts.fails(*checks), F.col("n_lines"))).alias(f"v{number:02}")
             for number, checks in SAME_FAULT.items()
@@ -41,6 +42,20 @@ def reconcile(sheet: Sheet, masters: MasterData) -> DataFrame:
     )
 
 
+def _row_checks(sheet: Sheet, masters: MasterData) -> DataFrame:
+    """The verdicts of checks 06 to 12, on rows that each stand for ``n_lines`` stored lines."""
+    lines = verdicts.record(sheet.distinct_lines(), master.duplicate_verdict("n_equal"))
+    # Only a ledger with several rules repeats a line. Stored, these ledgers have a true size, and
+    # are brought to the lines if they are few.
+    n_rules = master.RULES.n_matches
+    repeating = materialize(masters.match_counts(master.RULES).where(f"{n_rules} > 1"), "ledgers")
+    facts = sheet.lookups.join(merging_facts(sheet, lines), repeating, ["gl"])
+    merged = check_merged(sheet, verdicts.record(facts, master.duplicate_verdict(n_rules)))
+    merged = masters.with_merged_matches(sheet, merged, master.COMMODITIES, master.PURCHASE_GROUPS)
+    matches = [source.n_matches for source in master.MULTIPLYING if source is not master.RULES]
+    return verdicts.record(merged, master.duplicate_verdict(*matches))
+
+
 def _per_count_check(row: DataFrame, name: str) -> DataFrame:
     cells = ", ".join(f"{number}, v{number:02}" for number in SAME_FAULT)
     return row.selectExpr(f"stack({len(SAME_FAULT)}, {cells}) AS (count_check, {name})")

@@ -83,3 +83,13 @@ def test_a_crowded_sheet_is_counted_exactly_in_small_tasks(spark, crowded_dir, m
     assert "LeftSemi" in plan
     counted = all_queries()["count_checks"](spark, crowded_dir)
     assert_matches_sql(counted, crowded_dir, "count_checks")
+
+
+def test_the_row_checks_add_one_scan_to_those_of_the_counts(spark, messy_dir):
+    plan = plan_of(spark, messy_dir, "count_row_reconciliation")
+    assert n_sheet_scans(plan) == 3 and "Join [pair#" not in plan
+
+
+def test_a_crowded_sheet_is_reconciled_exactly(spark, crowded_dir):
+    reconciled = all_queries()["count_row_reconciliation"](spark, crowded_dir)
+    assert_matches_sql(reconciled, crowded_dir, "count_row_reconciliation")
