@@ -93,3 +93,8 @@ def test_the_row_checks_add_one_scan_to_those_of_the_counts(spark, messy_dir):
 def test_a_crowded_sheet_is_reconciled_exactly(spark, crowded_dir):
     reconciled = all_queries()["count_row_reconciliation"](spark, crowded_dir)
     assert_matches_sql(reconciled, crowded_dir, "count_row_reconciliation")
+
+
+def test_all_days_are_scored_from_one_scan_of_each_version(spark, messy_dir):
+    plan = plan_of(spark, messy_dir, "readiness_history")
+    assert n_sheet_scans(plan) == len(re.findall("FileScan.*daily-versions", plan)) == 1
