@@ -98,3 +98,10 @@ def test_a_crowded_sheet_is_reconciled_exactly(spark, crowded_dir):
 def test_all_days_are_scored_from_one_scan_of_each_version(spark, messy_dir):
     plan = plan_of(spark, messy_dir, "readiness_history")
     assert n_sheet_scans(plan) == len(re.findall("FileScan.*daily-versions", plan)) == 1
+
+
+def test_groups_are_not_shuffled_once_per_outcome(spark, messy_dir):
+    plan = plan_of(spark, messy_dir, "outcome_summary")
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*", plan)
+    assert not any("position#" in keys and "mg#" in keys for keys in shuffles)
+    assert n_sheet_scans(plan) == 1
