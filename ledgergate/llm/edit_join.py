@@ -22,6 +22,7 @@ from ledgergate.llm.arrays import (
     ranges,
     run_offsets,
     stretches,
+    sums,
 )
 from ledgergate.llm.edit_distance import within_edits
 from ledgergate.llm.words import LOW_BYTES, eight_bytes
@@ -30,10 +31,18 @@ MAX_PIECE_CHARS = 9
 # Pieces are cut short enough for so many to survive, which unrelated texts hardly ever share.
 SURVIVORS = 2
 CHARS_AT_ONCE = 2**16
-INDEX_CHARS = 2**22
+INDEX_CHARS = 2**23
 HITS_AT_ONCE = 2**19
+PAIRS_AT_ONCE = 2**14
+CROWD = 32
 PAIR_BITS = 9
 FEW_PAIRS = 16
+# A table that tells which characters a band of places has gets 2**5 cells for each place.
+CELL_BITS = 5
+# From so many allowed edits on, a text may repeat itself very often within the reach of a piece.
+MANY_EDITS = 128
+# A long common stretch is followed 64 bytes at a time, read from these offsets.
+STRIDE = 8 * np.arange(8, dtype=np.uint8)
 
 
 def group_roots(
@@ -83,24 +92,38 @@ class _Texts:
 
     def pieces(self) -> np.ndarray:
         """The sorted keys of the pieces of all texts."""
-        return self._keys(np.arange(len(self.sizes)), self.width)
+        counts = self.sizes // self.width
+        offsets = offsets_of(counts)
+        keys = np.empty(offsets[-1], np.int64)
+        for own in stretches(offsets_of(self.sizes), CHARS_AT_ONCE):
+            places = ranges(0, counts[own]) * self.width
+            at = places + np.repeat(offsets_of(self.sizes[own])[:-1], counts[own])
+            places <<= self.text_bits
+            places += np.repeat(np.arange(own.start, own.stop), counts[own])
+            places += self._hashes(_symbols(self.texts[own]), at)
+            keys[offsets[own.start] : offsets[own.stop]] = places
+        keys.sort()
+        return keys
 
     def held_by(self, pieces: np.ndarray, is_chosen: np.ndarray) -> np.ndarray:
         """The pieces of the chosen texts."""
         return pieces[is_chosen[self._holders(pieces)]]
 
     def link_first_holders(self, pieces: np.ndarray) -> None:
-        """Compare texts with the first ones that have the same pieces in the same places."""
+        """Compare texts with the first of each crowd that has the same piece in the same place."""
         holders, offsets = self._holders(pieces), run_offsets(pieces >> self.text_bits)
-        self._link(holders, np.repeat(holders[offsets[:-1]], np.diff(offsets)))
+        crowded = np.flatnonzero(np.diff(offsets) >= CROWD)
+        starts, counts = offsets[crowded], offsets[crowded + 1] - offsets[crowded]
+        firsts = np.repeat(holders[starts], counts)
+        self._link([self._candidates(holders[ranges(starts, counts)], firsts)])
 
     def link_all(self, pieces: np.ndarray, shorter: np.ndarray) -> None:
         """Make every link between the texts of ``shorter`` and later ones."""
-        grams = self._keys(shorter, 1)
+        grams = self._grams(shorter)
         longer, firsts, ends = self._hits(pieces, grams, shorter)
         holders = self._holders(grams)
         del grams
-        by_text, runs = run_offsets(longer), None
+        by_text, runs, waiting, n_waiting = run_offsets(longer), None, [], 0
         for some in stretches(offsets_of(ends - firsts)[by_text], HITS_AT_ONCE):
             own = slice(by_text[some.start], by_text[some.stop])
             ones, starts, stops = longer[own], firsts[own], ends[own]
@@ -115,31 +138,56 @@ class _Texts:
                 run_nos, of = run_nos[apart], of[apart]
                 ones, starts = ones[of], np.maximum(starts[of], runs[run_nos])
                 stops = np.minimum(stops[of], runs[run_nos + 1])
-            self._link(np.repeat(ones, stops - starts), holders[ranges(starts, stops - starts)])
+            others = holders.take(ranges(starts, stops - starts))
+            waiting.append(self._candidates(np.repeat(ones, stops - starts), others))
+            # Pairs are compared side by side, which only pays for many at once.
+            if (n_waiting := n_waiting + waiting[-1].shape[1]) >= PAIRS_AT_ONCE:
+                self._link(waiting)
+                waiting, n_waiting = [], 0
+        if waiting:
+            self._link(waiting)
 
     def _holders(self, keys: np.ndarray) -> np.ndarray:
         return keys.astype(np.int32) & (1 << self.text_bits) - 1
 
-    def _keys(self, some: np.ndarray, step: int) -> np.ndarray:
-        """The sorted keys of the ``width`` characters at every ``step``-th place."""
-        sizes = self.sizes[some]
-        counts = (sizes - self.width) // step + 1
-        offsets = offsets_of(counts)
+    def _hashes(self, symbols: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+        """The leading part of the keys of the ``width`` characters that start at these places."""
+        hashes = eight_bytes(symbols)[at] & LOW_BYTES[min(self.width, 8)]
+        hashes *= GOLDEN_STEP
+        hashes += symbols[self.width - 1 :][at]
+        hashes *= GOLDEN_STEP
+        return hashes.view(np.int64) & -1 << self.place_bits + self.text_bits
+
+    def _grams(self, some: np.ndarray) -> np.ndarray:
+        """The sorted keys of the ``width`` characters at every place of some texts."""
+        sizes, tail = self.sizes[some], np.arange(1, self.width)
+        offsets = offsets_of(sizes)
         keys = np.empty(offsets[-1], np.int64)
-        for own in stretches(offsets_of(sizes), CHARS_AT_ONCE):
-            symbols, n = _symbols(self.texts.take(some[own])), counts[own]
-            places = ranges(0, n) * step
-            at = places + np.repeat(offsets_of(sizes[own])[:-1], n)
-            hashes = eight_bytes(symbols)[at] & LOW_BYTES[min(self.width, 8)]
-            hashes *= GOLDEN_STEP
-            hashes += symbols[self.width - 1 :].take(at)
-            hashes *= GOLDEN_STEP
-            places <<= self.text_bits
-            places += np.repeat(some[own], n)
-            places += hashes.view(np.int64) & -1 << self.place_bits + self.text_bits
-            keys[offsets[own.start] : offsets[own.stop]] = places
+        for own in stretches(offsets, CHARS_AT_ONCE):
+            start, stop = offsets[own.start], offsets[own.stop] - len(tail)
+            part = self._hashes(_symbols(self.texts.take(some[own])), slice(stop - start))
+            part += np.arange(start, stop) << self.text_bits
+            part += np.repeat(some[own] - (offsets[own] << self.text_bits), sizes[own])[: len(part)]
+            keys[start:stop] = part
+        # Those that would run past the end of their text are sorted last and cut off.
+        keys[offsets[1:, None] - tail] = np.iinfo(np.int64).max
         keys.sort()
-        return keys
+        keys = keys[: len(keys) - len(some) * len(tail)]
+        limit = int(self.limits[some[0]])
+        return self._without_echoes(keys, limit) if limit >= MANY_EDITS else keys
+
+    def _without_echoes(self, grams: np.ndarray, limit: int) -> np.ndarray:
+        """Of a text's equal grams that lie closely together, keep the first and the last.
+
+        A piece is looked for in ``limit`` places in a row or more, so it still meets one of them.
+        """
+        nearby = (1 << limit.bit_length() - 1) - 1 << self.text_bits
+        is_needed = np.ones(len(grams), bool)
+        for at in range(0, len(grams) - 2, CHARS_AT_ONCE):
+            rough = grams[at : at + CHARS_AT_ONCE + 2] | nearby
+            differs = rough[1:] != rough[:-1]
+            is_needed[at + 1 : at + len(differs)] = differs[1:] | differs[:-1]
+        return grams[is_needed]
 
     def _hits(self, pieces: np.ndarray, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """The text, first gram and end of the grams of each piece that has some, sorted by text."""
@@ -160,14 +208,27 @@ class _Texts:
             lows = keys - np.minimum(back.take(ones), places) << self.text_bits
             highs = keys + ahead.take(ones) + 1 << self.text_bits
             first, last = np.searchsorted(grams, [lows.min(), highs.max()])
-            firsts, ends = (first + np.searchsorted(grams[first:last], to) for to in (lows, highs))
-            found.append(np.array([ones, firsts, ends], np.int32).compress(ends > firsts, axis=1))
+            if first == last:
+                continue
+            near = grams[first:last]
+            firsts = np.searchsorted(near, lows)
+            # Most pieces meet no gram, or just one that is not of an earlier text.
+            met = near.take(firsts, mode="clip")
+            has_several = near.take(firsts + 1, mode="clip") < highs
+            hit = np.flatnonzero(has_several | (met < highs) & (self._holders(met) < ones))
+            firsts, several = firsts.take(hit), np.flatnonzero(has_several.take(hit))
+            ends = firsts + 1
+            ends[several] = np.searchsorted(near, highs.take(hit.take(several)))
+            found.append(np.array([ones.take(hit), first + firsts, first + ends], np.int32))
         found = np.hstack([np.empty((3, 0), np.int32), *found])
         in_order = np.sort(found[0].astype(np.int64) << 32 | np.arange(found.shape[1]))
         return found.take(in_order & 2**32 - 1, axis=1)
 
-    def _link(self, ones: np.ndarray, others: np.ndarray) -> None:
-        """Compare the pairs that are listed often enough, with the later text among ``ones``."""
+    def _candidates(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The pairs that are listed often enough, with the later text among ``ones``.
+
+        Each is a column of the one, the other, and the other's rank among the one's partners.
+        """
         pairs = np.sort((ones.astype(np.int64) << self.text_bits | others)[others < ones])
         fewest = int(self.needed.min()) - 1
         pairs = pairs[fewest:][pairs[fewest:] == pairs[: max(len(pairs) - fewest, 0)]]
@@ -183,15 +244,23 @@ class _Texts:
         fit = np.flatnonzero(lost <= 2 * self.limits[ones])
         # Each text tries its likeliest partners first, which makes most of the others needless.
         fit = fit[np.argsort(ones[fit] << PAIR_BITS + 1 | lost[fit])]
-        ones, others, tried = ones[fit], others[fit], 1
-        ranks = ranges(0, np.diff(run_offsets(ones)))
-        while len(ones):
-            self._compare(ones[ranks < tried], others[ranks < tried])
-            left = (ranks >= tried) & (self.roots[ones] != self.roots[others])
-            ones, others, ranks, tried = ones[left], others[left], ranks[left], 8 * tried
+        return np.array([ones[fit], others[fit], ranges(0, np.diff(run_offsets(ones[fit])))])
+
+    def _link(self, candidates: list[np.ndarray]) -> None:
+        """Compare ``_candidates`` in the order of their ranks, unless they are in one group."""
+        pairs, tried = np.hstack(candidates), 1
+        while (pairs := pairs[:, self.roots[pairs[0]] != self.roots[pairs[1]]]).size:
+            self._compare(*pairs[:2, pairs[2] < tried])
+            pairs, tried = pairs[:, pairs[2] >= tried], 8 * tried
 
     def _compare(self, ones: np.ndarray, others: np.ndarray) -> None:
         """Merge the groups of the pairs that are within their edits."""
+        close = np.empty(len(ones), bool)
+        for some in stretches(offsets_of(self.sizes[ones]), CHARS_AT_ONCE):
+            close[some] = self._n_lost_pieces(ones[some], others[some]) <= self.limits[ones[some]]
+        if not close.any():
+            return
+        ones, others = ones[close], others[close]
         for some in stretches(offsets_of(self.limits[ones] + 1), CHARS_AT_ONCE):
             text_nos, pairs = np.unique([ones[some], others[some]], return_inverse=True)
             fit = _fit(self.texts.take(text_nos).to_pylist(), pairs, self.limits[ones[some]])
@@ -201,6 +270,30 @@ class _Texts:
         while (self.roots[self.roots] != self.roots).any():
             self.roots = self.roots[self.roots]
 
+    def _n_lost_pieces(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each pair, how many shorter pieces of the one are surely not near their place.
+
+        Each takes an edit of its own. Texts that only share a few words lose most of them.
+        """
+        width, limits, sizes = -(-2 * self.width // 3), self.limits[ones], self.sizes[ones]
+        band = int(limits.max()) + 1
+        bits = band.bit_length() + CELL_BITS
+        factor = GOLDEN_STEP << np.uint64(64 - 8 * width)
+        grams = (eight_bytes(_symbols(self.texts.take(others))) * factor >> 64 - bits).view(int)
+        starts, n_bands = offsets_of(self.sizes[others])[:-1], len(grams) // band + 1
+        seen = np.zeros(n_bands + 2 << bits, bool)
+        seen[grams + np.repeat(np.arange(n_bands) << bits, band)[: len(grams)]] = True
+
+        counts = sizes // width
+        places = ranges(0, counts) * width
+        at = places + np.repeat(offsets_of(sizes)[:-1], counts)
+        pieces = (eight_bytes(_symbols(self.texts.take(ones)))[at] * factor >> 64 - bits).view(int)
+        # The places that a piece can move to lie in two neighbouring bands.
+        places += np.repeat(starts - (limits + sizes - self.sizes[others]) // 2, counts)
+        cells = (np.maximum(places, 0) // band << bits) + pieces
+        is_kept = seen.take(cells) | seen.take(cells + (1 << bits))
+        return counts - sums(is_kept.astype(np.int32), offsets_of(counts))
+
     def _character_pairs(self, text_nos: np.ndarray) -> np.ndarray:
         """For each of these texts, a bit set of its hashed pairs of neighbouring characters."""
         new = distinct(text_nos[~self._has_pair_set[text_nos]])
@@ -226,7 +319,10 @@ class _Texts:
 def _symbols(texts: pa.Array) -> np.ndarray:
     """A byte for each character: its last. That may make texts more alike, but never less."""
     data = bytes_of(texts)[0]
-    return data[np.roll(data & 0xC0 != 0x80, -1)]
+    is_last = np.ones(len(data), bool)
+    # As signed numbers, the bytes that continue a character are those below -64.
+    np.greater_equal(data[1:].view(np.int8), -64, out=is_last[:-1])
+    return data[is_last]
 
 
 def _fit(texts: list[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -254,23 +350,31 @@ def _symbols_fit(
     reach, middle = np.full((2 * most + 3, len(limits)), -(2**40)), most + 1
     reach[middle] = starts - 1
     fits, pair_nos = np.zeros(len(limits), bool), np.arange(len(limits))
+    apart = other_starts - starts
     for edits in range(most + 1):
         low = max(-edits, (goals - limits).min() + edits)
         high = min(edits, (goals + limits).max() - edits)
         band = reach[middle + low - 1 : middle + high + 2]
         at = np.maximum(np.maximum(band[1:-1], band[2:]) + 1, band[:-2]).ravel()
-        gaps = (np.arange(low, high + 1)[:, None] + (other_starts - starts)).ravel()
+        gaps = (np.arange(low, high + 1)[:, None] + apart).ravel()
         steps = _equal_bytes(limbs, at, gaps)
         at += steps
         sliding = np.flatnonzero(steps == 8)
         while len(sliding := sliding[at[sliding] < ends[sliding % len(limits)]]):
-            steps = _equal_bytes(limbs, at[sliding], gaps[sliding])
+            steps = _equal_bytes(limbs, at[sliding, None] + STRIDE, gaps[sliding, None])
+            steps = np.where(steps == 8, 8 * len(STRIDE), steps + STRIDE).min(axis=1)
             at[sliding] += steps
-            sliding = sliding[steps == 8]
+            sliding = sliding[steps == 8 * len(STRIDE)]
         band[1:-1] = at.reshape(-1, len(limits))
-        fits |= (reach[middle + goals, pair_nos] >= ends) & (edits <= limits)
-        if fits.all():
+        arrived = reach[middle + goals, np.arange(len(limits))] >= ends
+        fits[pair_nos[arrived & (edits <= limits)]] = True
+        left = np.flatnonzero(~arrived & (edits < limits))
+        if not len(left):
             break
+        if len(left) < 0.8 * len(limits):
+            reach, pair_nos, apart, ends, goals, limits = (
+                own.take(left, axis=-1) for own in (reach, pair_nos, apart, ends, goals, limits)
+            )
     return fits
 
 

@@ -171,3 +171,32 @@ def test_only_links_within_one_side_are_left_to_another_tile():
     sides = np.int8([0, 0, 1, 1, 1, 0, 1, 0, -1, 1])
     roots = edit_join.group_roots(texts, Fraction(1, 10), len(texts), sides)
     assert roots.tolist() == [0, 1, 2, 3, 4, 0, 1, 2, 3, 9]
+
+
+def test_lines_that_only_share_a_phrase_are_not_aligned(monkeypatch):
+    fit, aligned = edit_join._fit, []
+
+    def counting(texts, pairs, limits):
+        aligned.extend(limits)
+        return fit(texts, pairs, limits)
+
+    monkeypatch.setattr(edit_join, "_fit", counting)
+    dice = random.Random(10)
+    phrase, *rests = ("".join(dice.choices("abcdefgh", k=size)) for size in [150] + [450] * 50)
+    lines = [phrase + rest for rest in rests]
+    # The insertion is made up for the test.
+    lines.append("z" + lines[0])
+    assert groups(lines) == smallest_reachable(lines, [(lines[0], lines[-1])])
+    assert len(aligned) == 1
+
+
+@pytest.mark.parametrize("share", [Fraction(1, 10), Fraction(1, 4)])
+def test_lines_that_repeat_themselves_are_linked_as_by_all_pairs(monkeypatch, share):
+    for name, value in {"MANY_EDITS": 1, "CROWD": 4, "PAIRS_AT_ONCE": 5, "FEW_PAIRS": 0}.items():
+        monkeypatch.setattr(edit_join, name, value)
+    dice = random.Random(11)
+    for n_lines in [2] * 300 + [12] * 10:
+        line = ("".join(dice.choices("abcé", k=dice.randint(1, 9))) * 200)[: dice.randint(40, 200)]
+        most = int(len(line) * share)
+        own = {edited(dice, line, dice.randint(0, most), "abcé") for _ in range(n_lines)}
+        assert groups(own, share) == smallest_reachable(own, similar_pairs(own, share))
