@@ -11,6 +11,9 @@ import numpy as np
 import pyarrow as pa
 
 GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
+# The bits of whole numbers from this to three times as much also read as ordinary doubles of the
+# same order, which are quicker to sort and to search.
+LEAST_KEY = 2**61
 
 
 def mix(values: np.ndarray) -> np.ndarray:

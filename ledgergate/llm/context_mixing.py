@@ -15,31 +15,47 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.llm.arrays import bytes_of, odd_constants, ranges, run_offsets, stretches, values_of
+from ledgergate.llm.arrays import (
+    LEAST_KEY,
+    bytes_of,
+    odd_constants,
+    ranges,
+    run_offsets,
+    stretches,
+    values_of,
+)
 from ledgergate.llm.tasks import release_memory, text_function
 from ledgergate.llm.words import LOW_BYTES, eight_bytes
 from ledgergate.operators.partitioning import in_few_tasks
+from ledgergate.sources.workspace import freeing_shuffles, materialize
 
 # For each predictor: the bytes of its context, and the bits of its table's slot numbers. A slot
-# counts the sixteen half-bytes that may follow.
+# counts the sixteen half-bytes that may follow. The first context is a single byte.
 CONTEXT_BYTES = (1, 3, 5)
 SLOT_BITS = (14, 17, 18)
 N_PREDICTORS = len(CONTEXT_BYTES)
 TABLE_BORDERS = np.cumsum([0, *[16 << bits for bits in SLOT_BITS]])
 PAGE_CELLS = 4096
+PAGE_FIELDS = "page long, pairs binary"
 SCRAMBLE, PER_HALF = odd_constants(2, seed=10)
+# For each byte: its two halves, and what the first adds to the hashed context of the second.
+HALVES = np.column_stack(np.divmod(np.arange(256, dtype=np.uint64), 16))
+AFTER_HIGH = (HALVES[:, 0] + 1) * PER_HALF
 
 # No UTF-8 text holds this byte, so it can mark the end.
 END_BYTE = 0xFF
 SEGMENT_BYTES = 1024
 MAX_LANES = 6144
-PIECE_BYTES = 4 * 2**20
+# Even a few texts take all the steps of a segment, so a usual batch is mixed in one piece.
+PIECE_BYTES = 12 * 2**20
+COUNTED_BYTES = 4 * 2**20
 GRAMS_AT_ONCE = 2**13
 
 COUNT_PRIOR = 0.4
@@ -72,6 +88,20 @@ class MixingModel:
     weights: np.ndarray
     curve: np.ndarray
 
+    @cached_property
+    def pair_odds(self) -> np.ndarray:
+        """Both cells of the first predictor for every pair of bytes, which spares hashing them."""
+        cells = next(_cells(np.arange(2**16, dtype=np.uint64)))
+        return self.odds.take(cells).view(np.uint64)
+
+    def odds_of(self, grams: np.ndarray) -> np.ndarray:
+        """For each predictor, the log-odds of the eight bits of the last byte of each gram."""
+        odds = np.empty((N_PREDICTORS, len(grams)), np.uint64)
+        self.pair_odds.take((grams & LOW_BYTES[2]).view(np.int64), out=odds[0], mode="clip")
+        for own, table, cells in zip(odds[1:], TABLE_BORDERS[1:], _cells(grams, first=1)):
+            self.odds[table:].take(cells, out=own.view(np.uint32), mode="clip")
+        return odds.view(np.int8)
+
 
 def fit_mixing_model(docs: DataFrame) -> MixingModel:
     """Count the contexts of every whole text of ``docs``, and tune the mixer's first state on each.
@@ -81,16 +111,21 @@ def fit_mixing_model(docs: DataFrame) -> MixingModel:
     Without any text, every bit starts out as likely as not.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    counts = _count_cells(texts)
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_cores, texts.rdd.getNumPartitions() // TUNING_PASSES)
+    dealt = in_few_tasks(texts).withColumn("fold", F.pmod(F.xxhash64("text"), TUNING_PASSES))
+    dealt = materialize(dealt, "folds", by=["fold"])
+    folds = [
+        in_few_tasks(dealt.where(F.col("fold") == fold_no).select("text")).coalesce(n_tasks)
+        for fold_no in range(TUNING_PASSES)
+    ]
+    pages = [_count_cells(fold) for fold in folds]
+    counts = _collect_counts(_merge_pages(reduce(DataFrame.union, pages)))
 
     weights = np.full((N_PREDICTORS, N_GATES, 8), 1 / N_PREDICTORS, np.float32)
     state = weights, np.float32([[1] * 8, [0] * 8])
-    for fold_no in range(TUNING_PASSES):
-        fold = texts.where(F.pmod(F.xxhash64("text"), TUNING_PASSES) == fold_no)
-        fold = in_few_tasks(fold).coalesce(n_tasks)
-        state = _tuned_state(fold, MixingModel(_odds(counts - _count_cells(fold)), *state))
+    for fold, own in zip(folds, pages):
+        state = _tuned_state(fold, MixingModel(_odds(counts - _collect_counts(own)), *state))
     return MixingModel(_odds(counts), *state)
 
 
@@ -122,10 +157,13 @@ class Lanes:
 
     def steps(self) -> Iterator[np.ndarray]:
         """For each byte: the gram of every unfinished lane, which is that byte and its context."""
-        grams, places = self.histories, self.starts.copy()
-        for n in np.searchsorted(-self.lengths, -np.arange(self.lengths[0])).tolist():
-            grams = (grams[:n] & LOW_BYTES[max(CONTEXT_BYTES)]) << 8 | self.data.take(places[:n])
-            places += 1
+        grams, limbs = self.histories, eight_bytes(self.data)
+        n_unfinished = np.searchsorted(-self.lengths, -np.arange(self.lengths[0]))
+        for done, n in enumerate(n_unfinished.tolist()):
+            # The lanes lie far apart in memory, so each is visited only once for eight bytes.
+            if done % 8 == 0:
+                ahead = limbs[self.starts[:n] + done].view(np.uint8).reshape(n, 8)
+            grams = grams[:n] << 8 | ahead[:n, done % 8]
             yield grams
 
 
@@ -145,51 +183,69 @@ def lanes_of(texts: pa.Array) -> Iterator[Lanes]:
         yield Lanes(data, starts[own], lengths[own], owners[own], histories[own])
 
 
-def _cells(grams: np.ndarray) -> np.ndarray:
-    """The cells of the last byte of each gram, by predictor, gram and half."""
-    cells = np.empty((N_PREDICTORS, len(grams), 2), np.uint64)
-    high, low = grams >> 4 & 15, grams & 15
-    after_high = (high + 1) * PER_HALF
-    for own, n_bytes in zip(cells, CONTEXT_BYTES):
-        np.multiply(grams >> 8 & LOW_BYTES[n_bytes], SCRAMBLE, out=own[:, 0])
-        np.add(own[:, 0], after_high, out=own[:, 1])
-    halves = np.stack([high, low], axis=1)
-    for own, bits, table in zip(cells, SLOT_BITS, TABLE_BORDERS.tolist()):
-        own >>= 64 - bits
-        own <<= 4
-        own += halves
-        own += table
-    return cells.view(np.int64)
-
-
-def _count_cells(texts: DataFrame) -> np.ndarray:
-    """The counts of all cells. They are shuffled by the page, since a row per cell costs more."""
-
-    def as_pages(counts: np.ndarray) -> pa.RecordBatch:
-        cells = np.flatnonzero(counts)
-        pairs, offsets = np.column_stack([cells, counts[cells]]), run_offsets(cells // PAGE_CELLS)
-        packed = values_of(pairs.ravel().view(np.uint8), 16 * offsets).cast(pa.binary())
-        return pa.record_batch({"page": cells[offsets[:-1]] // PAGE_CELLS, "pairs": packed})
-
-    def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(TABLE_BORDERS[-1], np.int64)
-        for batch in batches:
-            np.add.at(counts, *bytes_of(batch["pairs"])[0].view(np.int64).reshape(-1, 2).T)
-        return counts
+def _grams(texts: pa.Array) -> np.ndarray:
+    """Every byte of ``texts`` and each end byte, as a number with its longest context."""
+    data, offsets = bytes_of(texts)
+    data = np.concatenate([np.zeros(7, np.uint8), np.insert(data, offsets[1:], END_BYTE)])
+    grams = eight_bytes(data)[:-7].view(">u8") & LOW_BYTES[max(CONTEXT_BYTES) + 1]
+    starts, sizes = offsets[:-1] + np.arange(len(texts)), np.diff(offsets) + 1
+    for done in range(max(CONTEXT_BYTES)):
+        grams[starts[sizes > done] + done] &= LOW_BYTES[done + 1]
+    return grams
+
+
+def _cells(grams: np.ndarray, first: int = 0) -> Iterator[np.ndarray]:
+    """For each predictor from the ``first`` on: its table's two cells for each gram's last byte."""
+    last, contexts = (grams & LOW_BYTES[1]).view(np.int64), grams >> 8
+    halves, after_high = HALVES.take(last, axis=0).ravel(), AFTER_HIGH.take(last)
+    for n_bytes, bits in zip(CONTEXT_BYTES[first:], SLOT_BITS[first:]):
+        hashes, cells = (contexts & LOW_BYTES[n_bytes]) * SCRAMBLE, np.empty_like(halves)
+        cells[::2], cells[1::2] = hashes, hashes + after_high
+        cells >>= 64 - bits
+        cells <<= 4
+        cells += halves
+        yield cells.view(np.int64)
+
+
+def _count_cells(texts: DataFrame) -> DataFrame:
+    """Store the counts of all cells. They go by the page, since a row per cell costs more."""
 
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(TABLE_BORDERS[-1], np.int64)
         for batch in batches:
-            for piece in stretches(bytes_of(batch["text"])[1], PIECE_BYTES):
+            for piece in stretches(bytes_of(batch["text"])[1], COUNTED_BYTES):
                 _add_counts(counts, batch["text"][piece])
-        yield as_pages(counts)
+        yield _as_pages(counts)
+
+    with freeing_shuffles(texts.sparkSession):
+        return materialize(_merge_pages(texts.mapInArrow(count_cells, PAGE_FIELDS)), "cell-counts")
 
+
+def _merge_pages(pages: DataFrame) -> DataFrame:
     def add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_pages(total(batches))
+        yield _as_pages(_total(batches))
+
+    # Every task goes through a whole table of counts, so one for each core is enough.
+    dealt = pages.repartition("page").coalesce(pages.sparkSession.sparkContext.defaultParallelism)
+    return in_few_tasks(dealt).mapInArrow(add_pages, PAGE_FIELDS)
+
+
+def _collect_counts(pages: DataFrame) -> np.ndarray:
+    return _total(pages.toArrow().to_batches())
+
+
+def _as_pages(counts: np.ndarray) -> pa.RecordBatch:
+    cells = np.flatnonzero(counts > 0)
+    pairs, offsets = np.column_stack([cells, counts[cells]]), run_offsets(cells // PAGE_CELLS)
+    packed = values_of(pairs.ravel().view(np.uint8), 16 * offsets).cast(pa.binary())
+    return pa.record_batch({"page": cells[offsets[:-1]] // PAGE_CELLS, "pairs": packed})
+
 
-    fields = "page long, pairs binary"
-    pages = texts.mapInArrow(count_cells, fields).repartition("page").mapInArrow(add_pages, fields)
-    return total(in_few_tasks(pages).toArrow().to_batches())
+def _total(pages: Iterable[pa.RecordBatch]) -> np.ndarray:
+    counts = np.zeros(TABLE_BORDERS[-1], np.int64)
+    for batch in pages:
+        np.add.at(counts, *bytes_of(batch["pairs"])[0].view(np.int64).reshape(-1, 2).T)
+    return counts
 
 
 def _tuned_state(texts: DataFrame, model: MixingModel) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +256,7 @@ def _tuned_state(texts: DataFrame, model: MixingModel) -> tuple[np.ndarray, np.n
         for batch in batches:
             for piece in stretches(bytes_of(batch["text"])[1], PIECE_BYTES):
                 for lanes in lanes_of(batch["text"][piece]):
-                    tuned = mix_lanes(shared.value, lanes)[1]
+                    tuned = mix_lanes(shared.value, lanes, with_costs=False)[1]
                     means = np.append(tuned.weights, tuned.curve)
                     places, n_lanes = np.arange(len(means)), np.full(len(means), len(lanes.starts))
                     yield pa.record_batch({"place": places, "mean": means, "n": n_lanes})
@@ -216,12 +272,15 @@ def _tuned_state(texts: DataFrame, model: MixingModel) -> tuple[np.ndarray, np.n
 
 
 def _add_counts(counts: np.ndarray, texts: pa.Array) -> None:
-    for lanes in lanes_of(texts):
-        grams, n = np.unique(np.concatenate(list(lanes.steps())), return_counts=True)
-        for at in range(0, len(grams), GRAMS_AT_ONCE):
-            some = slice(at, at + GRAMS_AT_ONCE)
-            for cells in _cells(grams[some]):
-                np.add.at(counts, cells.ravel(), np.repeat(n[some], 2))
+    grams = _grams(texts)
+    grams += LEAST_KEY
+    grams.view(float).sort()
+    offsets = run_offsets(grams)
+    for at in range(0, len(offsets) - 1, GRAMS_AT_ONCE):
+        own = offsets[at : at + GRAMS_AT_ONCE + 1]
+        n = np.repeat(np.diff(own), 2)
+        for table, cells in zip(TABLE_BORDERS, _cells(grams.take(own[:-1]))):
+            np.add.at(counts[table:], cells, n)
 
 
 def _odds(counts: np.ndarray) -> np.ndarray:
@@ -236,11 +295,14 @@ def _odds(counts: np.ndarray) -> np.ndarray:
     return odds.view(np.uint32).ravel()
 
 
-def mix_lanes(model: MixingModel, lanes: Lanes) -> tuple[np.ndarray, MixingModel]:
+def mix_lanes(
+    model: MixingModel, lanes: Lanes, with_costs: bool = True
+) -> tuple[np.ndarray, MixingModel]:
     """The bits that each lane costs, and the model with the lanes' mean state at their end.
 
     All log-odds are in favour of the bit that really follows, so every error has the same sign.
     The eight bits of a byte have their own weights, which lets them be worked on together.
+    Without ``with_costs``, only the state is worked out, and all costs are left at 0.
     """
     n_lanes = len(lanes.starts)
     weights = np.repeat(np.float32(model.weights[:, None] * ODDS_STEP), n_lanes, axis=1)
@@ -250,7 +312,7 @@ def mix_lanes(model: MixingModel, lanes: Lanes) -> tuple[np.ndarray, MixingModel
     bits = np.zeros(8 * n_lanes, np.float32)
     for grams in lanes.steps():
         n = len(grams)
-        odds = model.odds.take(_cells(grams)).view(np.int8).reshape(N_PREDICTORS, -1)
+        odds = model.odds_of(grams)
         # The gate tells whether a word is under way, and whether the longest context has a view.
         in_word = grams.astype(np.uint16) >= ord("A") << 8
         chosen = first_sets[:n] + (np.uint8(2) * in_word + odds[-1, ::8].astype(bool))
@@ -259,8 +321,12 @@ def mix_lanes(model: MixingModel, lanes: Lanes) -> tuple[np.ndarray, MixingModel
 
         slope, bend = curves[:, : 8 * n]
         doubtful = mixed.clip(-KNEE_CONFIDENCE, KNEE_CONFIDENCE)
-        levels = (slope * mixed + bend * doubtful + len(LEVELS) / 2).astype(np.intp)
-        bits[: 8 * n] += COSTS.take(levels, mode="clip")
+        levels = slope * mixed
+        levels += bend * doubtful
+        levels += len(LEVELS) / 2
+        levels = levels.astype(np.intp)
+        if with_costs:
+            bits[: 8 * n] += COSTS.take(levels, mode="clip")
 
         errors = ERRORS.take(levels, mode="clip")
         inputs *= MIXER_RATE * ODDS_STEP**2 * errors
@@ -268,8 +334,8 @@ def mix_lanes(model: MixingModel, lanes: Lanes) -> tuple[np.ndarray, MixingModel
         for own, learned in zip(weight_sets, gated.view("V32")):
             own.put(chosen, learned)
         errors *= CURVE_RATE * LEVELS_PER_BIT
-        slope += errors * mixed
-        bend += errors * doubtful
+        slope += np.multiply(errors, mixed, out=mixed)
+        bend += np.multiply(errors, doubtful, out=doubtful)
     # In double precision, a mean of these means does not show how the lanes were batched.
     mean_weights = weights.mean(axis=1, dtype=np.float64) / ODDS_STEP
     mean_curve = curves.reshape(2, -1, 8).mean(axis=1, dtype=np.float64) / LEVELS_PER_BIT

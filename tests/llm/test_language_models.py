@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,37 @@ def test_every_text_tunes_the_mixer_however_long(spark, monkeypatch):
     tuned = fit_mixing_model(documents(spark, list(enumerate(texts))))
     assert sorted(seen) == sorted(texts)
     assert tuned.weights.std() > 0.01
+
+
+def test_every_text_is_counted_once_and_left_out_of_its_own_tuning(spark, monkeypatch):
+    count_cells, counted, passes = context_mixing._count_cells, [], []
+
+    def noting_texts(texts):
+        counted.extend(row.text for row in texts.collect())
+        return count_cells(texts)
+
+    def comparing_odds(fold, model):
+        others = set(texts) - {row.text for row in fold.collect()}
+        passes.append(np.array_equal(model.odds, odds_of(others)))
+        return model.weights, model.curve
+
+    def odds_of(some):
+        counts = np.zeros(context_mixing.TABLE_BORDERS[-1], np.int64)
+        context_mixing._add_counts(counts, pa.array(list(some)))
+        return context_mixing._odds(counts)
+
+    monkeypatch.setattr(context_mixing, "_count_cells", noting_texts)
+    monkeypatch.setattr(context_mixing, "_tuned_state", comparing_odds)
+    dice = random.Random(18)
+    texts = [" ".join(prose(dice, 30)) for _ in range(20)]
+    fitted = fit_mixing_model(documents(spark, list(enumerate(texts))))
+    assert sorted(counted) == sorted(texts)
+    assert passes == [True] * context_mixing.TUNING_PASSES
+    assert np.array_equal(fitted.odds, odds_of(texts))
+
+
+def test_counting_and_scoring_see_the_same_contexts():
+    texts = pa.array(["", None, "a", "abcd", " ".join(prose(random.Random(19), 900)), "é"])
+    scored = np.concatenate([grams for lanes in lanes_of(texts) for grams in lanes.steps()])
+    scored %= 256 ** (max(context_mixing.CONTEXT_BYTES) + 1)
+    assert sorted(context_mixing._grams(texts)) == sorted(scored)
