@@ -7,7 +7,9 @@ Only such pairs are compared. Every filter is a bound on the edit distance, so n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 
 from ledgergate.llm.arrays import (
     GOLDEN_STEP,
+    LEAST_KEY,
     bytes_of,
     distinct,
     offsets_of,
@@ -23,6 +26,7 @@ from ledgergate.llm.arrays import (
     run_offsets,
     stretches,
     sums,
+    values_of,
 )
 from ledgergate.llm.edit_distance import within_edits
 from ledgergate.llm.words import LOW_BYTES, eight_bytes
@@ -31,8 +35,9 @@ MAX_PIECE_CHARS = 9
 # Pieces are cut short enough for so many to survive, which unrelated texts hardly ever share.
 SURVIVORS = 2
 CHARS_AT_ONCE = 2**16
+KEYS_AT_ONCE = 2**15
 INDEX_CHARS = 2**23
-HITS_AT_ONCE = 2**19
+HITS_AT_ONCE = 2**17
 PAIRS_AT_ONCE = 2**14
 CROWD = 32
 PAIR_BITS = 9
@@ -89,21 +94,11 @@ class _Texts:
         self.roots = np.arange(len(texts), dtype=np.int32)
         self._pair_sets = np.zeros((len(texts), 2**PAIR_BITS // 64), np.uint64)
         self._has_pair_set = np.zeros(len(texts), bool)
+        self._symbols = _symbols(self.texts, offsets_of(self.sizes))
 
     def pieces(self) -> np.ndarray:
         """The sorted keys of the pieces of all texts."""
-        counts = self.sizes // self.width
-        offsets = offsets_of(counts)
-        keys = np.empty(offsets[-1], np.int64)
-        for own in stretches(offsets_of(self.sizes), CHARS_AT_ONCE):
-            places = ranges(0, counts[own]) * self.width
-            at = places + np.repeat(offsets_of(self.sizes[own])[:-1], counts[own])
-            places <<= self.text_bits
-            places += np.repeat(np.arange(own.start, own.stop), counts[own])
-            places += self._hashes(_symbols(self.texts[own]), at)
-            keys[offsets[own.start] : offsets[own.stop]] = places
-        keys.sort()
-        return keys
+        return self._keys(np.arange(len(self.sizes)), self.width)
 
     def held_by(self, pieces: np.ndarray, is_chosen: np.ndarray) -> np.ndarray:
         """The pieces of the chosen texts."""
@@ -111,69 +106,63 @@ class _Texts:
 
     def link_first_holders(self, pieces: np.ndarray) -> None:
         """Compare texts with the first of each crowd that has the same piece in the same place."""
-        holders, offsets = self._holders(pieces), run_offsets(pieces >> self.text_bits)
-        crowded = np.flatnonzero(np.diff(offsets) >= CROWD)
-        starts, counts = offsets[crowded], offsets[crowded + 1] - offsets[crowded]
-        firsts = np.repeat(holders[starts], counts)
-        self._link([self._candidates(holders[ranges(starts, counts)], firsts)])
+        samples = pieces[:: CROWD // 2] >> self.text_bits
+        common = distinct(samples[1:][samples[1:] == samples[:-1]])
+        starts, ends = np.searchsorted(pieces, np.array([common, common + 1]) << self.text_bits)
+        crowded = np.flatnonzero(ends - starts >= CROWD)
+        starts, counts = starts[crowded], (ends - starts)[crowded]
+        firsts = np.repeat(self._holders(pieces[starts]), counts)
+        self._link([self._frequent_pairs(self._holders(pieces[ranges(starts, counts)]), firsts)])
 
     def link_all(self, pieces: np.ndarray, shorter: np.ndarray) -> None:
         """Make every link between the texts of ``shorter`` and later ones."""
         grams = self._grams(shorter)
-        longer, firsts, ends = self._hits(pieces, grams, shorter)
-        holders = self._holders(grams)
+        hits, holders = self._hits(pieces, grams, shorter), self._holders(grams)
         del grams
-        by_text, runs, waiting, n_waiting = run_offsets(longer), None, [], 0
-        for some in stretches(offsets_of(ends - firsts)[by_text], HITS_AT_ONCE):
-            own = slice(by_text[some.start], by_text[some.stop])
-            ones, starts, stops = longer[own], firsts[own], ends[own]
-            # Hits within a text's own group are skipped by the run. Groups only ever merge, so a
-            # run that was of one group stays so.
-            if (stops - starts)[self.roots[ones] != ones].sum() > HITS_AT_ONCE // 2:
-                runs = run_offsets(self.roots[holders]) if runs is None else runs
-                first_runs = np.searchsorted(runs, starts, "right") - 1
-                n_runs = np.searchsorted(runs, stops) - first_runs
-                run_nos, of = ranges(first_runs, n_runs), owners_of(offsets_of(n_runs))
-                apart = self.roots[holders[runs[run_nos]]] != self.roots[ones[of]]
-                run_nos, of = run_nos[apart], of[apart]
-                ones, starts = ones[of], np.maximum(starts[of], runs[run_nos])
-                stops = np.minimum(stops[of], runs[run_nos + 1])
-            others = holders.take(ranges(starts, stops - starts))
-            waiting.append(self._candidates(np.repeat(ones, stops - starts), others))
-            # Pairs are compared side by side, which only pays for many at once.
-            if (n_waiting := n_waiting + waiting[-1].shape[1]) >= PAIRS_AT_ONCE:
-                self._link(waiting)
-                waiting, n_waiting = [], 0
+        waiting, n_waiting = [], 0
+        for ones, starts, counts in self._outside_own_group(hits, holders):
+            for own in _whole_texts(ones, counts):
+                others = holders.take(ranges(starts[own], counts[own]))
+                waiting.append(self._frequent_pairs(np.repeat(ones[own], counts[own]), others))
+                # Pairs are compared side by side, which only pays for many at once.
+                if (n_waiting := n_waiting + waiting[-1].shape[1]) >= PAIRS_AT_ONCE:
+                    self._link(waiting)
+                    waiting, n_waiting = [], 0
         if waiting:
             self._link(waiting)
 
     def _holders(self, keys: np.ndarray) -> np.ndarray:
-        return keys.astype(np.int32) & (1 << self.text_bits) - 1
+        holders = keys.astype(np.int32)
+        holders &= (1 << self.text_bits) - 1
+        return holders
+
+    def _symbols_of(self, text_nos: np.ndarray) -> np.ndarray:
+        return bytes_of(self._symbols.take(text_nos))[0]
 
-    def _hashes(self, symbols: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
-        """The leading part of the keys of the ``width`` characters that start at these places."""
-        hashes = eight_bytes(symbols)[at] & LOW_BYTES[min(self.width, 8)]
-        hashes *= GOLDEN_STEP
-        hashes += symbols[self.width - 1 :][at]
-        hashes *= GOLDEN_STEP
-        return hashes.view(np.int64) & -1 << self.place_bits + self.text_bits
+    def _keys(self, some: np.ndarray, step: int) -> np.ndarray:
+        """The sorted keys of the ``width`` characters at every ``step``-th place of some texts."""
+        sizes = self.sizes[some]
+        offsets = offsets_of((sizes - self.width) // step + 1)
+        keys = np.empty(offsets[-1], np.int64)
+        # Texts of one size are the rows of a matrix, so no place has to be looked up.
+        for first, end in pairwise(run_offsets(sizes + offsets[:-1] // KEYS_AT_ONCE).tolist()):
+            symbols, shape = self._symbols_of(some[first:end]), (end - first, -1)
+            own = keys[offsets[first] : offsets[end]].reshape(shape)
+            hashes, stop = own.view(np.uint64), sizes[first] - self.width + 1
+            hashes[:] = eight_bytes(symbols).reshape(shape)[:, :stop:step]
+            hashes *= GOLDEN_STEP << np.uint64(64 - 8 * min(self.width, 8))
+            hashes += symbols.reshape(shape)[:, self.width - 1 :: step]
+            hashes *= GOLDEN_STEP
+            hashes >>= 2
+            own &= -1 << self.place_bits + self.text_bits
+            own += np.arange(0, stop, step) << self.text_bits
+            own += LEAST_KEY + some[first:end, None]
+        keys.view(float).sort()
+        return keys
 
     def _grams(self, some: np.ndarray) -> np.ndarray:
         """The sorted keys of the ``width`` characters at every place of some texts."""
-        sizes, tail = self.sizes[some], np.arange(1, self.width)
-        offsets = offsets_of(sizes)
-        keys = np.empty(offsets[-1], np.int64)
-        for own in stretches(offsets, CHARS_AT_ONCE):
-            start, stop = offsets[own.start], offsets[own.stop] - len(tail)
-            part = self._hashes(_symbols(self.texts.take(some[own])), slice(stop - start))
-            part += np.arange(start, stop) << self.text_bits
-            part += np.repeat(some[own] - (offsets[own] << self.text_bits), sizes[own])[: len(part)]
-            keys[start:stop] = part
-        # Those that would run past the end of their text are sorted last and cut off.
-        keys[offsets[1:, None] - tail] = np.iinfo(np.int64).max
-        keys.sort()
-        keys = keys[: len(keys) - len(some) * len(tail)]
-        limit = int(self.limits[some[0]])
+        keys, limit = self._keys(some, 1), int(self.limits[some[0]])
         return self._without_echoes(keys, limit) if limit >= MANY_EDITS else keys
 
     def _without_echoes(self, grams: np.ndarray, limit: int) -> np.ndarray:
@@ -190,54 +179,103 @@ class _Texts:
         return grams[is_needed]
 
     def _hits(self, pieces: np.ndarray, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The text, first gram and end of the grams of each piece that has some, sorted by text."""
+        """The text, first gram and number of grams of each piece that has some, sorted by text."""
         least, most = self.sizes[shorter][[0, -1]]
-        end = np.searchsorted(self.sizes - self.limits, most, "right")
+        end = int(np.searchsorted(self.sizes - self.limits, most, "right"))
         # The edits before a piece shift it, and those after it must make up the other's length.
         back = np.minimum((self.limits + self.sizes - least) // 2, self.limits)
         ahead = (self.limits - np.maximum(self.sizes - most, 0)) // 2
+        back, ahead = back.astype(np.int32), ahead.astype(np.int32)
+        # The needed pieces are among those with no more edits than pieces on either side of them.
+        # Grams without their echoes must be looked for in the full width, though.
+        is_narrowed = self.limits[shorter[0]] < MANY_EDITS
+        last_piece = self.sizes // self.width - 1
+        end_back = np.int32(last_piece + np.minimum(self.sizes - least, self.limits))
+        end_ahead = np.int32(last_piece - np.maximum(self.sizes - most, 0))
+        mask = (1 << self.text_bits) - 1
         found = []
-        for at in range(0, len(pieces), CHARS_AT_ONCE):
-            keys = pieces[at : at + CHARS_AT_ONCE]
+        for at in range(0, len(pieces), KEYS_AT_ONCE):
+            keys = pieces[at : at + KEYS_AT_ONCE]
             ones = self._holders(keys)
-            fitting = np.flatnonzero((ones > shorter[0]) & (ones < end))
-            keys, ones = keys.take(fitting) >> self.text_bits, ones.take(fitting)
+            keys = keys.take(np.flatnonzero((ones > shorter.item(0)) & (ones < end)))
             if not len(keys):
                 continue
-            places = keys & (1 << self.place_bits) - 1
-            lows = keys - np.minimum(back.take(ones), places) << self.text_bits
-            highs = keys + ahead.take(ones) + 1 << self.text_bits
+            ones = keys & mask
+            keys >>= self.text_bits
+            before, after = back.take(ones), ahead.take(ones)
+            if is_narrowed:
+                piece_nos = np.int32(keys & (1 << self.place_bits) - 1) // self.width
+                before = np.minimum(np.minimum(before, piece_nos), end_back.take(ones) - piece_nos)
+                after = np.minimum(np.minimum(after, piece_nos), end_ahead.take(ones) - piece_nos)
+            lows, highs = keys - before << self.text_bits, keys + (after + 1) << self.text_bits
             first, last = np.searchsorted(grams, [lows.min(), highs.max()])
             if first == last:
                 continue
             near = grams[first:last]
-            firsts = np.searchsorted(near, lows)
+            firsts = _n_below(near, lows)
             # Most pieces meet no gram, or just one that is not of an earlier text.
             met = near.take(firsts, mode="clip")
             has_several = near.take(firsts + 1, mode="clip") < highs
-            hit = np.flatnonzero(has_several | (met < highs) & (self._holders(met) < ones))
+            hit = np.flatnonzero(has_several | (met < highs) & (met & mask < ones))
             firsts, several = firsts.take(hit), np.flatnonzero(has_several.take(hit))
-            ends = firsts + 1
-            ends[several] = np.searchsorted(near, highs.take(hit.take(several)))
-            found.append(np.array([ones.take(hit), first + firsts, first + ends], np.int32))
+            ends = np.minimum(firsts + 1, len(near))
+            ends[several] = _n_below(near, highs.take(hit.take(several)))
+            found.append(np.array([ones.take(hit), first + firsts, ends - firsts], np.int32))
         found = np.hstack([np.empty((3, 0), np.int32), *found])
-        in_order = np.sort(found[0].astype(np.int64) << 32 | np.arange(found.shape[1]))
-        return found.take(in_order & 2**32 - 1, axis=1)
+        in_order = (found[0].astype(np.int64) << 31) + np.arange(found.shape[1]) + LEAST_KEY
+        in_order.view(float).sort()
+        return found.take(in_order & 2**31 - 1, axis=1)
 
-    def _candidates(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The pairs that are listed often enough, with the later text among ``ones``.
+    def _outside_own_group(self, hits: np.ndarray, holders: np.ndarray) -> Iterator[np.ndarray]:
+        """``_hits`` of whole texts at a time, less the long runs of grams of a text's own group.
 
-        Each is a column of the one, the other, and the other's rank among the one's partners.
+        Groups only ever merge, so a run that was of one group stays so.
         """
-        pairs = np.sort((ones.astype(np.int64) << self.text_bits | others)[others < ones])
-        fewest = int(self.needed.min()) - 1
+        ones, starts, counts = hits
+        is_crowded = (counts >= CROWD) & (self.roots.take(ones) != ones)
+        if counts[is_crowded].sum() <= len(holders):
+            yield hits
+            return
+        runs, stops = run_offsets(self.roots[holders]), starts + counts
+        first_runs, n_runs = np.zeros_like(ones), np.ones_like(ones)
+        first_runs[is_crowded] = np.searchsorted(runs, starts[is_crowded], "right") - 1
+        n_runs[is_crowded] = np.searchsorted(runs, stops[is_crowded]) - first_runs[is_crowded]
+        for own in _whole_texts(ones, n_runs):
+            run_nos = ranges(first_runs[own], n_runs[own])
+            of = own.start + owners_of(offsets_of(n_runs[own]))
+            is_apart = self.roots[holders[runs[run_nos]]] != self.roots[ones[of]]
+            kept = np.flatnonzero(is_apart | ~is_crowded[of])
+            run_nos, of = run_nos[kept], of[kept]
+            firsts = np.maximum(starts[of], runs[run_nos])
+            ends = np.where(is_crowded[of], np.minimum(stops[of], runs[run_nos + 1]), stops[of])
+            yield np.array([ones[of], firsts, ends - firsts], np.int32)
+
+    def _frequent_pairs(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The pairs that are listed often enough, as columns of the later and the earlier text."""
+        if not len(ones):
+            return np.empty((2, 0), np.int64)
+        # Counted from the first of the ones, pairs mostly fit 32 bits, which sort much faster.
+        first, last = int(ones.min()), int(ones.max())
+        is_narrow = last - first + 1 << self.text_bits <= 2**31
+        pairs = np.subtract(ones, first, dtype=np.int32 if is_narrow else np.int64)
+        pairs <<= self.text_bits
+        pairs |= others
+        pairs.sort()
+        fewest = int(self.needed[first : last + 1].min()) - 1
         pairs = pairs[fewest:][pairs[fewest:] == pairs[: max(len(pairs) - fewest, 0)]]
         offsets = run_offsets(pairs)
-        ones, others = pairs[offsets[:-1]] >> self.text_bits, self._holders(pairs[offsets[:-1]])
-        shared = np.diff(offsets) + fewest
-        fit = (shared >= self.needed[ones]) & (self.roots[ones] != self.roots[others])
+        pairs = pairs[offsets[:-1]].astype(np.int64)
+        ones, others = first + (pairs >> self.text_bits), self._holders(pairs)
+        fit = (others < ones) & (np.diff(offsets) + fewest >= self.needed[ones])
+        fit &= self.roots[ones] != self.roots[others]
         fit &= self.sizes[ones] - self.sizes[others] <= self.limits[ones]
-        ones, others = ones[fit], others[fit]
+        return np.array([ones[fit], others[fit]])
+
+    def _candidates(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The pairs whose characters are alike enough.
+
+        Each is a column of the one, the other, and the other's rank among the one's partners.
+        """
         # An edit spoils at most two pairs of neighbouring characters.
         lost = self._character_pairs(ones) & ~self._character_pairs(others)
         lost = np.bitwise_count(lost).sum(axis=1, dtype=np.int16)
@@ -246,9 +284,9 @@ class _Texts:
         fit = fit[np.argsort(ones[fit] << PAIR_BITS + 1 | lost[fit])]
         return np.array([ones[fit], others[fit], ranges(0, np.diff(run_offsets(ones[fit])))])
 
-    def _link(self, candidates: list[np.ndarray]) -> None:
+    def _link(self, frequent_pairs: list[np.ndarray]) -> None:
         """Compare ``_candidates`` in the order of their ranks, unless they are in one group."""
-        pairs, tried = np.hstack(candidates), 1
+        pairs, tried = self._candidates(*np.hstack(frequent_pairs)), 1
         while (pairs := pairs[:, self.roots[pairs[0]] != self.roots[pairs[1]]]).size:
             self._compare(*pairs[:2, pairs[2] < tried])
             pairs, tried = pairs[:, pairs[2] >= tried], 8 * tried
@@ -279,7 +317,7 @@ class _Texts:
         band = int(limits.max()) + 1
         bits = band.bit_length() + CELL_BITS
         factor = GOLDEN_STEP << np.uint64(64 - 8 * width)
-        grams = (eight_bytes(_symbols(self.texts.take(others))) * factor >> 64 - bits).view(int)
+        grams = (eight_bytes(self._symbols_of(others)) * factor >> 64 - bits).view(int)
         starts, n_bands = offsets_of(self.sizes[others])[:-1], len(grams) // band + 1
         seen = np.zeros(n_bands + 2 << bits, bool)
         seen[grams + np.repeat(np.arange(n_bands) << bits, band)[: len(grams)]] = True
@@ -287,7 +325,7 @@ class _Texts:
         counts = sizes // width
         places = ranges(0, counts) * width
         at = places + np.repeat(offsets_of(sizes)[:-1], counts)
-        pieces = (eight_bytes(_symbols(self.texts.take(ones)))[at] * factor >> 64 - bits).view(int)
+        pieces = (eight_bytes(self._symbols_of(ones))[at] * factor >> 64 - bits).view(int)
         # The places that a piece can move to lie in two neighbouring bands.
         places += np.repeat(starts - (limits + sizes - self.sizes[others]) // 2, counts)
         cells = (np.maximum(places, 0) // band << bits) + pieces
@@ -300,12 +338,13 @@ class _Texts:
         self._has_pair_set[new] = True
         for some in stretches(offsets_of(self.sizes[new]), CHARS_AT_ONCE):
             own = new[some]
-            pairs = eight_bytes(_symbols(self.texts.take(own))) & LOW_BYTES[2]
-            cells, offsets = pairs * GOLDEN_STEP >> 64 - PAIR_BITS, offsets_of(self.sizes[own])
+            pairs = eight_bytes(self._symbols_of(own)) & LOW_BYTES[2]
+            cells = (pairs * GOLDEN_STEP >> 64 - PAIR_BITS).view(int)
             # The pair that would run past the end of its text goes to a spare cell.
-            cells[offsets[1:] - 1] = 2**PAIR_BITS
+            cells[np.cumsum(self.sizes[own]) - 1] = 2**PAIR_BITS
             seen = np.zeros((len(own), 2**PAIR_BITS + 1), bool)
-            seen[owners_of(offsets), cells] = True
+            cells += np.repeat(np.arange(0, seen.size, seen.shape[1]), self.sizes[own])
+            seen.ravel()[cells] = True
             self._pair_sets[own] = np.packbits(seen[:, :-1], axis=1).view(np.uint64)
         return self._pair_sets.take(text_nos, axis=0)
 
@@ -316,13 +355,32 @@ class _Texts:
         return text_no
 
 
-def _symbols(texts: pa.Array) -> np.ndarray:
+def _whole_texts(ones: np.ndarray, weights: np.ndarray) -> Iterator[slice]:
+    """Cut sorted text numbers into stretches of bounded weight, but never within one text's."""
+    by_text = run_offsets(ones)
+    for some in stretches(offsets_of(weights)[by_text], HITS_AT_ONCE):
+        yield slice(by_text[some.start], by_text[some.stop])
+
+
+def _n_below(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How many of the distinct, sorted ``keys`` lie below each of some nearly sorted others.
+
+    Unlike a binary search, interpolation goes on from its last result. It ends at a neighbour.
+    """
+    at = np.interp(wanted.view(float), keys.view(float), np.arange(float(len(keys)))).astype(int)
+    return at + (keys.take(at) < wanted)
+
+
+def _symbols(texts: pa.Array, offsets: np.ndarray) -> pa.Array:
     """A byte for each character: its last. That may make texts more alike, but never less."""
-    data = bytes_of(texts)[0]
-    is_last = np.ones(len(data), bool)
-    # As signed numbers, the bytes that continue a character are those below -64.
-    np.greater_equal(data[1:].view(np.int8), -64, out=is_last[:-1])
-    return data[is_last]
+    symbols = np.empty(offsets[-1], np.uint8)
+    for own in stretches(offsets, CHARS_AT_ONCE):
+        data = bytes_of(texts[own])[0]
+        is_last = np.ones(len(data), bool)
+        # As signed numbers, the bytes that continue a character are those below -64.
+        np.greater_equal(data[1:].view(np.int8), -64, out=is_last[:-1])
+        symbols[offsets[own.start] : offsets[own.stop]] = data[is_last]
+    return values_of(symbols, offsets)
 
 
 def _fit(texts: list[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ Equal normalised lines are folded by their digests. Similar lines have similar l
 of each range of lengths meet each other and those of the next range, in tiles of bounded size.
 There ``edit_join`` finds every pair that is within the allowed edits. A line of a crowded range is
 in many tiles, so tiles are shuffled in waves, each of which frees its disk before the next starts.
+The texts are normalised only once; all waves read the stored lines.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.llm.arrays import bytes_of, lists_of, offsets_of, stretches
+from ledgergate.llm.arrays import bytes_of, offsets_of, owners_of, run_offsets, stretches
 from ledgergate.llm.edit_join import group_roots
 from ledgergate.llm.tasks import PIECE_BYTES, attach, release_memory, store, text_function
 from ledgergate.llm.words import LETTERS_AND_DIGITS, Words
@@ -77,23 +78,10 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
     edit_share = 1 - Fraction(str(min_similarity))
     borders = _size_borders(edit_share)
 
-    def digest_lines(texts: pa.Array) -> dict:
-        lines, line_nos, offsets = _normal_lines(texts)
-        sizes = _sizes(lines)
-        own = {"size": sizes, "range": np.digitize(sizes, borders), "digest": _digests(lines)}
-        return {"lines": lists_of(offsets, line_no=line_nos, **own)}
-
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    fields = "lines array<struct<line_no int, size int, range int, digest binary>>"
-    lines = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.inline(text_function(digest_lines, fields)("text")["lines"]),
-    )
-    lines = store(lines, "lines")
+    lines = store(_list_lines(docs.where("doc_id IS NOT NULL"), borders), "lines")
     tilings, waves = _plan_tiles(lines)
     links = [
-        store(_links(_tiles(docs, borders, tilings, wave), borders, edit_share), "line-links")
+        store(_links(_tiles(lines, tilings, wave), borders, edit_share), "line-links")
         for wave in waves
     ]
     labels = connected_components(reduce(DataFrame.union, links)).toDF("digest", "label")
@@ -120,6 +108,45 @@ def _size_borders(edit_share: Fraction) -> np.ndarray:
     return np.array([min(border, 2**31) for border in borders])
 
 
+def _list_lines(docs: DataFrame, borders: np.ndarray) -> DataFrame:
+    """The place, ``size``, ``range`` and ``digest`` of each normalised ``line``.
+
+    Of equal lines in one batch of texts, only the first is spelled out; the others are null. A
+    batch is sorted by range, so that a wave can skip the stored pages of other ranges.
+    """
+
+    def rows_of(some: pa.RecordBatch) -> pa.RecordBatch:
+        lines, line_nos, offsets = _normal_lines(some["text"])
+        sizes, owners = _sizes(lines), owners_of(offsets)
+        return pa.record_batch(
+            {
+                "doc_id": some["doc_id"].take(owners),
+                "text_hash": some["text_hash"].take(owners),
+                "line_no": np.int32(line_nos),
+                "size": np.int32(sizes),
+                "range": np.int32(np.digitize(sizes, borders)),
+                "digest": _digests(lines),
+                "line": lines.cast(pa.binary()),
+            }
+        )
+
+    def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            pieces = stretches(bytes_of(batch["text"])[1], PIECE_BYTES)
+            rows = pa.concat_batches([rows_of(batch[piece]) for piece in pieces])
+            is_copy = np.ones(len(rows), bool)
+            is_copy[_first_places(rows["digest"])] = False
+            order = np.argsort(rows["range"].to_numpy(), kind="stable")
+            spelled = rows["line"].take(pa.array(order, mask=is_copy[order]))
+            yield rows.drop_columns("line").take(order).append_column("line", spelled)
+        release_memory()
+
+    id_field = docs.select("doc_id").schema.toDDL()
+    fields = "text_hash long, line_no int, size int, range int, digest binary, line binary"
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return texts.mapInArrow(list_lines, f"{id_field}, {fields}")
+
+
 def _plan_tiles(lines: DataFrame) -> tuple[list[_Tiling], list[range]]:
     """The tiles of each range, numbered throughout, and the numbers that make up each wave.
 
@@ -145,7 +172,7 @@ def _plan_tiles(lines: DataFrame) -> tuple[list[_Tiling], list[range]]:
     return tilings, list(map(range, starts, [*starts[1:], end]))
 
 
-def _tiles(docs: DataFrame, borders: np.ndarray, tilings: list[_Tiling], wave: range) -> DataFrame:
+def _tiles(lines: DataFrame, tilings: list[_Tiling], wave: range) -> DataFrame:
     """Each normalised ``line`` in its own ``range`` and the one below, once for each ``tile``.
 
     These are the tiles of one wave, and each is a partition by itself. A block's lines meet each
@@ -153,30 +180,20 @@ def _tiles(docs: DataFrame, borders: np.ndarray, tilings: list[_Tiling], wave: r
     """
     tilings = [own for own in tilings if wave.start - own.n_tiles < own.first_tile < wave.stop]
     wanted = [own.range + above for own in tilings for above in (0, 1)]
-
-    def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            pieces = stretches(bytes_of(batch["text"])[1], PIECE_BYTES)
-            own = pa.chunked_array([_normal_lines(batch["text"][at])[0] for at in pieces]).unique()
-            size_ranges = np.digitize(_sizes(own), borders).astype(np.int32)
-            listed = pa.record_batch({"range": size_ranges, "line": own.cast(pa.binary())})
-            yield listed.filter(np.isin(size_ranges, wanted))
-        release_memory()
-
+    is_wanted = F.col("range").between(min(wanted, default=0), max(wanted, default=0))
     columns = np.array(tilings, np.int64).reshape(-1, len(_Tiling._fields)).T
-    table = docs.sparkSession.createDataFrame(pa.table(list(columns), _Tiling._fields))
+    table = lines.sparkSession.createDataFrame(pa.table(list(columns), _Tiling._fields))
     high, low = "greatest(block, facing)", "least(block, facing)"
     side = "tinyint(if(facing = (block + 1) % n_blocks, 0, sign(block - facing))) AS side"
     return (
-        docs.select("text")
-        .mapInArrow(list_lines, "range int, line binary")
-        .selectExpr("explode(array(range, range - 1)) AS range", "line")
+        lines.where(is_wanted & F.col("line").isNotNull())
+        .selectExpr("explode(array(range, range - 1)) AS range", "size", "digest", "line")
         .join(table.hint("broadcast"), "range")
-        .selectExpr("*", "pmod(xxhash64(line), n_blocks) AS block")
+        .selectExpr("*", "pmod(xxhash64(digest), n_blocks) AS block")
         .selectExpr("*", "explode(array_remove(sequence(0L, n_blocks - 1), block)) AS facing")
         .selectExpr("*", f"first_tile + {high} * ({high} - 1) DIV 2 + {low} AS tile")
         .where(f"tile >= {wave.start} AND tile < {wave.stop}")
-        .selectExpr("range", f"int(tile - {wave.start}) AS tile", side, "line")
+        .selectExpr("range", f"int(tile - {wave.start}) AS tile", side, "size", "digest", "line")
         .repartitionById(max(len(wave), 1), "tile")
     )
 
@@ -185,27 +202,27 @@ def _links(tiles: DataFrame, borders: np.ndarray, edit_share: Fraction) -> DataF
     """Pairs of digests that span the groups of each tile."""
 
     def link_lines(tile: pa.Table) -> pa.Table:
-        lines, sides = _by_size(tile)
+        digests, sizes = tile["digest"].combine_chunks(), tile["size"].to_numpy()
+        rows = _first_places(digests)
+        rows = rows[np.argsort(sizes[rows], kind="stable")]
+        lines = tile["line"].cast(pa.large_binary()).combine_chunks().take(rows)
         release_memory()
-        n_shorter = (_sizes(lines) < borders[tile["range"][0].as_py()]).sum()
-        roots = group_roots(lines, edit_share, n_shorter, sides)
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        ends = [_digests(lines.take(own)) for own in (linked, roots[linked])]
+        n_shorter = (sizes[rows] < borders[tile["range"][0].as_py()]).sum()
+        roots = group_roots(
+            lines.view(pa.large_string()), edit_share, n_shorter, tile["side"].to_numpy()[rows]
+        )
         del lines
         release_memory()
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        ends = [digests.take(rows[own]) for own in (linked, roots[linked])]
         return pa.table(ends, ["digest", "label"])
 
     return tiles.groupBy("range", "tile").applyInArrow(link_lines, "digest binary, label binary")
 
 
-def _by_size(tile: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """The distinct lines of a tile, shortest first, and their sides."""
-    coded = tile["line"].dictionary_encode().chunks
-    lines = coded[-1].dictionary.cast(pa.large_binary())
-    sides = np.empty(len(lines), np.int8)
-    sides[np.concatenate([own.indices for own in coded])] = tile["side"].to_numpy()
-    order = np.argsort(_sizes(lines), kind="stable")
-    return lines.take(order), sides[order]
+def _first_places(values: pa.Array) -> np.ndarray:
+    """Where each distinct value first occurs. Values are numbered in just that order."""
+    return run_offsets(np.maximum.accumulate(values.dictionary_encode().indices.to_numpy()))[:-1]
 
 
 def _without_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -217,9 +234,12 @@ def _without_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(text_hash, line_nos))) AS by_text"))
     )
     cut = text_function(_cut_lines, "text string, n_removed long, emptied boolean")
+    # A text that keeps all its lines need not travel to Python and back.
+    noted_text = F.expr("if(by_text IS NULL, NULL, text)")
     # A filter on a deterministic function would be moved below this step, and compute it again.
-    left = cut.asNondeterministic()("text", F.expr("by_text[xxhash64(text)]"))
-    return attach(rows, store(notes, "removed-lines"), "left").withColumn("left", left)
+    left = cut.asNondeterministic()(noted_text, F.expr("by_text[xxhash64(text)]"))
+    rows = attach(rows, store(notes, "removed-lines"), "left").withColumn("left", left)
+    return rows.withColumn("left", F.col("left").withField("text", F.coalesce("left.text", "text")))
 
 
 def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -200,3 +200,44 @@ def test_lines_that_repeat_themselves_are_linked_as_by_all_pairs(monkeypatch, sh
         most = int(len(line) * share)
         own = {edited(dice, line, dice.randint(0, most), "abcé") for _ in range(n_lines)}
         assert groups(own, share) == smallest_reachable(own, similar_pairs(own, share))
+
+
+def test_no_wave_normalises_the_texts_again(spark, monkeypatch):
+    links, plans = line_dedup._links, []
+
+    def noting_plan(tiles, *others):
+        plans.append(tiles._jdf.queryExecution().executedPlan().toString())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(line_dedup, "_links", noting_plan)
+    rows = [("a", "one line of text\nHome"), ("b", "One line of texts\nhome\nown"), ("c", "--")]
+    found = line_dedup_report(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert bag(found) == bag([(*rows[0], 0), ("b", "own", 2), (*rows[2], 0)])
+    assert plans and not any("Arrow" in plan for plan in plans)
+
+
+def test_a_phrase_that_no_alignment_needs_does_not_make_a_candidate(monkeypatch):
+    compared = []
+    monkeypatch.setattr(edit_join._Texts, "_compare", lambda _, *pairs: compared.append(pairs))
+    dice = random.Random(12)
+    phrase, one, other = ("".join(dice.choices("abcd", k=size)) for size in (45, 255, 255))
+    groups([phrase + one, other[:10] + phrase + other[10:]])
+    assert not compared
+
+
+@pytest.mark.parametrize("share", [Fraction(1, 50), Fraction(1, 10), Fraction(1, 4)])
+def test_lines_that_drift_apart_as_far_as_they_may_are_linked(share):
+    dice = random.Random(13)
+    for _ in range(300):
+        line = "".join(dice.choices("abcdefghé", k=dice.randint(20, 300)))
+        limit = int(len(line) * share)
+        width = min(len(line) // (limit + 2), 9)
+        places = range(dice.randrange(width), len(line), dice.choice([1, width]))
+        places = dice.choice([places[:limit], places[::-1][:limit], dice.sample(places, limit)])
+        # Made-up damage: all insertions come before all deletions, or after them.
+        n_added, other = dice.randint(0, limit // 2), list(line)
+        kinds = sorted((at < n_added for at in range(limit)), reverse=dice.random() < 0.5)
+        for at, is_added in zip(sorted(places), kinds):
+            other[at] = "z" + other[at] if is_added else ""
+        pair = line, "".join(other)
+        assert groups(pair, share) == smallest_reachable(set(pair), [pair])
