@@ -7,18 +7,16 @@ Only such pairs are compared. Every filter is a bound on the edit distance, so n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from ledgergate.llm.arrays import (
     GOLDEN_STEP,
     LEAST_KEY,
-    bytes_of,
     distinct,
     offsets_of,
     owners_of,
@@ -26,9 +24,9 @@ from ledgergate.llm.arrays import (
     run_offsets,
     stretches,
     sums,
-    values_of,
 )
 from ledgergate.llm.edit_distance import within_edits
+from ledgergate.llm.packed_texts import PackedTexts
 from ledgergate.llm.words import LOW_BYTES, eight_bytes
 
 MAX_PIECE_CHARS = 9
@@ -42,6 +40,8 @@ PAIRS_AT_ONCE = 2**14
 CROWD = 32
 PAIR_BITS = 9
 FEW_PAIRS = 16
+# The key of a piece tells in so many bits how far it is looked for.
+SPAN_BITS = 6
 # A table that tells which characters a band of places has gets 2**5 cells for each place.
 CELL_BITS = 5
 # From so many allowed edits on, a text may repeat itself very often within the reach of a piece.
@@ -51,7 +51,10 @@ STRIDE = 8 * np.arange(8, dtype=np.uint8)
 
 
 def group_roots(
-    texts: pa.Array, edit_share: Fraction, n_shorter: int, sides: np.ndarray | None = None
+    texts: pa.Array | PackedTexts,
+    edit_share: Fraction,
+    n_shorter: int,
+    sides: np.ndarray | None = None,
 ) -> np.ndarray:
     """For each text, the position of the first one that links connect it with.
 
@@ -62,14 +65,15 @@ def group_roots(
     Texts with the same number in ``sides``, other than 0, are compared with each other elsewhere,
     so their links are not searched for.
     """
-    texts = _Texts(texts, edit_share)
+    texts = _Texts(texts if isinstance(texts, PackedTexts) else PackedTexts.of([texts]), edit_share)
     pieces = texts.pieces()
     # Trying the first holder of each piece settles a crowd of near copies in linear time.
     for at in range(0, len(pieces), INDEX_CHARS):
         texts.link_first_holders(pieces[at : at + INDEX_CHARS])
+    del pieces
     sides = np.zeros(len(texts.sizes), np.int8) if sides is None else sides
     for side in distinct(sides[:n_shorter]):
-        facing = texts.held_by(pieces, sides != side) if side else pieces
+        facing = np.flatnonzero((sides != side) | (side == 0))
         shorter = np.flatnonzero(sides[:n_shorter] == side)
         for some in stretches(offsets_of(texts.sizes[shorter]), INDEX_CHARS):
             texts.link_all(facing, shorter[some])
@@ -79,12 +83,12 @@ def group_roots(
 class _Texts:
     """Texts and the ``roots`` of their groups so far.
 
-    A key packs the hash of some characters, their place and their text's number, in that order.
+    A key packs the hash of some characters, a place, a span and their text's number, in that order.
+    Only a piece that is looked for has a span: the stretch after that place where it may be.
     """
 
-    def __init__(self, texts: pa.Array, edit_share: Fraction):
-        self.texts = texts.cast(pa.large_string())
-        self.sizes = pc.utf8_length(self.texts).to_numpy()
+    def __init__(self, texts: PackedTexts, edit_share: Fraction):
+        self.texts, self.sizes = texts, texts.sizes
         sizes, size_nos = np.unique(self.sizes, return_inverse=True)
         self.limits = np.array([int(size * edit_share) for size in sizes.tolist()])[size_nos]
         self.width = int((self.sizes // (self.limits + SURVIVORS)).min().clip(1, MAX_PIECE_CHARS))
@@ -94,15 +98,13 @@ class _Texts:
         self.roots = np.arange(len(texts), dtype=np.int32)
         self._pair_sets = np.zeros((len(texts), 2**PAIR_BITS // 64), np.uint64)
         self._has_pair_set = np.zeros(len(texts), bool)
-        self._symbols = _symbols(self.texts, offsets_of(self.sizes))
 
     def pieces(self) -> np.ndarray:
         """The sorted keys of the pieces of all texts."""
-        return self._keys(np.arange(len(self.sizes)), self.width)
-
-    def held_by(self, pieces: np.ndarray, is_chosen: np.ndarray) -> np.ndarray:
-        """The pieces of the chosen texts."""
-        return pieces[is_chosen[self._holders(pieces)]]
+        keys = np.empty((self.sizes // self.width).sum(), np.int64)
+        self._fill(keys, np.arange(len(self.sizes)), self.width)
+        keys.view(float).sort()
+        return keys
 
     def link_first_holders(self, pieces: np.ndarray) -> None:
         """Compare texts with the first of each crowd that has the same piece in the same place."""
@@ -114,11 +116,13 @@ class _Texts:
         firsts = np.repeat(self._holders(pieces[starts]), counts)
         self._link([self._frequent_pairs(self._holders(pieces[ranges(starts, counts)]), firsts)])
 
-    def link_all(self, pieces: np.ndarray, shorter: np.ndarray) -> None:
-        """Make every link between the texts of ``shorter`` and later ones."""
-        grams = self._grams(shorter)
-        hits, holders = self._hits(pieces, grams, shorter), self._holders(grams)
-        del grams
+    def link_all(self, facing: np.ndarray, shorter: np.ndarray) -> None:
+        """Make every link between the texts of ``shorter`` and later ones of ``facing``."""
+        is_near = (self.sizes - self.limits)[facing] <= self.sizes[shorter[-1]]
+        later = facing[is_near & (facing > shorter[0])]
+        if not len(later):
+            return
+        hits, holders = self._hits(later, shorter)
         waiting, n_waiting = [], 0
         for ones, starts, counts in self._outside_own_group(hits, holders):
             for own in _whole_texts(ones, counts):
@@ -136,17 +140,22 @@ class _Texts:
         holders &= (1 << self.text_bits) - 1
         return holders
 
-    def _symbols_of(self, text_nos: np.ndarray) -> np.ndarray:
-        return bytes_of(self._symbols.take(text_nos))[0]
+    def _fill(
+        self,
+        keys: np.ndarray,
+        some: np.ndarray,
+        step: int,
+        marks: Callable[[int, np.ndarray], np.ndarray] = lambda _, places: places << SPAN_BITS,
+    ) -> None:
+        """Write the keys of the ``width`` characters at every ``step``-th place of some texts.
 
-    def _keys(self, some: np.ndarray, step: int) -> np.ndarray:
-        """The sorted keys of the ``width`` characters at every ``step``-th place of some texts."""
+        ``marks`` turns a text's number and its places, which count from 1, into place and span.
+        """
         sizes = self.sizes[some]
         offsets = offsets_of((sizes - self.width) // step + 1)
-        keys = np.empty(offsets[-1], np.int64)
         # Texts of one size are the rows of a matrix, so no place has to be looked up.
         for first, end in pairwise(run_offsets(sizes + offsets[:-1] // KEYS_AT_ONCE).tolist()):
-            symbols, shape = self._symbols_of(some[first:end]), (end - first, -1)
+            symbols, shape = self.texts.symbols_of(some[first:end]), (end - first, -1)
             own = keys[offsets[first] : offsets[end]].reshape(shape)
             hashes, stop = own.view(np.uint64), sizes[first] - self.width + 1
             hashes[:] = eight_bytes(symbols).reshape(shape)[:, :stop:step]
@@ -154,77 +163,95 @@ class _Texts:
             hashes += symbols.reshape(shape)[:, self.width - 1 :: step]
             hashes *= GOLDEN_STEP
             hashes >>= 2
-            own &= -1 << self.place_bits + self.text_bits
-            own += np.arange(0, stop, step) << self.text_bits
+            own &= -1 << self.place_bits + SPAN_BITS + self.text_bits
+            own += marks(some[first], np.arange(1, stop + 1, step)) << self.text_bits
             own += LEAST_KEY + some[first:end, None]
-        keys.view(float).sort()
-        return keys
 
-    def _grams(self, some: np.ndarray) -> np.ndarray:
-        """The sorted keys of the ``width`` characters at every place of some texts."""
-        keys, limit = self._keys(some, 1), int(self.limits[some[0]])
-        return self._without_echoes(keys, limit) if limit >= MANY_EDITS else keys
+    def _index(self, later: np.ndarray, shorter: np.ndarray, unit: int) -> np.ndarray:
+        """The keys of all grams of ``shorter`` and of the pieces of ``later``, sorted together.
 
-    def _without_echoes(self, grams: np.ndarray, limit: int) -> np.ndarray:
-        """Of a text's equal grams that lie closely together, keep the first and the last.
+        A piece so comes right before the grams that it meets. Spans count in ``unit`` places, and
+        two keys that nothing meets end the index.
+        """
+        least, most = self.sizes[shorter][[0, -1]].tolist()
+
+        def spans(text_no: int, places: np.ndarray) -> np.ndarray:
+            size, limit = self.sizes.item(text_no), self.limits.item(text_no)
+            excess, least_excess = min(size - least, limit), max(size - most, 0)
+            # The edits before a piece shift it, and those after it must make up the other's length.
+            back, ahead = (limit + excess) // 2, (limit - least_excess) // 2
+            # The needed pieces are among those with no more edits than pieces on either side of
+            # them. Grams without their echoes must be looked for in the full width, though.
+            if self.limits[shorter[0]] < MANY_EDITS:
+                before = np.arange(len(places))
+                back = np.minimum(np.minimum(before, back), before[::-1] + excess)
+                ahead = np.minimum(np.minimum(before, ahead), before[::-1] - least_excess)
+            starts = np.maximum(places - back - 1, 0)
+            return starts << SPAN_BITS | np.maximum(-((starts - places - ahead) // unit), 1)
+
+        n_grams = (self.sizes[shorter] - self.width + 1).sum()
+        keys = np.empty(n_grams + (self.sizes[later] // self.width).sum() + 2, np.int64)
+        self._fill(keys, shorter, 1)
+        self._fill(keys[n_grams:], later, self.width, spans)
+        keys[:-2].view(float).sort()
+        keys[-2:] = 2**63 - 1
+        return keys
+
+    def _is_no_echo(self, grams: np.ndarray, limit: int) -> np.ndarray:
+        """Of a text's equal grams that lie closely together, mark the first and the last.
 
         A piece is looked for in ``limit`` places in a row or more, so it still meets one of them.
         """
-        nearby = (1 << limit.bit_length() - 1) - 1 << self.text_bits
+        rough = grams | (1 << limit.bit_length() - 1) - 1 << SPAN_BITS + self.text_bits
+        differs = rough[1:] != rough[:-1]
         is_needed = np.ones(len(grams), bool)
-        for at in range(0, len(grams) - 2, CHARS_AT_ONCE):
-            rough = grams[at : at + CHARS_AT_ONCE + 2] | nearby
-            differs = rough[1:] != rough[:-1]
-            is_needed[at + 1 : at + len(differs)] = differs[1:] | differs[:-1]
-        return grams[is_needed]
-
-    def _hits(self, pieces: np.ndarray, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The text, first gram and number of grams of each piece that has some, sorted by text."""
-        least, most = self.sizes[shorter][[0, -1]]
-        end = int(np.searchsorted(self.sizes - self.limits, most, "right"))
-        # The edits before a piece shift it, and those after it must make up the other's length.
-        back = np.minimum((self.limits + self.sizes - least) // 2, self.limits)
-        ahead = (self.limits - np.maximum(self.sizes - most, 0)) // 2
-        back, ahead = back.astype(np.int32), ahead.astype(np.int32)
-        # The needed pieces are among those with no more edits than pieces on either side of them.
-        # Grams without their echoes must be looked for in the full width, though.
-        is_narrowed = self.limits[shorter[0]] < MANY_EDITS
-        last_piece = self.sizes // self.width - 1
-        end_back = np.int32(last_piece + np.minimum(self.sizes - least, self.limits))
-        end_ahead = np.int32(last_piece - np.maximum(self.sizes - most, 0))
-        mask = (1 << self.text_bits) - 1
-        found = []
-        for at in range(0, len(pieces), KEYS_AT_ONCE):
-            keys = pieces[at : at + KEYS_AT_ONCE]
-            ones = self._holders(keys)
-            keys = keys.take(np.flatnonzero((ones > shorter.item(0)) & (ones < end)))
-            if not len(keys):
-                continue
-            ones = keys & mask
-            keys >>= self.text_bits
-            before, after = back.take(ones), ahead.take(ones)
-            if is_narrowed:
-                piece_nos = np.int32(keys & (1 << self.place_bits) - 1) // self.width
-                before = np.minimum(np.minimum(before, piece_nos), end_back.take(ones) - piece_nos)
-                after = np.minimum(np.minimum(after, piece_nos), end_ahead.take(ones) - piece_nos)
-            lows, highs = keys - before << self.text_bits, keys + (after + 1) << self.text_bits
-            first, last = np.searchsorted(grams, [lows.min(), highs.max()])
-            if first == last:
-                continue
-            near = grams[first:last]
-            firsts = _n_below(near, lows)
+        is_needed[1:-1] = differs[1:] | differs[:-1]
+        return is_needed
+
+    def _hits(self, later: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text, first gram and number of grams of each piece that has some, sorted by text.
+
+        The holder of each gram comes with them.
+        """
+        limit, widest = self.limits.item(shorter[0]), 3 * self.limits.item(later[-1]) // 2 + 1
+        unit = -(-widest // (2**SPAN_BITS - 1))
+        keys = self._index(later, shorter, unit)
+        text_mask, span_mask = (1 << self.text_bits) - 1, 2**SPAN_BITS - 1 << self.text_bits
+        found, top = [], len(keys) - 2
+        # Going backwards, the grams close up at the end of the index, and need no second array.
+        for end in range(top, 0, -KEYS_AT_ONCE):
+            own = keys[max(end - KEYS_AT_ONCE, 0) : end]
+            is_gram = own & span_mask == 0
+            firsts = np.flatnonzero(~is_gram)
+            pieces, grams = own.take(firsts), own.take(np.flatnonzero(is_gram))
+            firsts -= np.arange(len(firsts))
+            if limit >= MANY_EDITS:
+                is_needed = self._is_no_echo(grams, limit)
+                grams, firsts = grams[is_needed], offsets_of(is_needed).take(firsts)
+            top -= len(grams)
+            near = keys[top:]
+            near[: len(grams)] = grams
+            highs = (pieces & span_mask) * (unit << SPAN_BITS) + pieces
             # Most pieces meet no gram, or just one that is not of an earlier text.
-            met = near.take(firsts, mode="clip")
-            has_several = near.take(firsts + 1, mode="clip") < highs
-            hit = np.flatnonzero(has_several | (met < highs) & (met & mask < ones))
-            firsts, several = firsts.take(hit), np.flatnonzero(has_several.take(hit))
-            ends = np.minimum(firsts + 1, len(near))
-            ends[several] = _n_below(near, highs.take(hit.take(several)))
-            found.append(np.array([ones.take(hit), first + firsts, ends - firsts], np.int32))
-        found = np.hstack([np.empty((3, 0), np.int32), *found])
+            hit = np.flatnonzero(near.take(firsts) < highs)
+            ones, firsts, highs = pieces.take(hit) & text_mask, firsts.take(hit), highs.take(hit)
+            several = np.flatnonzero(near[1:].take(firsts) < highs)
+            ends, highs = firsts + (near.take(firsts) & text_mask < ones), highs.take(several)
+            ends[several] = near[: near.searchsorted(highs.max(initial=0))].searchsorted(highs)
+            hits = np.array([ones, top + firsts, ends - firsts], np.int32)
+            found.append(hits.take(np.flatnonzero(ends > firsts), axis=1))
+        n_grams = len(keys) - 2 - top
+        for at in range(0, n_grams, KEYS_AT_ONCE):
+            own = keys[top + at : top + at + KEYS_AT_ONCE]
+            keys.view(np.int32)[at : at + len(own)] = self._holders(own)
+        # With its last views gone, the index can shrink to the holders that now begin it.
+        del own, near
+        keys.resize(n_grams // 2 + 1, refcheck=False)
+        found = np.hstack(found)
+        found[1] -= top
         in_order = (found[0].astype(np.int64) << 31) + np.arange(found.shape[1]) + LEAST_KEY
         in_order.view(float).sort()
-        return found.take(in_order & 2**31 - 1, axis=1)
+        return found.take(in_order & 2**31 - 1, axis=1), keys.view(np.int32)[:n_grams]
 
     def _outside_own_group(self, hits: np.ndarray, holders: np.ndarray) -> Iterator[np.ndarray]:
         """``_hits`` of whole texts at a time, less the long runs of grams of a text's own group.
@@ -236,7 +263,11 @@ class _Texts:
         if counts[is_crowded].sum() <= len(holders):
             yield hits
             return
-        runs, stops = run_offsets(self.roots[holders]), starts + counts
+        runs = [
+            np.int32(at + run_offsets(self.roots.take(holders[at : at + CHARS_AT_ONCE]))[1:])
+            for at in range(0, len(holders), CHARS_AT_ONCE)
+        ]
+        runs, stops = np.concatenate([[0], *runs], dtype=np.int32), starts + counts
         first_runs, n_runs = np.zeros_like(ones), np.ones_like(ones)
         first_runs[is_crowded] = np.searchsorted(runs, starts[is_crowded], "right") - 1
         n_runs[is_crowded] = np.searchsorted(runs, stops[is_crowded]) - first_runs[is_crowded]
@@ -301,7 +332,7 @@ class _Texts:
         ones, others = ones[close], others[close]
         for some in stretches(offsets_of(self.limits[ones] + 1), CHARS_AT_ONCE):
             text_nos, pairs = np.unique([ones[some], others[some]], return_inverse=True)
-            fit = _fit(self.texts.take(text_nos).to_pylist(), pairs, self.limits[ones[some]])
+            fit = _fit(self.texts.spelled(text_nos), pairs, self.limits[ones[some]])
             for pair in text_nos[pairs.T[fit]].tolist():
                 low, high = sorted(map(self._root, pair))
                 self.roots[high] = low
@@ -317,7 +348,7 @@ class _Texts:
         band = int(limits.max()) + 1
         bits = band.bit_length() + CELL_BITS
         factor = GOLDEN_STEP << np.uint64(64 - 8 * width)
-        grams = (eight_bytes(self._symbols_of(others)) * factor >> 64 - bits).view(int)
+        grams = (eight_bytes(self.texts.symbols_of(others)) * factor >> 64 - bits).view(int)
         starts, n_bands = offsets_of(self.sizes[others])[:-1], len(grams) // band + 1
         seen = np.zeros(n_bands + 2 << bits, bool)
         seen[grams + np.repeat(np.arange(n_bands) << bits, band)[: len(grams)]] = True
@@ -325,7 +356,7 @@ class _Texts:
         counts = sizes // width
         places = ranges(0, counts) * width
         at = places + np.repeat(offsets_of(sizes)[:-1], counts)
-        pieces = (eight_bytes(self._symbols_of(ones))[at] * factor >> 64 - bits).view(int)
+        pieces = (eight_bytes(self.texts.symbols_of(ones))[at] * factor >> 64 - bits).view(int)
         # The places that a piece can move to lie in two neighbouring bands.
         places += np.repeat(starts - (limits + sizes - self.sizes[others]) // 2, counts)
         cells = (np.maximum(places, 0) // band << bits) + pieces
@@ -338,7 +369,7 @@ class _Texts:
         self._has_pair_set[new] = True
         for some in stretches(offsets_of(self.sizes[new]), CHARS_AT_ONCE):
             own = new[some]
-            pairs = eight_bytes(self._symbols_of(own)) & LOW_BYTES[2]
+            pairs = eight_bytes(self.texts.symbols_of(own)) & LOW_BYTES[2]
             cells = (pairs * GOLDEN_STEP >> 64 - PAIR_BITS).view(int)
             # The pair that would run past the end of its text goes to a spare cell.
             cells[np.cumsum(self.sizes[own]) - 1] = 2**PAIR_BITS
@@ -362,27 +393,6 @@ def _whole_texts(ones: np.ndarray, weights: np.ndarray) -> Iterator[slice]:
         yield slice(by_text[some.start], by_text[some.stop])
 
 
-def _n_below(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """How many of the distinct, sorted ``keys`` lie below each of some nearly sorted others.
-
-    Unlike a binary search, interpolation goes on from its last result. It ends at a neighbour.
-    """
-    at = np.interp(wanted.view(float), keys.view(float), np.arange(float(len(keys)))).astype(int)
-    return at + (keys.take(at) < wanted)
-
-
-def _symbols(texts: pa.Array, offsets: np.ndarray) -> pa.Array:
-    """A byte for each character: its last. That may make texts more alike, but never less."""
-    symbols = np.empty(offsets[-1], np.uint8)
-    for own in stretches(offsets, CHARS_AT_ONCE):
-        data = bytes_of(texts[own])[0]
-        is_last = np.ones(len(data), bool)
-        # As signed numbers, the bytes that continue a character are those below -64.
-        np.greater_equal(data[1:].view(np.int8), -64, out=is_last[:-1])
-        symbols[offsets[own.start] : offsets[own.stop]] = data[is_last]
-    return values_of(symbols, offsets)
-
-
 def _fit(texts: list[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Whether the texts of each column of ``pairs`` are within its limit of edits."""
     fits = np.ones(len(limits), bool)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgergate.llm.arrays import bytes_of, offsets_of, owners_of, run_offsets, stretches
 from ledgergate.llm.edit_join import group_roots
+from ledgergate.llm.packed_texts import PackedTexts
 from ledgergate.llm.tasks import PIECE_BYTES, attach, release_memory, store, text_function
 from ledgergate.llm.words import LETTERS_AND_DIGITS, Words
 from ledgergate.operators.components import connected_components
@@ -199,25 +200,45 @@ def _tiles(lines: DataFrame, tilings: list[_Tiling], wave: range) -> DataFrame:
 
 
 def _links(tiles: DataFrame, borders: np.ndarray, edit_share: Fraction) -> DataFrame:
-    """Pairs of digests that span the groups of each tile."""
+    """Pairs of digests that span the groups of each tile.
 
-    def link_lines(tile: pa.Table) -> pa.Table:
-        digests, sizes = tile["digest"].combine_chunks(), tile["size"].to_numpy()
-        rows = _first_places(digests)
-        rows = rows[np.argsort(sizes[rows], kind="stable")]
-        lines = tile["line"].cast(pa.large_binary()).combine_chunks().take(rows)
+    A tile is a partition, so it streams to Python, and the executor never holds it for a sort.
+    """
+
+    def link_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
-        n_shorter = (sizes[rows] < borders[tile["range"][0].as_py()]).sum()
-        roots = group_roots(
-            lines.view(pa.large_string()), edit_share, n_shorter, tile["side"].to_numpy()[rows]
-        )
-        del lines
+        yield from _tile_links(batches, borders, edit_share)
         release_memory()
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        ends = [digests.take(rows[own]) for own in (linked, roots[linked])]
-        return pa.table(ends, ["digest", "label"])
 
-    return tiles.groupBy("range", "tile").applyInArrow(link_lines, "digest binary, label binary")
+    return tiles.mapInArrow(link_lines, "digest binary, label binary")
+
+
+def _tile_links(
+    batches: Iterator[pa.RecordBatch], borders: np.ndarray, edit_share: Fraction
+) -> Iterator[pa.RecordBatch]:
+    """The links of one tile. Its lines are packed as they arrive, and so are held only once."""
+    facts = []
+
+    def arriving_lines() -> Iterator[pa.Array]:
+        for batch in batches:
+            # Without a copy, these columns would keep the buffer of their whole batch alive.
+            facts.append(batch.select(["range", "side", "digest"]).take(np.arange(len(batch))))
+            yield batch["line"]
+
+    lines = PackedTexts.of(arriving_lines())
+    if not len(lines):
+        return
+    tile = pa.concat_batches(facts)
+    facts.clear()
+    rows = _first_places(tile["digest"])
+    rows = rows[np.argsort(lines.sizes[rows], kind="stable")]
+    lines = lines.take(rows)
+    release_memory()
+    n_shorter = (lines.sizes < borders[tile["range"][0].as_py()]).sum()
+    roots = group_roots(lines, edit_share, n_shorter, tile["side"].to_numpy()[rows])
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    ends = [tile["digest"].take(rows[own]) for own in (linked, roots[linked])]
+    yield pa.record_batch(ends, ["digest", "label"])
 
 
 def _first_places(values: pa.Array) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -12,6 +13,7 @@ import pytest
 from ledgergate.llm import edit_join, line_dedup
 from ledgergate.llm.edit_distance import edit_distance
 from ledgergate.llm.line_dedup import dedup_lines, line_dedup_report
+from ledgergate.llm.packed_texts import PackedTexts
 from tests.llm.support import (
     WITHOUT_BROADCASTS,
     documents,
@@ -241,3 +243,43 @@ def test_lines_that_drift_apart_as_far_as_they_may_are_linked(share):
             other[at] = "z" + other[at] if is_added else ""
         pair = line, "".join(other)
         assert groups(pair, share) == smallest_reachable(set(pair), [pair])
+
+
+def test_an_executor_does_not_hold_a_tile_to_sort_it(spark):
+    share = Fraction(1, 10)
+    borders = line_dedup._size_borders(share)
+    lines = line_dedup._list_lines(documents(spark, [(1, "one line of text")]), borders)
+    tilings, (wave,) = line_dedup._plan_tiles(lines)
+    links = line_dedup._links(line_dedup._tiles(lines, tilings, wave), borders, share)
+    assert "Sort" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_worker_holds_the_lines_of_a_tile_only_once(monkeypatch):
+    share, n_batches, n_rows, size, held = Fraction(1, 10), 40, 500, 1000, []
+
+    def in_use():
+        return tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+
+    def batches():
+        dice = random.Random(14)
+        for _ in range(n_batches):
+            lines = pa.array([dice.randbytes(size // 2).hex().encode() for _ in range(n_rows)])
+            columns = {"range": [0] * n_rows, "side": [0] * n_rows, "line": lines}
+            yield pa.record_batch(columns | {"digest": line_dedup._digests(lines)})
+
+    monkeypatch.setattr(edit_join._Texts, "link_all", lambda *_: held.append(in_use()))
+    tracemalloc.start()
+    try:
+        before = in_use()
+        list(line_dedup._tile_links(batches(), np.array([size + 1]), share))
+    finally:
+        tracemalloc.stop()
+    assert max(held) - before < 1.5 * n_batches * n_rows * size
+
+
+def test_packed_texts_are_spelled_as_they_were_given():
+    texts = ["plain", "é", "", "😀 école 中文", "ĩ" * 100_000, "x\x00y"]
+    packed = PackedTexts.of([pa.array(texts)[:2], pa.array(texts)[2:]]).take(np.arange(6)[::-1])
+    assert packed.spelled(np.arange(6)) == texts[::-1]
+    assert packed.spelled(np.array([5])) == ["plain"]
+    assert packed.sizes.tolist() == list(map(len, texts[::-1]))
