@@ -4,6 +4,7 @@ from __future__ import annotations
 
 ANCHOR_CHARS = 8
 PIECE_CHARS = 4
+STRIP_CHARS = 256
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -13,18 +14,61 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     one, other = _without_common_ends(one, other)
     if _anchored_edits(one, other, limit) <= limit:
         return True
-    return _missing_pieces(one, other, limit) <= limit and edit_distance(one, other) <= limit
+    return _missing_pieces(one, other, limit) <= limit and _within_band(one, other, limit)
 
 
 def edit_distance(one: str, other: str) -> int:
     """The Levenshtein distance, by Myers's bit-vector algorithm with a column in one integer."""
     if not one:
         return len(other)
+    rises, falls = _last_column(_places(one), other, len(one), (1 << len(one)) - 1, 0)
+    return len(other) + rises.bit_count() - falls.bit_count()
+
+
+def _within_band(one: str, other: str, limit: int) -> bool:
+    """Decide by only those rows of each strip of columns that ``limit`` edits can lead through.
+
+    The distances along a diagonal never fall, so that of the last cell can refuse a pair early.
+    """
+    places, excess = _places(one), len(one) - len(other)
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(other), STRIP_CHARS):
+        strip = other[start : start + STRIP_CHARS]
+        end = start + len(strip)
+        passed = max(start - (limit - excess) // 2, 0) - top
+        at_top += _growth(rises, falls, passed) + len(strip)
+        top, rises, falls = top + passed, rises >> passed, falls >> passed
+        known, bottom = bottom - top, min(end + (limit + excess) // 2, len(one))
+        rows = (1 << bottom - top) - 1
+        near = {char: places.get(char, 0) >> top & rows for char in set(strip)}
+        rises |= rows >> known << known
+        rises, falls = _last_column(near, strip, bottom - top, rises, falls)
+        if end + excess >= 0 and at_top + _growth(rises, falls, end + excess - top) > limit:
+            return False
+    return True
+
+
+def _places(text: str) -> dict[str, int]:
     places: dict[str, int] = {}
-    for at, char in enumerate(one):
-        places[char] = places.get(char, 0) | 1 << at
-    everywhere = (1 << len(one)) - 1
-    rises, falls = everywhere, 0
+    for start in range(0, len(text), STRIP_CHARS):
+        own: dict[str, int] = {}
+        for at, char in enumerate(text[start : start + STRIP_CHARS]):
+            own[char] = own.get(char, 0) | 1 << at
+        for char, bits in own.items():
+            places[char] = places.get(char, 0) | bits << start
+    return places
+
+
+def _growth(rises: int, falls: int, n_rows: int) -> int:
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()
+
+
+def _last_column(
+    places: dict[str, int], other: str, n_rows: int, rises: int, falls: int
+) -> tuple[int, int]:
+    """The rows at which the distance rises and falls, after a column for each character."""
+    everywhere = (1 << n_rows) - 1
     for char in other:
         equal = places.get(char, 0) | falls
         unchanged = ((equal & rises) + rises) ^ rises | equal
@@ -32,7 +76,7 @@ def edit_distance(one: str, other: str) -> int:
         shrunk = (rises & unchanged) << 1
         rises = (shrunk | everywhere ^ (unchanged | grown)) & everywhere
         falls = grown & unchanged & everywhere
-    return len(other) + rises.bit_count() - falls.bit_count()
+    return rises, falls
 
 
 def _anchored_edits(one: str, other: str, reach: int) -> int:

@@ -46,8 +46,12 @@ SPAN_BITS = 6
 CELL_BITS = 5
 # From so many allowed edits on, a text may repeat itself very often within the reach of a piece.
 MANY_EDITS = 128
+# Up to so many allowed edits, trying a piece in each of its places is quicker than a table.
+MAX_SHIFTS = 640
+# Within so many places, a piece of half the width is still seldom met by chance.
+FEW_SHIFTS = 64
 # A long common stretch is followed 64 bytes at a time, read from these offsets.
-STRIDE = 8 * np.arange(8, dtype=np.uint8)
+STRIDE = 8 * np.arange(8, dtype=np.uint8)[:, None]
 
 
 def group_roots(
@@ -155,17 +159,18 @@ class _Texts:
         offsets = offsets_of((sizes - self.width) // step + 1)
         # Texts of one size are the rows of a matrix, so no place has to be looked up.
         for first, end in pairwise(run_offsets(sizes + offsets[:-1] // KEYS_AT_ONCE).tolist()):
-            symbols, shape = self.texts.symbols_of(some[first:end]), (end - first, -1)
-            own = keys[offsets[first] : offsets[end]].reshape(shape)
-            hashes, stop = own.view(np.uint64), sizes[first] - self.width + 1
-            hashes[:] = eight_bytes(symbols).reshape(shape)[:, :stop:step]
-            hashes *= GOLDEN_STEP << np.uint64(64 - 8 * min(self.width, 8))
-            hashes += symbols.reshape(shape)[:, self.width - 1 :: step]
-            hashes *= GOLDEN_STEP
+            size = sizes.item(first)
+            symbols, stop = self.texts.rows(some[first:end], size + 7), size - self.width + 1
+            own = keys[offsets[first] : offsets[end]].reshape(end - first, -1)
+            if self.width > 8:
+                # Eight bytes that each blend two neighbours stand for nine characters.
+                symbols = symbols[:, :-1] * np.uint8(157) + symbols[:, 1:]
+            hashes = _hashes(symbols, min(self.width, 8), step, own.shape[1])
             hashes >>= 2
-            own &= -1 << self.place_bits + SPAN_BITS + self.text_bits
-            own += marks(some[first], np.arange(1, stop + 1, step)) << self.text_bits
-            own += LEAST_KEY + some[first:end, None]
+            hashes = hashes.view(np.int64)
+            hashes &= -1 << self.place_bits + SPAN_BITS + self.text_bits
+            hashes += marks(some[first], np.arange(1, stop + 1, step)) << self.text_bits
+            np.add(hashes, LEAST_KEY + some[first:end, None], out=own)
 
     def _index(self, later: np.ndarray, shorter: np.ndarray, unit: int) -> np.ndarray:
         """The keys of all grams of ``shorter`` and of the pieces of ``later``, sorted together.
@@ -324,11 +329,19 @@ class _Texts:
 
     def _compare(self, ones: np.ndarray, others: np.ndarray) -> None:
         """Merge the groups of the pairs that are within their edits."""
-        close = np.empty(len(ones), bool)
-        for some in stretches(offsets_of(self.sizes[ones]), CHARS_AT_ONCE):
-            close[some] = self._n_lost_pieces(ones[some], others[some]) <= self.limits[ones[some]]
-        if not close.any():
+        lost, limits = np.empty(len(ones), np.int64), self.limits[ones]
+        if limits.max(initial=0) < MAX_SHIFTS:
+            n_rows = 2 * CHARS_AT_ONCE // self.sizes.item(-1) + 1
+            for some in (slice(at, at + n_rows) for at in range(0, len(ones), n_rows)):
+                lost[some] = self._n_unmatched_pieces(ones[some], others[some])
+        else:
+            for some in stretches(offsets_of(self.sizes[ones]), CHARS_AT_ONCE):
+                lost[some] = self._n_lost_pieces(ones[some], others[some])
+        close = np.flatnonzero(lost <= limits)
+        if not len(close):
             return
+        # Pairs that differ by as many characters are aligned on the same few diagonals.
+        close = close[np.argsort((self.sizes[ones] - self.sizes[others])[close])]
         ones, others = ones[close], others[close]
         for some in stretches(offsets_of(self.limits[ones] + 1), CHARS_AT_ONCE):
             text_nos, pairs = np.unique([ones[some], others[some]], return_inverse=True)
@@ -339,11 +352,33 @@ class _Texts:
         while (self.roots[self.roots] != self.roots).any():
             self.roots = self.roots[self.roots]
 
-    def _n_lost_pieces(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    def _n_unmatched_pieces(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each pair, how many shorter pieces of the one are surely not near their place.
 
         Each takes an edit of its own. Texts that only share a few words lose most of them.
         """
+        limits, sizes = self.limits[ones], self.sizes[ones]
+        band = int(limits.max()) + 1
+        width = max(self.width // 2, 1) if band <= FEW_SHIFTS else self.width // 2 + 1
+        n_pieces, n_steps = int(sizes.max()) // width, -(-band // width)
+        n_columns = n_pieces + n_steps
+        length, backs = n_columns * width + 7, (limits + sizes - self.sizes[others]) // 2
+
+        def short_hashes(rows: np.ndarray, first: int) -> np.ndarray:
+            return _hashes(rows, width, width, n_columns, first).view("<u2").ravel()[3::4].copy()
+
+        # Pieces and grams are laid out alike, so one comparison tries a shift for all pairs.
+        pieces = short_hashes(self.texts.rows(ones, length), 0)
+        symbols, is_kept = self.texts.rows(others, length, backs), np.zeros(len(pieces), bool)
+        for phase in range(width):
+            grams = short_hashes(symbols, phase)
+            for step in range(len(range(phase, band, width))):
+                is_kept[: len(grams) - step] |= pieces[: len(grams) - step] == grams[step:]
+        is_piece = np.arange(n_columns) < (sizes // width)[:, None]
+        return (is_piece > is_kept.reshape(-1, n_columns)).sum(axis=1, dtype=np.int32)
+
+    def _n_lost_pieces(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The same by a table, whose cost does not grow with the edits that are allowed."""
         width, limits, sizes = -(-2 * self.width // 3), self.limits[ones], self.sizes[ones]
         band = int(limits.max()) + 1
         bits = band.bit_length() + CELL_BITS
@@ -393,15 +428,24 @@ def _whole_texts(ones: np.ndarray, weights: np.ndarray) -> Iterator[slice]:
         yield slice(by_text[some.start], by_text[some.stop])
 
 
+def _hashes(rows: np.ndarray, width: int, step: int, count: int, first: int = 0) -> np.ndarray:
+    """Hash up to eight symbols at ``count`` places of each row. The high bits are the best."""
+    limbs = np.ndarray((len(rows), count), "<u8", rows, first, (rows.shape[1], step)).copy()
+    limbs *= GOLDEN_STEP << np.uint64(64 - 8 * width)
+    return limbs
+
+
 def _fit(texts: list[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Whether the texts of each column of ``pairs`` are within its limit of edits."""
     fits = np.ones(len(limits), bool)
     if len(limits) > FEW_PAIRS:
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-        ranks, sizes = np.cumsum(np.bincount(points) > 0), np.array(list(map(len, texts)))
-        fits = _symbols_fit(ranks.astype(np.uint8)[points], sizes, pairs, limits)
+        symbols, wide = points.astype(np.uint8), np.flatnonzero(points >= 128)
+        ranks = np.cumsum(np.bincount(points[wide], minlength=1) > 0)
+        symbols[wide] = ranks[points[wide]] + 127
+        fits = _symbols_fit(symbols, np.array(list(map(len, texts))), pairs, limits)
         # With more characters than a byte tells apart, only a refusal is certain.
-        if ranks[-1] <= 256:
+        if ranks[-1] <= 128:
             return fits
     for at in np.flatnonzero(fits):
         fits[at] = within_edits(texts[pairs[0, at]], texts[pairs[1, at]], limits.item(at))
@@ -412,8 +456,11 @@ def _symbols_fit(
     symbols: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
     """The same for sequences of bytes, all side by side, by Ukkonen's furthest diagonals."""
-    limbs, (starts, other_starts) = eight_bytes(symbols).copy(), offsets_of(sizes)[pairs]
+    starts, other_starts = offsets_of(sizes)[pairs]
     ends, goals, most = starts + sizes[pairs[0]], sizes[pairs[1]] - sizes[pairs[0]], limits.max()
+    # Past the end of its text, a diagonal goes on for a stride, and then nine places per edit.
+    symbols = np.concatenate([symbols, np.zeros(12 * most + 24 * len(STRIDE), np.uint8)])
+    limbs = eight_bytes(symbols)
     # By diagonal and pair: how far the edits so far lead into the first text.
     reach, middle = np.full((2 * most + 3, len(limits)), -(2**40)), most + 1
     reach[middle] = starts - 1
@@ -423,16 +470,25 @@ def _symbols_fit(
         low = max(-edits, (goals - limits).min() + edits)
         high = min(edits, (goals + limits).max() - edits)
         band = reach[middle + low - 1 : middle + high + 2]
-        at = np.maximum(np.maximum(band[1:-1], band[2:]) + 1, band[:-2]).ravel()
-        gaps = (np.arange(low, high + 1)[:, None] + apart).ravel()
-        steps = _equal_bytes(limbs, at, gaps)
-        at += steps
-        sliding = np.flatnonzero(steps == 8)
-        while len(sliding := sliding[at[sliding] < ends[sliding % len(limits)]]):
-            steps = _equal_bytes(limbs, at[sliding, None] + STRIDE, gaps[sliding, None])
-            steps = np.where(steps == 8, 8 * len(STRIDE), steps + STRIDE).min(axis=1)
+        at = np.maximum(band[1:-1], band[2:])
+        at += 1
+        np.maximum(at, band[:-2], out=at)
+        facing = at + apart
+        facing += np.arange(low, high + 1)[:, None]
+        at, facing = at.ravel(), facing.ravel()
+        # Most diagonals end at their first character.
+        sliding = np.flatnonzero(symbols.take(at) == symbols.take(facing))
+        places = at.take(sliding)
+        gaps = facing.take(sliding) - places
+        steps = _equal_bytes(limbs, places, gaps)
+        at[sliding] = places + steps
+        goes_on = np.flatnonzero(steps == 8)
+        while len(goes_on := goes_on[at[sliding[goes_on]] < ends[sliding[goes_on] % len(limits)]]):
+            sliding, gaps = sliding[goes_on], gaps[goes_on]
+            steps = _equal_bytes(limbs, at[sliding] + STRIDE, gaps)
+            steps = np.where(steps == 8, 8 * len(STRIDE), steps + STRIDE).min(axis=0)
             at[sliding] += steps
-            sliding = sliding[steps == 8 * len(STRIDE)]
+            goes_on = np.flatnonzero(steps == 8 * len(STRIDE))
         band[1:-1] = at.reshape(-1, len(limits))
         arrived = reach[middle + goals, np.arange(len(limits))] >= ends
         fits[pair_nos[arrived & (edits <= limits)]] = True
@@ -448,5 +504,5 @@ def _symbols_fit(
 
 def _equal_bytes(limbs: np.ndarray, at: np.ndarray, gaps: np.ndarray) -> np.ndarray:
     """How many bytes in a row, up to eight, are the same at each place and a gap further on."""
-    unequal = limbs.take(at, mode="clip") ^ limbs.take(at + gaps, mode="clip")
+    unequal = limbs[at] ^ limbs[at + gaps]
     return np.bitwise_count(unequal - 1 & ~unequal) >> 3

@@ -21,11 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgergate.llm.arrays import bytes_of, offsets_of, owners_of, run_offsets, stretches
+from ledgergate.llm.arrays import bytes_of, offsets_of, owners_of, run_offsets, stretches, values_of
 from ledgergate.llm.edit_join import group_roots
 from ledgergate.llm.packed_texts import PackedTexts
 from ledgergate.llm.tasks import PIECE_BYTES, attach, release_memory, store, text_function
-from ledgergate.llm.words import LETTERS_AND_DIGITS, Words
+from ledgergate.llm.words import LETTERS_AND_DIGITS, single_spaced
 from ledgergate.operators.components import connected_components
 from ledgergate.operators.lookup import lookup
 
@@ -33,6 +33,8 @@ PLACE = ("doc_id", "text_hash", "line_no")
 # A tile holds two blocks of about this weight. A line weighs its characters, and some for its row.
 BLOCK_WEIGHT = 40 * 2**20
 ROW_WEIGHT = 32
+# A wave can only skip pages that are much shorter than a batch. Spelled lines hardly ever repeat.
+LINE_PAGES = {"parquet.page.row.count.limit": 2000, "parquet.enable.dictionary": False}
 
 
 class _Tiling(NamedTuple):
@@ -79,7 +81,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
     edit_share = 1 - Fraction(str(min_similarity))
     borders = _size_borders(edit_share)
 
-    lines = store(_list_lines(docs.where("doc_id IS NOT NULL"), borders), "lines")
+    lines = store(_list_lines(docs.where("doc_id IS NOT NULL"), borders), "lines", **LINE_PAGES)
     tilings, waves = _plan_tiles(lines)
     links = [
         store(_links(_tiles(lines, tilings, wave), borders, edit_share), "line-links")
@@ -188,13 +190,13 @@ def _tiles(lines: DataFrame, tilings: list[_Tiling], wave: range) -> DataFrame:
     side = "tinyint(if(facing = (block + 1) % n_blocks, 0, sign(block - facing))) AS side"
     return (
         lines.where(is_wanted & F.col("line").isNotNull())
-        .selectExpr("explode(array(range, range - 1)) AS range", "size", "digest", "line")
+        .selectExpr("explode(array(range, range - 1)) AS range", "digest", "line")
         .join(table.hint("broadcast"), "range")
         .selectExpr("*", "pmod(xxhash64(digest), n_blocks) AS block")
         .selectExpr("*", "explode(array_remove(sequence(0L, n_blocks - 1), block)) AS facing")
         .selectExpr("*", f"first_tile + {high} * ({high} - 1) DIV 2 + {low} AS tile")
         .where(f"tile >= {wave.start} AND tile < {wave.stop}")
-        .selectExpr("range", f"int(tile - {wave.start}) AS tile", side, "size", "digest", "line")
+        .selectExpr("range", f"int(tile - {wave.start}) AS tile", side, "digest", "line")
         .repartitionById(max(len(wave), 1), "tile")
     )
 
@@ -278,10 +280,10 @@ def _rows_of(line_nos: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def _normal_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The normalised lines that have a word, their numbers, and the offsets of each text's."""
     lines, offsets = _split_lines(texts)
-    words = Words(lines, LETTERS_AND_DIGITS)
-    rows = np.flatnonzero(words.counts)
+    data, borders = bytes_of(single_spaced(lines, LETTERS_AND_DIGITS))
+    rows = np.flatnonzero(np.diff(borders))
     line_nos = rows - offsets[np.searchsorted(offsets, rows, "right") - 1]
-    lines = words.joined().take(rows)
+    lines = values_of(data, np.append(borders[rows], len(data)))
     try:
         lines.cast(pa.large_string())
     except pa.ArrowInvalid:
@@ -294,7 +296,7 @@ def _sizes(lines: pa.Array) -> np.ndarray:
 
 
 def _digests(lines: pa.Array) -> pa.Array:
-    return pa.array(map(xxhash.xxh3_128_digest, lines.to_pylist()), pa.binary())
+    return pa.array(map(xxhash.xxh3_128_digest, lines.to_numpy(zero_copy_only=False)), pa.binary())
 
 
 def _cut_lines(texts: pa.Array, line_nos: pa.Array) -> dict:

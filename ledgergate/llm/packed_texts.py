@@ -59,6 +59,15 @@ class PackedTexts:
         """The symbols of these texts, one after another."""
         return bytes_of(self.symbols.take(self.order[text_nos]))[0]
 
+    def rows(self, text_nos: np.ndarray, length: int, shifts: np.ndarray | int = 0) -> np.ndarray:
+        """A row of symbols for each text, which starts so many places in. The rest is arbitrary."""
+        _, offsets, data = self.symbols.buffers()
+        starts = np.frombuffer(offsets, np.int64).take(self.order.take(text_nos)) - shifts
+        n_starts = len(data) - length + 1
+        if starts.min() >= 0 and starts.max() < n_starts:
+            return np.ndarray((n_starts, length), np.uint8, data, strides=(1, 1))[starts]
+        return np.frombuffer(data, np.uint8).take(starts[:, None] + np.arange(length), mode="clip")
+
     def spelled(self, text_nos: np.ndarray) -> list[str]:
         """These texts as they were given."""
         symbols, offsets = bytes_of(self.symbols.take(self.order[text_nos]))

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgergate.llm.arrays import (
     GOLDEN_STEP,
@@ -14,7 +15,6 @@ from ledgergate.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
-    sums,
     values_of,
 )
 
@@ -38,6 +38,16 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def single_spaced(texts: pa.Array, kind: str) -> pa.Array:
+    """Each text's words with single spaces between them, without the cost of finding each word."""
+    data, offsets = bytes_of(texts)
+    folded = values_of(data.tobytes().translate(FOLDING[kind]), offsets)
+    data, offsets = bytes_of(pc.ascii_trim(folded.view(pa.large_string()), " "))
+    is_space, is_spare = data == SPACE, np.zeros(len(data), bool)
+    is_spare[1:] = is_space[1:] & is_space[:-1]
+    return values_of(data[~is_spare], offsets - np.searchsorted(np.flatnonzero(is_spare), offsets))
+
+
 class Words:
     """The words of ``texts`` with A to Z in lower case; a null text has none.
 
@@ -91,12 +101,7 @@ class Words:
 
     def joined(self) -> pa.Array:
         """Each text's words with single spaces between them, as binary values."""
-        is_followed = np.ones(len(self.starts), bool)
-        is_followed[self.offsets[1:][self.counts > 0] - 1] = False
-        kept = self.data != SPACE
-        kept[self.ends[is_followed]] = True
-        lengths = sums(self.ends - self.starts + is_followed, self.offsets)
-        return values_of(self.data[kept], offsets_of(lengths))
+        return single_spaced(values_of(self.data, self.byte_offsets), BETWEEN_SPACES)
 
     def between(self, first: int, end: int) -> list[bytes]:
         """The words from ``first`` up to ``end``: at least one, and all in one text."""

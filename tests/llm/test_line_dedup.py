@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgergate.llm import edit_distance as distances
 from ledgergate.llm import edit_join, line_dedup
 from ledgergate.llm.edit_distance import edit_distance
 from ledgergate.llm.line_dedup import dedup_lines, line_dedup_report
@@ -283,3 +284,75 @@ def test_packed_texts_are_spelled_as_they_were_given():
     assert packed.spelled(np.arange(6)) == texts[::-1]
     assert packed.spelled(np.array([5])) == ["plain"]
     assert packed.sizes.tolist() == list(map(len, texts[::-1]))
+
+
+def test_lines_that_share_half_their_text_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(edit_join, "_fit", lambda *_: pytest.fail("a pair was aligned"))
+    dice = random.Random(15)
+    half, *rests = ("".join(dice.choices("abcdefghijkl", k=250)) for _ in range(30))
+    lines = [half + rest for rest in rests]
+    assert groups(lines) == smallest_reachable(lines, [])
+
+
+def test_long_lines_are_only_aligned_near_the_diagonal(monkeypatch):
+    last_column, cells = distances._last_column, []
+
+    def counting(places, other, n_rows, *column):
+        cells.append(len(other) * n_rows)
+        return last_column(places, other, n_rows, *column)
+
+    monkeypatch.setattr(distances, "_last_column", counting)
+    line = "".join(random.Random(16).choices("abcdefgh", k=14_000))
+    # Made-up damage, too dense for any anchor.
+    other = "".join("z" if at % 7 == 3 else char for at, char in enumerate(line))
+    assert distances.within_edits(line, other, 2000)
+    assert 0 < sum(cells) < len(line) ** 2 / 5
+    assert not distances.within_edits(line, other, 1999)
+
+
+@pytest.mark.parametrize("strip_chars", [1, 5, 256])
+def test_a_band_decides_as_the_full_table_does(monkeypatch, strip_chars):
+    monkeypatch.setattr(distances, "STRIP_CHARS", strip_chars)
+    dice = random.Random(17)
+    for _ in range(1000):
+        one = "".join(dice.choices("abé", k=dice.randint(0, 60)))
+        other = edited(dice, one, dice.randint(0, 20), "abé")[dice.choice([0, 0, 9]) :]
+        distance = edit_distance(one, other)
+        for pair in (one, other), (other, one):
+            for limit in range(max(abs(len(one) - len(other)), distance - 2), distance + 2):
+                assert distances._within_band(*pair, limit) == (distance <= limit)
+
+
+@pytest.mark.parametrize("max_shifts", [0, edit_join.MAX_SHIFTS])
+def test_no_link_is_lost_at_the_seams_of_small_batches(monkeypatch, max_shifts):
+    sizes = {"KEYS_AT_ONCE": 50, "CHARS_AT_ONCE": 100, "CROWD": 4, "FEW_PAIRS": 0}
+    for name, value in (sizes | {"MAX_SHIFTS": max_shifts, "SPAN_BITS": 2}).items():
+        monkeypatch.setattr(edit_join, name, value)
+    dice = random.Random(18)
+    for size in range(20, 220, 10):
+        line = "".join(dice.choices("abcé中", k=size))
+        own = {edited(dice, line, dice.randint(0, size // 7), "abcé中") for _ in range(15)}
+        assert groups(own) == smallest_reachable(own, similar_pairs(own))
+
+
+def test_lines_are_normalised_to_their_words():
+    texts = [text for _, text in odd_rows(0)] + [" a,  b \n\n--\n C. ", "d ", " e"]
+    for some in texts, texts[:1], texts[:4]:
+        lines, line_nos, _ = line_dedup._normal_lines(pa.array(some, pa.string()))
+        assert list(zip(line_nos, lines.to_pylist())) == [
+            (line_no, " ".join(plain_words(line)).encode())
+            for text in some
+            for line_no, line in enumerate((text or "").split("\n"))
+            if plain_words(line)
+        ]
+
+
+def test_a_wave_reads_few_stored_lines_of_other_lengths(spark, monkeypatch):
+    plan, stored = line_dedup._plan_tiles, []
+    monkeypatch.setattr(line_dedup, "_plan_tiles", lambda own: stored.append(own) or plan(own))
+    text = "\n".join([*map(str, range(15_000)), "the only line that is long enough for an edit"])
+    line_dedup.repeated_lines(documents(spark, [(1, text)]))
+    wanted = stored[0].where("range > 0")
+    assert len(wanted.collect()) == 1
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 3000
